@@ -1,0 +1,39 @@
+"""Scoring, alerting and storage together."""
+
+from __future__ import annotations
+
+from pyspark.sql.streaming import StreamingQuery
+
+from swipeguard.policy import DEFAULT_ALERT_POLICY, DEFAULT_RISK_POLICY, AlertPolicy, RiskPolicy
+from swipeguard.sources.data_folder import DataFolder
+from swipeguard.sources.topics import Topics
+from swipeguard.streaming.alerting import start_alerting
+from swipeguard.streaming.persistence import start_persistence
+from swipeguard.streaming.runtime import Progress
+from swipeguard.streaming.scoring import start_scoring
+
+
+def start_detection(
+    topics: Topics,
+    store: DataFolder,
+    progress: Progress,
+    risk_policy: RiskPolicy = DEFAULT_RISK_POLICY,
+    alert_policy: AlertPolicy = DEFAULT_ALERT_POLICY,
+) -> list[StreamingQuery]:
+    """Start the three services, linked by the topics and each with its own progress.
+
+    Without an interval, a stage starts when the one before it has worked off its input, so every
+    transaction that had arrived is scored, alerted and stored when this returns.
+    """
+    quarantine = store.rejected_messages
+    stages = (
+        lambda: start_scoring(topics, topics, quarantine, progress.of("scoring"), risk_policy),
+        lambda: start_alerting(topics, topics, quarantine, progress.of("alerting"), alert_policy),
+        lambda: start_persistence(topics, store, progress.of("storage")),
+    )
+    queries = []
+    for start_stage in stages:
+        queries.append(start_stage())
+        if progress.interval is None:
+            queries[-1].awaitTermination()
+    return queries
