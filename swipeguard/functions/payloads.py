@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from swipeguard.schemas import Field, Kind
 
-UUID_PATTERN = r"\A\p{XDigit}{8}(-\p{XDigit}{4}){3}-\p{XDigit}{12}\z"
+UUID_PATTERN = r"\A\p{XDigit}{8}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{4}-\p{XDigit}{12}\z"
 _HOURS_AND_MINUTES = r"([01]\d|2[0-3]):[0-5]\d"
 TIME_PATTERN = (
     rf"\A(?!0000)\d{{4}}-\d\d-\d\dT{_HOURS_AND_MINUTES}:[0-5]\d(\.\d{{1,6}})?(Z|[+-]{_HOURS_AND_MINUTES})\z"
@@ -54,10 +54,10 @@ def json_value(field: Field, variant: str) -> str:
 
 def instant(text: str) -> str:
     """The instant named by ISO-8601 text with a ``Z`` or a numeric offset."""
-    in_utc = f"endswith({text}, 'Z')"
-    clock = f"try_cast(IF({in_utc}, {text}, concat(left({text}, length({text}) - 6), 'Z')) AS TIMESTAMP)"
-    offset = f"try_cast(IF({in_utc}, '00:00', right({text}, 6)) AS INTERVAL HOUR TO MINUTE)"
-    return f"IF({text} RLIKE r'{TIME_PATTERN}', {clock} - {offset}, NULL)"
+    # A cast takes offsets of up to 18 hours; greater ones are subtracted by hand.
+    clock = f"try_cast(concat(left({text}, length({text}) - 6), 'Z') AS TIMESTAMP)"
+    by_hand = f"{clock} - try_cast(right({text}, 6) AS INTERVAL HOUR TO MINUTE)"
+    return f"IF({text} RLIKE r'{TIME_PATTERN}', coalesce(try_cast({text} AS TIMESTAMP), {by_hand}), NULL)"
 
 
 def within_limits(field: Field, value: str) -> str:

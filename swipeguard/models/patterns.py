@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from swipeguard.functions.times import DAY, HOUR
 from swipeguard.operators.behaviour import timed
-from swipeguard.operators.evaluation import decided, verdicts_by
-from swipeguard.operators.scoring import each_event_once
+from swipeguard.operators.evaluation import judged_events, verdicts_by
 from swipeguard.policy import CATEGORIES_BY_TYPE, DEFAULT_RISK_POLICY, RiskPolicy, Signal
+from swipeguard.schemas import FORM_COLUMNS
 from swipeguard.sources.folders import materialize
 
 RULE_SCHEMA = (
@@ -50,10 +50,8 @@ def frequent_fraud_patterns(transactions: DataFrame, verdicts: DataFrame, percen
         "type": "transaction_type",
         "quarter": f"pmod(time, {DAY}) DIV {6 * HOUR}",
     }
-    rows = each_event_once(timed(transactions, "amount", "merchant_category", "country", "transaction_type"))
-    described = rows.join(decided(verdicts), "event_id").selectExpr(
-        "is_fraud", *(f"concat('{name}=', {sql}) AS {name}" for name, sql in traits.items())
-    )
+    rows = timed(judged_events(transactions, verdicts), "is_fraud", *FORM_COLUMNS)
+    described = rows.selectExpr("is_fraud", *(f"concat('{name}=', {sql}) AS {name}" for name, sql in traits.items()))
     grouped = " + ".join(f"(1 - grouping({name}))" for name in traits)
     cube = verdicts_by(described, *traits).cube(*traits).agg(*map(F.expr, _SUMS), F.expr(f"{grouped} AS trait_count"))
     sets = materialize(cube.where(f"size(array_compact(array({', '.join(traits)}))) = trait_count"), "trait-sets")

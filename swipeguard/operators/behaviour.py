@@ -22,7 +22,7 @@ def timed(transactions: DataFrame, *columns: str) -> DataFrame:
 
 def in_time_order(rows: DataFrame, key: Sequence[str] = ("card_id",)) -> Sequences:
     """The distinct rows of ``timed``, in sequences by time and then ``event_id``."""
-    return Sequences.of(rows.distinct(), key, ["time", "event_id"], like=rows)
+    return Sequences.of(rows, key, ["time", "event_id"], repeats=True)
 
 
 def velocity(transactions: DataFrame) -> DataFrame:

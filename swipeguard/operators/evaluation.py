@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 from swipeguard.functions import signals
 from swipeguard.functions.values import comma_joined
 from swipeguard.operators.events import union_all
-from swipeguard.operators.scoring import each_event_once, scorable, with_home_device, with_points, with_scores
+from swipeguard.operators.scoring import (
+    each_event_once,
+    history_with_home_device,
+    scorable,
+    with_home_device,
+    with_points,
+    with_scores,
+)
+from swipeguard.operators.skew import Salt, drop_hot_copies
 from swipeguard.policy import DEFAULT_RISK_POLICY, MAX_POINTS, RiskPolicy
 
 
@@ -19,18 +27,21 @@ def decided(verdicts: DataFrame) -> DataFrame:
     return verdicts.where("is_fraud IS NOT NULL").select("event_id", "is_fraud")
 
 
-def _with_verdicts(transactions: DataFrame, verdicts: DataFrame, how: str) -> DataFrame:
-    """Distinct scorable rows with verdict and home device.
+def _with_any_verdict(transactions: DataFrame, verdicts: DataFrame, *facts: Column) -> DataFrame:
+    """Some facts about each scorable event, and ``is_fraud`` where it is known. Only the facts are joined."""
+    rows = history_with_home_device(transactions).select("event_id", *facts)
+    return rows.join(decided(verdicts), "event_id", "left")
 
-    The verdicts are joined first, while the rows are still partitioned by ``event_id``.
-    """
-    rows = each_event_once(scorable(transactions)).join(decided(verdicts), "event_id", how)
-    return with_home_device(rows, transactions)
+
+def judged_events(transactions: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Each event that has a verdict, once. Copies are dropped after the join, from the few rows left."""
+    copies = Salt.measure(transactions, ["event_id"], ["event_id"]).much_copied
+    return each_event_once(drop_hot_copies(transactions, ["event_id"], copies).join(decided(verdicts), "event_id"))
 
 
 def judged_scores(transactions: DataFrame, verdicts: DataFrame, policy: RiskPolicy = DEFAULT_RISK_POLICY) -> DataFrame:
     """The scored transactions that have a verdict, with home devices from the whole history."""
-    return with_scores(_with_verdicts(transactions, verdicts, "inner"), policy)
+    return with_scores(with_home_device(scorable(judged_events(transactions, verdicts)), transactions), policy)
 
 
 def compare_policies(transactions: DataFrame, verdicts: DataFrame, policies: Mapping[int, RiskPolicy]) -> DataFrame:
@@ -50,7 +61,7 @@ def compare_policies(transactions: DataFrame, verdicts: DataFrame, policies: Map
         return every_policy.selectExpr("*", *(f"0L AS {name}" for name in measures))
 
     points = F.array(*(signals.risk_points(signals.fired_signals(policy), policy) for policy in policies.values()))
-    alike = _with_verdicts(transactions, verdicts, "left").groupBy(points.alias("all_points"), "is_fraud").count()
+    alike = _with_any_verdict(transactions, verdicts, points.alias("all_points")).groupBy("all_points", "is_fraud").count()
     results = []
     for index, (policy_id, policy) in enumerate(policies.items()):
         own = F.get("all_points", index)
@@ -67,7 +78,7 @@ def label_changes(transactions: DataFrame, new: RiskPolicy, old: RiskPolicy = DE
         points = signals.risk_points(signals.fired_signals(policy), policy)
         columns.append(signals.risk_score(points).alias(f"{prefix}_score"))
         columns.append(signals.risk_label(points, policy).alias(f"{prefix}_label"))
-    rows = with_home_device(each_event_once(scorable(transactions)), transactions)
+    rows = history_with_home_device(transactions)
     return rows.select("event_id", "card_id", *columns).where("old_label != new_label")
 
 
@@ -97,7 +108,8 @@ def precision_recall(judged: DataFrame, step: int = 10) -> DataFrame:
 def signal_combinations(transactions: DataFrame, verdicts: DataFrame) -> DataFrame:
     """How often each combination of the four signals fires and proves to be fraud, even if never."""
     flags = signals.SIGNAL_COLUMNS
-    fired = with_scores(_with_verdicts(transactions, verdicts, "left")).selectExpr(*flags, "is_fraud", "true AS seen")
+    conditions = signals.fired_signals(DEFAULT_RISK_POLICY).values()
+    fired = _with_any_verdict(transactions, verdicts, *(fires.alias(flag) for fires, flag in zip(conditions, flags)))
     every_combination = transactions.sparkSession.range(2 ** len(flags), numPartitions=1).selectExpr(
         *(f"bit_get(id, {bit}) = 1 AS {flag}" for bit, flag in enumerate(flags))
     )
@@ -105,7 +117,7 @@ def signal_combinations(transactions: DataFrame, verdicts: DataFrame) -> DataFra
         union_all([fired, every_combination])
         .groupBy(*flags)
         .agg(
-            F.expr("count(seen) AS transaction_count"),
+            F.expr("count(event_id) AS transaction_count"),
             F.expr("count(is_fraud) AS judged"),
             F.expr("count_if(is_fraud) AS frauds"),
         )

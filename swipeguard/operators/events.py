@@ -35,38 +35,54 @@ def decode(rows: DataFrame, fields: Sequence[Field], payload: str = "msg_value")
     - ``bad_fields``: keys whose value is neither null nor acceptable;
     - ``problems``: null if every field meets its need, else ``malformed`` or the fields to blame.
     """
-    variants = f"STRUCT<{', '.join(f'{field.name}: VARIANT' for field in fields)}>"
-    raw, typed, missing, bad, blamed = [], [], {}, {}, {}
-    for field in fields:
-        variant, value = f"_object.{field.name}", f"_typed_{field.name}"
-        raw.append(f"{payloads.json_value(field, variant)} AS _raw_{field.name}")
-        if field.kind is Kind.TIME:
-            typed.append(f"{payloads.instant(f'_raw_{field.name}')} AS {value}")
-        else:
-            typed.append(f"{payloads.within_limits(field, f'_raw_{field.name}')} AS {value}")
-        if field.need in (Need.VALUE, Need.KEY):
-            missing[field.name] = f"{variant} IS NULL"
-        bad[field.name] = f"{value} IS NULL AND {variant} IS NOT NULL AND NOT is_variant_null({variant})"
-        blamed[field.name] = {
-            Need.VALUE: f"{value} IS NULL",
-            Need.KEY: f"{value} IS NULL AND NOT is_variant_null({variant})",
-            Need.TYPE: bad[field.name],
-            Need.NOTHING: "false",
-        }[field.need]
-
-    results = {field.column: f"_typed_{field.name}" for field in fields} | {
+    missing = {field.name: f"_object.{field.name} IS NULL" for field in fields if field.need in (Need.VALUE, Need.KEY)}
+    bad = {field.name: _fails_sql(field, Need.TYPE) for field in fields}
+    findings = {
         "malformed": "_object IS NULL",
         "missing_fields": f"IF(_object IS NULL, NULL, {sorted_names_sql(missing)})",
         "bad_fields": f"IF(_object IS NULL, NULL, {sorted_names_sql(bad)})",
-        "problems": "CASE WHEN _object IS NULL THEN 'malformed' WHEN _blamed != '' THEN _blamed END",
     }
+    return _decode(rows, fields, payload, _blamed_sql(fields), findings)
+
+
+def decode_by_topic(messages: DataFrame, fields: Mapping[str, Sequence[Field]]) -> DataFrame:
+    """Add all topics' fields and ``problems`` in one pass. Messages of other topics have no problems."""
+    cases = " ".join(f"WHEN '{topic}' THEN {_blamed_sql(own)}" for topic, own in fields.items())
+    every_field = list(dict.fromkeys(field for own in fields.values() for field in own))
+    return _decode(messages, every_field, "msg_value", f"CASE topic {cases} END", {})
+
+
+def _fails_sql(field: Field, need: Need) -> str:
+    variant, lost = f"_object.{field.name}", f"_typed_{field.name} IS NULL"
+    return {
+        Need.VALUE: lost,
+        Need.KEY: f"{lost} AND NOT is_variant_null({variant})",
+        Need.TYPE: f"{lost} AND NOT is_variant_null({variant}) AND {variant} IS NOT NULL",
+        Need.NOTHING: "false",
+    }[need]
+
+
+def _blamed_sql(fields: Sequence[Field]) -> str:
+    failing = sorted_names_sql({field.name: _fails_sql(field, field.need) for field in fields})
+    return f"IF(_object IS NULL, 'malformed', {failing})"
+
+
+def _decode(rows: DataFrame, fields: Sequence[Field], payload: str, blamed: str, findings: dict[str, str]) -> DataFrame:
+    variants = f"STRUCT<{', '.join(f'{field.name}: VARIANT' for field in fields)}>"
+    raw, typed = [], []
+    for field in fields:
+        value = f"_raw_{field.name}"
+        raw.append(f"{payloads.json_value(field, f'_object.{field.name}')} AS {value}")
+        converted = payloads.instant(value) if field.kind is Kind.TIME else payloads.within_limits(field, value)
+        typed.append(f"{converted} AS _typed_{field.name}")
+    results = {field.column: f"_typed_{field.name}" for field in fields} | findings | {"problems": "nullif(_blamed, '')"}
     kept = [f"`{name}`" for name in rows.columns if name not in results]
     return (
         rows.selectExpr("*", f"{payloads.sealed_json(payload)} AS _sealed")
         .selectExpr(*kept, f"{payloads.unsealed_object('_sealed', payload, variants)} AS _object")
         .selectExpr("*", *raw)
         .selectExpr(*kept, "_object", *typed)
-        .selectExpr("*", f"{sorted_names_sql(blamed)} AS _blamed")
+        .selectExpr("*", f"{blamed} AS _blamed")
         .selectExpr(*kept, *(f"{sql} AS {name}" for name, sql in results.items()))
         # Filters cannot move below a generator. Without it, a filter on the results would be
         # rewritten in terms of the payload and parse it again for each field that it mentions.

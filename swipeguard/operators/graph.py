@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from swipeguard.operators.evaluation import judged_events
 from swipeguard.operators.events import union_all
 from swipeguard.operators.skew import Salt, salted_join
 from swipeguard.session import cached
@@ -55,8 +56,7 @@ def card_device_links(transactions: DataFrame) -> DataFrame:
 
 def fraud_cards(transactions: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The cards with a transaction that was confirmed as fraud."""
-    events = transactions.where("card_id IS NOT NULL").select("event_id", "card_id").dropDuplicates(["event_id"])
-    return events.join(verdicts.where("is_fraud").select("event_id"), "event_id").select("card_id").distinct()
+    return all_cards(judged_events(transactions, verdicts.where("is_fraud")))
 
 
 def shared_devices(transactions: DataFrame, verdicts: DataFrame, registry: DataFrame) -> DataFrame:
@@ -91,18 +91,23 @@ def shared_devices(transactions: DataFrame, verdicts: DataFrame, registry: DataF
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` label for every ``node`` of the undirected edges ``(node, other)``.
 
-    Each pass merges every node into the neighbour, or itself, that ranks first in a fresh random
-    order. The graph shrinks by a constant factor per pass whatever its shape, so even a long chain
-    takes a logarithmic number of passes (Bögeholz, Brand and Todor, "In-database connected
-    component analysis", 2020).
+    Each pass puts the nodes in a fresh random order and merges every node into the first one
+    within two edges of it. The graph shrinks by a constant factor per pass whatever its shape, so
+    even a long chain takes a logarithmic number of passes (after Bögeholz, Brand and Todor,
+    "In-database connected component analysis", 2020).
     """
+
+    def first_offered(offers: DataFrame, seed: int) -> DataFrame:
+        ranked = (f"struct(xxhash64({seed}, {name}) AS rank, {name} AS label)" for name in ("own", "offer"))
+        return offers.groupBy("node").agg(F.expr(f"min(least({', '.join(ranked)})).label AS component"))
+
     both_ways = edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
     edges, merges = materialize(both_ways, "edges"), []
     while not (merges and edges.isEmpty()):
-        rank = f"xxhash64({len(merges)}, {{0}})"
-        first = f"IF({rank.format('node')} < min({rank.format('other')}), node, min_by(other, {rank.format('other')}))"
-        merges.append(materialize(edges.groupBy("node").agg(F.expr(f"{first} AS component")), "merges"))
-        salt = Salt.measure(edges, ["node"], ["node", "other"])
+        salt, seed = Salt.measure(edges, ["node"], ["node", "other"]), len(merges)
+        nearby = first_offered(edges.selectExpr("node", "node AS own", "other AS offer"), seed)
+        passed_on = salt.join(edges, nearby).selectExpr("other AS node", "other AS own", "component AS offer")
+        merges.append(materialize(first_offered(passed_on, seed), "merges"))
         turned = salt.join(edges, merges[-1]).selectExpr("other AS node", "node AS other", "component AS far_end")
         merged = salt.join(turned, merges[-1]).selectExpr("component AS node", "far_end AS other")
         edges = materialize(merged.where("node != other").distinct(), "edges")

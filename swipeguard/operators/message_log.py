@@ -14,8 +14,8 @@ from swipeguard.functions.times import micros_between
 from swipeguard.operators.alerting import check_for_alerting
 from swipeguard.operators.events import decode, rejected, union_all
 from swipeguard.operators.sequences import Sequences, count, greatest
-from swipeguard.operators.skew import salted_join
-from swipeguard.operators.storage import check_messages, on_topic
+from swipeguard.operators.skew import drop_copies, salted_join
+from swipeguard.operators.storage import on_topic, route_messages
 from swipeguard.schemas import EVENT_TYPES, MESSAGE_POSITION, RISK_SCORE, SCORING_FIELDS, TRANSACTION
 from swipeguard.sources.folders import materialize
 
@@ -23,7 +23,7 @@ _PARTITION = ["topic", "msg_partition"]
 
 
 def each_message_once(messages: DataFrame) -> DataFrame:
-    return messages.dropDuplicates(list(MESSAGE_POSITION))
+    return drop_copies(messages, MESSAGE_POSITION)
 
 
 def rejected_by_stage(messages: DataFrame) -> DataFrame:
@@ -31,10 +31,10 @@ def rejected_by_stage(messages: DataFrame) -> DataFrame:
     rejects = [
         rejected(decode(on_topic(messages, TRANSACTION), SCORING_FIELDS), "scoring"),
         rejected(check_for_alerting(on_topic(messages, RISK_SCORE)), "alerting"),
-        *(rejected(check_messages(messages, event), "storage") for event in EVENT_TYPES),
+        rejected(route_messages(messages), "storage"),
     ]
     together = union_all(rows.select("stage", *messages.columns, "problems") for rows in rejects)
-    return together.dropDuplicates(["stage", *MESSAGE_POSITION])
+    return drop_copies(together, ["stage", *MESSAGE_POSITION])
 
 
 def partition_health(messages: DataFrame) -> DataFrame:
@@ -47,7 +47,7 @@ def partition_health(messages: DataFrame) -> DataFrame:
         "msg_key != CAST(card_id AS BINARY) AS wrong_key",
         f"CASE topic {own_time} END AS event_time",
     )
-    in_order = Sequences.of(materialize(facts.distinct(), "message-facts"), _PARTITION, ["msg_offset"])
+    in_order = Sequences.of(materialize(facts, "message-facts"), _PARTITION, ["msg_offset"], repeats=True)
     lags = in_order.before(newest=greatest("event_time")).rows.withColumn("lag", micros_between("event_time", "newest"))
     by_key = lags.groupBy(*_PARTITION, "msg_key").agg(
         F.expr("count(*) AS messages"),
@@ -102,7 +102,7 @@ def payload_profile(messages: DataFrame) -> DataFrame:
 
 
 def text_lines(messages: DataFrame) -> DataFrame:
-    """Each message once, as the line ``key | value``. Bytes that are not UTF-8 show as hex digits."""
+    """Each message as the line ``key | value``. Bytes that are not UTF-8 show as hex digits."""
 
     def shown(name: str) -> str:
         text = f"CAST({name} AS STRING)"
@@ -110,10 +110,10 @@ def text_lines(messages: DataFrame) -> DataFrame:
         return f"coalesce(IF(is_valid_utf8({text}), {one_line}, lower(hex({name}))), 'null')"
 
     line = f"concat({shown('msg_key')}, ' | ', {shown('msg_value')}) AS line"
-    return each_message_once(messages).selectExpr(*MESSAGE_POSITION, line)
+    return messages.selectExpr(*MESSAGE_POSITION, line)
 
 
 def numbered_lines(messages: DataFrame) -> DataFrame:
-    """The text lines with their number, from 1, within their topic and partition."""
-    lines = Sequences.of(text_lines(messages), _PARTITION, ["msg_offset"], like=messages)
+    """The distinct text lines with their number, from 1, within their topic and partition."""
+    lines = Sequences.of(text_lines(messages), _PARTITION, ["msg_offset"], repeats=True)
     return lines.through(line_number=count()).rows.select(*MESSAGE_POSITION, "line_number", "line")

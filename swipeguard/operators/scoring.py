@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipeguard.functions import signals
 from swipeguard.functions.ids import derived_uuid
 from swipeguard.functions.values import is_finite, names_where
-from swipeguard.operators.skew import Salt, first_per_key
+from swipeguard.operators.skew import Salt, drop_copies, drop_hot_copies
 from swipeguard.policy import DEFAULT_RISK_POLICY, RiskPolicy
 
 _SCORABLE = "card_id IS NOT NULL AND abs(amount) < double('Infinity')"
@@ -16,7 +16,7 @@ _SCORABLE = "card_id IS NOT NULL AND abs(amount) < double('Infinity')"
 
 def each_event_once(transactions: DataFrame) -> DataFrame:
     """Drop repeated rows. Events never change, so rows with one ``event_id`` are copies."""
-    return transactions.dropDuplicates(["event_id"])
+    return drop_copies(transactions, ["event_id"])
 
 
 def scorable(transactions: DataFrame) -> DataFrame:
@@ -35,34 +35,57 @@ def home_devices(history: DataFrame, tie_break: str = "event_id") -> DataFrame:
 
     Rows without a time come last. A null first device is the home device like any other.
     """
-    rows = scorable(history).selectExpr(
-        "card_id",
-        "device_id",
-        "event_id AS first_event_id",
-        "transaction_timestamp AS first_seen",
-        f"{tie_break} AS _tie_break",
+    first = f"""min(struct(transaction_timestamp IS NULL, transaction_timestamp, {tie_break} AS tie_break,
+                           event_id, device_id)) AS first"""
+    cards = scorable(history).groupBy("card_id").agg(F.expr(first))
+    return cards.selectExpr(
+        "card_id", "first.device_id", "first.event_id AS first_event_id", "first.transaction_timestamp AS first_seen"
     )
-    return first_per_key(rows, ["card_id"], [F.isnull("first_seen"), "first_seen", "_tie_break"]).drop("_tie_break")
 
 
-def with_home_device(
-    rows: DataFrame, history: DataFrame, known_devices: DataFrame | None = None, tie_break: str = "event_id"
-) -> DataFrame:
-    """Add ``home_device`` to scorable rows that are all or part of ``history``.
+def with_home_device(rows: DataFrame, history: DataFrame, tie_break: str = "event_id") -> DataFrame:
+    """Add ``home_device`` to some distinct rows of ``history``.
 
     Filter ``rows``, never ``history``: leaving out a card's first transaction would change its
-    home device. An entry in ``known_devices`` goes before the history, even a null one, and the
-    column ``remembered`` then tells where there was one.
+    home device.
     """
     homes = home_devices(history, tie_break).selectExpr("card_id", "device_id AS home_device")
-    if known_devices is not None:
-        saved = known_devices.selectExpr("card_id", "device_id AS saved_device", "true AS saved")
-        homes = homes.join(saved, "card_id", "left").selectExpr(
-            "card_id", "IF(saved, saved_device, home_device) AS home_device", "saved IS NOT NULL AS remembered"
-        )
     return Salt.measure(history, ["card_id"], ["event_id"]).join(rows, homes, "left")
 
 
+def history_with_home_device(history: DataFrame, known_devices: DataFrame | None = None) -> DataFrame:
+    """Each scorable event of a history once, with its ``home_device``, in a single shuffle.
+
+    Sorted by card and time, copies lie side by side and the home device comes first. Hot cards
+    are spread over many tasks instead, and get their home device from a small broadcast table.
+
+    An entry in ``known_devices`` goes before the history, even a null one, and the column
+    ``remembered`` then tells where there was one.
+    """
+    salt = Salt.measure(history, ["card_id"], ["event_id"])
+    place = ["card_id", *salt.columns]
+    in_time = Window.partitionBy(*place).orderBy(F.asc_nulls_last("transaction_timestamp"), "event_id")
+    found = {
+        "home_device": F.first("device_id").over(in_time.rowsBetween(Window.unboundedPreceding, 0)),
+        "_previous_id": F.lag("event_id").over(in_time),
+    }
+    rows = salt.spread(drop_hot_copies(scorable(history), salt.identity, salt.much_copied))
+    rows = rows.withColumns(found).where("event_id IS DISTINCT FROM _previous_id").drop("_previous_id")
+
+    def overridden(rows: DataFrame, homes: DataFrame, on: list[str], flag: str) -> DataFrame:
+        entries = homes.selectExpr(*on, "struct(device_id) AS _entry")
+        columns = {"home_device": "IF(_entry IS NULL, home_device, _entry.device_id)", flag: "_entry IS NOT NULL"}
+        return rows.join(entries, on, "left").withColumns({n: F.expr(sql) for n, sql in columns.items()}).drop("_entry")
+
+    if salt.hot:
+        # One row per hot card, of which the sample's size allows only so many.
+        hot_homes = F.broadcast(home_devices(history.where(salt.is_hot)))
+        rows = overridden(rows, hot_homes, ["card_id"], "_hot").drop("_hot")
+    if known_devices is not None:
+        rows = overridden(rows, salt.repeat(known_devices), place, "remembered")
+    return rows
+
+
 def with_scores(rows: DataFrame, policy: RiskPolicy = DEFAULT_RISK_POLICY) -> DataFrame:
     """Score rows that have their ``home_device``.
 
@@ -91,8 +114,7 @@ def score_transactions(
     transactions: DataFrame, policy: RiskPolicy = DEFAULT_RISK_POLICY, known_devices: DataFrame | None = None
 ) -> DataFrame:
     """Score each scorable event of a history once."""
-    rows = each_event_once(scorable(transactions))
-    return with_scores(with_home_device(rows, transactions, known_devices), policy)
+    return with_scores(history_with_home_device(transactions, known_devices), policy)
 
 
 def risk_events(scored: DataFrame, clock: Column | None = None, namespace: str = "risk") -> DataFrame:

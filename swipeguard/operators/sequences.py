@@ -13,9 +13,10 @@ from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from swipeguard.functions.times import micros_between
-from swipeguard.operators.skew import HOT_SAMPLES, key_hash, key_hash_in, sample_size, sample_values
+from swipeguard.operators.skew import HOT_SAMPLES, drop_hot_copies, hot_values, key_hash, key_hash_in, sorted_sample
 
 _BLOCK = "_block"
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -59,26 +60,43 @@ class Sequences:
     _hot: tuple[int, ...]
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], like: DataFrame | None = None) -> Sequences:
+    def of(
+        cls,
+        rows: DataFrame,
+        key: Sequence[str],
+        order: Sequence[str],
+        like: DataFrame | None = None,
+        repeats: bool = False,
+    ) -> Sequences:
         """Cut the hot keys into blocks. An empty ``key`` makes all rows one sequence.
 
-        The cuts come from a sample of at most ``MAX_SAMPLES`` rows of ``rows``, or of ``like``, a
-        cheaper DataFrame with a similar spread, such as the same rows before de-duplication.
+        The cuts come from a bounded sample of ``rows``, or of ``like``, a DataFrame with a similar
+        spread that is cheaper to read. With ``repeats``, rows that tie are copies and count once;
+        they are dropped in the same shuffle and sort that the scans use.
         """
         place = F.struct(key_hash(key).alias("_key"), *order)
-        sample = sample_values(rows if like is None else like, place, [*key, *order])
-        in_order = sample.orderBy("value").limit(sample_size(rows.sparkSession))
-        places = in_order.select("value._key", F.to_json("value", _EXACT_TIMES)).collect()
-        runs = (list(run) for _, run in groupby(places, key=lambda row: row[0]))
+        identity = [*key, *order]
+        places = (rows if like is None else like).select(place.alias("place"), key_hash(identity).alias("identity"))
+        sample = sorted_sample(places)
+        as_text = F.to_json("place", _EXACT_TIMES).alias("text")
+        sampled = [] if sample is None else sample.select(F.expr("place._key AS key"), "identity", as_text).collect()
+        runs = (list(run) for _, run in groupby(dict.fromkeys(sampled), key=lambda row: row.key))
         cuts = [cut for run in runs for cut in run[HOT_SAMPLES - 1 :: HOT_SAMPLES]]
-        hot = tuple(sorted({cut[0] for cut in cuts}))
+        hot = tuple(sorted({cut.key for cut in cuts}))
 
         block = F.lit(0)
         if cuts:
-            schema = f"ARRAY<{sample.schema['value'].dataType.simpleString()}>"
-            bounds = F.from_json(F.lit(f"[{','.join(cut[1] for cut in cuts)}]"), schema, _EXACT_TIMES)
+            schema = ArrayType(places.schema["place"].dataType)
+            bounds = F.from_json(F.lit(f"[{','.join(cut.text for cut in cuts)}]"), schema, _EXACT_TIMES)
             block = F.when(key_hash_in(key, hot), _count_up_to(place, bounds, len(cuts))).otherwise(0)
-        return cls(rows.withColumn(_BLOCK, block), tuple(key), tuple(order), hot)
+        if not repeats:
+            return cls(rows.withColumn(_BLOCK, block), tuple(key), tuple(order), hot)
+
+        rows = drop_hot_copies(rows, identity, list(hot_values(row.identity for row in sampled)))
+        in_block = Window.partitionBy(*key, _BLOCK).orderBy(*order)
+        is_first = F.rank().over(in_block) == F.row_number().over(in_block)
+        distinct = rows.withColumn(_BLOCK, block).withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
+        return cls(distinct, tuple(key), tuple(order), hot)
 
     @property
     def rows(self) -> DataFrame:

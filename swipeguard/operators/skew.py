@@ -1,39 +1,40 @@
 """Joins and picks that stay balanced when one key holds a large share of the rows.
 
-Hot keys are found in a sample of fixed size. The sample only decides how rows are spread over
+Hot keys are found in a sample of bounded size. The sample only decides how rows are spread over
 tasks; results are the same whatever it holds.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipeguard.session import shuffle_partitions
 
 SAMPLES_PER_PARTITION = 32
 MAX_SAMPLES = 2**18
-# A key is hot from this many sampled rows: a quarter of what one shuffle partition holds.
+MAX_SAMPLED_SHARE = 1 / 16
+# A value is hot from this many sampled rows: a quarter of what one shuffle partition holds.
 HOT_SAMPLES = 8
 
 
-def sample_size(spark: SparkSession) -> int:
+def sorted_sample(rows: DataFrame) -> DataFrame | None:
+    """A uniform sample of at most ``MAX_SAMPLES`` rows, or None if there are too few for any to be hot."""
+    spark, size = rows.sparkSession, rows.count()
+    if size * MAX_SAMPLED_SHARE < HOT_SAMPLES:
+        return None
     partitions = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    return min(SAMPLES_PER_PARTITION * partitions, MAX_SAMPLES)
+    wanted = min(SAMPLES_PER_PARTITION * partitions, 0.9 * MAX_SAMPLES)
+    return rows.sample(min(wanted / size, MAX_SAMPLED_SHARE), seed=0).orderBy(*rows.columns).limit(MAX_SAMPLES)
 
 
-def sample_values(rows: DataFrame, value: Column, identity: Sequence[str]) -> DataFrame:
-    """``value`` for a uniform sample of at most ``sample_size`` rows, in one pass.
-
-    Rows fall into bins by a hash of their identity and each bin keeps its smallest hash. That
-    needs no row count, combines before the shuffle, and counts copies of a row once.
-    """
-    draw = F.xxhash64(*identity)
-    bins = rows.groupBy(F.pmod(draw, sample_size(rows.sparkSession)))
-    return bins.agg(F.min_by(value, draw).alias("value")).select("value")
+def hot_values(sampled: Iterable[int]) -> dict[int, int]:
+    """The values that are hot in a sample, with their counts."""
+    return {value: count for value, count in sorted(Counter(sampled).items()) if count >= HOT_SAMPLES}
 
 
 def _hash_sql(key: Sequence[str]) -> str:
@@ -44,40 +45,70 @@ def key_hash(key: Sequence[str]) -> Column:
     return F.expr(_hash_sql(key))
 
 
-def key_hash_in(key: Sequence[str], hashes: Sequence[int]) -> Column:
+def key_hash_in(key: Sequence[str], hashes: Iterable[int]) -> Column:
     return F.expr(f"{_hash_sql(key)} IN ({', '.join(f'{value}L' for value in hashes)})")
 
 
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Each key's first row.
+
+    Spark applies a limit on the rank before the shuffle too, so a task forwards one row per key
+    however many it reads.
+    """
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+
+def drop_copies(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
+    """One of each set of rows with the same identity, in a batch or a stream."""
+    return rows.dropDuplicates(list(identity)) if rows.isStreaming else first_per_key(rows, identity, identity)
+
+
+def drop_hot_copies(rows: DataFrame, identity: Sequence[str], hashes: Sequence[int]) -> DataFrame:
+    """Drop the copies of some rows only, so that the others can be dropped after a shuffle on another key."""
+    if not hashes:
+        return rows
+    is_hot = key_hash_in(identity, hashes)
+    return rows.where(~is_hot).unionByName(drop_copies(rows.where(is_hot), identity))
+
+
 @dataclass(frozen=True)
 class Salt:
     """An extra join column that splits the hot keys of one table, and only those.
 
     That table's rows are ``spread`` over the salt's values by their identity, and the rows that
-    they join with are ``repeat``-ed for each value.
+    they join with are ``repeat``-ed for each value. Copies of a row share a value, so rows with
+    very many of them are noted in ``much_copied``.
     """
 
     key: tuple[str, ...]
     identity: tuple[str, ...]
     hot: tuple[int, ...] = ()
     ways: int = 1
+    much_copied: tuple[int, ...] = ()
 
     @classmethod
     def measure(cls, rows: DataFrame, key: Sequence[str], identity: Sequence[str]) -> Salt:
         """Find the hot keys of ``rows``: at most ``MAX_SAMPLES / HOT_SAMPLES`` hashes."""
-        counts = sample_values(rows, key_hash(key), identity).groupBy("value").count()
-        hot = dict(counts.where(f"count >= {HOT_SAMPLES}").collect())
-        ways = 2 * max(hot.values(), default=0) // HOT_SAMPLES + 1
-        return cls(tuple(key), tuple(identity), tuple(sorted(hot)), ways)
+        sample = sorted_sample(rows.select(key_hash(key).alias("key"), key_hash(identity).alias("identity")))
+        pairs = [] if sample is None else sample.collect()
+        hot = hot_values(pair.key for pair in set(pairs))
+        ways = 4 * max(hot.values(), default=0) // HOT_SAMPLES + 1
+        return cls(tuple(key), tuple(identity), tuple(hot), ways, tuple(hot_values(pair.identity for pair in pairs)))
 
     @property
     def columns(self) -> list[str]:
         """The salt's column, or nothing if no key is hot."""
         return [f"_salt_{'_'.join(self.identity)}"] if self.hot else []
 
+    @property
+    def is_hot(self) -> Column:
+        return key_hash_in(self.key, self.hot)
+
     def spread(self, rows: DataFrame) -> DataFrame:
         if not self.hot:
             return rows
-        return rows.withColumn(self.columns[0], F.pmod(F.xxhash64(*self.identity), self._ways()))
+        return rows.withColumn(self.columns[0], F.pmod(key_hash(self.identity), self._ways()))
 
     def repeat(self, rows: DataFrame) -> DataFrame:
         if not self.hot:
@@ -89,18 +120,11 @@ class Salt:
         return self.spread(rows).join(self.repeat(other), [*self.key, *self.columns], how).drop(*self.columns)
 
     def _ways(self) -> Column:
-        return F.when(key_hash_in(self.key, self.hot), self.ways).otherwise(1).cast("long")
+        return F.when(self.is_hot, self.ways).otherwise(1).cast("long")
 
 
 def salted_join(
     rows: DataFrame, other: DataFrame, key: Sequence[str], identity: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on ``key`` with the hot keys of ``rows`` split. ``rows`` is read once more to find them."""
+    """Join on ``key`` with the hot keys of ``rows`` split. ``rows`` is sampled first, so it should be cheap to read."""
     return Salt.measure(rows, key, identity).join(rows, other, how)
-
-
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Each key's first row. Every task forwards one row per key, however many it reads."""
-    rest = [name for name in rows.columns if name not in key]
-    first = F.min_by(F.struct(*rest), F.struct(*order))
-    return rows.groupBy(*key).agg(first.alias("_first")).select(*key, "_first.*")

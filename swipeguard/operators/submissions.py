@@ -10,7 +10,7 @@ from swipeguard.functions.values import comma_joined, is_finite, names_where
 from swipeguard.operators.alerting import build_alerts, outcome_for
 from swipeguard.operators.events import accepted
 from swipeguard.operators.scoring import risk_events, with_home_device, with_scores
-from swipeguard.operators.skew import Salt
+from swipeguard.operators.skew import Salt, drop_copies
 from swipeguard.policy import DEFAULT_FORM_CHOICES, DEFAULT_RISK_POLICY, FormChoices, RiskPolicy
 
 
@@ -35,7 +35,7 @@ def validate(
         ),
         "country": F.col("country").isin(*choices.countries),
     }
-    checked = rows.dropDuplicates([id_column])
+    checked = drop_copies(rows, [id_column])
     for column, registry in (("card_id", cards), ("device_id", devices)):
         if registry is None:
             passed[column] = F.isnotnull(column)

@@ -51,7 +51,7 @@ def segment_summary(scored: DataFrame) -> DataFrame:
 def median_amounts(transactions: DataFrame) -> DataFrame:
     """Each card's exact median amount, found by rank so that no task holds a card's amounts."""
     rows = scorable(transactions).select("card_id", "amount", "event_id")
-    by_amount = Sequences.of(rows.distinct(), ["card_id"], ["amount", "event_id"], like=rows)
+    by_amount = Sequences.of(rows, ["card_id"], ["amount", "event_id"], repeats=True)
     middle = by_amount.scan(before={"below": count()}, after={"above": count()}).rows.where("abs(below - above) <= 1")
     return middle.groupBy("card_id").agg(F.expr("min(amount) / 2 + max(amount) / 2 AS median_amount"))
 

@@ -55,7 +55,8 @@ def rejected_messages(spark: SparkSession, data_dir: str, output: str | None = N
 def replay_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Dump all topics as text under ``topic_dump``. A partition's files, by name, are in offset order."""
     messages = read_archive(spark, data_dir)
-    in_order = message_log.text_lines(messages).orderBy(*MESSAGE_POSITION).drop("msg_offset")
+    lines = message_log.text_lines(message_log.each_message_once(messages))
+    in_order = lines.orderBy(*MESSAGE_POSITION).drop("msg_offset")
     folder = DataFolder.for_job(spark, output, "topic-dump")
     in_order.write.partitionBy("topic", "msg_partition").text(f"{folder.path}/topic_dump")
     return message_log.numbered_lines(messages)

@@ -32,13 +32,13 @@ def daily_risk_summary(
     )
     folder = DataFolder.for_job(spark, output, "daily-summary")
     table = folder.upsert_table("daily_risk_summary", schema, "event_date", "risk_label")
-    rows = history = read_transactions(spark, data_dir)
-    outdated = table.read()
-    if day is not None:
+    history, outdated = read_transactions(spark, data_dir), table.read()
+    if day is None:
+        scored = score_transactions(history, policy)
+    else:
         midnight = datetime.combine(day, time(), timezone.utc)
-        rows = transactions_between(history, midnight, midnight + timedelta(days=1))
-        outdated = outdated.where(F.col("event_date") == day)
-    scored = with_scores(with_home_device(each_event_once(scorable(rows)), history), policy)
+        rows = each_event_once(scorable(transactions_between(history, midnight, midnight + timedelta(days=1))))
+        scored, outdated = with_scores(with_home_device(rows, history), policy), outdated.where(F.col("event_date") == day)
     table.upsert(summaries.daily_summary(scored), replacing=outdated)
     return table.read()
 

@@ -30,7 +30,10 @@ def beside_firsts(
     Messages with ``problems`` make no entry. ``known`` is a stream of keys, with the columns to
     ``remember``, that count as seen before any message.
     """
-    messages = checked.withColumn("batch_time", F.current_timestamp())
+    # As a decimal, the time is not compiled into the generated code, which batches can then share.
+    # The condition keeps it nullable, so the state's schema is the same with or without known keys.
+    batch_time = "IF(msg_offset IS NULL, NULL, CAST(current_timestamp() AS DECIMAL(18, 3)))"
+    messages = checked.withColumn("batch_time", F.expr(batch_time))
     seen = messages.where("problems IS NULL").dropna(subset=list(key)).select(*key, *_ARRIVAL, *remember)
     if known is not None:
         seen = union_all([seen, known.select(*key, *remember)])

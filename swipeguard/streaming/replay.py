@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from swipeguard.operators.skew import drop_copies
 from swipeguard.schemas import MESSAGE_POSITION
 from swipeguard.session import in_parallel, shuffle_partitions
 from swipeguard.sources import folders
@@ -84,6 +85,6 @@ def _write_slices(feed: Feed, path: str) -> int:
     number = F.size(F.filter(F.lit(cuts), lambda cut: cut < F.col("_arrival")))
     sliced = rows.withColumn("load", F.format_string("slice-%05d", number)).drop("_arrival")
     if feed.copies_by:
-        sliced = sliced.dropDuplicates(["load", *feed.copies_by])
+        sliced = drop_copies(sliced, [*feed.copies_by, "load"])
     folders.write_once(spark, sliced.write.format("parquet").partitionBy("load"), path)
     return size

@@ -6,6 +6,7 @@ from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swipeguard.session import cached, settings
@@ -17,6 +18,9 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+# Inferring filters finds nothing in these plans, and would be paid for again in every batch.
+_QUICK_PLANNING = {"spark.sql.constraintPropagation.enabled": "false"}
+_ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
 
 BatchHandler = Callable[[DataFrame, str], object]
 
@@ -49,13 +53,15 @@ def start(stream: DataFrame, progress: Progress, handle: BatchHandler, mode: str
     def run_batch(batch: DataFrame, number: int) -> None:
         spark = batch.sparkSession
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        load = f"{query_id}-{number:012d}"
+        # The projection drops a sort order that Spark 4.1 fails on when it caches a bare batch.
         # Stateful streams turn adaptive execution off, but what follows here is plain batch work.
-        with cached(batch), settings(spark, {"spark.sql.adaptive.enabled": "true"}):
-            if batch.count():
-                handle(batch, f"{query_id}-{number:012d}")
+        with cached(batch.withColumn("load", F.lit(load))) as rows, settings(spark, _ADAPTIVE):
+            if rows.count():
+                handle(rows, load)
 
     trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
     partitions = {"spark.sql.shuffle.partitions": str(progress.state_partitions)} if progress.state_partitions else {}
     writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(run_batch)
-    with settings(stream.sparkSession, STATE_SETTINGS | partitions):
+    with settings(stream.sparkSession, STATE_SETTINGS | _QUICK_PLANNING | partitions):
         return writer.start(checkpointLocation=f"{progress.location}/checkpoint")
