@@ -47,7 +47,7 @@ def segment_cards(transactions: DataFrame, segments: int = 4) -> tuple[DataFrame
         "card_id",
         "transaction_count",
         "segment",
-        f"array({', '.join(map(_squared_distance_sql, means)) or '0D'})[segment] AS squared_distance",
+        f"get(array({', '.join(map(_squared_distance_sql, means)) or '0D'}), segment) AS squared_distance",
     )
     rows = [(segment, row.cards, *mean) for segment, (row, mean) in enumerate(zip(clusters, means))]
     return cards, transactions.sparkSession.createDataFrame(rows, SEGMENT_SCHEMA)

@@ -55,6 +55,31 @@ BROKEN_CHAINS = f"""
         LEFT JOIN stored_transactions t ON event_id = a.transaction_event_id)
     SELECT * FROM findings WHERE problem IS NOT NULL"""
 
+
+def _is_linked(own_id: str, link: str, topic: str) -> str:
+    return f"""lower({own_id}) IN (
+        SELECT lower({link}) FROM stored_{topic} UNION SELECT lower({sql.text(link)}) FROM {sql.topic(topic)})"""
+
+
+_STAGE_INPUTS = " UNION ALL ".join(
+    f"SELECT '{stage}' AS stage, topic, {sql.LOG_ORDER}, ({done}) IS NOT TRUE AS waits FROM {rows} WHERE problems = ''"
+    for stage, rows, done in [
+        ("scoring", sql.FOR_SCORING, _is_linked("event_id", "transaction_event_id", "risk_scores")),
+        (
+            "alerting",
+            f"(SELECT * FROM {sql.FOR_ALERTING} WHERE {sql.KNOWN_LABEL})",
+            _is_linked("risk_event_id", "risk_event_id", "alerts"),
+        ),
+        *(("storage", sql.FOR_STORAGE[name], f"{key} IN (SELECT {key} FROM stored_{name})") for name, key in sql.KEYS.items()),
+    ]
+)
+
+STAGE_BACKLOG = f"""
+    SELECT stage, topic, msg_partition, count(*) AS messages, count(*) FILTER (waits) AS waiting,
+           min(msg_offset) FILTER (waits) AS first_waiting_offset, min(appended_at) FILTER (waits) AS waiting_since,
+           max(msg_offset) AS last_offset
+    FROM ({_STAGE_INPUTS}) GROUP BY ALL"""
+
 LOG_TABLE_RECONCILIATION = " UNION ALL ".join(
     f"""
     SELECT topic, row_id, messages, payloads, first_appended_at, last_appended_at,

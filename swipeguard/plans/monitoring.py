@@ -89,7 +89,7 @@ def stream_audit_trail(spark: SparkSession, data_dir: str, output: str | None =
 def stream_alert_cooldown(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Thin the serious alerts to one notification an hour per card and severity, and list those."""
     folder = DataFolder.for_job(spark, output, "cooldown")
-    notifications = folder.table("notifications", cooldown.NOTIFICATION_SCHEMA)
+    notifications = cooldown.notifications(folder)
     service = partial(cooldown.start_alert_cooldown, folder.topics, notifications)
     replay([archive_feed(folder, data_dir, ALERT)], folder.path, service)
     return notifications.read().drop("load")

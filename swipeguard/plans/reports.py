@@ -11,6 +11,9 @@ from swipeguard.operators.alerting import OUTCOME_COLUMNS, correlate_alerts
 from swipeguard.schemas import ALERT, RISK_SCORE, TRANSACTION
 from swipeguard.sources.datasets import read_input, read_stored, read_stored_table
 
+DEFAULT_START = datetime(2026, 6, 8, 6, tzinfo=timezone.utc)
+DEFAULT_END = datetime(2026, 6, 15, tzinfo=timezone.utc)
+
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of the three stored tables."""
@@ -54,16 +57,21 @@ def card_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transactions_between(
-    spark: SparkSession,
-    data_dir: str,
-    start: datetime = datetime(2026, 6, 8, 6, tzinfo=timezone.utc),
-    end: datetime = datetime(2026, 6, 15, tzinfo=timezone.utc),
+    spark: SparkSession, data_dir: str, start: datetime = DEFAULT_START, end: datetime = DEFAULT_END
 ) -> DataFrame:
     """Fetch the stored transactions made in a half-open time range."""
     found = lookups.transactions_between(read_stored_table(spark, data_dir, TRANSACTION), start, end)
     return found.select(*(field.column for field in TRANSACTION.stored))
 
 
+def scores_for_transactions(
+    spark: SparkSession, data_dir: str, start: datetime = DEFAULT_START, end: datetime = DEFAULT_END
+) -> DataFrame:
+    """Fetch every stored score of the transactions made in a time range, whenever it was evaluated."""
+    scores = read_stored_table(spark, data_dir, RISK_SCORE).select(*(field.column for field in RISK_SCORE.stored))
+    return lookups.scores_for(scores, transactions_between(spark, data_dir, start, end))
+
+
 def inquiry_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer all inquiries at once with their transactions and the current score of each."""
     transactions, scores = (read_stored_table(spark, data_dir, event) for event in (TRANSACTION, RISK_SCORE))

@@ -56,6 +56,10 @@ TRANSACTIONS_BETWEEN = """
     SELECT event_id, card_id, transaction_timestamp, amount, country, device_id FROM stored_transactions
     WHERE transaction_timestamp >= '2026-06-08 06:00:00+00' AND transaction_timestamp < '2026-06-15 00:00:00+00'"""
 
+SCORES_FOR_TRANSACTIONS = f"""
+    SELECT risk_event_id, transaction_event_id, card_id, risk_score, risk_label, evaluated_at FROM stored_risk_scores
+    WHERE transaction_event_id IN (SELECT event_id FROM ({TRANSACTIONS_BETWEEN}))"""
+
 INQUIRY_SCORES = """
     WITH latest AS (
         SELECT *, count(*) OVER (PARTITION BY transaction_event_id) AS scores FROM stored_risk_scores

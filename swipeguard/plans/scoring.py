@@ -39,6 +39,13 @@ def score_with_known_devices(spark: SparkSession, data_dir: str, policy: RiskPol
     )
 
 
+def alert_history(spark: SparkSession, data_dir: str, policy: RiskPolicy = DEFAULT_RISK_POLICY) -> DataFrame:
+    """List the alert that each past transaction would have raised, without publishing or storing any."""
+    alerts = build_alerts(scoring.risk_events(scoring.score_transactions(read_transactions(spark, data_dir), policy)))
+    ids = ("alert_id", "risk_event_id", "transaction_event_id")
+    return alerts.select(*ids, "card_id", "risk_score", "severity", "action", comma_joined("reasons"))
+
+
 def home_devices(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write each card's first device as a ``known_devices`` table that a scorer can start from."""
     table = DataFolder.for_job(spark, output, "home-devices").known_devices

@@ -10,6 +10,11 @@ SCORE_WITH_KNOWN_DEVICES = f"""
     SELECT event_id, card_id, home_device, remembered, risk_score, risk_label, reasons
     FROM {sql.scored(sql.with_saved_device(sql.with_first_device(sql.HISTORY, sql.HISTORY_ORDER)))}"""
 
+ALERT_HISTORY = f"""
+    SELECT {sql.derived_id("alert", "risk_event_id")} AS alert_id, risk_event_id, event_id AS transaction_event_id,
+           card_id, risk_score, {sql.SEVERITY} AS severity, {sql.ACTION} AS action, reasons
+    FROM (SELECT *, {sql.derived_id("risk", "event_id")} AS risk_event_id FROM {sql.SCORED_HISTORY})"""
+
 HOME_DEVICES = f"""
     SELECT card_id, device_id AS home_device, event_id AS first_event_id, transaction_timestamp AS first_seen
     FROM {sql.HISTORY}

@@ -130,5 +130,12 @@ class KafkaTopics:
         )
 
 
+def open_topics(spark: SparkSession, address: str, **kafka_settings) -> Topics:
+    """The topics at ``kafka://host:port[,host:port]``, or else in the folder that ``address`` names."""
+    if address.startswith("kafka://"):
+        return KafkaTopics(spark, address.removeprefix("kafka://"), **kafka_settings)
+    return FileTopics(spark, address)
+
+
 def _renamed(names: Mapping[str, str]) -> Column:
     return F.coalesce(translate("topic", names), "topic").alias("topic") if names else F.col("topic")

@@ -15,26 +15,27 @@ from swipeguard.functions.times import HOUR, MINUTE
 from swipeguard.operators.events import accepted, decode, union_all
 from swipeguard.schemas import ALERT, LOG_ORDER
 from swipeguard.session import cached, in_parallel
+from swipeguard.sources.data_folder import DataFolder
 from swipeguard.sources.tables import Table, UpsertTable
 from swipeguard.sources.topics import Topics
 from swipeguard.streaming.runtime import Progress, start
 
-NOTIFICATION_SCHEMA = (
-    "msg_partition INT, msg_offset BIGINT, card_id STRING, severity STRING, appended_at TIMESTAMP, held_back BIGINT"
-)
 _KEY = ("card_id", "severity")
 _WAIT_SCHEMA = "card_id STRING, severity STRING, notified_at BIGINT, held_back BIGINT"
 
 
-def start_alert_cooldown(
-    source: Topics, notifications: Table, progress: Progress, cooldown: int = HOUR
-) -> StreamingQuery:
+def notifications(folder: DataFolder) -> Table:
+    schema = "msg_partition INT, msg_offset BIGINT, card_id STRING, severity STRING, appended_at TIMESTAMP, held_back BIGINT"
+    return folder.table("notifications", schema)
+
+
+def start_alert_cooldown(source: Topics, outbox: Table, progress: Progress, cooldown: int = HOUR) -> StreamingQuery:
     """Write at most one notification per card and severity every ``cooldown`` microseconds.
 
     A message inside the wait is held back without prolonging it, and the next notification says
     how many were.
     """
-    waits = UpsertTable(notifications.spark, f"{progress.location}/waits", _WAIT_SCHEMA, _KEY)
+    waits = UpsertTable(outbox.spark, f"{progress.location}/waits", _WAIT_SCHEMA, _KEY)
     alerts = accepted(decode(source.read_stream(ALERT), ALERT.pick(*_KEY)))
     serious = alerts.where("severity IN ('WARNING', 'CRITICAL')").select(*_KEY, *LOG_ORDER)
 
@@ -45,7 +46,7 @@ def start_alert_cooldown(
             notified = steps.where("msg_offset IS NOT NULL").withColumn("appended_at", F.timestamp_micros("notified_at"))
             in_parallel(
                 messages.sparkSession,
-                lambda: notifications.append(notified, load),
+                lambda: outbox.append(notified, load),
                 lambda: waits.upsert(steps.where("msg_offset IS NULL"), load),
             )
 

@@ -25,6 +25,8 @@ _COUNTED_FIELDS = (
 
 def start_deduplication(source: Topics, destination: Topics, quarantine: Table, progress: Progress) -> StreamingQuery:
     """Pass on the first transaction message of each id, with its key and value unchanged."""
+    if destination == source:
+        raise ValueError("the de-duplicated messages need a destination other than their source")
     checked = decode(source.read_stream(TRANSACTION), TRANSACTION.pick("event_id"))
 
     def pass_batch(batch: DataFrame, load: str) -> None:

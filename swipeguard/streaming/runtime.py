@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -21,6 +22,8 @@ STATE_SETTINGS = {
 # Inferring filters finds nothing in these plans, and would be paid for again in every batch.
 _QUICK_PLANNING = {"spark.sql.constraintPropagation.enabled": "false"}
 _ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
+# A query copies the session's settings when it starts, so queries start one at a time.
+_STARTING = threading.Lock()
 
 BatchHandler = Callable[[DataFrame, str], object]
 
@@ -63,5 +66,5 @@ def start(stream: DataFrame, progress: Progress, handle: BatchHandler, mode: str
     trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
     partitions = {"spark.sql.shuffle.partitions": str(progress.state_partitions)} if progress.state_partitions else {}
     writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(run_batch)
-    with settings(stream.sparkSession, STATE_SETTINGS | _QUICK_PLANNING | partitions):
+    with _STARTING, settings(stream.sparkSession, STATE_SETTINGS | _QUICK_PLANNING | partitions):
         return writer.start(checkpointLocation=f"{progress.location}/checkpoint")
