@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from swipeguard.functions.times import DAY, HOUR, SECOND
 from swipeguard.operators.behaviour import in_time_order, timed
-from swipeguard.operators.sequences import count, greatest, total
-from swipeguard.operators.skew import Salt
+from swipeguard.operators.scoring import with_device_age
+from swipeguard.operators.sequences import count, greatest, least, total
 from swipeguard.schemas import FORM_COLUMNS
 
 
@@ -20,34 +20,22 @@ def card_context(transactions: DataFrame) -> DataFrame:
     - ``earlier``: the card's earlier transactions, and ``idle_seconds`` since the last of them;
     - ``card_age`` and ``device_age``: seconds since the card's first use, anywhere and on this device.
     """
-    rows = timed(
-        transactions,
-        "transaction_timestamp",
-        *FORM_COLUMNS,
-        "ln(greatest(amount, 0.01)) AS log_amount",
-        "xxhash64(device_id) AS device_hash",
-    )
+    rows = timed(transactions, *FORM_COLUMNS, "ln(greatest(amount, 0.01)) AS log_amount")
     with_past = in_time_order(rows).before(
-        earlier=count(), log_total=total("log_amount"), last_time=greatest("time"), minus_first_time=greatest(-F.col("time"))
+        earlier=count(), log_total=total("log_amount"), first_time=least("time"), last_time=greatest("time")
     )
-    pair = ["card_id", "device_hash"]
-    first_uses = rows.groupBy(*pair).agg(F.min("time").alias("first_use"))
-    return (
-        Salt.measure(rows, pair, ["event_id"])
-        .join(with_past.rows, first_uses, "left")
-        .selectExpr(
-            "event_id",
-            "transaction_timestamp",
-            *FORM_COLUMNS,
-            f"int(pmod(time, {DAY}) DIV {HOUR}) AS hour",
-            "log_amount",
-            "log_amount - try_divide(log_total, earlier) AS log_ratio",
-            "earlier",
-            f"(time - last_time) / {SECOND} AS idle_seconds",
-            f"coalesce(time + minus_first_time, 0) / {SECOND} AS card_age",
-            f"(time - first_use) / {SECOND} AS device_age",
-        )
+    described = with_past.rows.selectExpr(
+        "event_id",
+        "timestamp_micros(time) AS transaction_timestamp",
+        *FORM_COLUMNS,
+        f"int(pmod(time, {DAY}) DIV {HOUR}) AS hour",
+        "log_amount",
+        "log_amount - try_divide(log_total, earlier) AS log_ratio",
+        "earlier",
+        f"(time - last_time) / {SECOND} AS idle_seconds",
+        f"coalesce(time - first_time, 0) / {SECOND} AS card_age",
     )
+    return with_device_age(described, transactions)
 
 
 def band_sql(value: str, *limits: float) -> str:

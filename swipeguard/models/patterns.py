@@ -21,6 +21,7 @@ RULE_SCHEMA = (
 )
 _SUMS = ("sum(judged) AS judged", "sum(frauds) AS frauds")
 _UTC_HOUR = "pmod(unix_seconds(transaction_timestamp), 86400) DIV 3600"
+_NEW_DEVICE = "device_id IS DISTINCT FROM home_device"
 _AMOUNT_LIMITS = (2, 5, 20, 50, 100, 200, 400)
 
 # The tests that a rule may combine, at most one from each group, as readable text and as SQL.
@@ -33,7 +34,12 @@ _TESTS = (
         for hours in (3, 6, 9)
         for start in range(0, 25 - hours, 3)
     },
-    {"on a new device": "device_id IS DISTINCT FROM home_device"},
+    {"on a new device": _NEW_DEVICE}
+    | {f"within {hours} h of first using a new device": f"{_NEW_DEVICE} AND device_age < {hours * 3600}" for hours in (1, 48)}
+    | {
+        f"again within {hours} h of first using a new device": f"{_NEW_DEVICE} AND device_age BETWEEN 1 AND {hours * 3600}"
+        for hours in (1, 48)
+    },
 )
 
 
@@ -70,26 +76,33 @@ def learn_rules(
 ) -> DataFrame:
     """A short list of rules for the fraud that ``policy`` labels LOW, by sequential covering.
 
-    Each rule is the combination of up to ``max_tests`` tests that catches the most remaining
-    frauds net of false alarms, less a margin for chance. A quarter of the cards is held out to
-    show how the rule does on unseen ones. A rule's counts leave out rows that an earlier rule
-    took. Its points reach at least MEDIUM and grow with its precision.
+    ``judged`` holds scored transactions with their ``device_age`` and verdict.
+
+    A rule is worth having where it is more precise than the MEDIUM label, which already sends
+    transactions to review. Each is the combination of up to ``max_tests`` tests that catches the
+    most remaining frauds beyond that rate, less a margin for chance. A quarter of the cards is held
+    out to show how the rule does on unseen ones. A rule's counts leave out rows that an earlier
+    rule took. Its points reach MEDIUM and rise towards HIGH with its precision.
     """
     groups = [f"tests_{number}" for number in range(len(_TESTS))]
     passed = [", ".join(f"IF({sql}, '{text}', '')" for text, sql in tests.items()) for tests in _TESTS]
-    missed = judged.where("risk_label = 'LOW'").selectExpr(
+    described = judged.where("risk_label != 'HIGH'").selectExpr(
         "is_fraud",
+        "risk_label = 'LOW' AS missed",
         "pmod(xxhash64(card_id), 4) = 0 AS holdout",
         *(f"array_remove(array({texts}), '') AS {group}" for texts, group in zip(passed, groups)),
     )
-    remaining = materialize(verdicts_by(missed, "holdout", *groups), "rule-cells")
-    all_missed = remaining.selectExpr("coalesce(sum(frauds), 0)").first()[0]
+    cells = materialize(verdicts_by(described, "missed", "holdout", *groups), "rule-cells")
+    all_missed, review_rate = cells.selectExpr(
+        "coalesce(sum(IF(missed, frauds, 0)), 0)",
+        "coalesce((sum(IF(missed OR holdout, 0, frauds)) + 1) / (sum(IF(missed OR holdout, 0, judged)) + 2), 0.5D)",
+    ).first()
 
     conditions = {text: sql for tests in _TESTS for text, sql in tests.items()}
-    rules = []
-    while len(rules) < max_rules and (best := _best_rule(remaining, groups, max_tests)):
-        rank, precision = len(rules) + 1, (best.frauds + 1) / (best.judged + 2)
-        points = policy.medium_from + 5 * math.floor((policy.high_from - policy.medium_from) * (precision - 0.5) / 5)
+    remaining, rules = cells.where("missed"), []
+    while len(rules) < max_rules and (best := _best_rule(remaining, groups, max_tests, review_rate)):
+        rank, lead = len(rules) + 1, max(0, (best.frauds / (best.judged + 1) - review_rate) / (1 - review_rate))
+        points = policy.medium_from + 5 * math.floor((policy.high_from - policy.medium_from) * lead / 5)
         condition = " AND ".join(conditions[text] for text in best.tests)
         counts = (best.judged, best.frauds, best.holdout_judged, best.holdout_frauds)
         rules.append((rank, f"LEARNED_{rank}", ", ".join(best.tests), condition, points, *counts))
@@ -102,7 +115,7 @@ def learn_rules(
     )
 
 
-def _best_rule(cells: DataFrame, groups: list[str], max_tests: int) -> Row | None:
+def _best_rule(cells: DataFrame, groups: list[str], max_tests: int, rate: float) -> Row | None:
     for group in groups:
         cells = cells.withColumn(group, F.explode(F.array_append(group, "")))
     tests = F.array_remove(F.array(*groups), "").alias("tests")
@@ -110,7 +123,8 @@ def _best_rule(cells: DataFrame, groups: list[str], max_tests: int) -> Row | Non
         *(F.expr(f"sum(IF(holdout, 0, {name})) AS {name}") for name in ("judged", "frauds")),
         *(F.expr(f"sum(IF(holdout, {name}, 0)) AS holdout_{name}") for name in ("judged", "frauds")),
     )
-    rated = candidates.withColumn("gain", F.expr("2 * frauds - judged - sqrt(judged) - size(tests)"))
+    margin = f"sqrt(judged * {rate * (1 - rate)}D) + size(tests) / 2"
+    rated = candidates.withColumn("gain", F.expr(f"frauds - judged * {rate}D - ({margin})"))
     return rated.where(f"gain > 0 AND size(tests) BETWEEN 1 AND {max_tests}").orderBy(F.desc("gain"), "tests").first()
 
 

@@ -41,7 +41,7 @@ def communities(transactions: DataFrame, terminal_cards: int = 10, terminal_days
     nodes = shared.selectExpr(
         "stack(2, 'card', card_id, false, 'device', device_id, terminal) AS (node_type, node_id, public_terminal)"
     )
-    placed = salted_join(members, groups, ["label"], ["node_type", "node_id"])
+    placed = salted_join(members, groups.where("community_cards > 1"), ["label"], ["node_type", "node_id"])
     return (
         nodes.distinct()
         .join(placed, ["node_type", "node_id"], "left")

@@ -10,14 +10,7 @@ from pyspark.sql import functions as F
 from swipeguard.functions import signals
 from swipeguard.functions.values import comma_joined
 from swipeguard.operators.events import union_all
-from swipeguard.operators.scoring import (
-    each_event_once,
-    history_with_home_device,
-    scorable,
-    with_home_device,
-    with_points,
-    with_scores,
-)
+from swipeguard.operators.scoring import each_event_once, history_with_home_device, scorable, score_part, with_points
 from swipeguard.operators.skew import Salt, drop_hot_copies
 from swipeguard.policy import DEFAULT_RISK_POLICY, MAX_POINTS, RiskPolicy
 
@@ -41,7 +34,7 @@ def judged_events(transactions: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 def judged_scores(transactions: DataFrame, verdicts: DataFrame, policy: RiskPolicy = DEFAULT_RISK_POLICY) -> DataFrame:
     """The scored transactions that have a verdict, with home devices from the whole history."""
-    return with_scores(with_home_device(scorable(judged_events(transactions, verdicts)), transactions), policy)
+    return score_part(scorable(judged_events(transactions, verdicts)), transactions, policy)
 
 
 def compare_policies(transactions: DataFrame, verdicts: DataFrame, policies: Mapping[int, RiskPolicy]) -> DataFrame:

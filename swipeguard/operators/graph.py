@@ -39,7 +39,7 @@ def walking(links: DataFrame) -> Iterator[Walk]:
     def direction(node: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
         salt = Salt.measure(links, [node], LINK)
         key = [node, *salt.columns]
-        with cached(salt.spread(links).repartition(*key).sortWithinPartitions(*key)) as placed:
+        with cached(salt.spread(links).repartition(*key).sortWithinPartitions(*key), keep_partitioning=True) as placed:
             yield lambda nodes: placed.join(salt.repeat(nodes), key).drop(*salt.columns)
 
     with direction("card_id") as from_cards, direction("device_id") as from_devices:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from swipeguard.functions import signals
 from swipeguard.functions.ids import derived_uuid
+from swipeguard.functions.times import SECOND, micros_between
 from swipeguard.functions.values import is_finite, names_where
 from swipeguard.operators.skew import Salt, drop_copies, drop_hot_copies
 from swipeguard.policy import DEFAULT_RISK_POLICY, RiskPolicy
@@ -83,7 +84,17 @@ def history_with_home_device(history: DataFrame, known_devices: DataFrame | None
         rows = overridden(rows, hot_homes, ["card_id"], "_hot").drop("_hot")
     if known_devices is not None:
         rows = overridden(rows, salt.repeat(known_devices), place, "remembered")
-    return rows
+    return rows.drop(*salt.columns)
+
+
+def with_device_age(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Add ``device_age`` to distinct rows of ``history``: seconds since the card's first use of the device."""
+    pair = ["card_id", "_device"]
+    rows, history = (part.withColumn("_device", F.struct("device_id")) for part in (rows, scorable(history)))
+    first_uses = history.groupBy(*pair).agg(F.min("transaction_timestamp").alias("_first_use"))
+    joined = Salt.measure(history, pair, ["event_id"]).join(rows, first_uses, "left")
+    age = micros_between("_first_use", "transaction_timestamp") / SECOND
+    return joined.withColumn("device_age", age).drop("_device", "_first_use")
 
 
 def with_scores(rows: DataFrame, policy: RiskPolicy = DEFAULT_RISK_POLICY) -> DataFrame:
@@ -114,7 +125,18 @@ def score_transactions(
     transactions: DataFrame, policy: RiskPolicy = DEFAULT_RISK_POLICY, known_devices: DataFrame | None = None
 ) -> DataFrame:
     """Score each scorable event of a history once."""
-    return with_scores(history_with_home_device(transactions, known_devices), policy)
+    return _scored_in(history_with_home_device(transactions, known_devices), transactions, policy)
+
+
+def score_part(rows: DataFrame, history: DataFrame, policy: RiskPolicy, tie_break: str = "event_id") -> DataFrame:
+    """Score some distinct, scorable rows of a history as they would be scored within all of it."""
+    return _scored_in(with_home_device(rows, history, tie_break), history, policy)
+
+
+def _scored_in(rows: DataFrame, history: DataFrame, policy: RiskPolicy) -> DataFrame:
+    if any("device_age" in signal.condition for signal in policy.extra_signals):
+        rows = with_device_age(rows, history)
+    return with_scores(rows, policy)
 
 
 def risk_events(scored: DataFrame, clock: Column | None = None, namespace: str = "risk") -> DataFrame:

@@ -45,6 +45,10 @@ def greatest(value: Column | str) -> Scan:
     return Scan(value, F.max, F.greatest)
 
 
+def least(value: Column | str) -> Scan:
+    return Scan(value, F.min, F.least)
+
+
 def nearest(value: Column | str) -> Scan:
     """The closest value that is not null."""
     return Scan(value, lambda column: F.last(column, ignorenulls=True), F.coalesce, by_position=True)

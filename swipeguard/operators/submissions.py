@@ -9,7 +9,7 @@ from swipeguard.functions.ids import derived_uuid
 from swipeguard.functions.values import comma_joined, is_finite, names_where
 from swipeguard.operators.alerting import build_alerts, outcome_for
 from swipeguard.operators.events import accepted
-from swipeguard.operators.scoring import risk_events, with_home_device, with_scores
+from swipeguard.operators.scoring import risk_events, score_part
 from swipeguard.operators.skew import Salt, drop_copies
 from swipeguard.policy import DEFAULT_FORM_CHOICES, DEFAULT_RISK_POLICY, FormChoices, RiskPolicy
 
@@ -67,7 +67,7 @@ def answer_submissions(checked: DataFrame, policy: RiskPolicy = DEFAULT_RISK_POL
     """Score the valid entries, raise their alerts, and match each alert back to its entry."""
     stamped = stamp(checked)
     valid = accepted(stamped)
-    scored = with_scores(with_home_device(valid, valid, tie_break="submission_id"), policy)
+    scored = score_part(valid, valid, policy, tie_break="submission_id")
     alerts = build_alerts(risk_events(scored)).selectExpr(
         "transaction_event_id AS event_id", "severity", "action", "risk_score", "reasons"
     )

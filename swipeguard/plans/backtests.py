@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from swipeguard.operators import evaluation, scenarios
-from swipeguard.operators.scoring import each_event_once, scorable, with_home_device, with_scores
+from swipeguard.operators.scoring import each_event_once, score_transactions
 from swipeguard.policy import DEFAULT_RISK_POLICY, RiskPolicy
 from swipeguard.schemas import FORM_COLUMNS
 from swipeguard.sources.datasets import read_input, read_policies, read_transactions, read_verdicts
@@ -55,7 +55,7 @@ def scenario_detection_rates(
 ) -> DataFrame:
     """Score the history with the fraud patterns overlaid, and count how each pattern is labelled."""
     overlaid = materialize(_all_patterns(spark, data_dir, seed), "scenarios")
-    return scenarios.detection_rates(with_scores(with_home_device(scorable(overlaid), overlaid), policy))
+    return scenarios.detection_rates(score_transactions(overlaid, policy))
 
 
 def policy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from swipeguard.models import anomalies, classifier, patterns, segments, signal_weights
 from swipeguard.models.features import card_context
 from swipeguard.operators.evaluation import decided, judged_scores, ranking_quality
-from swipeguard.operators.scoring import with_home_device, with_scores
+from swipeguard.operators.scoring import score_part, with_device_age
 from swipeguard.policy import DEFAULT_RISK_POLICY, RiskPolicy
 from swipeguard.session import in_parallel
 from swipeguard.sources.data_folder import DataFolder
@@ -54,7 +54,7 @@ def fraud_classifier(
     model = classifier.fit_classifier(classifier.training_rows(context, verdicts, cutoff))
     later = classifier.with_fraud_probability(context.where(F.col("transaction_timestamp") >= cutoff), model)
 
-    judged = with_scores(with_home_device(later.join(decided(verdicts), "event_id"), history))
+    judged = score_part(later.join(decided(verdicts), "event_id"), history, DEFAULT_RISK_POLICY)
     quality = ranking_quality(judged, "fraud_probability", "risk_score")
     in_parallel(
         spark,
@@ -84,4 +84,5 @@ def fraud_pattern_mining(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_new_rules(spark: SparkSession, data_dir: str, policy: RiskPolicy = DEFAULT_RISK_POLICY) -> DataFrame:
     """Propose a few extra signals, with SQL conditions and points, for fraud that is labelled LOW."""
-    return patterns.learn_rules(_judged(spark, data_dir, policy), policy)
+    judged = with_device_age(_judged(spark, data_dir, policy), read_transactions(spark, data_dir))
+    return patterns.learn_rules(judged, policy)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from swipeguard.functions.values import comma_joined
 from swipeguard.operators import message_log
-from swipeguard.operators.events import decode, encode, rejected
+from swipeguard.operators.events import decode, rejected
 from swipeguard.operators.scoring import each_event_once
 from swipeguard.schemas import ALERT, MESSAGE_POSITION, MESSAGE_SCHEMA, RISK_SCORE, TRANSACTION, EventType, Kind
 from swipeguard.sources.data_folder import DataFolder
@@ -69,7 +69,7 @@ def export_transaction_messages(spark: SparkSession, data_dir: str, output: str
     without_card = each_event_once(history.where("card_id IS NULL")).selectExpr("*", "'card_id' AS problems")
     folder.rejected_transactions.insert_absent(rejected(without_card, "export"))
     events = each_event_once(history.where("card_id IS NOT NULL")).selectExpr("*", "transaction_timestamp IS NULL AS undated")
-    folder.topics.produce(encode(events, TRANSACTION), ["undated", "transaction_timestamp", "event_id"])
+    folder.topics.produce(events, TRANSACTION, ["undated", "transaction_timestamp", "event_id"])
 
     as_written = [replace(f, kind=Kind.TEXT) if f.kind is Kind.TIME else f for f in TRANSACTION.fields_with_any_ids]
     return decode(folder.topics.read(TRANSACTION), as_written).selectExpr(

@@ -74,11 +74,11 @@ def history_to_audit_report(
     rejects = union_all([rejected(scoring.unscorable(history), "scoring"), rejected(checked, "storage")])
     storable = storage.first_spellings(accepted(checked), TRANSACTION)
 
-    with cached(scoring.with_home_device(storable, history)) as rows:
-        events = build_alerts(scoring.risk_events(scoring.with_scores(rows, policy)))
+    with cached(folder.stored(TRANSACTION).arrange(scoring.score_part(storable, history, policy))) as scored:
+        events = build_alerts(scoring.risk_events(scored))
 
         def store(event: EventType) -> None:
-            folder.stored(event).insert_absent(storage.rows_from_events(events, event))
+            folder.stored(event).insert_absent(storage.rows_from_events(events, event), arranged=True)
 
         in_parallel(
             spark,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from swipeguard.operators import submissions
-from swipeguard.operators.events import accepted, decode, encode, rejected
+from swipeguard.operators.events import accepted, decode, rejected
 from swipeguard.policy import DEFAULT_RISK_POLICY, RiskPolicy
 from swipeguard.schemas import FORM_COLUMNS, TRANSACTION
 from swipeguard.session import cached
@@ -31,7 +31,7 @@ def submit_transactions(spark: SparkSession, data_dir: str, output: str | None =
     with cached(_validated(spark, data_dir, "form_submissions", "submission_id")) as checked:
         folder.rejected_submissions.insert_absent(rejected(checked, "form"))
         events = submissions.stamp(accepted(checked))
-        folder.topics.produce(encode(events, TRANSACTION), ["submitted_at", "submission_id"])
+        folder.topics.produce(events, TRANSACTION, ["submitted_at", "submission_id"])
 
     entries = read_input(spark, data_dir, "form_submissions").select("submission_id").distinct()
     published = decode(folder.topics.read(TRANSACTION), TRANSACTION.fields)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from swipeguard.operators import sketches, summaries
 from swipeguard.operators.lookups import transactions_between
-from swipeguard.operators.scoring import each_event_once, scorable, score_transactions, with_home_device, with_scores
+from swipeguard.operators.scoring import each_event_once, scorable, score_part, score_transactions
 from swipeguard.policy import DEFAULT_RISK_POLICY, RiskPolicy
 from swipeguard.sources.data_folder import DataFolder
 from swipeguard.sources.datasets import read_stored, read_transactions
@@ -38,7 +38,7 @@ def daily_risk_summary(
     else:
         midnight = datetime.combine(day, time(), timezone.utc)
         rows = each_event_once(scorable(transactions_between(history, midnight, midnight + timedelta(days=1))))
-        scored, outdated = with_scores(with_home_device(rows, history), policy), outdated.where(F.col("event_date") == day)
+        scored, outdated = score_part(rows, history, policy), outdated.where(F.col("event_date") == day)
     table.upsert(summaries.daily_summary(scored), replacing=outdated)
     return table.read()
 

@@ -28,7 +28,11 @@ OUTCOME_BY_SEVERITY = {"INFO": "accepted", "WARNING": "review", "CRITICAL": "blo
 
 @dataclass(frozen=True)
 class Signal:
-    """An additional scoring rule: a SQL condition on a transaction and the points that it adds."""
+    """An additional scoring rule: a SQL condition and the points that it adds.
+
+    The condition sees a transaction's columns and ``home_device``. Where a history of
+    transactions is scored, but not in a stream, it may also use ``device_age``.
+    """
 
     name: str
     points: int

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -11,6 +12,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
+_CHANGING_SETTINGS = threading.Lock()
 
 # Results do not depend on any of these; they only make jobs cheaper or their output easier to read.
 RECOMMENDED_SETTINGS = {
@@ -53,10 +55,20 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
+def under_settings(spark: SparkSession, values: Mapping[str, str], call: Callable[[], Result]) -> Result:
+    """Make a quick call that copies the session's settings, such as starting a stream, with some changed."""
+    with _CHANGING_SETTINGS, settings(spark, values):
+        return call()
+
+
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows that several writes read. Lineage is kept, so a lost executor costs only time."""
-    rows.persist()
+def cached(rows: DataFrame, keep_partitioning: bool = False) -> Iterator[DataFrame]:
+    """Cache rows that several actions read. Lineage is kept, so a lost executor costs only time.
+
+    Unless the partitioning is to be kept, adaptive execution may still even out the last shuffle.
+    """
+    adaptive = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": str(not keep_partitioning)}
+    under_settings(rows.sparkSession, adaptive, rows.persist)
     try:
         yield rows
     finally:

@@ -53,27 +53,33 @@ class Table:
         reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup="true", maxFileAge="36500d")
         return reader.parquet(self.path)
 
-    def append(self, rows: DataFrame, load: str | None = None) -> str:
+    def append(self, rows: DataFrame, load: str | None = None, arranged: bool = False) -> str:
         """Add the rows as a load, unless the table has a load of that name. Returns the name."""
         load = load or f"job-{uuid.uuid4().hex}"
         rows = rows.to(StructType.fromDDL(self.schema))
+        writer = rows.write
         if self.dated_by:
-            dated = rows.withColumn("event_date", utc_date(self.dated_by)).hint("rebalance", "event_date")
+            dated = (rows if arranged else self.arrange(rows)).withColumn("event_date", utc_date(self.dated_by))
             writer = dated.sortWithinPartitions("event_date", *self.sorted_by).write.partitionBy("event_date")
-        else:
-            writer = rows.write
         folders.write_once(self.spark, writer.format("parquet"), self.load_path(load))
         return load
 
-    def insert_absent(self, rows: DataFrame) -> str:
-        """Add those of the rows, one per key, whose key the table lacks. Returns the load's name.
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """Bring each date's rows together in tasks of even size, so that files are few and large.
 
-        A key may come again with another date, so the key column of every date is checked.
-        Only one job at a time may insert into a table.
+        Calling this before a wide column is added, and appending as ``arranged``, keeps that
+        column out of the shuffle.
         """
-        if self.loads():
-            rows = rows.join(self.read().select(*self.key), list(self.key), "left_anti")
-        return self.append(rows)
+        return rows.withColumn("_date", utc_date(self.dated_by)).hint("rebalance", "_date").drop("_date")
+
+    def absent(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key the table lacks. A key may come again with another date, so all are checked."""
+        return rows.join(self.read().select(*self.key), list(self.key), "left_anti") if self.loads() else rows
+
+    def insert_absent(self, rows: DataFrame, arranged: bool = False) -> str:
+        """Add those of the rows, one per key, whose key is absent. Only one job at a time may do so."""
+        new = self.absent(rows)
+        return self.append(new, arranged=arranged and new is rows)
 
 
 @dataclass(frozen=True)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipeguard.functions.values import translate
-from swipeguard.operators.sequences import Sequences, count
+from swipeguard.operators.events import encode
 from swipeguard.schemas import EVENT_TYPES, LOG_ORDER, MESSAGE_POSITION, MESSAGE_SCHEMA, EventType
 from swipeguard.sources.tables import Table
 
@@ -23,8 +23,8 @@ class Topics(Protocol):
     def read_stream(self, *events: EventType, since: datetime | None = None) -> DataFrame:
         """The messages as a stream, leaving out those appended before ``since``."""
 
-    def produce(self, messages: DataFrame, order: Sequence[str]) -> None:
-        """Send new messages. Those with one key share a partition, in the given order."""
+    def produce(self, events: DataFrame, event: EventType, order: Sequence[str]) -> None:
+        """Send typed events as JSON keyed by card. A card's events share a partition, in the given order."""
 
     def forward(self, messages: DataFrame, load: str) -> None:
         """Send what one micro-batch made of its messages. Each row still has its input's position."""
@@ -53,13 +53,15 @@ class FileTopics:
         messages = self._of_topics(self.table.read_stream(), events)
         return messages if since is None else messages.where(F.col("appended_at") >= since)
 
-    def produce(self, messages: DataFrame, order: Sequence[str]) -> None:
+    def produce(self, events: DataFrame, event: EventType, order: Sequence[str]) -> None:
+        """Offsets follow on from the greatest so far, and may leave gaps."""
         first = self.read().selectExpr("coalesce(max(msg_offset) + 1, 0)").first()[0] if self.table.loads() else 0
-        placed = messages.withColumn("msg_partition", F.pmod(F.hash("msg_key"), self.partitions))
-        numbered = Sequences.of(placed, ["topic", "msg_partition"], order).before(_earlier=count()).rows
-        self.table.append(
-            numbered.withColumns({"msg_offset": F.col("_earlier") + first, "appended_at": F.current_timestamp()})
-        )
+        positions = {
+            "msg_partition": F.pmod(F.hash("card_id"), self.partitions),
+            "msg_offset": F.monotonically_increasing_id() + first,
+            "appended_at": F.current_timestamp(),
+        }
+        self.table.append(encode(events.orderBy(*order).withColumns(positions), event))
 
     def forward(self, messages: DataFrame, load: str) -> None:
         self.table.append(messages, load)
@@ -76,6 +78,10 @@ class KafkaTopics:
     ``names`` maps ``transactions``, ``risk_scores`` and ``alerts`` to the cluster's own names
     where those differ. ``start`` says where a stream without saved progress begins. ``options``
     go to the connector as they are, for security settings and the like.
+
+    Kafka orders only what one producer sends, so with ``keep_order`` a card's messages leave from
+    one task. The card's partition takes them one after another in any case. Without it they are
+    sent from wherever they are, with no shuffle.
     """
 
     spark: SparkSession
@@ -83,6 +89,7 @@ class KafkaTopics:
     names: Mapping[str, str] = field(default_factory=dict)
     start: str = "earliest"
     messages_per_batch: int = 10_000_000
+    keep_order: bool = True
     options: Mapping[str, str] = field(default_factory=dict)
 
     def read(self, *events: EventType) -> DataFrame:
@@ -97,19 +104,17 @@ class KafkaTopics:
             options["startingOffsetsByTimestampStrategy"] = "latest"
         return self._messages(self.spark.readStream.format("kafka").options(**options).load())
 
-    def produce(self, messages: DataFrame, order: Sequence[str]) -> None:
-        """Kafka orders only what one producer sends, so each key leaves from one task.
-
-        The key's partition on the broker takes its messages one after another in any case.
-        """
-        records = messages.repartition("msg_key").sortWithinPartitions(*order)
-        records = records.select(
-            _renamed(self.names), F.col("msg_key").alias("key"), F.col("msg_value").alias("value")
-        )
-        records.write.format("kafka").options(**self._connection()).mode("append").save()
+    def produce(self, events: DataFrame, event: EventType, order: Sequence[str]) -> None:
+        self._send(encode(events, event), order)
 
     def forward(self, messages: DataFrame, load: str) -> None:
-        self.produce(messages, LOG_ORDER)
+        self._send(messages, LOG_ORDER)
+
+    def _send(self, messages: DataFrame, order: Sequence[str]) -> None:
+        if self.keep_order:
+            messages = messages.repartition("msg_key").sortWithinPartitions(*order)
+        records = messages.select(_renamed(self.names), F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+        records.write.format("kafka").options(**self._connection()).mode("append").save()
 
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}

@@ -20,6 +20,9 @@ from swipeguard.schemas import LOG_ORDER
 # The batch's time leads, so a later batch never displaces an entry. Entries from ``known`` have
 # none and sort before all others.
 _ARRIVAL = ("batch_time", *LOG_ORDER)
+# As a decimal, the time is not compiled into the generated code, which batches can then share.
+# The condition keeps it nullable, so the state's schema is the same with or without known keys.
+_BATCH_TIME = "IF(msg_offset IS NULL, NULL, CAST(current_timestamp() AS DECIMAL(18, 3)))"
 
 
 def beside_firsts(
@@ -30,10 +33,10 @@ def beside_firsts(
     Messages with ``problems`` make no entry. ``known`` is a stream of keys, with the columns to
     ``remember``, that count as seen before any message.
     """
-    # As a decimal, the time is not compiled into the generated code, which batches can then share.
-    # The condition keeps it nullable, so the state's schema is the same with or without known keys.
-    batch_time = "IF(msg_offset IS NULL, NULL, CAST(current_timestamp() AS DECIMAL(18, 3)))"
-    messages = checked.withColumn("batch_time", F.expr(batch_time))
+    # Both branches read one shuffle, so payloads are parsed once. The generator keeps a branch's
+    # filters and column pruning from moving below that shuffle and splitting it in two.
+    shared = checked.repartition(*LOG_ORDER).selectExpr("inline(array(struct(*)))")
+    messages = shared.withColumn("batch_time", F.expr(_BATCH_TIME))
     seen = messages.where("problems IS NULL").dropna(subset=list(key)).select(*key, *_ARRIVAL, *remember)
     if known is not None:
         seen = union_all([seen, known.select(*key, *remember)])

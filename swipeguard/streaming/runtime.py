@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-import threading
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from swipeguard.session import cached, settings
+from swipeguard.session import cached, settings, under_settings
+from swipeguard.sources import folders
 
 # State grows with the number of cards or events, so it is kept off the heap.
 STATE_SETTINGS = {
@@ -22,8 +23,6 @@ STATE_SETTINGS = {
 # Inferring filters finds nothing in these plans, and would be paid for again in every batch.
 _QUICK_PLANNING = {"spark.sql.constraintPropagation.enabled": "false"}
 _ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
-# A query copies the session's settings when it starts, so queries start one at a time.
-_STARTING = threading.Lock()
 
 BatchHandler = Callable[[DataFrame, str], object]
 
@@ -44,6 +43,13 @@ class Progress:
     def of(self, stage: str) -> Progress:
         return replace(self, location=f"{self.location}/{stage}")
 
+    def writer_id(self, spark: SparkSession) -> str:
+        """A name, made on first use and kept with the offsets, with which this service's loads begin."""
+        path = f"{self.location}/checkpoint/writer"
+        if not folders.list_names(spark, path):
+            folders.make_folder(spark, f"{path}/{uuid.uuid4().hex}")
+        return f"stream-{folders.list_names(spark, path)[0]}"
+
 
 def start(stream: DataFrame, progress: Progress, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
     """Call ``handle(rows, load)`` for every micro-batch that has rows.
@@ -52,19 +58,18 @@ def start(stream: DataFrame, progress: Progress, handle: BatchHandler, mode: str
     a failure, so a table that has this load already skips it. Progress is recorded only after
     ``handle`` returns.
     """
+    writer_id = progress.writer_id(stream.sparkSession)
 
     def run_batch(batch: DataFrame, number: int) -> None:
-        spark = batch.sparkSession
-        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        load = f"{query_id}-{number:012d}"
+        load = f"{writer_id}-{number:012d}"
         # The projection drops a sort order that Spark 4.1 fails on when it caches a bare batch.
         # Stateful streams turn adaptive execution off, but what follows here is plain batch work.
-        with cached(batch.withColumn("load", F.lit(load))) as rows, settings(spark, _ADAPTIVE):
+        with cached(batch.withColumn("load", F.lit(load))) as rows, settings(batch.sparkSession, _ADAPTIVE):
             if rows.count():
                 handle(rows, load)
 
     trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
     partitions = {"spark.sql.shuffle.partitions": str(progress.state_partitions)} if progress.state_partitions else {}
     writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(run_batch)
-    with _STARTING, settings(stream.sparkSession, STATE_SETTINGS | _QUICK_PLANNING | partitions):
-        return writer.start(checkpointLocation=f"{progress.location}/checkpoint")
+    writer = writer.option("checkpointLocation", f"{progress.location}/checkpoint")
+    return under_settings(stream.sparkSession, STATE_SETTINGS | _QUICK_PLANNING | partitions, writer.start)

@@ -7,6 +7,7 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swipeguard.operators.events import accepted, decode, encode, rejected
@@ -37,6 +38,7 @@ def start_scorer(
     the saved progress. Unscorable messages go to ``quarantine``.
     """
     checked = decode(source.read_stream(TRANSACTION, since=since), SCORING_FIELDS)
+    checked = checked.withColumn("msg_value", F.expr("IF(problems IS NULL, NULL, msg_value)"))
     memory = Table(checked.sparkSession, f"{progress.location}/known_devices", "card_id STRING, device_id STRING")
     if known_devices is not None:
         memory.append(known_devices, "first-start")

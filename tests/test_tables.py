@@ -81,10 +81,10 @@ def test_a_history_run_that_stopped_between_tables_is_completed(spark, tmp_path,
     rows = [transaction(0, amount=799.995), transaction(1, amount=None), transaction(2, device_id="d" * 51)]
     data_dir, insert = write_tables(tmp_path / "in", card_transactions=rows), Table.insert_absent
 
-    def all_but_alerts(table, rows):
+    def all_but_alerts(table, rows, **options):
         if "alerts" in Path(table.path).name:
             raise OSError("disk full")
-        return insert(table, rows)
+        return insert(table, rows, **options)
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Table, "insert_absent", all_but_alerts)
