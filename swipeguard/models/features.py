@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from swipeguard.functions.times import DAY, HOUR, SECOND
 from swipeguard.operators.behaviour import in_time_order, timed

@@ -8,6 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from swipeguard.functions.draws import Draws
 from swipeguard.functions.times import DAY, HOUR
 from swipeguard.operators.behaviour import timed
 from swipeguard.operators.evaluation import judged_events, verdicts_by
@@ -23,21 +24,22 @@ _SUMS = ("sum(judged) AS judged", "sum(frauds) AS frauds")
 _UTC_HOUR = "pmod(unix_seconds(transaction_timestamp), 86400) DIV 3600"
 _NEW_DEVICE = "device_id IS DISTINCT FROM home_device"
 _AMOUNT_LIMITS = (2, 5, 20, 50, 100, 200, 400)
+_CATEGORIES = [name for names in CATEGORIES_BY_TYPE.values() for name in names]
 
 # The tests that a rule may combine, at most one from each group, as readable text and as SQL.
 _TESTS = (
     {f"amount {sign} {limit}": f"amount {sign} {limit}" for limit in _AMOUNT_LIMITS for sign in ("<", ">=")},
     {f"type is {name}": f"transaction_type = '{name}'" for name in CATEGORIES_BY_TYPE}
-    | {f"category is {name}": f"merchant_category = '{name}'" for names in CATEGORIES_BY_TYPE.values() for name in names},
+    | {f"category is {name}": f"merchant_category = '{name}'" for name in _CATEGORIES},
     {
         f"from {start}:00 to {start + hours}:00 UTC": f"{_UTC_HOUR} BETWEEN {start} AND {start + hours - 1}"
         for hours in (3, 6, 9)
         for start in range(0, 25 - hours, 3)
     },
     {"on a new device": _NEW_DEVICE}
-    | {f"within {hours} h of first using a new device": f"{_NEW_DEVICE} AND device_age < {hours * 3600}" for hours in (1, 48)}
     | {
-        f"again within {hours} h of first using a new device": f"{_NEW_DEVICE} AND device_age BETWEEN 1 AND {hours * 3600}"
+        f"{when} {hours} h of first using a new device": f"{_NEW_DEVICE} AND device_age {span} {hours * 3600}"
+        for when, span in (("within", "<"), ("again within", "BETWEEN 1 AND"))
         for hours in (1, 48)
     },
 )
@@ -86,10 +88,11 @@ def learn_rules(
     """
     groups = [f"tests_{number}" for number in range(len(_TESTS))]
     passed = [", ".join(f"IF({sql}, '{text}', '')" for text, sql in tests.items()) for tests in _TESTS]
-    described = judged.where("risk_label != 'HIGH'").selectExpr(
+    split = judged.withColumn("holdout", Draws(0, "rules", "card_id").chance("holdout", 0.25))
+    described = split.where("risk_label != 'HIGH'").selectExpr(
         "is_fraud",
         "risk_label = 'LOW' AS missed",
-        "pmod(xxhash64(card_id), 4) = 0 AS holdout",
+        "holdout",
         *(f"array_remove(array({texts}), '') AS {group}" for texts, group in zip(passed, groups)),
     )
     cells = materialize(verdicts_by(described, "missed", "holdout", *groups), "rule-cells")

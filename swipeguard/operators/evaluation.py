@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipeguard.functions import signals
@@ -54,7 +54,8 @@ def compare_policies(transactions: DataFrame, verdicts: DataFrame, policies: Map
         return every_policy.selectExpr("*", *(f"0L AS {name}" for name in measures))
 
     points = F.array(*(signals.risk_points(signals.fired_signals(policy), policy) for policy in policies.values()))
-    alike = _with_any_verdict(transactions, verdicts, points.alias("all_points")).groupBy("all_points", "is_fraud").count()
+    rows = _with_any_verdict(transactions, verdicts, points.alias("all_points"))
+    alike = rows.groupBy("all_points", "is_fraud").count()
     results = []
     for index, (policy_id, policy) in enumerate(policies.items()):
         own = F.get("all_points", index)

@@ -75,7 +75,8 @@ def _decode(rows: DataFrame, fields: Sequence[Field], payload: str, blamed: str,
         raw.append(f"{payloads.json_value(field, f'_object.{field.name}')} AS {value}")
         converted = payloads.instant(value) if field.kind is Kind.TIME else payloads.within_limits(field, value)
         typed.append(f"{converted} AS _typed_{field.name}")
-    results = {field.column: f"_typed_{field.name}" for field in fields} | findings | {"problems": "nullif(_blamed, '')"}
+    results = {field.column: f"_typed_{field.name}" for field in fields} | findings
+    results["problems"] = "nullif(_blamed, '')"
     kept = [f"`{name}`" for name in rows.columns if name not in results]
     return (
         rows.selectExpr("*", f"{payloads.sealed_json(payload)} AS _sealed")

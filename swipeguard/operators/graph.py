@@ -140,7 +140,7 @@ def rings(transactions: DataFrame) -> DataFrame:
     sizes = cards.groupBy("component").agg(
         F.expr("min(card_id) AS ring_id"), F.expr("count(*) AS ring_cards"), F.expr("sum(devices) AS ring_devices")
     )
-    return salted_join(cards, sizes, ["component"], ["card_id"]).select("card_id", "ring_id", "ring_cards", "ring_devices")
+    return salted_join(cards, sizes, ["component"], ["card_id"]).drop("component", "devices")
 
 
 def hops_from(transactions: DataFrame, sources: DataFrame) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from swipeguard.functions.draws import Draws
 from swipeguard.operators.events import union_all
-from swipeguard.operators.scoring import with_home_device
+from swipeguard.operators.scoring import home_devices
 from swipeguard.operators.sequences import Sequences, count
+from swipeguard.operators.skew import Salt
 from swipeguard.policy import FOREIGN_COUNTRIES
 
 # The patterns in the order in which they are applied, and the share of rows that each one picks.
@@ -68,9 +69,11 @@ def inject_new_device(
     draws = Draws(seed, "new_device")
     rows, chosen = _with_patterns(rows), draws.chance("pick", rate)
     pool = Sequences.of(devices.select("device_id"), [], ["device_id"]).before(number=count()).rows
-    home_numbers = pool.selectExpr("device_id AS home_device", "number AS home_number")
+    homes = home_devices(history).select("card_id", "device_id")
+    homes = Salt.measure(history, ["device_id"], ["card_id"]).join(homes, pool)
 
-    picked = with_home_device(rows.where(chosen), history).join(home_numbers, "home_device", "left")
+    home_numbers = homes.selectExpr("card_id", "number AS home_number")
+    picked = Salt.measure(history, ["card_id"], ["event_id"]).join(rows.where(chosen), home_numbers, "left")
     choices = devices.count() - F.isnotnull("home_number").cast("int")
     drawn = picked.withColumn("draw", draws.index("device", choices))
     moved = drawn.withColumn("number", F.expr("IF(draw >= home_number, draw + 1, draw)")).join(

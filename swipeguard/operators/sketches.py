@@ -1,4 +1,4 @@
-"""Traffic statistics from mergeable sketches of fixed size."""
+"""Traffic statistics that combine before the shuffle, most of them as sketches of fixed size."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from swipeguard.functions.values import is_finite
 from swipeguard.operators.events import union_all
 from swipeguard.operators.skew import salted_join
 from swipeguard.policy import ALERT_WAIT_SECONDS
+from swipeguard.schemas import ALERT, RISK_SCORE, TRANSACTION, EventType
 from swipeguard.sources.datasets import StoredEvents
 
 # 2**15 HyperLogLog registers give a standard error of about 0.6%.
@@ -52,22 +53,22 @@ def amount_quantiles(transactions: DataFrame) -> DataFrame:
 
 def stage_latency(stored: StoredEvents, slow_from_seconds: int = ALERT_WAIT_SECONDS) -> DataFrame:
     """Daily percentiles of the delays from transaction to score, score to alert, and the whole way."""
-    transactions, scores, alerts = stored
-    after_transaction = union_all(
+
+    def delays_of(stage: str, cause: EventType, effect: EventType, link: str) -> DataFrame:
+        causes = stored.of(cause).selectExpr(f"{cause.key} AS {link}", f"{cause.time.column} AS began")
+        return salted_join(stored.of(effect), causes, [link], [effect.key]).select(
+            F.lit(stage).alias("stage"),
+            utc_date("began").alias("event_date"),
+            micros_between("began", effect.time.column).alias("delay"),
+        )
+
+    delays = union_all(
         [
-            scores.selectExpr("'scoring' AS stage", "risk_event_id AS id", "transaction_event_id AS cause", "evaluated_at AS ended"),
-            alerts.selectExpr("'overall' AS stage", "alert_id AS id", "transaction_event_id AS cause", "created_at AS ended"),
+            delays_of("scoring", TRANSACTION, RISK_SCORE, "transaction_event_id"),
+            delays_of("alerting", RISK_SCORE, ALERT, "risk_event_id"),
+            delays_of("overall", TRANSACTION, ALERT, "transaction_event_id"),
         ]
     )
-    after_score = alerts.selectExpr("'alerting' AS stage", "alert_id AS id", "risk_event_id AS cause", "created_at AS ended")
-    steps = union_all(
-        salted_join(effects, causes.toDF("cause", "began"), ["cause"], ["id"])
-        for effects, causes in (
-            (after_transaction, transactions.select("event_id", "transaction_timestamp")),
-            (after_score, scores.select("risk_event_id", "evaluated_at")),
-        )
-    )
-    delays = steps.select("stage", utc_date("began").alias("event_date"), micros_between("began", "ended").alias("delay"))
     days = delays.groupBy("stage", "event_date").agg(
         F.expr("count(*) AS delay_count"),
         F.expr(f"count_if(delay >= {slow_from_seconds * SECOND}) AS slow_count"),

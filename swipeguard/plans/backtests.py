@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from swipeguard.operators import evaluation, scenarios
-from swipeguard.operators.scoring import each_event_once, score_transactions
+from swipeguard.operators.scoring import each_event_once, score_transactions, with_home_device
 from swipeguard.policy import DEFAULT_RISK_POLICY, RiskPolicy
 from swipeguard.schemas import FORM_COLUMNS
 from swipeguard.sources.datasets import read_input, read_policies, read_transactions, read_verdicts

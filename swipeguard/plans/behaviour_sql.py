@@ -34,7 +34,8 @@ REPEATED_CHARGES = f"""
 CARD_TESTING_RUNS = f"""
     WITH paired AS (
         SELECT *, probe AND lag(probe) OVER w AND t - lag(t) OVER w <= 600000000 AS continues,
-               if(lead(t) OVER w - t <= 3600000000, lead({{event_id: event_id, amount: amount}}) OVER w, NULL) AS follower
+               if(lead(t) OVER w - t <= 3600000000, lead({{event_id: event_id, amount: amount}}) OVER w, NULL)
+                   AS follower
         FROM (SELECT *, amount > 0 AND amount < 5 AS probe FROM {sql.TIMED_HISTORY}) WINDOW w AS ({_BY_CARD})),
     numbered AS (SELECT *, sum(if(continues, 0, 1)) OVER ({_BY_CARD}) AS run FROM paired)
     SELECT first(event_id ORDER BY t, event_id) AS first_event_id, card_id, count(*) AS probes,
@@ -58,14 +59,18 @@ SPEND_AFTER_BLOCK = """
 
 ALERT_INCIDENTS = """
     WITH gaps AS (
-        SELECT *, epoch_us(created_at) - epoch_us(lag(created_at) OVER (PARTITION BY card_id ORDER BY created_at)) AS gap
+        SELECT *,
+               epoch_us(created_at) - epoch_us(lag(created_at) OVER (PARTITION BY card_id ORDER BY created_at)) AS gap
         FROM stored_alerts WHERE severity IN ('WARNING', 'CRITICAL')),
     numbered AS (
-        SELECT *, sum(if(gap <= 1800000000, 0, 1)) OVER (PARTITION BY card_id ORDER BY created_at) AS incident FROM gaps),
+        SELECT *, sum(if(gap <= 1800000000, 0, 1)) OVER (PARTITION BY card_id ORDER BY created_at) AS incident
+        FROM gaps),
     priced AS (
-        SELECT n.*, if(row_number() OVER (PARTITION BY n.card_id, incident, transaction_event_id) = 1, amount, 0) AS share
+        SELECT n.*,
+               if(row_number() OVER (PARTITION BY n.card_id, incident, transaction_event_id) = 1, amount, 0) AS share
         FROM numbered n LEFT JOIN stored_transactions ON event_id = transaction_event_id)
     SELECT card_id, min(created_at) AS started_at, max(created_at) AS ended_at, count(*) AS alert_count,
            count(*) FILTER (severity = 'CRITICAL') AS critical_count,
-           count(DISTINCT transaction_event_id) AS transaction_count, coalesce(sum(share), 0)::DECIMAL(22,2) AS total_amount
+           count(DISTINCT transaction_event_id) AS transaction_count,
+           coalesce(sum(share), 0)::DECIMAL(22,2) AS total_amount
     FROM priced GROUP BY card_id, incident"""

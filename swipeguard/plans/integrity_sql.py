@@ -4,7 +4,8 @@ from swipeguard.plans import shared_sql as sql
 
 _AS_SENT = f"""(
     SELECT event_id, card_id, transaction_timestamp, country, device_id,
-           {sql.text("transaction_type")} AS transaction_type, coalesce({sql.number("amount")}, amount::DOUBLE) AS amount
+           {sql.text("transaction_type")} AS transaction_type,
+           coalesce({sql.number("amount")}, amount::DOUBLE) AS amount
     FROM {sql.with_event("stored_transactions")})"""
 _RESCORED = sql.scored(sql.with_first_device(_AS_SENT, sql.HISTORY_ORDER))
 
@@ -49,7 +50,8 @@ BROKEN_CHAINS = f"""
         SELECT 'alerts', alert_id,
                unnest([if(s.card_id IS NULL, 'no_score', NULL), if(event_id IS NULL, 'no_transaction', NULL),
                        if(s.card_id != a.card_id, 'other_card', NULL),
-                       if(s.card_id IS NULL OR severity = {sql.SEVERITY} AND action = {sql.ACTION}, NULL, 'off_policy')]),
+                       if(s.card_id IS NULL OR severity = {sql.SEVERITY} AND action = {sql.ACTION},
+                          NULL, 'off_policy')]),
                a.card_id
         FROM stored_alerts a LEFT JOIN stored_risk_scores s USING (risk_event_id)
         LEFT JOIN stored_transactions t ON event_id = a.transaction_event_id)
@@ -70,7 +72,10 @@ _STAGE_INPUTS = " UNION ALL ".join(
             f"(SELECT * FROM {sql.FOR_ALERTING} WHERE {sql.KNOWN_LABEL})",
             _is_linked("risk_event_id", "risk_event_id", "alerts"),
         ),
-        *(("storage", sql.FOR_STORAGE[name], f"{key} IN (SELECT {key} FROM stored_{name})") for name, key in sql.KEYS.items()),
+        *(
+            ("storage", sql.FOR_STORAGE[name], f"{key} IN (SELECT {key} FROM stored_{name})")
+            for name, key in sql.KEYS.items()
+        ),
     ]
 )
 
@@ -83,7 +88,8 @@ STAGE_BACKLOG = f"""
 LOG_TABLE_RECONCILIATION = " UNION ALL ".join(
     f"""
     SELECT topic, row_id, messages, payloads, first_appended_at, last_appended_at,
-           CASE WHEN raw_event IS NULL THEN 'missing' WHEN raw_event = first_text THEN 'same' ELSE 'different' END AS status
+           CASE WHEN raw_event IS NULL THEN 'missing' WHEN raw_event = first_text THEN 'same'
+                ELSE 'different' END AS status
     FROM (SELECT topic, lower({sql.uuid(key)}) AS row_id, count(*) AS messages, count(DISTINCT msg_value) AS payloads,
                  min(appended_at) AS first_appended_at, max(appended_at) AS last_appended_at,
                  first(raw_event ORDER BY {sql.LOG_ORDER}) AS first_text

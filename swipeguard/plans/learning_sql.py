@@ -27,7 +27,8 @@ FRAUD_PATTERN_MINING = f"""
     subsets AS (
         SELECT is_fraud, list_filter(traits, lambda trait, place: mask & (1 << (place - 1)) > 0) AS subset
         FROM (SELECT *, unnest(range(1, 1 << len(traits))) AS mask FROM described))
-    SELECT array_to_string(subset, '&') AS pattern, len(subset)::INT AS trait_count, count(*) FILTER (is_fraud) AS frauds,
-           count(*) AS judged, avg(is_fraud::INT) / (SELECT avg(is_fraud::INT) FROM described) AS lift
+    SELECT array_to_string(subset, '&') AS pattern, len(subset)::INT AS trait_count,
+           count(*) FILTER (is_fraud) AS frauds, count(*) AS judged,
+           avg(is_fraud::INT) / (SELECT avg(is_fraud::INT) FROM described) AS lift
     FROM subsets GROUP BY subset
     HAVING frauds > 0 AND 50 * frauds >= (SELECT count(*) FROM described WHERE is_fraud)"""

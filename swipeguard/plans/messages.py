@@ -68,7 +68,8 @@ def export_transaction_messages(spark: SparkSession, data_dir: str, output: str
     history = read_transactions(spark, data_dir)
     without_card = each_event_once(history.where("card_id IS NULL")).selectExpr("*", "'card_id' AS problems")
     folder.rejected_transactions.insert_absent(rejected(without_card, "export"))
-    events = each_event_once(history.where("card_id IS NOT NULL")).selectExpr("*", "transaction_timestamp IS NULL AS undated")
+    events = each_event_once(history.where("card_id IS NOT NULL"))
+    events = events.selectExpr("*", "transaction_timestamp IS NULL AS undated")
     folder.topics.produce(events, TRANSACTION, ["undated", "transaction_timestamp", "event_id"])
 
     as_written = [replace(f, kind=Kind.TEXT) if f.kind is Kind.TIME else f for f in TRANSACTION.fields_with_any_ids]

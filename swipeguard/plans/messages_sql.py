@@ -59,7 +59,8 @@ DECODE_ALERT_EVENTS = _decoded(
 _STAGES = " UNION ALL BY NAME ".join(
     [
         f"SELECT 'scoring' AS stage, * FROM {sql.FOR_SCORING}",
-        f"SELECT 'alerting' AS stage, * FROM {sql.FOR_ALERTING} WHERE {sql.KNOWN_LABEL} OR NOT {sql.present('risk_label')}",
+        f"SELECT 'alerting' AS stage, * FROM {sql.FOR_ALERTING} "
+        f"WHERE {sql.KNOWN_LABEL} OR NOT {sql.present('risk_label')}",
         *(f"SELECT 'storage' AS stage, * FROM {rows}" for rows in sql.FOR_STORAGE.values()),
     ]
 )
@@ -72,7 +73,8 @@ REPLAY_TOPICS = r"""
     SELECT topic, msg_partition, msg_offset,
            row_number() OVER (PARTITION BY topic, msg_partition ORDER BY msg_offset) AS line_number,
            regexp_replace(coalesce(try(decode(msg_key)), lower(hex(msg_key)), 'null') || ' | '
-                          || coalesce(try(decode(msg_value)), lower(hex(msg_value)), 'null'), '[\r\n]', ' ', 'g') AS line
+                          || coalesce(try(decode(msg_value)), lower(hex(msg_value)), 'null'),
+                          '[\r\n]', ' ', 'g') AS line
     FROM (SELECT DISTINCT * FROM topic_messages)"""
 
 PARTITION_HEALTH = f"""
@@ -92,9 +94,11 @@ PARTITION_HEALTH = f"""
     FROM lagged GROUP BY topic, msg_partition"""
 
 PAYLOAD_SCHEMA_PROFILE = f"""
-    WITH events AS (SELECT *, count(*) OVER (PARTITION BY topic) AS in_topic FROM {sql.MESSAGES} WHERE event IS NOT NULL)
+    WITH events AS (
+        SELECT *, count(*) OVER (PARTITION BY topic) AS in_topic FROM {sql.MESSAGES} WHERE event IS NOT NULL)
     SELECT topic, entry.key AS field_name,
-           CASE WHEN entry.type = 'VARCHAR' THEN 'string' WHEN entry.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+           CASE WHEN entry.type = 'VARCHAR' THEN 'string'
+                WHEN entry.type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
                 ELSE lower(entry.type) END AS json_type,
            count(*) AS messages, count(*) / min(in_topic) AS topic_share,
            min(appended_at) AS first_seen, max(appended_at) AS last_seen

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from swipeguard.models.signal_weights import fraud_probability
 from swipeguard.operators.events import decode
-from swipeguard.operators.skew import Salt
 from swipeguard.plans.learning import learn_signal_weights
 from swipeguard.plans.services import archive_feed, stored_feed
 from swipeguard.schemas import ALERT, EVENT_TYPES, RISK_SCORE, TRANSACTION, TRANSACTION_SCHEMA
 from swipeguard.sources.data_folder import DataFolder
-from swipeguard.sources.datasets import StoredEvents, read_transactions
+from swipeguard.sources.datasets import StoredEvents, read_stored, read_transactions
 from swipeguard.streaming import card_activity, cooldown, correlation, deduplication
 from swipeguard.streaming.replay import Feed, replay
 from swipeguard.streaming.scoring import start_scorer
@@ -74,14 +73,9 @@ def stream_audit_trail(spark: SparkSession, data_dir: str, output: str | None =
     """Join streams of transactions, scores and alerts into audit records as their parts arrive."""
     folder = DataFolder.for_job(spark, output, "audit-records")
     records = folder.table("audit_records", correlation.AUDIT_RECORD_SCHEMA)
-    _, scores, alerts = feeds = [stored_feed(folder, data_dir, event) for event in EVENT_TYPES]
-    service = partial(
-        correlation.start_audit_records,
-        StoredEvents(*(feed.inbox.read_stream() for feed in feeds)),
-        records,
-        score_salt=Salt.measure(scores.rows, ["transaction_event_id"], ["risk_event_id"]),
-        alert_salt=Salt.measure(alerts.rows, ["risk_event_id"], ["alert_id"]),
-    )
+    feeds = [stored_feed(folder, data_dir, event) for event in EVENT_TYPES]
+    streams = StoredEvents(*(feed.inbox.read_stream() for feed in feeds))
+    service = partial(correlation.start_audit_records, streams, records, history=read_stored(spark, data_dir))
     replay(feeds, folder.path, service)
     return records.read().drop("load")
 

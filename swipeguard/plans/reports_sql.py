@@ -63,7 +63,8 @@ SCORES_FOR_TRANSACTIONS = f"""
 INQUIRY_SCORES = """
     WITH latest AS (
         SELECT *, count(*) OVER (PARTITION BY transaction_event_id) AS scores FROM stored_risk_scores
-        QUALIFY row_number() OVER (PARTITION BY transaction_event_id ORDER BY evaluated_at DESC, risk_event_id DESC) = 1)
+        QUALIFY row_number() OVER (PARTITION BY transaction_event_id
+                                   ORDER BY evaluated_at DESC, risk_event_id DESC) = 1)
     SELECT inquiry_id, event_id, transaction_timestamp, amount, coalesce(scores, 0) AS score_count,
            risk_event_id, risk_score, risk_label
     FROM card_inquiries JOIN stored_transactions USING (card_id) LEFT JOIN latest ON transaction_event_id = event_id

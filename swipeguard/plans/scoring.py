@@ -58,7 +58,8 @@ def merge_known_devices(spark: SparkSession, data_dir: str, output: str | None =
     table = DataFolder.for_job(spark, output, "known-devices").known_devices
     table.append(read_input(spark, data_dir, "known_devices"), COPIED)
     table.insert_absent(scoring.home_devices(read_transactions(spark, data_dir)))
-    return table.read().selectExpr("card_id", "device_id AS home_device", "first_event_id", f"load != '{COPIED}' AS added")
+    added = f"load != '{COPIED}' AS added"
+    return table.read().selectExpr("card_id", "device_id AS home_device", "first_event_id", added)
 
 
 def history_to_audit_report(

@@ -54,7 +54,8 @@ DETECT_AND_STORE_END_TO_END = f"""
     WITH scores AS (
         SELECT lower(event_id) AS id, risk_score::DECIMAL(4,2) AS risk_score, risk_label FROM {sql.SCORED_MESSAGES}
         WHERE length(card_id) <= 50 QUALIFY row_number() OVER (PARTITION BY id ORDER BY {sql.LOG_ORDER}) = 1)
-    SELECT event_id, card_id, amount, country, risk_score, risk_label, {sql.SEVERITY} AS severity, {sql.ACTION} AS action
+    SELECT event_id, card_id, amount, country, risk_score, risk_label,
+           {sql.SEVERITY} AS severity, {sql.ACTION} AS action
     FROM {sql.FIRST_STORABLE["transactions"]} JOIN scores ON id = event_id"""
 
 AWAIT_ALERTS_STREAM = f"""

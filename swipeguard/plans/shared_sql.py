@@ -71,7 +71,8 @@ def with_event(rows: str) -> str:
     """Rows with ``event``: their ``raw_event`` if that is one strict JSON object, else null."""
     return rf"""(
         SELECT * EXCLUDE (lenient),
-               CASE WHEN (SELECT count(*) = count(DISTINCT (parent, key)) FROM json_tree(lenient)) THEN lenient END AS event
+               CASE WHEN (SELECT count(*) = count(DISTINCT (parent, key)) FROM json_tree(lenient))
+                    THEN lenient END AS event
         FROM (SELECT *, CASE WHEN json_valid(raw_event) AND regexp_matches(raw_event, '^\s*\{{')
                               AND NOT regexp_matches(regexp_replace(raw_event, '"(\\.|[^"\\])*"', '""', 'g'),
                                                      '(?i)nan|inf|,\s*[\]}}]')

@@ -40,7 +40,8 @@ WEEKLY_SCORE_DRIFT = f"""
         SELECT week_start, count(*) AS total, avg(points) / 100 AS mean_score, unnest(range(0, 101, 10)) AS bin
         FROM dated GROUP BY week_start),
     shares AS (
-        SELECT *, (SELECT count(*) + 1 FROM dated d WHERE d.week_start = b.week_start AND points = bin) / (total + 11) AS p,
+        SELECT *, (SELECT count(*) + 1 FROM dated d WHERE d.week_start = b.week_start AND points = bin)
+                      / (total + 11) AS p,
                (SELECT (count(*) FILTER (points = bin) + 1) / (nullif(count(*), 0) + 11)
                 FROM dated d WHERE d.week_start < b.week_start) AS q
         FROM bins b)
@@ -50,5 +51,6 @@ WEEKLY_SCORE_DRIFT = f"""
 HEAVY_HITTERS = """
     WITH events AS (SELECT DISTINCT * FROM card_transactions)
     SELECT entity_type, entity_id, count(*) AS estimated_count
-    FROM (SELECT 'card' AS entity_type, card_id AS entity_id FROM events UNION ALL SELECT 'device', device_id FROM events)
+    FROM (SELECT 'card' AS entity_type, card_id AS entity_id FROM events
+          UNION ALL SELECT 'device', device_id FROM events)
     WHERE entity_id IS NOT NULL GROUP BY ALL HAVING 200 * count(*) >= (SELECT count(*) FROM events)"""

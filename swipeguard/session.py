@@ -25,6 +25,13 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
+# On one machine, listing folders is quicker than starting a job to list them.
+LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
+
+
+def is_local(master: str) -> bool:
+    """Whether all tasks run in this machine's one Spark process."""
+    return master.split("[")[0] == "local"
 
 
 def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
@@ -32,6 +39,8 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     builder = SparkSession.builder.appName("swipeguard")
     if master:
         builder = builder.master(master)
+    if master and is_local(master):
+        builder = builder.config(map=LOCAL_SETTINGS)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(overrides or {})}).getOrCreate()
 
 

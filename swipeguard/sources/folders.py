@@ -7,6 +7,8 @@ import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from swipeguard.session import is_local
+
 
 def _locate(spark: SparkSession, path: str):
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -58,7 +60,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master.split("[")[0] != "local":
+    if not is_local(context.master):
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="swipeguard-"))
     return context.getCheckpointDir()

@@ -113,7 +113,7 @@ class KafkaTopics:
     def _send(self, messages: DataFrame, order: Sequence[str]) -> None:
         if self.keep_order:
             messages = messages.repartition("msg_key").sortWithinPartitions(*order)
-        records = messages.select(_renamed(self.names), F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+        records = messages.select(_renamed(self.names), "msg_key", "msg_value").toDF("topic", "key", "value")
         records.write.format("kafka").options(**self._connection()).mode("append").save()
 
     def _connection(self) -> dict[str, str]:

@@ -31,7 +31,9 @@ def _timed_events(transactions: DataFrame) -> DataFrame:
 
 
 def busy_windows(folder: DataFolder) -> UpsertTable:
-    schema = "card_id STRING, window_start TIMESTAMP, transaction_count BIGINT, total_amount DOUBLE, foreign_count BIGINT"
+    schema = (
+        "card_id STRING, window_start TIMESTAMP, transaction_count BIGINT, total_amount DOUBLE, foreign_count BIGINT"
+    )
     return folder.upsert_table("busy_windows", schema, "card_id", "window_start")
 
 
@@ -70,8 +72,8 @@ def start_card_sessions(
     device to count devices exactly. A batch merges its rows with the sessions that they can reach,
     and replaces those.
     """
-    share_key = (*sessions.key, "device_id")
-    shares = UpsertTable(sessions.spark, f"{progress.location}/shares", f"{_SESSION_SCHEMA}, device_id STRING", share_key)
+    share_schema, share_key = f"{_SESSION_SCHEMA}, device_id STRING", (*sessions.key, "device_id")
+    shares = UpsertTable(sessions.spark, f"{progress.location}/shares", share_schema, share_key)
     totals = [
         F.max("ended_at").alias("ended_at"),
         F.sum("transaction_count").alias("transaction_count"),

@@ -25,7 +25,9 @@ _WAIT_SCHEMA = "card_id STRING, severity STRING, notified_at BIGINT, held_back B
 
 
 def notifications(folder: DataFolder) -> Table:
-    schema = "msg_partition INT, msg_offset BIGINT, card_id STRING, severity STRING, appended_at TIMESTAMP, held_back BIGINT"
+    schema = (
+        "msg_partition INT, msg_offset BIGINT, card_id STRING, severity STRING, appended_at TIMESTAMP, held_back BIGINT"
+    )
     return folder.table("notifications", schema)
 
 
@@ -43,10 +45,10 @@ def start_alert_cooldown(source: Topics, outbox: Table, progress: Progress, cool
         keys = messages.select(*_KEY).distinct()
         running = waits.read(before=load, among=lambda versions: versions.join(keys, list(_KEY), "left_semi"))
         with cached(_walk(union_all([_by_minute(messages), running]), cooldown)) as steps:
-            notified = steps.where("msg_offset IS NOT NULL").withColumn("appended_at", F.timestamp_micros("notified_at"))
+            sent = steps.where("msg_offset IS NOT NULL").withColumn("appended_at", F.timestamp_micros("notified_at"))
             in_parallel(
                 messages.sparkSession,
-                lambda: outbox.append(notified, load),
+                lambda: outbox.append(sent, load),
                 lambda: waits.upsert(steps.where("msg_offset IS NULL"), load),
             )
 

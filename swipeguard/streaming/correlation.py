@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +14,7 @@ from swipeguard.operators.alerting import correlate_alerts
 from swipeguard.operators.events import decode, union_all
 from swipeguard.operators.skew import Salt
 from swipeguard.policy import ALERT_WAIT_SECONDS
-from swipeguard.schemas import ALERT, LOG_ORDER, Field, Kind
+from swipeguard.schemas import ALERT, LOG_ORDER, RISK_SCORE, Field, Kind
 from swipeguard.session import cached, in_parallel
 from swipeguard.sources.datasets import StoredEvents
 from swipeguard.sources.tables import Table, UpsertTable
@@ -60,7 +63,8 @@ def start_alert_waits(
         past_alerts.append(batch.where("appended_at IS NOT NULL"), load)
         arrived = batch.where("event_id IS NOT NULL").select(*transactions.columns, F.lit(True).alias("arrived"))
         unsettled = union_all([arrived, waiting.read(before=load)])
-        earliest, latest = unsettled.selectExpr("unix_micros(transaction_timestamp) AS t").agg(F.min("t"), F.max("t")).first()
+        made_at = F.unix_micros("transaction_timestamp")
+        earliest, latest = unsettled.agg(F.min(made_at), F.max(made_at)).first()
         if earliest is None:
             return
         recent = past_alerts.read().where(f"appended_at >= timestamp_micros({earliest})")
@@ -89,19 +93,28 @@ def close_alert_waits(outcomes: Table, progress: Progress) -> None:
     waiting.upsert(unanswered.where("false"), replacing=unanswered)
 
 
+def _lasting_salts(spark: SparkSession, progress: Progress, history: StoredEvents | None) -> list[Salt]:
+    """The salts of the two joins. They shape the state, so those of the first start are kept."""
+    saved = Table(spark, f"{progress.location}/salts", "salts STRING")
+    if not saved.loads():
+        links = [(RISK_SCORE, "transaction_event_id"), (ALERT, "risk_event_id")]
+        salts = [
+            Salt.measure(history.of(event), [link], [event.key]) if history else Salt((link,), (event.key,))
+            for event, link in links
+        ]
+        saved.append(spark.sql("SELECT ? AS salts", [json.dumps([asdict(salt) for salt in salts])]))
+    return [Salt(**values) for values in json.loads(saved.read().first().salts)]
+
+
 def start_audit_records(
-    streams: StoredEvents,
-    records: Table,
-    progress: Progress,
-    score_salt: Salt = Salt(("transaction_event_id",), ("risk_event_id",)),
-    alert_salt: Salt = Salt(("risk_event_id",), ("alert_id",)),
+    streams: StoredEvents, records: Table, progress: Progress, history: StoredEvents | None = None
 ) -> StreamingQuery:
     """Append a record as soon as an alert, its own score and that score's transaction have arrived.
 
-    Any of the three may come first and none is ever too late, so the joins have no watermark. The
-    salts split ids that very many scores or alerts point to, and must stay the same for as long as
-    ``progress`` is used.
+    Any of the three may come first and none is ever too late, so the joins have no watermark. Ids
+    that very many scores or alerts point to in ``history`` are split over several tasks.
     """
+    score_salt, alert_salt = _lasting_salts(records.spark, progress, history)
     transactions = streams.transactions.selectExpr("event_id AS transaction_event_id", "card_id", "amount")
     scores = streams.risk_scores.select("risk_event_id", "transaction_event_id", "risk_score", "risk_label")
     alerts = streams.alerts.select("alert_id", "risk_event_id", "severity", "action")

@@ -71,6 +71,7 @@ def start_hourly_label_counts(source: Topics, counts: UpsertTable, progress: Pro
                 *(F.max(name).alias(name) for name in ("max_score", "changed")),
             )
         )
-        counts.upsert(totals.where("changed").withColumn("mean_score", F.try_divide("score_total", "score_count")), load)
+        changed = totals.where("changed").withColumn("mean_score", F.try_divide("score_total", "score_count"))
+        counts.upsert(changed, load)
 
     return start(beside_firsts(events, ["risk_event_id"]), progress, count_batch, "update")

@@ -25,6 +25,7 @@ RESPONSES = [("INFO", "LOG_ONLY"), ("WARNING", "REVIEW_TRANSACTION"), ("CRITICAL
     ("warning", None),
     (None, "CALL"),
 ]
+VERDICTS = [True] + [False] * 14 + [None]
 ODD_VALUES = [None, 7, 0.285, 99.995, True, "", "900", "x" * 51, ["a", None], ["a,b", ""], [1], {"id": 1}, "2026"]
 ODD_TIMES = ["2026-06-31T10:00:00Z", "2026-06-25T24:00:00Z", "2026-06-25 10:00:00Z", "2026-06-25T20:00:00.5-03:30"]
 
@@ -65,7 +66,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
         elif roll < 0.22:
             event[name] = chance.choice(ODD_TIMES if name.endswith(("_at", "stamp")) else ODD_VALUES)
         elif roll < 0.32:
-            event = {key: value.upper() if "event_id" in key or key == "alert_id" else value for key, value in event.items()}
+            event |= {key: value.upper() for key, value in event.items() if key.endswith(("event_id", "alert_id"))}
         elif roll < 0.36:
             event |= {"Amount": 1, "client": {"card_id": "nested", "tags": []}}
         text = json.dumps(event, ensure_ascii=roll < 0.5, indent=chance.choice([None, 1])).encode()
@@ -145,7 +146,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             for number in range(80)
         ],
         "fraud_verdicts": [
-            {"event_id": uid(number), "is_fraud": chance.choice([True] + [False] * 14 + [None]), "decided_at": moment(12)}
+            {"event_id": uid(number), "is_fraud": chance.choice(VERDICTS), "decided_at": moment(12)}
             for number in range(2000, 2500)
         ],
         "risk_policies": [

@@ -19,7 +19,8 @@ def test_a_job_takes_a_policy_file_and_saves_its_result(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", card_transactions=[transaction(0)])
     policy = {"high_amount_from": 10, "extra_signals": [{"name": "SHOP", "points": 5, "condition": "amount > 0"}]}
     (tmp_path / "policy.json").write_text(json.dumps(policy))
-    main(["run", "score_history", "--data", data_dir, "--policy", f"{tmp_path}/policy.json", "--save", f"{tmp_path}/out"])
+    options = ["--policy", f"{tmp_path}/policy.json", "--save", f"{tmp_path}/out"]
+    main(["run", "score_history", "--data", data_dir, *options])
     assert column(spark.read.parquet(f"{tmp_path}/out"), "reasons") == ["HIGH_AMOUNT,SHOP"]
 
 

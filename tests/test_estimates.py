@@ -41,7 +41,8 @@ def test_amount_quantiles(spark, data_dir):
                WHERE isfinite(amount) GROUP BY 1"""
     amounts = dict(tuple(row.values()) for row in run_sql(exact, data_dir).to_pylist())
     found = records(summaries.approx_amount_quantiles(spark, data_dir))
-    assert {row["transaction_type"]: row["transaction_count"] for row in found} == {k: len(v) for k, v in amounts.items()}
+    sizes = {kind: len(values) for kind, values in amounts.items()}
+    assert {row["transaction_type"]: row["transaction_count"] for row in found} == sizes
     for row in found:
         for percent in (50, 90, 99):
             assert_quantile(row[f"p{percent}"], amounts[row["transaction_type"]], percent / 100)

@@ -53,16 +53,19 @@ def test_amounts_are_stored_by_their_written_digits(spark):
 
 
 def test_times_need_the_full_form_and_a_real_instant(spark):
-    valid = ["2026-06-25T22:00:00Z", "2026-06-25T22:00:00.000+00:00", "2026-06-25T18:30:00-03:30", "2026-06-26T21:00:00+23:00"]
+    valid = ["2026-06-25T22:00:00Z", "2026-06-25T22:00:00.000+00:00"]
+    valid += ["2026-06-25T18:30:00-03:30", "2026-06-26T21:00:00+23:00"]
     invalid = ["2026", "2026-06-25T22:00:00", "2026-06-25 22:00:00Z", "2026-02-29T00:00:00Z", "2026-06-25T24:00:00Z"]
-    invalid += ["2026-06-25T22:00:60Z", "2026-06-25T22:00:00.1234567Z", "2026-06-25T22:00:00Z\n", "2026-06-31T00:00:00+01:00"]
+    invalid += ["2026-06-25T22:00:60Z", "2026-06-25T22:00:00.1234567Z", "2026-06-25T22:00:00Z\n"]
+    invalid += ["2026-06-31T00:00:00+01:00"]
     results = decoded(spark, [{"timestamp": text} for text in valid + invalid], TRANSACTION.pick("timestamp"))
     assert [row["transaction_timestamp"] for row in results] == [at(0)] * len(valid) + [None] * len(invalid)
 
 
 def test_lists_hold_only_text_and_lengths_count_characters(spark):
     lists = [{"reasons": value} for value in ([], ["b", "a"], ["a", None], [None], ["a", 1], [["a"]], "a")]
-    assert [row["reasons"] for row in decoded(spark, lists, RISK_SCORE.pick("reasons"))] == [[], ["b", "a"]] + [None] * 5
+    reasons = [row["reasons"] for row in decoded(spark, lists, RISK_SCORE.pick("reasons"))]
+    assert reasons == [[], ["b", "a"]] + [None] * 5
     events = [transaction_event(0, card_id="💳" * 50), transaction_event(1, card_id="c" * 51, event_id=uid(1) + "\n")]
     assert [row["problems"] for row in decoded(spark, events, TRANSACTION.stored)] == [None, "card_id,event_id"]
 

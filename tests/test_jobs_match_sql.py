@@ -24,8 +24,12 @@ def results(request, spark):
     selected = [item for item in request.session.items if item.module is request.module]
     cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
     folders = {tables: request.getfixturevalue(tables) for _, tables in cases}
+
+    def run(name: str, tables: str):
+        return jobs()[name](spark, folders[tables]).toArrow()
+
     pool = ThreadPoolExecutor(5)
-    yield {case: pool.submit(lambda name, tables: jobs()[name](spark, folders[tables]).toArrow(), *case) for case in cases}
+    yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 

@@ -16,7 +16,8 @@ def connector(spark, monkeypatch):
     """Stands in for the connector: notes its options and what is sent, and delivers one record."""
     seen = {}
     record = spark.sql(
-        "SELECT binary('k') key, binary('v') value, 'prod.tx' topic, 2 partition, 7L offset, timestamp_seconds(1) timestamp"
+        "SELECT binary('k') key, binary('v') value, 'prod.tx' topic, 2 partition, 7L offset, "
+        "timestamp_seconds(1) timestamp"
     )
 
     def note(self, **options):

@@ -100,7 +100,8 @@ def test_anomaly_scores_are_finite_for_every_odd_row(spark, awkward_dir):
 
 
 def test_card_segments_are_tight_and_each_card_is_nearest_its_own(spark, sample_dir, folder):
-    found = learning.card_segments(spark, sample_dir, folder.path).toArrow().to_pandas().set_index("card_id").sort_index()
+    found = learning.card_segments(spark, sample_dir, folder.path).toArrow().to_pandas()
+    found = found.set_index("card_id").sort_index()
     rows = table(shared_sql.HISTORY, sample_dir).query("transaction_type in @segments.TYPES")
     profiles = pd.crosstab(rows.card_id, rows.transaction_type, normalize="index")[list(segments.TYPES)]
     means = profiles.groupby(found.segment).mean().to_numpy()
@@ -116,7 +117,8 @@ def test_card_segments_are_tight_and_each_card_is_nearest_its_own(spark, sample_
 
 @pytest.mark.parametrize("kinds", [2, 5])
 def test_few_distinct_profiles_still_fill_the_segments(spark, kinds):
-    rows = [transaction(n, card_id=f"card-{n:02}", transaction_type=segments.TYPES[min(n, kinds - 1)]) for n in range(40)]
+    types = [segments.TYPES[min(number, kinds - 1)] for number in range(40)]
+    rows = [transaction(n, card_id=f"card-{n:02}", transaction_type=kind) for n, kind in enumerate(types)]
     cards, _ = segments.segment_cards(frame(spark, "card_transactions", rows))
     assert set(column(cards, "segment")) == set(range(min(kinds, 4)))
 

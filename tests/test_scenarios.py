@@ -34,7 +34,8 @@ HISTORY = sorted((transaction(n, **ODD_FIELDS[n % 5]) for n in range(12_000)), k
 @pytest.fixture(scope="module")
 def data_dir(tmp_path_factory):
     registry = [{"device_id": device} for device in DEVICES]
-    return write_tables(tmp_path_factory.mktemp("history"), card_transactions=HISTORY + HISTORY[:99], device_registry=registry)
+    with_copies = HISTORY + HISTORY[:99]
+    return write_tables(tmp_path_factory.mktemp("history"), card_transactions=with_copies, device_registry=registry)
 
 
 @pytest.fixture(scope="module")

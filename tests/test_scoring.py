@@ -42,7 +42,8 @@ def test_every_combination_of_signals(spark):
 
 
 def test_limits_apply_to_the_unrounded_amount(spark):
-    purchases = [transaction(number, amount=amount) for number, amount in enumerate([799.99, 799.995, 800.0, 0.0, -5.0])]
+    amounts = [799.99, 799.995, 800.0, 0.0, -5.0]
+    purchases = [transaction(number, amount=amount) for number, amount in enumerate(amounts)]
     cash = [
         transaction(10 + number, amount=amount, transaction_type="atm_withdrawal")
         for number, amount in enumerate([499.99, 500.0, 800.0])
@@ -91,7 +92,8 @@ def test_a_policy_can_change_limits_and_add_signals(spark):
     policy = RiskPolicy(home_country="GB", high_from=45, extra_signals=(Signal("TINY", 15, "amount < 5"),))
     home, abroad = scored(spark, [transaction(0, country="GB"), transaction(1, amount=1.0)], policy=policy)
     assert (home["risk_score"], home["risk_label"]) == (0, "LOW")
-    assert (abroad["risk_score"], abroad["risk_label"], abroad["reasons"]) == (0.45, "HIGH", ["FOREIGN_COUNTRY", "TINY"])
+    assert (abroad["risk_score"], abroad["risk_label"]) == (0.45, "HIGH")
+    assert abroad["reasons"] == ["FOREIGN_COUNTRY", "TINY"]
 
 
 def test_an_expensive_purchase_abroad_blocks_the_card(spark):
@@ -133,5 +135,6 @@ def test_validation_names_every_failed_check(spark):
         transaction(1, amount=0.004, merchant_category="hotel"),
         transaction(2, transaction_type="refund", country="FR", device_id=None),
     ]
-    problems = column(validate(frame(spark, "card_transactions", rows), "event_id"), "problems", "transaction_timestamp")
+    checked = validate(frame(spark, "card_transactions", rows), "event_id")
+    problems = column(checked, "problems", "transaction_timestamp")
     assert problems == [None, "amount,merchant_category", "transaction_type,merchant_category,country,device_id"]

@@ -98,7 +98,8 @@ def test_scoring_splits_a_hot_card_and_collapses_hot_copies_before_the_shuffle(s
 
 
 def test_picking_first_rows_limits_each_task_before_the_shuffle(skewed):
-    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan_of(first_per_key(skewed, ["key"], ["time", "id"])))
+    plan = plan_of(first_per_key(skewed, ["key"], ["time", "id"]))
+    assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
 def test_scoring_shuffles_the_history_once_and_stays_in_the_jvm(spark, sample_dir):

@@ -29,7 +29,6 @@ from tests.builders import (
     risk_event,
     transaction,
     transaction_event,
-    uid,
     write_tables,
 )
 
@@ -62,9 +61,9 @@ def failing_write(monkeypatch, table_name: str):
 
 def test_the_scorer_keeps_home_devices_over_restarts_and_failures(spark, folder, progress, monkeypatch):
     def run(**saved):
-        known = frame(spark, "known_devices", [{"card_id": card, "device_id": device} for card, device in saved.items()])
-        topics = folder.topics
-        scoring.start_scoring(topics, topics, folder.rejected_messages, progress, known_devices=known).awaitTermination()
+        known = frame(spark, "known_devices", [{"card_id": card, "device_id": saved[card]} for card in saved])
+        topics, quarantine = folder.topics, folder.rejected_messages
+        scoring.start_scoring(topics, topics, quarantine, progress, known_devices=known).awaitTermination()
 
     deliver(folder, message("transactions", 1, transaction_event(1)), message("transactions", 2, b"{oops"))
     run(saved="watch")

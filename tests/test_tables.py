@@ -70,7 +70,8 @@ def test_loading_a_topic_twice_changes_nothing_and_bad_rows_fail_alone(spark, tm
         transaction_event(1, amount=1e10),
         transaction_event(2, event_id="12"),
     ]
-    data_dir = write_tables(tmp_path / "in", topic_messages=[message("transactions", *entry) for entry in enumerate(events)])
+    archive = [message("transactions", *entry) for entry in enumerate(events)]
+    data_dir = write_tables(tmp_path / "in", topic_messages=archive)
     for _ in range(2):
         assert column(storage.persist_transactions(spark, data_dir, folder.path), "amount") == [Decimal(10)]
         assert column(folder.rejected_messages.read(), "problems") == ["amount", "event_id"]
@@ -94,7 +95,7 @@ def test_a_history_run_that_stopped_between_tables_is_completed(spark, tmp_path,
     assert (audited["amount"], audited["risk_score"], audited["action"]) == (800, 0, "LOG_ONLY")
     assert column(reports.table_counts(read_stored(spark, folder.path)), "row_count") == [1, 1, 1]
     assert json.loads(column(folder.stored(TRANSACTION).read(), "raw_event")[0])["amount"] == 799.995
-    rejects = [(row["stage"], row["problems"]) for row in records(folder.rejected_transactions.read(), "stage", "problems")]
+    rejects = sorted((row["stage"], row["problems"]) for row in records(folder.rejected_transactions.read()))
     assert rejects == [("scoring", "amount"), ("storage", "amount"), ("storage", "device_id")]
 
 
@@ -137,7 +138,8 @@ def test_lookups_reach_the_folders_and_the_scan(spark, folder):
 
 
 def test_the_database_takes_a_key_once_even_if_a_task_stages_it_twice(spark):
-    kept = transaction(0, card_id="💳" * 50, country=None, merchant_category="m" * 40_000, transaction_timestamp=at(1e-6))
+    kept = transaction(0, card_id="💳" * 50, country=None, merchant_category="m" * 40_000)
+    kept["transaction_timestamp"] = at(1e-6)
     loads = [[kept, kept], [kept | {"amount": 1.0}, transaction(1, card_id=" padded ")]]
     with in_process_database(spark) as database:
         for rows in loads:
@@ -145,7 +147,8 @@ def test_the_database_takes_a_key_once_even_if_a_task_stages_it_twice(spark):
             database.insert_absent(TRANSACTION, rows_from_events(frame(spark, "card_transactions", rows), TRANSACTION))
         stored = records(database.read(TRANSACTION), "transaction_timestamp")
         assert column(reports.table_counts(database.read_stored()), "row_count") == [0, 0, 2]
-    assert [(row["card_id"], row["amount"], row["country"]) for row in stored] == [("💳" * 50, 50, None), (" padded ", 50, "US")]
+    values = [(row["card_id"], row["amount"], row["country"]) for row in stored]
+    assert values == [("💳" * 50, 50, None), (" padded ", 50, "US")]
     assert stored[0]["transaction_timestamp"] == at(1e-6)
     assert json.loads(stored[0]["raw_event"])["merchant_category"] == "m" * 40_000
 
