@@ -1,4 +1,4 @@
-"""The command line: ``list`` the jobs, ``run`` one over a data folder, or ``serve`` live topics."""
+"""Run jobs and SQL over a data folder, or services on live topics."""
 
 from __future__ import annotations
 
@@ -10,29 +10,19 @@ from datetime import date, datetime, timezone
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from swipeguard.plans.catalog import jobs
 from swipeguard.policy import DEFAULT_RISK_POLICY, RiskPolicy, Signal
-from swipeguard.schemas import ALERT
 from swipeguard.session import build_session
 from swipeguard.sources.data_folder import DataFolder
 from swipeguard.sources.database import Database
-from swipeguard.sources.topics import Topics, open_topics
-from swipeguard.streaming import alerting, cooldown, deduplication, persistence, scoring
-from swipeguard.streaming.detection import start_detection
+from swipeguard.sources.datasets import read_stored
+from swipeguard.sources.topics import open_topics
+from swipeguard.streaming.deployment import Deployment
 from swipeguard.streaming.runtime import Progress
 
-SERVICES = {
-    "scoring": "score transactions and publish risk events",
-    "alerting": "turn risk events into alerts",
-    "persistence": "store the three topics in Parquet tables or a database",
-    "detection": "scoring, alerting and persistence together",
-    "tail": "print alerts as they arrive",
-    "deduplication": "copy the transactions topic to --destination without resends",
-    "hourly-counts": "keep hourly counts of risk events",
-    "cooldown": "write at most one notification an hour per card and severity",
-}
+JOBS = jobs()
+SERVICES = {name: start for name, start in vars(Deployment).items() if inspect.isfunction(start) and name[0] != "_"}
 
 
 def instant(text: str) -> datetime:
@@ -55,30 +45,34 @@ _OPTION_TYPES = {"str": str, "int": int, "date": date.fromisoformat, "datetime":
 
 
 def _job_options(name: str) -> list[inspect.Parameter]:
-    return list(inspect.signature(jobs()[name]).parameters.values())[2:]
+    return list(inspect.signature(JOBS[name]).parameters.values())[2:]
 
 
-def _summary(name: str) -> str:
-    return inspect.getdoc(jobs()[name]).splitlines()[0]
+def _add_data_and_save(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--data", required=True, help="folder with the input tables")
+    parser.add_argument("--save", help="write the result to this new Parquet folder instead of printing its start")
 
 
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="swipeguard", description=__doc__)
     parser.add_argument("--master", help="Spark master, if spark-submit does not set it")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name and describe the jobs")
+    commands.add_parser("list", help="name and describe the jobs and services")
 
     by_job = commands.add_parser("run", help="run a job").add_subparsers(dest="job", required=True, metavar="JOB")
-    for name in jobs():
-        run = by_job.add_parser(name, description=inspect.getdoc(jobs()[name]))
-        run.add_argument("--data", required=True, help="folder with the input tables")
-        run.add_argument("--save", help="write the result to this new Parquet folder instead of printing its start")
+    for name, job in JOBS.items():
+        run = by_job.add_parser(name, description=inspect.getdoc(job))
+        _add_data_and_save(run)
         for option in _job_options(name):
             kind = _OPTION_TYPES[option.annotation.removesuffix(" | None")]
             run.add_argument(f"--{option.name.replace('_', '-')}", type=kind, default=option.default)
 
+    sql = commands.add_parser("sql", help="query the stored tables as transactions, risk_scores and alerts")
+    sql.add_argument("statement")
+    _add_data_and_save(sql)
+
     serve = commands.add_parser("serve", help="run a streaming service")
-    serve.add_argument("service", choices=SERVICES, help="; ".join(map(": ".join, SERVICES.items())))
+    serve.add_argument("service", choices=SERVICES)
     serve.add_argument("--source", required=True, help="kafka://host:port[,host:port], or a folder of messages")
     serve.add_argument("--destination", help="where to publish, in the same form; the source by default")
     serve.add_argument("--store", required=True, help="folder for tables and rejected messages")
@@ -86,66 +80,55 @@ def build_parser() -> argparse.ArgumentParser:
     serve.add_argument("--interval", help="time between batches, such as '5 seconds'; without it, drain and stop")
     serve.add_argument("--kafka", type=json_file, default={}, help="JSON file with further fields of KafkaTopics")
     serve.add_argument("--policy", type=policy_file, default=DEFAULT_RISK_POLICY, help="JSON file with rule settings")
-    serve.add_argument("--since", type=instant, help="scoring and tail: skip messages appended before this time")
+    serve.add_argument("--since", type=instant, help="skip messages appended before this time")
     serve.add_argument("--known-devices", help="scoring: Parquet table of home devices for the first start")
     serve.add_argument("--database", type=json_file, help="persistence: JSON file with a JDBC url and its properties")
     return parser
 
 
-def _start_service(spark: SparkSession, args: argparse.Namespace) -> list[StreamingQuery]:
-    source: Topics = open_topics(spark, args.source, **args.kafka)
-    destination = open_topics(spark, args.destination, **args.kafka) if args.destination else source
-    store, progress = DataFolder(spark, args.store), Progress(args.progress, args.interval)
-    quarantine = store.rejected_messages
-
-    def print_alerts(alerts: DataFrame, load: str) -> None:
-        alerts.select(*(field.column for field in ALERT.fields)).show(100, truncate=False)
-
-    match args.service:
-        case "scoring":
-            known = spark.read.parquet(args.known_devices) if args.known_devices else None
-            return [scoring.start_scoring(source, destination, quarantine, progress, args.policy, known, args.since)]
-        case "alerting":
-            return [alerting.start_alerting(source, destination, quarantine, progress)]
-        case "persistence" if args.database:
-            database = Database(spark, **args.database)
-            return [persistence.start_database_persistence(source, database, quarantine, progress)]
-        case "persistence":
-            return [persistence.start_persistence(source, store, progress)]
-        case "detection":
-            return start_detection(source, store, progress, args.policy)
-        case "tail":
-            return [alerting.start_alert_tail(source, print_alerts, quarantine, progress, args.since)]
-        case "deduplication":
-            return [deduplication.start_deduplication(source, destination, quarantine, progress)]
-        case "hourly-counts":
-            return [deduplication.start_hourly_label_counts(source, deduplication.hourly_label_counts(store), progress)]
-        case _:
-            return [cooldown.start_alert_cooldown(source, cooldown.notifications(store), progress)]
+def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
+    deployment = Deployment(
+        source=open_topics(spark, args.source, **args.kafka),
+        destination=open_topics(spark, args.destination or args.source, **args.kafka),
+        store=DataFolder(spark, args.store),
+        progress=Progress(args.progress, args.interval),
+        policy=args.policy,
+        since=args.since,
+        known_devices=spark.read.parquet(args.known_devices) if args.known_devices else None,
+        database=Database(spark, **args.database) if args.database else None,
+    )
+    started = SERVICES[args.service](deployment)
+    queries = started if isinstance(started, list) else [started]
+    try:
+        # Waiting on each in turn lets the failure of any one end the process.
+        while not all([query.awaitTermination(1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
+
+
+def _deliver(result: DataFrame, save: str | None) -> None:
+    if save:
+        result.write.parquet(save)
+    else:
+        result.show(truncate=60)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(arguments)
     if args.command == "list":
-        for name in jobs():
-            print(f"{name:33}{_summary(name)}")
+        for command, functions in (("run", JOBS), ("serve", SERVICES)):
+            for name, function in functions.items():
+                print(f"{command:6}{name:33}{inspect.getdoc(function).splitlines()[0]}")
         return
 
     spark = SparkSession.getActiveSession() or build_session(args.master)
     if args.command == "run":
         options = {option.name: getattr(args, option.name) for option in _job_options(args.job)}
-        result = jobs()[args.job](spark, args.data, **options)
-        if args.save:
-            result.write.parquet(args.save)
-        else:
-            result.show(truncate=60)
-        return
-
-    queries = _start_service(spark, args)
-    try:
-        # Waiting on each in turn lets the failure of any one end the process.
-        while not all([query.awaitTermination(1) for query in queries]):
-            pass
-    finally:
-        for query in queries:
-            query.stop()
+        _deliver(JOBS[args.job](spark, args.data, **options), args.save)
+    elif args.command == "sql":
+        read_stored(spark, args.data).register_views()
+        _deliver(spark.sql(args.statement), args.save)
+    else:
+        _serve(spark, args)

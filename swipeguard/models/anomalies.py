@@ -8,15 +8,12 @@ from collections import Counter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipeguard.models.features import DEVICE_NOVELTY_SQL, band_sql
-from swipeguard.policy import CATEGORIES_BY_TYPE, HOME_COUNTRY
-
-_TYPE = f"coalesce(find_in_set(transaction_type, '{','.join(CATEGORIES_BY_TYPE)}'), 0)"
+from swipeguard.models.features import ABROAD_SQL, DEVICE_NOVELTY_SQL, TYPE_SQL, band_sql
 
 # Each aspect is a whole number from -1 to 98, modelled given another such number.
 ASPECTS = {
-    "amount_for_type": (band_sql("log_amount", *range(-1, 10)), _TYPE),
-    "place_for_type": (f"int(country IS DISTINCT FROM '{HOME_COUNTRY}')", _TYPE),
+    "amount_for_type": (band_sql("log_amount", *range(-1, 10)), TYPE_SQL),
+    "place_for_type": (ABROAD_SQL, TYPE_SQL),
     "time_of_day": ("hour DIV 2", "0"),
     "device": (DEVICE_NOVELTY_SQL, "0"),
     "against_usual": (band_sql("log_ratio", -3, -2, -1, 0, 1, 2, 3), band_sql("earlier", 1, 4)),

@@ -5,38 +5,35 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher, SQLTransformer
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizer, SQLTransformer
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipeguard.models.features import DEVICE_NOVELTY_SQL, band_sql
+from swipeguard.models.features import ABROAD_SQL, DEVICE_NOVELTY_SQL, TYPE_SQL, band_sql, choice_sql
 from swipeguard.operators.evaluation import decided
-from swipeguard.operators.events import union_all
-from swipeguard.policy import HOME_COUNTRY
+from swipeguard.policy import CATEGORIES
 from swipeguard.session import cached
 
 _AMOUNT = band_sql("amount", 0.05, 5, 50, 150, 400, 800)
-_ABROAD = f"country IS DISTINCT FROM '{HOME_COUNTRY}'"
 _IDLE = band_sql("idle_seconds", 60, 900, 21_600)
 
-# Each trait is a combination of SQL expressions on the columns of ``card_context``.
+# Each trait combines SQL expressions on the columns of ``card_context``. Together the traits can
+# take about 250 values, whatever the data.
 TRAITS = {
     "amount": (_AMOUNT,),
-    "category": ("merchant_category",),
+    "category": (choice_sql("merchant_category", CATEGORIES),),
     "time_of_day": ("hour DIV 2",),
     "device": (DEVICE_NOVELTY_SQL,),
     "against_usual": (band_sql("log_ratio", -3, -2, 0, 1, 2, 3),),
-    "type_and_amount": ("transaction_type", _AMOUNT),
-    "type_and_place": ("transaction_type", _ABROAD),
-    "device_and_type": (DEVICE_NOVELTY_SQL, "transaction_type"),
+    "type_and_amount": (TYPE_SQL, _AMOUNT),
+    "type_and_place": (TYPE_SQL, ABROAD_SQL),
+    "device_and_type": (DEVICE_NOVELTY_SQL, TYPE_SQL),
     "pace_and_history": (_IDLE, band_sql("earlier", 10, 100)),
-    "pace_and_type": (_IDLE, "transaction_type"),
+    "pace_and_type": (_IDLE, TYPE_SQL),
 }
-HASHED_FEATURES = 2**13
-# The weight of the ridge penalty, in training rows.
-PENALTY = 2.0
+# The strength of the ridge penalty, which is divided by the number of examples.
+PENALTY = 20.0
 
 
 def training_rows(context: DataFrame, verdicts: DataFrame, cutoff: datetime) -> DataFrame:
@@ -46,23 +43,23 @@ def training_rows(context: DataFrame, verdicts: DataFrame, cutoff: datetime) ->
 
 
 def fit_classifier(training: DataFrame) -> PipelineModel:
-    """Fit the traits and the regression as one model. Hashing lets it take null and unseen values."""
-    columns = {
-        f"trait_{name}": f"concat_ws('/', {', '.join(f'string({part})' for part in parts)})"
-        for name, parts in TRAITS.items()
-    }
-    traits = ", ".join(f"{sql} AS {name}" for name, sql in columns.items())
+    """Fit the traits' encoding and the regression as one model. Unseen trait values add nothing.
+
+    The regression is solved by reweighted least squares, which needs about ten passes over the
+    examples and converges so tightly that their order does not show in the result.
+    """
+    values = ", ".join(f"concat('{name}', string(array({', '.join(parts)})))" for name, parts in TRAITS.items())
+    describe = SQLTransformer(statement=f"SELECT *, array({values}) AS traits FROM __THIS__")
+    judged = describe.transform(training).selectExpr("traits", "double(is_fraud) AS label")
     # One blank example per class acts as a prior, and keeps the fit defined with few verdicts or none.
-    prior = training.sparkSession.sql("SELECT explode(array(true, false)) AS is_fraud")
-    with cached(union_all([training, prior]).withColumn("label", F.expr("double(is_fraud)"))) as examples:
-        stages = [
-            SQLTransformer(statement=f"SELECT *, {traits} FROM __THIS__"),
-            FeatureHasher(inputCols=list(columns), outputCol="features", numFeatures=HASHED_FEATURES),
-            LogisticRegression(regParam=PENALTY / examples.count(), standardization=False, maxIter=60),
-        ]
-        return Pipeline(stages=stages).fit(examples)
+    prior = training.sparkSession.sql("SELECT array('blank') AS traits, explode(array(0D, 1D)) AS label")
+    with cached(judged.unionByName(prior)) as examples:
+        encode = CountVectorizer(inputCol="traits", outputCol="features")
+        regress = GeneralizedLinearRegression(
+            family="binomial", regParam=PENALTY / examples.count(), predictionCol="fraud_probability"
+        )
+        return PipelineModel([describe, *Pipeline(stages=[encode, regress]).fit(examples).stages])
 
 
 def with_fraud_probability(context: DataFrame, model: PipelineModel) -> DataFrame:
-    probability = vector_to_array(F.col("probability"))[1].alias("fraud_probability")
-    return model.transform(context).select(*context.columns, probability)
+    return model.transform(context).select(*context.columns, "fraud_probability")

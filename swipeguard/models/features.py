@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from swipeguard.functions.times import DAY, HOUR, SECOND
 from swipeguard.operators.behaviour import in_time_order, timed
 from swipeguard.operators.scoring import with_device_age
 from swipeguard.operators.sequences import count, greatest, least, total
+from swipeguard.policy import CATEGORIES_BY_TYPE, HOME_COUNTRY
 from swipeguard.schemas import FORM_COLUMNS
 
 
@@ -19,17 +22,18 @@ def card_context(transactions: DataFrame) -> DataFrame:
     - ``earlier``: the card's earlier transactions, and ``idle_seconds`` since the last of them;
     - ``card_age`` and ``device_age``: seconds since the card's first use, anywhere and on this device.
     """
-    rows = timed(transactions, *FORM_COLUMNS, "ln(greatest(amount, 0.01)) AS log_amount")
+    # Whole millionths add up to the same total in any order, so the features are repeatable.
+    rows = timed(transactions, *FORM_COLUMNS, "bigint(ln(greatest(amount, 0.01)) * 1e6) AS log_millionths")
     with_past = in_time_order(rows).before(
-        earlier=count(), log_total=total("log_amount"), first_time=least("time"), last_time=greatest("time")
+        earlier=count(), log_total=total("log_millionths"), first_time=least("time"), last_time=greatest("time")
     )
     described = with_past.rows.selectExpr(
         "event_id",
         "timestamp_micros(time) AS transaction_timestamp",
         *FORM_COLUMNS,
         f"int(pmod(time, {DAY}) DIV {HOUR}) AS hour",
-        "log_amount",
-        "log_amount - try_divide(log_total, earlier) AS log_ratio",
+        "log_millionths / 1e6 AS log_amount",
+        "(log_millionths - try_divide(log_total, earlier)) / 1e6 AS log_ratio",
         "earlier",
         f"(time - last_time) / {SECOND} AS idle_seconds",
         f"coalesce(time - first_time, 0) / {SECOND} AS card_age",
@@ -42,5 +46,12 @@ def band_sql(value: str, *limits: float) -> str:
     return f"coalesce({' + '.join(f'int({value} >= {limit})' for limit in limits)}, -1)"
 
 
+def choice_sql(column: str, choices: Iterable[str]) -> str:
+    """SQL for a text's place among the choices, from 1; 0 for any other text or null."""
+    return f"coalesce(find_in_set({column}, '{','.join(choices)}'), 0)"
+
+
+TYPE_SQL = choice_sql("transaction_type", CATEGORIES_BY_TYPE)
+ABROAD_SQL = f"int(country IS DISTINCT FROM '{HOME_COUNTRY}')"
 # 0 for the device that the card started with, else 1 to 4 as the device gets older.
 DEVICE_NOVELTY_SQL = f"IF(device_age = card_age, 0, {band_sql('device_age', 0, 1, 86_400, 259_200)})"

@@ -12,7 +12,7 @@ from swipeguard.functions.draws import Draws
 from swipeguard.functions.times import DAY, HOUR
 from swipeguard.operators.behaviour import timed
 from swipeguard.operators.evaluation import judged_events, verdicts_by
-from swipeguard.policy import CATEGORIES_BY_TYPE, DEFAULT_RISK_POLICY, RiskPolicy, Signal
+from swipeguard.policy import CATEGORIES, CATEGORIES_BY_TYPE, DEFAULT_RISK_POLICY, RiskPolicy, Signal
 from swipeguard.schemas import FORM_COLUMNS
 from swipeguard.sources.folders import materialize
 
@@ -24,13 +24,12 @@ _SUMS = ("sum(judged) AS judged", "sum(frauds) AS frauds")
 _UTC_HOUR = "pmod(unix_seconds(transaction_timestamp), 86400) DIV 3600"
 _NEW_DEVICE = "device_id IS DISTINCT FROM home_device"
 _AMOUNT_LIMITS = (2, 5, 20, 50, 100, 200, 400)
-_CATEGORIES = [name for names in CATEGORIES_BY_TYPE.values() for name in names]
 
 # The tests that a rule may combine, at most one from each group, as readable text and as SQL.
 _TESTS = (
     {f"amount {sign} {limit}": f"amount {sign} {limit}" for limit in _AMOUNT_LIMITS for sign in ("<", ">=")},
     {f"type is {name}": f"transaction_type = '{name}'" for name in CATEGORIES_BY_TYPE}
-    | {f"category is {name}": f"merchant_category = '{name}'" for name in _CATEGORIES},
+    | {f"category is {name}": f"merchant_category = '{name}'" for name in CATEGORIES},
     {
         f"from {start}:00 to {start + hours}:00 UTC": f"{_UTC_HOUR} BETWEEN {start} AND {start + hours - 1}"
         for hours in (3, 6, 9)

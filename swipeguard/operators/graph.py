@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 from swipeguard.operators.evaluation import judged_events
 from swipeguard.operators.events import union_all
 from swipeguard.operators.skew import Salt, salted_join
-from swipeguard.session import cached
+from swipeguard.session import cached, shuffle_partitions
 from swipeguard.sources.folders import materialize, work_folder
 from swipeguard.sources.tables import Table
 
 LINK = ("card_id", "device_id")
 IS_LINK = "card_id IS NOT NULL AND device_id != ''"
+MIN_LINKS_PER_TASK = 10_000
 
 
 class Walk(NamedTuple):
@@ -34,12 +35,14 @@ class Walk(NamedTuple):
 @contextmanager
 def walking(links: DataFrame) -> Iterator[Walk]:
     """Keep the links salted and partitioned for both directions, so a loop shuffles only nodes."""
+    partitions = min(links.count() // MIN_LINKS_PER_TASK + 2, shuffle_partitions(links.sparkSession))
 
     @contextmanager
     def direction(node: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
         salt = Salt.measure(links, [node], LINK)
         key = [node, *salt.columns]
-        with cached(salt.spread(links).repartition(*key).sortWithinPartitions(*key), keep_partitioning=True) as placed:
+        placed = salt.spread(links).repartition(partitions, *key).sortWithinPartitions(*key)
+        with cached(placed, keep_partitioning=True):
             yield lambda nodes: placed.join(salt.repeat(nodes), key).drop(*salt.columns)
 
     with direction("card_id") as from_cards, direction("device_id") as from_devices:

@@ -62,18 +62,23 @@ def replay_topics(spark: SparkSession, data_dir: str, output: str | None = None)
     return message_log.numbered_lines(messages)
 
 
-def export_transaction_messages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish a history as messages keyed by card, in time order, and show what was written."""
+def export_transaction_messages(
+    spark: SparkSession, data_dir: str, output: str | None = None, destination: str | None = None
+) -> DataFrame:
+    """Publish a history as messages keyed by card, in time order, and show what was written.
+
+    The messages go to the output folder's topics and, if given, on to ``destination``.
+    """
     folder = DataFolder.for_job(spark, output, "export")
     history = read_transactions(spark, data_dir)
     without_card = each_event_once(history.where("card_id IS NULL")).selectExpr("*", "'card_id' AS problems")
     folder.rejected_transactions.insert_absent(rejected(without_card, "export"))
     events = each_event_once(history.where("card_id IS NOT NULL"))
     events = events.selectExpr("*", "transaction_timestamp IS NULL AS undated")
-    folder.topics.produce(events, TRANSACTION, ["undated", "transaction_timestamp", "event_id"])
+    written = folder.publish(events, TRANSACTION, ["undated", "transaction_timestamp", "event_id"], destination)
 
     as_written = [replace(f, kind=Kind.TEXT) if f.kind is Kind.TIME else f for f in TRANSACTION.fields_with_any_ids]
-    return decode(folder.topics.read(TRANSACTION), as_written).selectExpr(
+    return decode(written, as_written).selectExpr(
         "event_id",
         "string(msg_key) AS msg_key",
         "msg_partition",

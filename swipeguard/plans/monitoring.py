@@ -72,7 +72,7 @@ def stream_card_status(spark: SparkSession, data_dir: str, output: str | None =
 def stream_audit_trail(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Join streams of transactions, scores and alerts into audit records as their parts arrive."""
     folder = DataFolder.for_job(spark, output, "audit-records")
-    records = folder.table("audit_records", correlation.AUDIT_RECORD_SCHEMA)
+    records = correlation.audit_records(folder)
     feeds = [stored_feed(folder, data_dir, event) for event in EVENT_TYPES]
     streams = StoredEvents(*(feed.inbox.read_stream() for feed in feeds))
     service = partial(correlation.start_audit_records, streams, records, history=read_stored(spark, data_dir))

@@ -25,7 +25,7 @@ from swipeguard.sources.database import Database, in_process_database
 from swipeguard.sources.datasets import read_archive, read_input, read_stored_table
 from swipeguard.sources.folders import materialize
 from swipeguard.streaming import alerting, correlation, persistence, scoring
-from swipeguard.streaming.detection import start_detection
+from swipeguard.streaming.deployment import Deployment
 from swipeguard.streaming.replay import Feed, replay
 
 
@@ -139,15 +139,15 @@ def persist_to_database(
 def detect_and_store_end_to_end(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run scoring, alerting and storage together on the transaction messages, and audit the tables."""
     folder = DataFolder.for_job(spark, output, "detection")
-    feed = archive_feed(folder, data_dir, TRANSACTION)
-    replay([feed], folder.path, lambda progress: start_detection(folder.topics, folder, progress)[-1])
+    feed, topics = archive_feed(folder, data_dir, TRANSACTION), folder.topics
+    replay([feed], folder.path, lambda progress: Deployment(topics, topics, folder, progress).detection()[-1])
     return audit_trail(folder.read_stored()).select(*AUDIT_COLUMNS)
 
 
 def await_alerts_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Stream transactions and alert messages side by side, and list each transaction's outcome."""
     folder = DataFolder.for_job(spark, output, "alert-waits")
-    outcomes = folder.table("transaction_outcomes", correlation.OUTCOME_SCHEMA, "event_id")
+    outcomes = correlation.transaction_outcomes(folder)
     transactions = stored_feed(folder, data_dir, TRANSACTION)
     service = partial(correlation.start_alert_waits, transactions.inbox.read_stream(), folder.topics, outcomes)
     progress = replay([transactions, archive_feed(folder, data_dir, ALERT)], folder.path, service)

@@ -25,16 +25,21 @@ def validate_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.selectExpr("event_id", "problems IS NULL AS is_valid", "coalesce(problems, '') AS errors")
 
 
-def submit_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish the valid form entries as transaction events, set the others aside, and show the events."""
+def submit_transactions(
+    spark: SparkSession, data_dir: str, output: str | None = None, destination: str | None = None
+) -> DataFrame:
+    """Publish the valid form entries as transaction events, set the others aside, and show the events.
+
+    The events go to the output folder's topics and, if given, on to ``destination``.
+    """
     folder = DataFolder.for_job(spark, output, "submit")
     with cached(_validated(spark, data_dir, "form_submissions", "submission_id")) as checked:
         folder.rejected_submissions.insert_absent(rejected(checked, "form"))
         events = submissions.stamp(accepted(checked))
-        folder.topics.produce(events, TRANSACTION, ["submitted_at", "submission_id"])
+        written = folder.publish(events, TRANSACTION, ["submitted_at", "submission_id"], destination)
 
     entries = read_input(spark, data_dir, "form_submissions").select("submission_id").distinct()
-    published = decode(folder.topics.read(TRANSACTION), TRANSACTION.fields)
+    published = decode(written, TRANSACTION.fields)
     return published.join(entries.withColumn("event_id", submissions.submission_event_id()), "event_id").selectExpr(
         "submission_id", "event_id", "string(msg_key) AS msg_key", "transaction_timestamp", *FORM_COLUMNS, "source"
     )

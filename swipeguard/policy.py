@@ -21,6 +21,7 @@ CATEGORIES_BY_TYPE = {
     "atm_withdrawal": ("atm",),
     "international_purchase": ("travel", "duty_free", "foreign_retail", "hotel"),
 }
+CATEGORIES = tuple(category for categories in CATEGORIES_BY_TYPE.values() for category in categories)
 
 # What the card holder is told for each alert severity.
 OUTCOME_BY_SEVERITY = {"INFO": "accepted", "WARNING": "review", "CRITICAL": "blocked"}

@@ -6,9 +6,10 @@ report as its ``data_dir``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from swipeguard.schemas import (
     EVENT_TYPES,
@@ -21,7 +22,7 @@ from swipeguard.schemas import (
 from swipeguard.sources.datasets import StoredEvents, read_stored_table, table_path
 from swipeguard.sources.folders import work_folder
 from swipeguard.sources.tables import Table, UpsertTable
-from swipeguard.sources.topics import FileTopics
+from swipeguard.sources.topics import FileTopics, open_topics
 
 # The name of the load that holds the rows a table started with.
 COPIED = "copied"
@@ -61,6 +62,16 @@ class DataFolder:
     def read_stored(self) -> StoredEvents:
         return StoredEvents(*(self.stored(event).read() for event in EVENT_TYPES))
 
+    def publish(
+        self, events: DataFrame, event: EventType, order: Sequence[str], destination: str | None = None
+    ) -> DataFrame:
+        """Write typed events to this folder's topics, send them on to ``destination``, and return the messages."""
+        load = self.topics.produce(events, event, order)
+        messages = self.topics.table.read(load)
+        if destination:
+            open_topics(self.spark, destination).forward(messages, load)
+        return messages
+
     @property
     def topics(self) -> FileTopics:
         return FileTopics(self.spark, table_path(self.path, "topic_messages"))

@@ -40,6 +40,11 @@ class StoredEvents(NamedTuple):
     def of(self, event: EventType) -> DataFrame:
         return getattr(self, event.topic)
 
+    def register_views(self) -> None:
+        """Make the tables available to SQL as ``transactions``, ``risk_scores`` and ``alerts``."""
+        for name, rows in self._asdict().items():
+            rows.createOrReplaceTempView(name)
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"

@@ -23,11 +23,8 @@ class Topics(Protocol):
     def read_stream(self, *events: EventType, since: datetime | None = None) -> DataFrame:
         """The messages as a stream, leaving out those appended before ``since``."""
 
-    def produce(self, events: DataFrame, event: EventType, order: Sequence[str]) -> None:
-        """Send typed events as JSON keyed by card. A card's events share a partition, in the given order."""
-
     def forward(self, messages: DataFrame, load: str) -> None:
-        """Send what one micro-batch made of its messages. Each row still has its input's position."""
+        """Send one load of messages. Each row has the position of the message that it was made from."""
 
 
 @dataclass(frozen=True)
@@ -53,15 +50,18 @@ class FileTopics:
         messages = self._of_topics(self.table.read_stream(), events)
         return messages if since is None else messages.where(F.col("appended_at") >= since)
 
-    def produce(self, events: DataFrame, event: EventType, order: Sequence[str]) -> None:
-        """Offsets follow on from the greatest so far, and may leave gaps."""
+    def produce(self, events: DataFrame, event: EventType, order: Sequence[str]) -> str:
+        """Append typed events as JSON keyed by card, and return the load's name.
+
+        A card's events share a partition. Offsets rise in the given order and may leave gaps.
+        """
         first = self.read().selectExpr("coalesce(max(msg_offset) + 1, 0)").first()[0] if self.table.loads() else 0
         positions = {
             "msg_partition": F.pmod(F.hash("card_id"), self.partitions),
             "msg_offset": F.monotonically_increasing_id() + first,
             "appended_at": F.current_timestamp(),
         }
-        self.table.append(encode(events.orderBy(*order).withColumns(positions), event))
+        return self.table.append(encode(events.orderBy(*order).withColumns(positions), event))
 
     def forward(self, messages: DataFrame, load: str) -> None:
         self.table.append(messages, load)
@@ -104,15 +104,9 @@ class KafkaTopics:
             options["startingOffsetsByTimestampStrategy"] = "latest"
         return self._messages(self.spark.readStream.format("kafka").options(**options).load())
 
-    def produce(self, events: DataFrame, event: EventType, order: Sequence[str]) -> None:
-        self._send(encode(events, event), order)
-
     def forward(self, messages: DataFrame, load: str) -> None:
-        self._send(messages, LOG_ORDER)
-
-    def _send(self, messages: DataFrame, order: Sequence[str]) -> None:
         if self.keep_order:
-            messages = messages.repartition("msg_key").sortWithinPartitions(*order)
+            messages = messages.repartition("msg_key").sortWithinPartitions(*LOG_ORDER)
         records = messages.select(_renamed(self.names), "msg_key", "msg_value").toDF("topic", "key", "value")
         records.write.format("kafka").options(**self._connection()).mode("append").save()
 

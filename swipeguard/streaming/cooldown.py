@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from bisect import bisect_left
+import math
 from itertools import groupby, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
-from swipeguard.functions.times import HOUR, MINUTE
+from swipeguard.functions.times import HOUR, SECOND
 from swipeguard.operators.events import accepted, decode, union_all
 from swipeguard.schemas import ALERT, LOG_ORDER
 from swipeguard.session import cached, in_parallel
@@ -44,7 +45,7 @@ def start_alert_cooldown(source: Topics, outbox: Table, progress: Progress, cool
     def notify_batch(messages: DataFrame, load: str) -> None:
         keys = messages.select(*_KEY).distinct()
         running = waits.read(before=load, among=lambda versions: versions.join(keys, list(_KEY), "left_semi"))
-        with cached(_walk(union_all([_by_minute(messages), running]), cooldown)) as steps:
+        with cached(_walk(union_all([_by_second(messages), running]), cooldown)) as steps:
             sent = steps.where("msg_offset IS NOT NULL").withColumn("appended_at", F.timestamp_micros("notified_at"))
             in_parallel(
                 messages.sparkSession,
@@ -55,57 +56,55 @@ def start_alert_cooldown(source: Topics, outbox: Table, progress: Progress, cool
     return start(serious, progress, notify_batch)
 
 
-def _by_minute(messages: DataFrame) -> DataFrame:
-    """One row per key and minute, listing its distinct instants with their count and first message.
+def _by_second(messages: DataFrame) -> DataFrame:
+    """One row per key and second, listing its distinct instants with their count and first message.
 
-    The size and number of a key's rows are bounded by the clock, not by its traffic.
+    The size and number of a key's rows are bounded by the clock, not by its traffic: with a
+    broker's millisecond times, a row lists at most a thousand instants.
     """
     instants = messages.groupBy(*_KEY, F.unix_micros("appended_at").alias("time")).agg(
         F.expr("count(*) AS size"), F.expr("min(struct(msg_partition, msg_offset)) AS position")
     )
-    minutes = instants.groupBy(*_KEY, F.expr(f"time DIV {MINUTE} AS minute")).agg(
-        F.expr("sort_array(collect_list(struct(time, size, position))) AS instants")
+    seconds = instants.groupBy(*_KEY, F.expr(f"time DIV {SECOND} AS second")).agg(
+        F.expr("max(time) AS until"),
+        F.expr("sum(size) AS size"),
+        F.expr("sort_array(collect_list(struct(time, size, position))) AS instants"),
     )
-    return minutes.select(*_KEY, "minute", "instants.time", "instants.size", "instants.position")
+    return seconds.drop("second")
 
 
-def _walk(minutes_and_waits: DataFrame, cooldown: int) -> DataFrame:
-    """Follow each key's minutes in order, from its running wait if it has one.
+def _walk(seconds_and_waits: DataFrame, cooldown: int) -> DataFrame:
+    """Follow each key's seconds in order, from its running wait if it has one.
 
-    Each notification decides when the next may come, so this step is sequential. It gives a row
-    per notification, and a last one without a position for the wait that is left running.
+    Each notification decides when the next may come, so this step is sequential. It looks inside
+    a second only if a notification falls into it. It gives a row per notification, and a last one
+    without a position for the wait that is left running.
     """
-    schema = pa.schema(
-        {
-            "card_id": pa.string(),
-            "severity": pa.string(),
-            "notified_at": pa.int64(),
-            "held_back": pa.int64(),
-            "msg_partition": pa.int32(),
-            "msg_offset": pa.int64(),
-        }
-    )
+    schema = StructType.fromDDL(f"{_WAIT_SCHEMA}, msg_partition INT, msg_offset BIGINT")
+    arrow_schema = to_arrow_schema(schema)
 
     def steps_of_key(key, rows):
-        notified_at, held_back = None, 0
-        for row in rows:
-            if row["minute"] is None:
+        notified_at, held_back = -math.inf, 0
+        for row, instants in rows:
+            if row["until"] is None:
                 notified_at, held_back = row["notified_at"], row["held_back"]
-                continue
-            times, sizes, done = row["time"], row["size"], 0
-            while (due := 0 if notified_at is None else bisect_left(times, notified_at + cooldown, done)) < len(times):
-                notified_at, held_back = times[due], held_back + sum(sizes[done:due])
-                yield {**key, **row["position"][due], "notified_at": notified_at, "held_back": held_back}
-                held_back, done = sizes[due] - 1, due + 1
-            held_back += sum(sizes[done:])
+            elif row["until"] < notified_at + cooldown:
+                held_back += row["size"]
+            else:
+                for instant in instants.as_py():
+                    if instant["time"] < notified_at + cooldown:
+                        held_back += instant["size"]
+                    else:
+                        yield {**key, **instant["position"], "notified_at": instant["time"], "held_back": held_back}
+                        notified_at, held_back = instant["time"], instant["size"] - 1
         yield {**key, "notified_at": notified_at, "held_back": held_back}
 
     def walk_partition(batches):
-        rows = (row for batch in batches for row in batch.to_pylist())
-        by_key = groupby(rows, key=lambda row: {"card_id": row["card_id"], "severity": row["severity"]})
+        rows = (row for batch in batches for row in zip(batch.drop_columns("instants").to_pylist(), batch["instants"]))
+        by_key = groupby(rows, key=lambda row: {name: row[0][name] for name in _KEY})
         steps = (step for key, own_rows in by_key for step in steps_of_key(key, own_rows))
         while chunk := list(islice(steps, 10_000)):
-            yield pa.RecordBatch.from_pylist(chunk, schema)
+            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    in_order = minutes_and_waits.repartition(*_KEY).sortWithinPartitions(*_KEY, "minute")
-    return in_order.mapInArrow(walk_partition, from_arrow_schema(schema))
+    in_order = seconds_and_waits.repartition(*_KEY).sortWithinPartitions(*_KEY, "until")
+    return in_order.mapInArrow(walk_partition, schema)

@@ -16,19 +16,12 @@ from swipeguard.operators.skew import Salt
 from swipeguard.policy import ALERT_WAIT_SECONDS
 from swipeguard.schemas import ALERT, LOG_ORDER, RISK_SCORE, Field, Kind
 from swipeguard.session import cached, in_parallel
+from swipeguard.sources.data_folder import DataFolder
 from swipeguard.sources.datasets import StoredEvents
 from swipeguard.sources.tables import Table, UpsertTable
 from swipeguard.sources.topics import Topics
 from swipeguard.streaming.runtime import Progress, start
 
-OUTCOME_SCHEMA = (
-    "event_id STRING, card_id STRING, outcome STRING, alert_id STRING, severity STRING, action STRING, "
-    "wait_micros BIGINT"
-)
-AUDIT_RECORD_SCHEMA = (
-    "alert_id STRING, risk_event_id STRING, event_id STRING, card_id STRING, amount DECIMAL(12,2), "
-    "risk_score DECIMAL(4,2), risk_label STRING, severity STRING, action STRING"
-)
 _ANSWER_FIELDS = tuple(Field(name, Kind.TEXT) for name in ("transaction_event_id", "alert_id", "severity", "action"))
 _ANSWER_SCHEMA = (
     "transaction_event_id STRING, alert_id STRING, severity STRING, action STRING, "
@@ -36,6 +29,22 @@ _ANSWER_SCHEMA = (
 )
 
 
+def transaction_outcomes(folder: DataFolder) -> Table:
+    schema = (
+        "event_id STRING, card_id STRING, outcome STRING, alert_id STRING, severity STRING, action STRING, "
+        "wait_micros BIGINT"
+    )
+    return folder.table("transaction_outcomes", schema, "event_id")
+
+
+def audit_records(folder: DataFolder) -> Table:
+    schema = (
+        "alert_id STRING, risk_event_id STRING, event_id STRING, card_id STRING, amount DECIMAL(12,2), "
+        "risk_score DECIMAL(4,2), risk_label STRING, severity STRING, action STRING"
+    )
+    return folder.table("audit_records", schema, "alert_id")
+
+
 def _waiting_table(spark: SparkSession, progress: Progress) -> UpsertTable:
     schema = "event_id STRING, card_id STRING, transaction_timestamp TIMESTAMP"
     return UpsertTable(spark, f"{progress.location}/waiting", schema, ("event_id",))

@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import json
 
-from swipeguard.cli import main
+import pytest
+
+from swipeguard.cli import SERVICES, main
+from swipeguard.operators.storage import check_messages, first_storable_messages, rows_from_messages
 from swipeguard.plans.catalog import jobs
-from tests.builders import column, transaction, write_tables
+from swipeguard.schemas import EVENT_TYPES
+from swipeguard.streaming import card_activity, cooldown, correlation, deduplication
+from tests.builders import alert_event, column, frame, message, risk_event, transaction, transaction_event, write_tables
 
 
-def test_every_job_is_listed_with_a_description(capsys):
+def test_every_job_and_service_is_listed_with_a_description(capsys):
     main(["list"])
-    lines = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]
-    assert [name for name, _ in lines] == list(jobs())
+    lines = [line.split(maxsplit=2) for line in capsys.readouterr().out.splitlines()]
+    assert [name for _, name, _ in lines] == [*jobs(), *SERVICES]
 
 
 def test_a_job_takes_a_policy_file_and_saves_its_result(spark, tmp_path):
@@ -36,3 +41,29 @@ def test_an_exported_history_flows_through_the_services_into_the_reports(spark,
     assert capsys.readouterr().out.count("BLOCK_CARD") == 1
     main(["serve", "tail", *where, "--progress", f"{tmp_path}/tail", "--since", "2020-01-01"])
     assert capsys.readouterr().out.count("card-a") == 2
+    blocked = "SELECT amount FROM transactions JOIN alerts ON event_id = transaction_event_id WHERE action LIKE 'B%'"
+    main(["sql", blocked, "--data", folder.path])
+    assert "900.00" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("service", "table", "rows"),
+    [
+        ("outcomes", correlation.transaction_outcomes, 1),
+        ("hourly_counts", deduplication.hourly_label_counts, 1),
+        ("cooldown", cooldown.notifications, 1),
+        ("busy_windows", card_activity.busy_windows, 2),
+        ("sessions", card_activity.card_sessions, 1),
+        ("card_status", card_activity.card_status, 1),
+        ("audit_records", correlation.audit_records, 1),
+    ],
+)
+def test_a_monitoring_service_fills_its_table(spark, tmp_path, folder, service, table, rows):
+    log = [message("transactions", offset, transaction_event(offset % 3)) for offset in range(4)]
+    log += [message("risk_scores", 5, risk_event(0)), message("alerts", 6, alert_event(0))]
+    folder.topics.table.append(frame(spark, "topic_messages", log).coalesce(1))
+    for event in EVENT_TYPES if service in ("card_status", "audit_records") else ():
+        firsts = first_storable_messages(check_messages(folder.topics.read(), event), event)
+        folder.stored(event).append(rows_from_messages(firsts, event))
+    main(["serve", service, "--source", folder.topics.path, "--store", folder.path, "--progress", f"{tmp_path}/saved"])
+    assert table(folder).read().count() == rows

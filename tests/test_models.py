@@ -19,6 +19,7 @@ from swipeguard.models.features import card_context
 from swipeguard.operators.evaluation import judged_scores
 from swipeguard.plans import learning, monitoring, shared_sql
 from swipeguard.sources.datasets import read_transactions, read_verdicts, table_path
+from swipeguard.sources.folders import materialize
 from tests.builders import at, column, frame, records, transaction, uid, write_tables
 from tests.comparison import run_sql
 
@@ -89,6 +90,15 @@ def test_features_and_training_know_nothing_of_the_future(spark):
     assert column(training, "event_id") == [uid(0)]
 
 
+def test_the_classifier_does_not_depend_on_the_order_of_its_examples(spark, sample_dir):
+    context = materialize(card_context(read_transactions(spark, sample_dir)), "context")
+    training = classifier.training_rows(context, read_verdicts(spark, sample_dir), CUTOFF)
+    models = [classifier.fit_classifier(rows) for rows in (training, training.repartition(5))]
+    rated = [classifier.with_fraud_probability(context, model) for model in models]
+    first, second = (column(rows, "fraud_probability", "event_id") for rows in rated)
+    assert first == pytest.approx(second, abs=1e-11)
+
+
 def test_anomaly_scores_find_fraud_without_labels(spark, sample_dir):
     found = learning.transaction_anomalies(spark, sample_dir).toArrow().to_pandas()
     assert area_under_roc(found.merge(table("fraud_verdicts", sample_dir)), "anomaly_score") >= 0.75
@@ -148,10 +158,7 @@ def test_learned_rules_hold_on_unseen_cards_and_plug_into_the_scorer(learned, sc
     assert before - after == sum(rule.frauds + rule.holdout_frauds for rule in rules)
 
 
-TOO_FEW_VERDICTS = pytest.mark.xfail(reason="about a hundred missed frauds support rules for only 46% of them")
-
-
-@pytest.mark.parametrize("scale", [pytest.param("sf0.01", marks=TOO_FEW_VERDICTS), "sf0.1"])
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_learned_rules_catch_half_of_the_missed_fraud(learned, scale):
     _, before, after = learned(scale)
     assert before - after >= before / 2

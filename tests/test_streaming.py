@@ -18,7 +18,7 @@ from swipeguard.schemas import ALERT, RISK_SCORE, TRANSACTION, TRANSACTION_SCHEM
 from swipeguard.sources.datasets import StoredEvents
 from swipeguard.sources.tables import Table
 from swipeguard.streaming import alerting, card_activity, cooldown, correlation, deduplication, persistence, scoring
-from swipeguard.streaming.detection import start_detection
+from swipeguard.streaming.deployment import Deployment
 from tests.builders import (
     alert_event,
     at,
@@ -126,7 +126,8 @@ def test_persistence_survives_a_stop_between_two_tables_and_sees_bulk_loads(spar
 
 
 def test_the_three_services_run_side_by_side_until_stopped(folder, progress):
-    queries = start_detection(folder.topics, folder, replace(progress, interval="100 milliseconds"))
+    running = replace(progress, interval="100 milliseconds")
+    queries = Deployment(folder.topics, folder.topics, folder, running).detection()
     try:
         deliver(folder, message("transactions", 0, transaction_event(0, amount=900, country="JP")))
         for query in queries:
@@ -149,7 +150,7 @@ def test_a_replay_that_failed_goes_on_where_it_stopped(spark, tmp_path, folder,
 
 def test_outcomes_are_final_whichever_stream_runs_ahead(spark, folder, progress, monkeypatch):
     inbox = folder.table("inbox", TRANSACTION_SCHEMA)
-    outcomes = folder.table("outcomes", correlation.OUTCOME_SCHEMA, "event_id")
+    outcomes = correlation.transaction_outcomes(folder)
 
     def run():
         correlation.start_alert_waits(inbox.read_stream(), folder.topics, outcomes, progress).awaitTermination()
@@ -161,7 +162,7 @@ def test_outcomes_are_final_whichever_stream_runs_ahead(spark, folder, progress,
     arrive(0, 1, 90)
     assert run() == []
     deliver(folder, message("alerts", 29, alert_event(0)), message("alerts", 31, alert_event(2, severity="INFO")))
-    with failing_write(monkeypatch, "outcomes"):
+    with failing_write(monkeypatch, "transaction_outcomes"):
         run()
     assert run() == ["review", "timed_out"]
     arrive(2)
@@ -173,7 +174,7 @@ def test_outcomes_are_final_whichever_stream_runs_ahead(spark, folder, progress,
 
 
 def test_an_audit_record_waits_for_its_last_part(spark, folder, progress):
-    audit = folder.table("audit", correlation.AUDIT_RECORD_SCHEMA)
+    audit = correlation.audit_records(folder)
     streams = StoredEvents(*(folder.stored(event).read_stream() for event in (TRANSACTION, RISK_SCORE, ALERT)))
     parts = {
         ALERT: alert_event(0, created_at=at(0)),
