@@ -19,6 +19,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One store per join and partition instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 # Inferring filters finds nothing in these plans, and would be paid for again in every batch.
 _QUICK_PLANNING = {"spark.sql.constraintPropagation.enabled": "false"}
