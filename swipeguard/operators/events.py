@@ -13,6 +13,8 @@ from swipeguard.functions.times import iso_text
 from swipeguard.functions.values import is_finite
 from swipeguard.schemas import EventType, Field, Kind, Need
 
+FieldsByTopic = Mapping[str, Sequence[Field]]
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; a column that one of them lacks is null there."""
@@ -25,7 +27,12 @@ def sorted_names_sql(conditions: Mapping[str, str]) -> str:
     return f"concat_ws(',', {', '.join(names)})" if names else "''"
 
 
-def decode(rows: DataFrame, fields: Sequence[Field], payload: str = "msg_value") -> DataFrame:
+def decode(
+    rows: DataFrame,
+    fields: Sequence[Field],
+    payload: str = "msg_value",
+    checks: Mapping[str, FieldsByTopic] | None = None,
+) -> DataFrame:
     """Read fields from a column of JSON events, in a batch or a stream. No payload fails the job.
 
     Adds one column per field, null unless the field has its type and keeps its limits, and:
@@ -34,26 +41,52 @@ def decode(rows: DataFrame, fields: Sequence[Field], payload: str = "msg_value")
     - ``missing_fields``: required keys that are absent;
     - ``bad_fields``: keys whose value is neither null nor acceptable;
     - ``problems``: null if every field meets its need, else ``malformed`` or the fields to blame.
+
+    Each entry of ``checks`` sets a column like ``problems`` from the same parse, for the fields
+    that it asks of the message's topic. It is null for other topics.
     """
+    checks = checks or {}
+    asked = [*fields, *(field for by_topic in checks.values() for own in by_topic.values() for field in own)]
+    variants = f"STRUCT<{', '.join(dict.fromkeys(f'{field.name}: VARIANT' for field in asked))}>"
+    raw, typed = {}, {}
+    for field in asked:
+        value = raw.setdefault(payloads.json_value(field, f"_object.{field.name}"), f"_raw_{len(raw)}")
+        converted = payloads.instant(value) if field.kind is Kind.TIME else payloads.within_limits(field, value)
+        typed[_typed_name(field)] = converted
+
+    blamed = {"problems": _blamed_sql(fields)}
+    for name, by_topic in checks.items():
+        cases = " ".join(f"WHEN '{topic}' THEN {_blamed_sql(own)}" for topic, own in by_topic.items())
+        blamed[name] = f"CASE topic {cases} END"
     missing = {field.name: f"_object.{field.name} IS NULL" for field in fields if field.need in (Need.VALUE, Need.KEY)}
     bad = {field.name: _fails_sql(field, Need.TYPE) for field in fields}
-    findings = {
+    results = {
+        **{field.column: _typed_name(field) for field in fields},
         "malformed": "_object IS NULL",
         "missing_fields": f"IF(_object IS NULL, NULL, {sorted_names_sql(missing)})",
         "bad_fields": f"IF(_object IS NULL, NULL, {sorted_names_sql(bad)})",
+        **{name: f"nullif(_{name}, '')" for name in blamed},
     }
-    return _decode(rows, fields, payload, _blamed_sql(fields), findings)
+    kept = [f"`{name}`" for name in rows.columns if name not in results]
+    return (
+        rows.selectExpr("*", f"{payloads.sealed_json(payload)} AS _sealed")
+        .selectExpr(*kept, f"{payloads.unsealed_object('_sealed', payload, variants)} AS _object")
+        .selectExpr("*", *(f"{sql} AS {name}" for sql, name in raw.items()))
+        .selectExpr(*kept, "_object", *(f"{sql} AS {name}" for name, sql in typed.items()))
+        .selectExpr("*", *(f"{sql} AS _{name}" for name, sql in blamed.items()))
+        .selectExpr(*kept, *(f"{sql} AS {name}" for name, sql in results.items()))
+        # Filters cannot move below a generator. Without it, a filter on the results would be
+        # rewritten in terms of the payload and parse it again for each field that it mentions.
+        .selectExpr(*kept, f"inline(array(struct({', '.join(results)})))")
+    )
 
 
-def decode_by_topic(messages: DataFrame, fields: Mapping[str, Sequence[Field]]) -> DataFrame:
-    """Add all topics' fields and ``problems`` in one pass. Messages of other topics have no problems."""
-    cases = " ".join(f"WHEN '{topic}' THEN {_blamed_sql(own)}" for topic, own in fields.items())
-    every_field = list(dict.fromkeys(field for own in fields.values() for field in own))
-    return _decode(messages, every_field, "msg_value", f"CASE topic {cases} END", {})
+def _typed_name(field: Field) -> str:
+    return f"_{field.name}_as_{field.kind.name}_{field.size}"
 
 
 def _fails_sql(field: Field, need: Need) -> str:
-    variant, lost = f"_object.{field.name}", f"_typed_{field.name} IS NULL"
+    variant, lost = f"_object.{field.name}", f"{_typed_name(field)} IS NULL"
     return {
         Need.VALUE: lost,
         Need.KEY: f"{lost} AND NOT is_variant_null({variant})",
@@ -67,30 +100,6 @@ def _blamed_sql(fields: Sequence[Field]) -> str:
     return f"IF(_object IS NULL, 'malformed', {failing})"
 
 
-def _decode(rows: DataFrame, fields: Sequence[Field], payload: str, blamed: str, findings: dict[str, str]) -> DataFrame:
-    variants = f"STRUCT<{', '.join(f'{field.name}: VARIANT' for field in fields)}>"
-    raw, typed = [], []
-    for field in fields:
-        value = f"_raw_{field.name}"
-        raw.append(f"{payloads.json_value(field, f'_object.{field.name}')} AS {value}")
-        converted = payloads.instant(value) if field.kind is Kind.TIME else payloads.within_limits(field, value)
-        typed.append(f"{converted} AS _typed_{field.name}")
-    results = {field.column: f"_typed_{field.name}" for field in fields} | findings
-    results["problems"] = "nullif(_blamed, '')"
-    kept = [f"`{name}`" for name in rows.columns if name not in results]
-    return (
-        rows.selectExpr("*", f"{payloads.sealed_json(payload)} AS _sealed")
-        .selectExpr(*kept, f"{payloads.unsealed_object('_sealed', payload, variants)} AS _object")
-        .selectExpr("*", *raw)
-        .selectExpr(*kept, "_object", *typed)
-        .selectExpr("*", f"{blamed} AS _blamed")
-        .selectExpr(*kept, *(f"{sql} AS {name}" for name, sql in results.items()))
-        # Filters cannot move below a generator. Without it, a filter on the results would be
-        # rewritten in terms of the payload and parse it again for each field that it mentions.
-        .selectExpr(*kept, f"inline(array(struct({', '.join(results)})))")
-    )
-
-
 def event_json(event: EventType) -> Column:
     """A typed row as the event's JSON. Nulls are written out, except in optional fields."""
 

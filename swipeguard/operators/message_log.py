@@ -11,12 +11,20 @@ from pyspark.sql import functions as F
 
 from swipeguard.functions import payloads
 from swipeguard.functions.times import micros_between
-from swipeguard.operators.alerting import check_for_alerting
-from swipeguard.operators.events import decode, rejected, union_all
+from swipeguard.operators.alerting import concerns_alerting
+from swipeguard.operators.events import decode
 from swipeguard.operators.sequences import Sequences, count, greatest
 from swipeguard.operators.skew import drop_copies, salted_join
-from swipeguard.operators.storage import on_topic, route_messages
-from swipeguard.schemas import EVENT_TYPES, MESSAGE_POSITION, RISK_SCORE, SCORING_FIELDS, TRANSACTION
+from swipeguard.schemas import (
+    ALERTING_FIELDS,
+    EVENT_TYPES,
+    MESSAGE_POSITION,
+    RISK_SCORE,
+    SCORING_FIELDS,
+    TRANSACTION,
+    Field,
+    Kind,
+)
 from swipeguard.sources.folders import materialize
 
 _PARTITION = ["topic", "msg_partition"]
@@ -26,15 +34,29 @@ def each_message_once(messages: DataFrame) -> DataFrame:
     return drop_copies(messages, MESSAGE_POSITION)
 
 
+def check_by_stage(messages: DataFrame) -> DataFrame:
+    """One row per message and ``stage`` that it concerns, with its ``problems`` there and its event's ``own_id``."""
+    stages = {
+        "scoring": {TRANSACTION.topic: SCORING_FIELDS},
+        "alerting": {RISK_SCORE.topic: ALERTING_FIELDS},
+        "storage": {event.topic: event.stored for event in EVENT_TYPES},
+    }
+    fields = [*(Field(event.key, Kind.TEXT) for event in EVENT_TYPES), *RISK_SCORE.pick("risk_label")]
+    checked = decode(messages, fields, checks=stages).withColumn("alertable", concerns_alerting())
+    own_key = " ".join(f"WHEN '{event.topic}' THEN {event.key}" for event in EVENT_TYPES)
+    entries = [f"'{name}', {name}, topic IN ({', '.join(map(repr, topics))})" for name, topics in stages.items()]
+    by_stage = checked.selectExpr(
+        *messages.columns,
+        f"lower(CASE topic {own_key} END) AS own_id",
+        "alertable",
+        f"stack({len(stages)}, {', '.join(entries)}) AS (stage, problems, reads_topic)",
+    )
+    return by_stage.where("reads_topic AND (alertable OR stage != 'alerting')").drop("alertable", "reads_topic")
+
+
 def rejected_by_stage(messages: DataFrame) -> DataFrame:
-    """One row per stage and message that the stage cannot take, with the fields to blame."""
-    rejects = [
-        rejected(decode(on_topic(messages, TRANSACTION), SCORING_FIELDS), "scoring"),
-        rejected(check_for_alerting(on_topic(messages, RISK_SCORE)), "alerting"),
-        rejected(route_messages(messages), "storage"),
-    ]
-    together = union_all(rows.select("stage", *messages.columns, "problems") for rows in rejects)
-    return drop_copies(together, ["stage", *MESSAGE_POSITION])
+    """One row per stage and distinct message that the stage cannot take, with the fields to blame."""
+    return drop_copies(check_by_stage(messages).where("problems IS NOT NULL"), ["stage", *MESSAGE_POSITION])
 
 
 def partition_health(messages: DataFrame) -> DataFrame:

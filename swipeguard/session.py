@@ -25,8 +25,6 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
-# On one machine, listing folders is quicker than starting a job to list them.
-LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "4096"}
 
 
 def is_local(master: str) -> bool:
@@ -39,9 +37,15 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     builder = SparkSession.builder.appName("swipeguard")
     if master:
         builder = builder.master(master)
-    if master and is_local(master):
-        builder = builder.config(map=LOCAL_SETTINGS)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(overrides or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_SETTINGS, **(overrides or {})}).getOrCreate()
+    if is_local(spark.sparkContext.master):
+        # One machine needs no more partitions than cores, and lists folders quicker than a job would.
+        for name, value in (
+            ("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism),
+            ("spark.sql.sources.parallelPartitionDiscovery.threshold", 4096),
+        ):
+            spark.conf.set(name, spark.conf.get(name, None) or value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -7,7 +7,7 @@ report as its ``data_dir``.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -84,15 +84,15 @@ class DataFolder:
     @property
     def rejected_messages(self) -> Table:
         """Messages that a stage could not take, with key and value unchanged for a later replay."""
-        schema = f"stage STRING, {MESSAGE_SCHEMA}, problems STRING"
-        return self.table("rejected_messages", schema, "stage", *MESSAGE_POSITION)
+        return self._quarantine("rejected_messages", MESSAGE_SCHEMA, *MESSAGE_POSITION)
 
     @property
     def rejected_transactions(self) -> Table:
-        schema = f"stage STRING, {TRANSACTION_SCHEMA}, problems STRING"
-        return self.table("rejected_transactions", schema, "stage", "event_id")
+        return self._quarantine("rejected_transactions", TRANSACTION_SCHEMA, "event_id")
 
     @property
     def rejected_submissions(self) -> Table:
-        schema = f"stage STRING, {SUBMISSION_SCHEMA}, problems STRING"
-        return self.table("rejected_submissions", schema, "stage", "submission_id")
+        return self._quarantine("rejected_submissions", SUBMISSION_SCHEMA, "submission_id")
+
+    def _quarantine(self, name: str, schema: str, *key: str) -> Table:
+        return replace(self.table(name, f"stage STRING, {schema}, problems STRING", "stage", *key), sparse=True)

@@ -20,7 +20,11 @@ from swipeguard.sources import folders
 
 @dataclass(frozen=True)
 class Table:
-    """An append-only table. With ``dated_by``, loads are split by that column's ``event_date``."""
+    """An append-only table.
+
+    With ``dated_by``, loads are split by that column's ``event_date``. A ``sparse`` table gets a
+    few rows from each of many tasks, and gathers them into files of a sensible size.
+    """
 
     spark: SparkSession
     path: str
@@ -28,6 +32,7 @@ class Table:
     key: tuple[str, ...] = ()
     dated_by: str | None = None
     sorted_by: tuple[str, ...] = ()
+    sparse: bool = False
 
     def create(self) -> None:
         """Make the table if it is absent."""
@@ -57,7 +62,7 @@ class Table:
         """Add the rows as a load, unless the table has a load of that name. Returns the name."""
         load = load or f"job-{uuid.uuid4().hex}"
         rows = rows.to(StructType.fromDDL(self.schema))
-        writer = rows.write
+        writer = (rows.hint("rebalance", *self.key) if self.sparse else rows).write
         if self.dated_by:
             dated = (rows if arranged else self.arrange(rows)).withColumn("event_date", utc_date(self.dated_by))
             writer = dated.sortWithinPartitions("event_date", *self.sorted_by).write.partitionBy("event_date")

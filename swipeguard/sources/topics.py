@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from swipeguard.functions.values import translate
 from swipeguard.operators.events import encode
+from swipeguard.operators.skew import drop_copies
 from swipeguard.schemas import EVENT_TYPES, LOG_ORDER, MESSAGE_POSITION, MESSAGE_SCHEMA, EventType
 from swipeguard.sources.tables import Table
 
@@ -31,13 +32,16 @@ class Topics(Protocol):
 class FileTopics:
     """Topics as one Parquet table, for replays and for running without a broker.
 
-    Like a broker, it holds each position once. A forwarded message keeps the partition, offset
-    and time of the message that caused it, so the log order carries over from stage to stage.
+    A forwarded message keeps the partition, offset and time of the message that caused it, so the
+    log order carries over from stage to stage. Like a broker, the table holds each position once.
+    Where other programs fill it and rows may repeat, ``repeats`` drops the copies on reading, for
+    which a stream remembers every position.
     """
 
     spark: SparkSession
     path: str
     partitions: int = 3
+    repeats: bool = False
 
     @property
     def table(self) -> Table:
@@ -66,9 +70,10 @@ class FileTopics:
     def forward(self, messages: DataFrame, load: str) -> None:
         self.table.append(messages, load)
 
-    @staticmethod
-    def _of_topics(messages: DataFrame, events: Sequence[EventType]) -> DataFrame:
-        return messages.where(F.col("topic").isin([event.topic for event in events])) if events else messages
+    def _of_topics(self, messages: DataFrame, events: Sequence[EventType]) -> DataFrame:
+        if events:
+            messages = messages.where(F.col("topic").isin([event.topic for event in events]))
+        return drop_copies(messages, MESSAGE_POSITION) if self.repeats else messages
 
 
 @dataclass(frozen=True)
@@ -133,7 +138,7 @@ def open_topics(spark: SparkSession, address: str, **kafka_settings) -> Topics:
     """The topics at ``kafka://host:port[,host:port]``, or else in the folder that ``address`` names."""
     if address.startswith("kafka://"):
         return KafkaTopics(spark, address.removeprefix("kafka://"), **kafka_settings)
-    return FileTopics(spark, address)
+    return FileTopics(spark, address, repeats=True)
 
 
 def _renamed(names: Mapping[str, str]) -> Column:

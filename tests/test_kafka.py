@@ -39,7 +39,7 @@ def topics(spark):
 
 
 def test_an_address_without_the_kafka_scheme_is_a_folder(spark):
-    assert open_topics(spark, "hdfs:///messages") == FileTopics(spark, "hdfs:///messages")
+    assert open_topics(spark, "hdfs:///messages") == FileTopics(spark, "hdfs:///messages", repeats=True)
 
 
 def test_reading_subscribes_by_the_clusters_names_and_gives_the_common_ones(topics, connector):

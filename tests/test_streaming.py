@@ -125,6 +125,15 @@ def test_persistence_survives_a_stop_between_two_tables_and_sees_bulk_loads(spar
     assert folder.stored(ALERT).read().count() == 1
 
 
+def test_repeated_rows_of_a_foreign_folder_count_once_within_and_across_batches(folder, progress):
+    source, sent = replace(folder.topics, repeats=True), message("transactions", 0, transaction_event(0))
+    for copies in (2, 1):
+        deliver(folder, *[sent] * copies)
+        persistence.start_persistence(source, folder, progress).awaitTermination()
+    assert column(persistence.message_outcomes(folder).read(), "outcome") == ["inserted"]
+    assert folder.stored(TRANSACTION).read().count() == 1
+
+
 def test_the_three_services_run_side_by_side_until_stopped(folder, progress):
     running = replace(progress, interval="100 milliseconds")
     queries = Deployment(folder.topics, folder.topics, folder, running).detection()
