@@ -5,56 +5,76 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipeguard.functions.times import utc_date
+from swipeguard.functions.times import DAY, micros_between
 from swipeguard.operators.events import union_all
 from swipeguard.operators.graph import IS_LINK, LINK, walking
 from swipeguard.operators.skew import salted_join
 from swipeguard.sources.folders import materialize
 
 
-def communities(transactions: DataFrame, terminal_cards: int = 10, terminal_days: int = 7) -> DataFrame:
+def communities(transactions: DataFrame, household_cards: int = 5, burst: int = 3 * DAY) -> DataFrame:
     """One row per shared device and per card on such a device, with its community.
 
-    A device is a public terminal if at least ``terminal_cards`` cards used it and they first came
-    on at least ``terminal_days`` different days; a gang runs its cards through a device in a
-    burst. Terminals tie nobody together, so they and the cards that share nothing else have no
-    community. On the other links, labels spread between cards and devices until no more link
-    weight moves inside the communities. A link weighs as much as its device has cards, so a card
-    that is in a household and in a gang goes with the gang.
+    Public terminals tie nobody together, so they and the cards that share nothing else have no
+    community. On the other links, labels spread between cards and devices until they settle.
 
-    ``community_id`` is the community's smallest card. ``density`` is the share of its possible
-    card-device links that exist: 1 if every card was used on every device.
+    - ``community_id``: the community's smallest card;
+    - ``density``: the share of its possible card-device links that exist;
+    - ``suspected_gang``: its cards were mostly used up in a short ``burst``, as stolen ones are,
+      rather than coming back for weeks like those of a household.
     """
-    uses = transactions.where(IS_LINK).groupBy(*LINK)
-    links = materialize(uses.agg(F.min(utc_date("transaction_timestamp")).alias("first_day")), "links")
-    is_terminal = f"count(*) >= {terminal_cards} AND count(DISTINCT first_day) >= {terminal_days}"
-    devices = links.groupBy("device_id").agg(F.expr("count(*) AS weight"), F.expr(f"{is_terminal} AS terminal"))
-    shared = materialize(salted_join(links, devices.where("weight > 1"), ["device_id"], LINK), "shared-links")
+    shared = materialize(_shared_links(transactions, household_cards, burst), "shared-links")
+    private = shared.where("NOT terminal")
+    # A link weighs more the more cards its device has, so a card that is in a household and in a
+    # gang goes with the gang. It weighs less the more devices its card has, so one card that is
+    # seen everywhere does not pull those devices together.
+    reach = private.groupBy("card_id").agg(F.expr("count(*) AS devices"))
+    weighted = salted_join(private, reach, ["card_id"], LINK).selectExpr(
+        *LINK, "burstiness", "ceil(1000 * cards / devices) AS weight"
+    )
+    members = _propagate_labels(materialize(weighted, "weighted-links"))
 
-    members = _propagate_labels(shared.where("NOT terminal").select(*LINK, "weight"))
     groups = members.groupBy("label").agg(
         F.expr("min(IF(node_type = 'card', node_id, NULL)) AS community_id"),
         F.expr("count_if(node_type = 'card') AS community_cards"),
         F.expr("count_if(node_type = 'device') AS community_devices"),
         F.expr("sum(IF(node_type = 'device', links, 0)) AS inner_links"),
+        F.expr("sum(IF(node_type = 'device', burstiness, 0)) AS burstiness"),
     )
     nodes = shared.selectExpr(
         "stack(2, 'card', card_id, false, 'device', device_id, terminal) AS (node_type, node_id, public_terminal)"
     )
-    placed = salted_join(members, groups.where("community_cards > 1"), ["label"], ["node_type", "node_id"])
+    node = ["node_type", "node_id"]
+    placed = salted_join(members.select(*node, "label"), groups.where("community_cards > 1"), ["label"], node)
     return (
         nodes.distinct()
-        .join(placed, ["node_type", "node_id"], "left")
+        .join(placed, node, "left")
         .selectExpr(
             *nodes.columns,
             "community_id",
             "community_cards",
             "community_devices",
             "try_divide(inner_links, double(community_cards) * community_devices) AS density",
+            "(burstiness > 0) IS TRUE AS suspected_gang",
         )
     )
 
 
+def _shared_links(transactions: DataFrame, household_cards: int, burst: int) -> DataFrame:
+    """The links of devices with several ``cards``, with their ``burstiness`` and whether the device is a ``terminal``.
+
+    Burstiness is 1 if the card came several times within one burst, -1 if it came back later, and
+    0 if it came once. A terminal has more cards than a household, and no more bursts than returns.
+    """
+    span = micros_between(F.min("transaction_timestamp"), F.max("transaction_timestamp"))
+    burstiness = F.when(span > burst, -1).when(span > 0, 1).otherwise(0).alias("burstiness")
+    links = materialize(transactions.where(IS_LINK).groupBy(*LINK).agg(burstiness), "links")
+    devices = links.groupBy("device_id").agg(
+        F.expr("count(*) AS cards"), F.expr(f"count(*) > {household_cards} AND sum(burstiness) <= 0 AS terminal")
+    )
+    return salted_join(links, devices.where("cards > 1"), ["device_id"], LINK)
+
+
 def _propagate_labels(links: DataFrame) -> DataFrame:
     """Let cards and devices in turn take the label that most of their link weight leads to.
 
@@ -62,8 +82,10 @@ def _propagate_labels(links: DataFrame) -> DataFrame:
     """
 
     def strongest(votes: DataFrame, node: str) -> DataFrame:
-        tally = votes.groupBy(node, "label").agg(F.expr("sum(weight) AS support"), F.expr("count(*) AS links"))
-        best = tally.groupBy(node).agg(F.expr("max(struct(support, label, links)) AS best"))
+        tally = votes.groupBy(node, "label").agg(
+            F.expr("sum(weight) AS support"), F.expr("count(*) AS links"), F.expr("sum(burstiness) AS burstiness")
+        )
+        best = tally.groupBy(node).agg(F.expr("max(struct(support, label, links, burstiness)) AS best"))
         return materialize(best.select(node, "best.*"), "labels")
 
     with walking(links) as walk:
@@ -76,6 +98,6 @@ def _propagate_labels(links: DataFrame) -> DataFrame:
                 break
             votes = walk.from_devices(devices.select("device_id", "label"))
     return union_all(
-        nodes.selectExpr(f"'{kind}' AS node_type", f"{kind}_id AS node_id", "label", "links")
+        nodes.selectExpr(f"'{kind}' AS node_type", f"{kind}_id AS node_id", "label", "links", "burstiness")
         for kind, nodes in (("card", cards), ("device", devices))
     )

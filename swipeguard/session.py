@@ -14,8 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 _CHANGING_SETTINGS = threading.Lock()
 
+# Parquet keeps statistics for this kind of timestamp, so that time filters can skip row groups.
+SKIPPABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 # Results do not depend on any of these; they only make jobs cheaper or their output easier to read.
 RECOMMENDED_SETTINGS = {
+    **SKIPPABLE_TIMES,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from itertools import product
+from pathlib import Path
+
 from swipeguard.operators import graph
 from swipeguard.operators.communities import communities
+from swipeguard.operators.evaluation import judged_events
+from swipeguard.sources.datasets import read_transactions, read_verdicts
 from tests.builders import at, frame, records, transaction
 
 
-def uses(spark, links, days_apart=0):
+def uses(spark, links, hours=(0,)):
+    """A transaction on each link at each of the hours."""
     rows = [
-        transaction(number, card_id=card, device_id=device, transaction_timestamp=at(number * days_apart * 86_400))
-        for number, (card, device) in enumerate(links)
+        transaction(number, card_id=card, device_id=device, transaction_timestamp=at(hour * 3600))
+        for number, ((card, device), hour) in enumerate(product(links, hours))
     ]
     return frame(spark, "card_transactions", rows)
 
@@ -33,7 +39,8 @@ def test_gangs_are_found_behind_a_terminal_and_a_bridging_card(spark):
     household = [("h1", "kitchen"), ("h2", "kitchen"), ("h2", "own-phone")]
     bridge = [("a00", "gang-b-0")]
     visitors = [(card, "kiosk") for card in ["a01", "b1", "h1", *(f"stranger{number}" for number in range(12))]]
-    transactions = uses(spark, big + small + household + bridge).union(uses(spark, visitors, days_apart=1))
+    in_bursts, over_weeks = uses(spark, big + small + bridge, hours=(0, 1)), uses(spark, household, hours=(0, 500))
+    transactions = in_bursts.union(over_weeks).union(uses(spark, visitors))
 
     nodes = {row["node_id"]: row for row in records(communities(transactions))}
     members = {}
@@ -45,3 +52,17 @@ def test_gangs_are_found_behind_a_terminal_and_a_bridging_card(spark):
     assert members[None] == {"kiosk", *(f"stranger{number}" for number in range(12))}
     assert [name for name, row in nodes.items() if row["public_terminal"]] == ["kiosk"]
     assert (nodes["b2"]["community_cards"], nodes["b2"]["community_devices"], nodes["b2"]["density"]) == (4, 3, 1)
+    assert {row["community_id"] for row in nodes.values() if row["suspected_gang"]} == {"a00", "b0"}
+
+
+def test_verdicts_bear_out_the_suspected_gangs_and_the_terminals(spark, sample_dir):
+    data_dir = str(Path(sample_dir).with_name("sf0.1"))
+    transactions = read_transactions(spark, data_dir)
+    devices = communities(transactions).where("node_type = 'device'").withColumnRenamed("node_id", "device_id")
+    judged = judged_events(transactions, read_verdicts(spark, data_dir)).join(devices, "device_id")
+    gangs, terminals, others = judged.selectExpr(
+        "avg(int(is_fraud)) FILTER (WHERE suspected_gang)",
+        "avg(int(is_fraud)) FILTER (WHERE public_terminal)",
+        "avg(int(is_fraud)) FILTER (WHERE NOT suspected_gang AND NOT public_terminal)",
+    ).first()
+    assert gangs > 0.75 and terminals < 0.1 and others < 0.2
