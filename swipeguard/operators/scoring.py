@@ -65,12 +65,14 @@ def history_with_home_device(history: DataFrame, known_devices: DataFrame | None
     """
     salt = Salt.measure(history, ["card_id"], ["event_id"])
     place = ["card_id", *salt.columns]
-    in_time = Window.partitionBy(*place).orderBy(F.asc_nulls_last("transaction_timestamp"), "event_id")
+    # Sorting by a hash first settles most comparisons without reading the card's id.
+    by_card = Window.partitionBy(F.xxhash64(*place), *place)
+    in_time = by_card.orderBy(F.asc_nulls_last("transaction_timestamp"), "event_id")
     found = {
         "home_device": F.first("device_id").over(in_time.rowsBetween(Window.unboundedPreceding, 0)),
         "_previous_id": F.lag("event_id").over(in_time),
     }
-    rows = salt.spread(drop_hot_copies(scorable(history), salt.identity, salt.much_copied))
+    rows = salt.spread(drop_hot_copies(scorable(history), salt.identity, salt.much_copied)).repartition(*place)
     rows = rows.withColumns(found).where("event_id IS DISTINCT FROM _previous_id").drop("_previous_id")
 
     def overridden(rows: DataFrame, homes: DataFrame, on: list[str], flag: str) -> DataFrame:

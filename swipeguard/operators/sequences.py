@@ -19,6 +19,8 @@ from swipeguard.functions.times import micros_between
 from swipeguard.operators.skew import HOT_SAMPLES, drop_hot_copies, hot_values, key_hash, key_hash_in, sorted_sample
 
 _BLOCK = "_block"
+# A hash of key and block. Sorting by it first settles most comparisons without reading the key.
+_LANE = "_lane"
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
@@ -93,18 +95,18 @@ class Sequences:
             schema = ArrayType(places.schema["place"].dataType)
             bounds = F.from_json(F.lit(f"[{','.join(cut.text for cut in cuts)}]"), schema, _EXACT_TIMES)
             block = F.when(key_hash_in(key, hot), _count_up_to(place, bounds, len(cuts))).otherwise(0)
-        if not repeats:
-            return cls(rows.withColumn(_BLOCK, block), tuple(key), tuple(order), hot)
-
-        rows = drop_hot_copies(rows, identity, list(hot_values(row.identity for row in sampled)))
-        in_block = Window.partitionBy(*key, _BLOCK).orderBy(*order)
-        is_first = F.rank().over(in_block) == F.row_number().over(in_block)
-        distinct = rows.withColumn(_BLOCK, block).withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
-        return cls(distinct, tuple(key), tuple(order), hot)
+        if repeats:
+            rows = drop_hot_copies(rows, identity, list(hot_values(row.identity for row in sampled)))
+        rows = rows.withColumn(_BLOCK, block).withColumn(_LANE, key_hash([*key, _BLOCK]))
+        if repeats:
+            in_block = Window.partitionBy(_LANE, *key, _BLOCK).orderBy(*order)
+            is_first = F.rank().over(in_block) == F.row_number().over(in_block)
+            rows = rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
+        return cls(rows, tuple(key), tuple(order), hot)
 
     @property
     def rows(self) -> DataFrame:
-        return self._rows.drop(_BLOCK)
+        return self._rows.drop(_BLOCK, _LANE)
 
     def with_columns(self, **columns: Column) -> Sequences:
         return replace(self, _rows=self._rows.withColumns(columns))
@@ -132,7 +134,7 @@ class Sequences:
         ):
             if not group:
                 continue
-            rows = Window.partitionBy(*self.key, _BLOCK).orderBy(*map(direction, self.order))
+            rows = Window.partitionBy(_LANE, *self.key, _BLOCK).orderBy(*map(direction, self.order))
             rows = rows.rowsBetween(Window.unboundedPreceding, last_row)
             blocks = Window.partitionBy(*self.key).orderBy(direction(_BLOCK))
             blocks = blocks.rowsBetween(Window.unboundedPreceding, -1)

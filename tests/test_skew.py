@@ -15,7 +15,7 @@ from swipeguard.operators.skew import Salt, first_per_key
 from swipeguard.plans import behaviour, reports
 from swipeguard.schemas import SCORING_FIELDS
 from swipeguard.session import settings
-from swipeguard.sources.datasets import read_archive, read_transactions
+from swipeguard.sources.datasets import read_archive, read_input, read_transactions
 from tests.comparison import assert_same_rows
 
 ROWS = 30_000
@@ -103,7 +103,9 @@ def test_picking_first_rows_limits_each_task_before_the_shuffle(skewed):
 
 
 def test_scoring_shuffles_the_history_once_and_stays_in_the_jvm(spark, sample_dir):
-    plan = plan_of(score_transactions(read_transactions(spark, sample_dir)).select("event_id", "risk_score"))
+    history, known = read_transactions(spark, sample_dir), read_input(spark, sample_dir, "known_devices")
+    with settings(spark, FIXED_PARTITIONS):
+        plan = plan_of(score_transactions(history, known_devices=known).select("event_id", "risk_score"))
     assert plan.split("BroadcastExchange")[0].count("Exchange hashpartitioning") == 1
     assert "Python" not in plan and "merchant_category" not in plan
 

@@ -10,12 +10,13 @@ from pathlib import Path
 import pytest
 
 from swipeguard.operators import lookups, reports
+from swipeguard.operators.scoring import score_transactions
 from swipeguard.operators.storage import rows_from_events
 from swipeguard.plans import integrity, scoring, storage, summaries
 from swipeguard.schemas import ALERT, RISK_SCORE, TRANSACTION
 from swipeguard.sources import folders
 from swipeguard.sources.database import Database, in_process_database
-from swipeguard.sources.datasets import read_stored
+from swipeguard.sources.datasets import read_input, read_stored
 from swipeguard.sources.tables import Table, UpsertTable
 from tests.builders import at, column, frame, message, records, transaction, transaction_event, uid, write_tables
 
@@ -114,6 +115,13 @@ def test_a_second_backfill_adds_nothing(spark, awkward_dir, folder, job, event):
     assert folder.stored(event).read().count() == read_stored(spark, awkward_dir).of(event).count() + added
 
 
+def test_a_scorer_can_start_from_written_home_devices(spark, tmp_path, folder):
+    scoring.home_devices(spark, write_tables(tmp_path / "in", card_transactions=[transaction(0)]), folder.path)
+    later = frame(spark, "card_transactions", [transaction(1, device_id="tablet")])
+    scored = score_transactions(later, known_devices=read_input(spark, folder.path, "known_devices"))
+    assert column(scored, "reasons") == [["NEW_DEVICE"]]
+
+
 def test_recomputing_one_date_replaces_only_its_rows(spark, tmp_path, folder):
     next_day = transaction(1, transaction_timestamp=at(86_400))
     before = write_tables(tmp_path / "before", card_transactions=[transaction(0), next_day])
