@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from functools import partial
 from itertools import count
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from swipeguard.operators.scoring import scorable
@@ -18,6 +19,8 @@ from swipeguard.sources.folders import materialize
 TYPES = tuple(CATEGORIES_BY_TYPE)
 SEGMENT_SCHEMA = "segment INT, cards BIGINT, " + ", ".join(f"{name} DOUBLE" for name in TYPES)
 STARTS = 4
+# Segments are settled once no centre lies further than this from the mean of its cards.
+SETTLED = 1e-3
 
 
 def type_profiles(transactions: DataFrame) -> DataFrame:
@@ -34,27 +37,36 @@ def segment_cards(transactions: DataFrame, segments: int = 4) -> tuple[DataFrame
     Segments are numbered in the order of their smallest card.
     """
     profiles = materialize(type_profiles(transactions), "type-profiles")
-    distances = ", ".join(_squared_distance_sql(centre) for centre in _fit_centres(profiles, segments)) or "0D"
-    clustered = profiles.selectExpr("*", f"array({distances}) AS distances").selectExpr(
-        "*", "array_position(distances, array_min(distances)) AS cluster"
-    )
-    summary = [F.min("card_id").alias("first_card"), F.count("*").alias("cards"), *(F.avg(t).alias(t) for t in TYPES)]
-    clusters = sorted(clustered.groupBy("cluster").agg(*summary).collect(), key=lambda row: row.first_card)
-
-    means = [[row[name] for name in TYPES] for row in clusters]
-    order = ", ".join(f"{row.cluster}L" for row in clusters) or "0L"
-    cards = clustered.selectExpr("*", f"int(array_position(array({order}), cluster) - 1) AS segment").selectExpr(
-        "card_id",
-        "transaction_count",
-        "segment",
-        f"get(array({', '.join(map(_squared_distance_sql, means)) or '0D'}), segment) AS squared_distance",
-    )
+    means = _fit_centres(profiles, segments)
+    while True:
+        centres, clustered = means, _with_nearest(profiles, means)
+        clusters = _summarise(clustered)
+        means = [[row[name] for name in TYPES] for row in clusters]
+        if all(math.dist(centres[row.cluster], mean) <= SETTLED for row, mean in zip(clusters, means)):
+            break
+
+    clusters_in_order = F.lit([row.cluster for row in clusters]).cast("array<int>")
+    numbered = clustered.withColumn("segment", (F.array_position(clusters_in_order, F.col("cluster")) - 1).cast("int"))
+    distance = F.get(_squared_distances(means), "segment").alias("squared_distance")
+    cards = numbered.select("card_id", "transaction_count", "segment", distance)
     rows = [(segment, row.cards, *mean) for segment, (row, mean) in enumerate(zip(clusters, means))]
     return cards, transactions.sparkSession.createDataFrame(rows, SEGMENT_SCHEMA)
 
 
-def _squared_distance_sql(centre: list[float]) -> str:
-    return " + ".join(f"pow({name} - {value}D, 2)" for name, value in zip(TYPES, centre))
+def _squared_distances(centres: list[list[float]]) -> Column:
+    sums = (" + ".join(f"pow({name} - {value}D, 2)" for name, value in zip(TYPES, centre)) for centre in centres)
+    return F.array(*map(F.expr, sums)).cast("array<double>")
+
+
+def _with_nearest(profiles: DataFrame, centres: list[list[float]]) -> DataFrame:
+    nearest = "int(array_position(distances, array_min(distances))) - 1 AS cluster"
+    return profiles.withColumn("distances", _squared_distances(centres)).selectExpr("*", nearest)
+
+
+def _summarise(clustered: DataFrame) -> list[Row]:
+    """Each cluster's number of cards and mean profile, in the order of their smallest cards."""
+    summary = [F.min("card_id").alias("first_card"), F.count("*").alias("cards"), *(F.avg(t).alias(t) for t in TYPES)]
+    return sorted(clustered.groupBy("cluster").agg(*summary).collect(), key=lambda row: row.first_card)
 
 
 def _fit_centres(profiles: DataFrame, segments: int) -> list[list[float]]:
@@ -66,7 +78,7 @@ def _fit_centres(profiles: DataFrame, segments: int) -> list[list[float]]:
             return [list(profile) for profile in few]
 
         def fit(seed: int) -> KMeansModel:
-            return KMeans(k=segments, weightCol="count", maxIter=100, tol=1e-3, seed=seed).fit(distinct)
+            return KMeans(k=segments, weightCol="count", maxIter=100, tol=SETTLED, seed=seed).fit(distinct)
 
         # A start can leave a segment empty; such a result is passed over.
         for first in count(0, STARTS):

@@ -35,17 +35,21 @@ def velocity(transactions: DataFrame) -> DataFrame:
     error behind.
     """
     rows = timed(transactions, "card_id", "amount", "device_id")
-    distinct = rows.distinct()
     day = f"time - pmod(time, {DAY}) AS day"
-    ends_today = f"pmod(time, {DAY}) + {HOUR} < {DAY}"
-    of_transactions = distinct.selectExpr(
+    ends = rows.distinct().selectExpr(
+        "*",
+        f"time + {HOUR} AS hour_later",
+        f"time + {DAY} AS day_later",
+        f"int(pmod(time, {DAY}) + {HOUR} >= {DAY}) AS overnight",
+    )
+    of_transactions = ends.selectExpr(
         "card_id",
-        f"""stack(4,
-            time,          true,  NULL,              NULL,                  NULL, NULL, NULL,   NULL,
-            time,          false, 1,                 NULL,                  1,    NULL, amount, NULL,
-            time + {HOUR}, false, -int({ends_today}), int(NOT {ends_today}), NULL, NULL, NULL,   NULL,
-            time + {DAY},  false, NULL,              NULL,                  NULL, 1,    NULL,   amount
-        ) AS (time, asks, from_1h, until_1h, from_24h, until_24h, from_amount, until_amount)""",
+        """stack(4,
+            time,       true,  NULL,          NULL,      NULL,     NULL,      NULL,        NULL,
+            time,       false, 1,             NULL,      1,        NULL,      amount,      NULL,
+            hour_later, false, overnight - 1, overnight, NULL,     NULL,      NULL,        NULL,
+            day_later,  false, NULL,          NULL,      NULL,     1,         NULL,        amount
+        ) AS (time,     asks,  from_1h,       until_1h,  from_24h, until_24h, from_amount, until_amount)""",
         "event_id",
     )
 

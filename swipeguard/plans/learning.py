@@ -82,7 +82,11 @@ def fraud_pattern_mining(spark: SparkSession, data_dir: str) -> DataFrame:
     return patterns.frequent_fraud_patterns(read_transactions(spark, data_dir), read_verdicts(spark, data_dir))
 
 
-def learn_new_rules(spark: SparkSession, data_dir: str, policy: RiskPolicy = DEFAULT_RISK_POLICY) -> DataFrame:
-    """Propose a few extra signals, with SQL conditions and points, for fraud that is labelled LOW."""
+def learn_new_rules(
+    spark: SparkSession, data_dir: str, output: str | None = None, policy: RiskPolicy = DEFAULT_RISK_POLICY
+) -> DataFrame:
+    """Propose and save a few extra signals, with SQL conditions and points, for fraud that is labelled LOW."""
     judged = with_device_age(_judged(spark, data_dir, policy), read_transactions(spark, data_dir))
-    return patterns.learn_rules(judged, policy)
+    rules = patterns.learn_rules(judged, policy)
+    table = DataFolder.for_job(spark, output, "rules").table("learned_rules", rules.schema.toDDL())
+    return table.read(table.append(rules)).drop("load")

@@ -1,7 +1,7 @@
 """Live tables about each card: bursts of transactions, sessions, and its standing.
 
-None of these uses a watermark. A row counts however late it comes, and the tables end up the
-same for any order of arrival.
+By default none of these uses a watermark. A row counts however late it comes, and the tables end
+up the same for any order of arrival.
 """
 
 from __future__ import annotations
@@ -26,8 +26,11 @@ _SESSION_SCHEMA = (
 )
 
 
-def _timed_events(transactions: DataFrame) -> DataFrame:
-    return each_event_once(scorable(transactions).where("transaction_timestamp IS NOT NULL"))
+def _timed_events(transactions: DataFrame, max_delay: str | None = None) -> DataFrame:
+    rows = scorable(transactions).where("transaction_timestamp IS NOT NULL")
+    if max_delay is None:
+        return each_event_once(rows)
+    return rows.withWatermark("transaction_timestamp", max_delay).dropDuplicatesWithinWatermark(["event_id"])
 
 
 def busy_windows(folder: DataFolder) -> UpsertTable:
@@ -44,10 +47,14 @@ def start_busy_windows(
     length: str = "10 minutes",
     slide: str = "5 minutes",
     at_least: int = 3,
+    max_delay: str | None = None,
 ) -> StreamingQuery:
-    """Keep the sliding windows in which a card made ``at_least`` transactions."""
+    """Keep the sliding windows in which a card made ``at_least`` transactions.
+
+    A ``max_delay`` such as ``"7 days"`` bounds the state, and ignores rows that come later than that.
+    """
     counted = (
-        _timed_events(transactions)
+        _timed_events(transactions, max_delay)
         .groupBy("card_id", F.window("transaction_timestamp", length, slide))
         .agg(
             F.count("*").alias("transaction_count"),

@@ -1,4 +1,7 @@
-"""Services across restarts, failures and late arrivals. Each run below is a new start from saved progress."""
+"""Services across restarts, failures and late arrivals.
+
+Each run below is a new start from saved progress. The broken messages and failures are made up.
+"""
 
 from __future__ import annotations
 
@@ -214,6 +217,17 @@ def test_a_late_transaction_merges_two_sessions_and_a_copy_counts_once(spark, fo
     assert run() == [(at(0), at(3600), 3, 2), (at(5401), at(5401), 1, 1)]
 
 
+@pytest.mark.parametrize(("max_delay", "windows_flagged"), [(None, 2), ("1 hour", 0)])
+def test_a_very_late_transaction_completes_a_window_unless_delays_are_bounded(
+    spark, folder, progress, max_delay, windows_flagged
+):
+    inbox, windows = folder.table("inbox", TRANSACTION_SCHEMA), card_activity.busy_windows(folder)
+    for numbers in ([0, 1, 90_000], [2]):
+        inbox.append(frame(spark, "card_transactions", [transaction(number) for number in numbers]))
+        card_activity.start_busy_windows(inbox.read_stream(), windows, progress, max_delay=max_delay).awaitTermination()
+    assert windows.read().count() == windows_flagged
+
+
 def test_a_late_event_counts_in_its_own_hour_and_a_resend_does_not(folder, progress):
     counts = deduplication.hourly_label_counts(folder)
     batches = [[risk_event(0), risk_event(90_000)], [risk_event(1, risk_score=0.6), risk_event(0, risk_score=1)]]
