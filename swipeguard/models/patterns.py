@@ -118,16 +118,22 @@ def learn_rules(
 
 
 def _best_rule(cells: DataFrame, groups: list[str], max_tests: int, rate: float) -> Row | None:
+    """Count each cell under every rule that it meets, and take the rule with the greatest gain, if any gains."""
+    choices = cells.repartition(cells.sparkSession.sparkContext.defaultParallelism, *groups)
     for group in groups:
-        cells = cells.withColumn(group, F.explode(F.array_append(group, "")))
-    tests = F.array_remove(F.array(*groups), "").alias("tests")
-    candidates = cells.groupBy(tests).agg(
-        *(F.expr(f"sum(IF(holdout, 0, {name})) AS {name}") for name in ("judged", "frauds")),
-        *(F.expr(f"sum(IF(holdout, {name}, 0)) AS holdout_{name}") for name in ("judged", "frauds")),
+        choices = choices.withColumn(group, F.explode(F.array_append(group, "")))
+    tests = F.array_remove(F.array(*groups), "")
+    candidates = (
+        choices.where(F.size(tests).between(1, max_tests))
+        .groupBy(*groups)
+        .agg(
+            *(F.expr(f"sum(IF(holdout, 0, {name})) AS {name}") for name in ("judged", "frauds")),
+            *(F.expr(f"sum(IF(holdout, {name}, 0)) AS holdout_{name}") for name in ("judged", "frauds")),
+        )
     )
     margin = f"sqrt(judged * {rate * (1 - rate)}D) + size(tests) / 2"
-    rated = candidates.withColumn("gain", F.expr(f"frauds - judged * {rate}D - ({margin})"))
-    return rated.where(f"gain > 0 AND size(tests) BETWEEN 1 AND {max_tests}").orderBy(F.desc("gain"), "tests").first()
+    rated = candidates.withColumn("tests", tests).selectExpr("*", f"frauds - judged * {rate}D - ({margin}) AS gain")
+    return rated.where("gain > 0").orderBy(F.desc("gain"), "tests").first()
 
 
 def as_signals(rules: Iterable[Row]) -> tuple[Signal, ...]:

@@ -14,11 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 Result = TypeVar("Result")
 _CHANGING_SETTINGS = threading.Lock()
 
-# Parquet keeps statistics for this kind of timestamp, so that time filters can skip row groups.
-SKIPPABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# Services apply these to their own queries, whichever session starts them.
+THROUGHPUT_SETTINGS = {
+    # Parquet keeps statistics for this kind of timestamp, so that time filters can skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM does not compile longer methods, and checking all topics' fields generates one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 # Results do not depend on any of these; they only make jobs cheaper or their output easier to read.
 RECOMMENDED_SETTINGS = {
-    **SKIPPABLE_TIMES,
+    **THROUGHPUT_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from swipeguard.session import SKIPPABLE_TIMES, cached, settings, under_settings
+from swipeguard.session import THROUGHPUT_SETTINGS, cached, settings, under_settings
 from swipeguard.sources import folders
 
 # State grows with the number of cards or events, so it is kept off the heap.
@@ -74,5 +74,5 @@ def start(stream: DataFrame, progress: Progress, handle: BatchHandler, mode: str
     partitions = {"spark.sql.shuffle.partitions": str(progress.state_partitions)} if progress.state_partitions else {}
     writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(run_batch)
     writer = writer.option("checkpointLocation", f"{progress.location}/checkpoint")
-    query_settings = STATE_SETTINGS | SKIPPABLE_TIMES | _QUICK_PLANNING | partitions
+    query_settings = STATE_SETTINGS | THROUGHPUT_SETTINGS | _QUICK_PLANNING | partitions
     return under_settings(stream.sparkSession, query_settings, writer.start)
