@@ -94,7 +94,7 @@ class Sequences:
         if cuts:
             schema = ArrayType(places.schema["place"].dataType)
             bounds = F.from_json(F.lit(f"[{','.join(cut.text for cut in cuts)}]"), schema, _EXACT_TIMES)
-            block = F.when(key_hash_in(key, hot), _count_up_to(place, bounds, len(cuts))).otherwise(0)
+            block = F.when(key_hash_in(key, hot), count_up_to(place, bounds, len(cuts))).otherwise(0)
         if repeats:
             rows = drop_hot_copies(rows, identity, list(hot_values(row.identity for row in sampled)))
         rows = rows.withColumn(_BLOCK, block).withColumn(_LANE, key_hash([*key, _BLOCK]))
@@ -161,7 +161,7 @@ class Sequences:
         return replace(self, _rows=scanned.withColumns(merged).drop("_at", "_carried"))
 
 
-def _count_up_to(value: Column, sorted_values: Column, size: int) -> Column:
+def count_up_to(value: Column, sorted_values: Column, size: int) -> Column:
     """How many elements of a sorted array are at most ``value``, by binary search."""
     steps = F.lit([2**power for power in reversed(range(size.bit_length()))])
 

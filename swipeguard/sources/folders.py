@@ -1,4 +1,4 @@
-"""Folders on the cluster's shared file system. Nothing here deletes or overwrites."""
+"""Folders on the cluster's shared file system. Nothing is overwritten, and only ``Scratch`` removes what it made."""
 
 from __future__ import annotations
 
@@ -7,7 +7,9 @@ import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from swipeguard.session import is_local
+from swipeguard.session import is_local, settings
+
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def _locate(spark: SparkSession, path: str):
@@ -71,11 +73,43 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/swipeguard/{purpose}-{uuid.uuid4().hex}"
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once into the shared folder and read them back.
 
     This cuts lineage, survives the loss of any executor, and gives the optimizer true sizes.
     """
-    path = work_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, work_folder(rows.sparkSession, purpose))
+
+
+class Scratch:
+    """Materializes the steps of one computation, and removes them when its ``with`` block ends.
+
+    A step's shuffle files are freed as soon as its table is written, so a long computation needs
+    the disk of its largest step, not of all together.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str) -> None:
+        self._spark, self._purpose, self._own_folder = spark, purpose, work_folder(spark, purpose)
+
+    def __enter__(self) -> Scratch:
+        make_folder(self._spark, self._own_folder)
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        file_system, location = _locate(self._spark, self._own_folder)
+        file_system.delete(location, True)
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """A table that can be read until the block ends."""
+        with settings(self._spark, _FREE_SHUFFLE_FILES):
+            return _written(rows, f"{self._own_folder}/{uuid.uuid4().hex}")
+
+    def result(self, rows: DataFrame) -> DataFrame:
+        """A table that outlives the block."""
+        with settings(self._spark, _FREE_SHUFFLE_FILES):
+            return materialize(rows, self._purpose)
