@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,3 +71,14 @@ def with_facts(rows: DataFrame, key: Mapping[str, Column], facts: DataFrame, out
     matches = [F.col(own[name]).eqNullSafe(F.col(found)[name]) for name in key]
     joined = keyed.join(facts.select(F.struct("*").alias(found)), matches, "left")
     return joined.withColumns(dict(outputs(F.col(found)))).drop(found, *own.values())
+
+
+def keeping_columns(rows: DataFrame, step: Callable[[DataFrame], DataFrame], changed: Collection[str] = ()) -> DataFrame:
+    """The rows that ``step`` returns, with the columns of ``rows``: the ``changed`` ones new, the rest as they were."""
+    untouched, saved = [name for name in rows.columns if name not in changed], free_name(rows, "saved")
+    result = step(rows.withColumn(saved, F.struct(*map(_quoted, untouched))))
+    return result.select(*(F.col(saved)[name].alias(name) if name in untouched else _quoted(name) for name in rows.columns))
+
+
+def _quoted(name: str) -> str:
+    return f"`{name.replace('`', '``')}`"
