@@ -63,8 +63,7 @@ def with_facts(rows: DataFrame, key: Mapping[str, Column], facts: DataFrame, out
     """Look each row up in ``facts`` and add the columns that ``outputs`` derives from the match, or from null.
 
     ``key`` maps the key columns of ``facts`` to expressions over ``rows``; null equals null. Given a
-    stored table of facts, Spark broadcasts it only if its files are small, and otherwise splits
-    the partitions of hot keys.
+    stored table of facts, Spark broadcasts it only if its files are small.
     """
     found, own = free_name(rows, "found"), {name: free_name(rows, name) for name in key}
     keyed = rows.withColumns({own[name]: value for name, value in key.items()})

@@ -26,6 +26,7 @@ from swipeguard.functions.values import is_finite
 from swipeguard.llm.columns import named, with_facts
 from swipeguard.llm.components import components, smallest_reachable
 from swipeguard.llm.hashing import scrambled
+from swipeguard.llm.hot_keys import balanced_join, salted
 from swipeguard.sources.folders import Scratch
 
 THRESHOLD = 0.93
@@ -108,8 +109,8 @@ def _with_leaves(vectors: DataFrame, forest: Forest, threshold: float, scratch:
         offsets = np.concatenate(([0], np.bincount(rows).cumsum()))
         return pa.ListArray.from_arrays(offsets, np.concatenate(leaves)[np.argsort(rows, kind="stable")])
 
-    depths = scratch.table(vectors.groupBy(*_SPACE).agg(forest.depth(F.count("*")).alias("depth")))
-    return vectors.join(depths, list(_SPACE)).withColumn("leaves", find_leaves("vector", "depth")).drop("depth")
+    sized = balanced_join(vectors, scratch.table(vectors.groupBy(*_SPACE).count()), _SPACE, "count", "hash")
+    return sized.withColumn("leaves", find_leaves("vector", forest.depth(F.col("count")))).drop("count")
 
 
 def _met_before(leaves: pa.ChunkedArray, leaf: int) -> np.ndarray:
@@ -148,10 +149,10 @@ def _compare_in_leaves(vectors: DataFrame, threshold: float, block_size: int, sc
 
     leaf = [*_SPACE, "leaf"]
     placed = vectors.withColumn("leaf", F.explode("leaves"))
-    sizes = placed.groupBy(*leaf).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    oversized = scratch.table(placed.groupBy(*leaf).count().where(F.col("count") > block_size))
     tiles = (
-        placed.join(scratch.table(sizes.where("blocks > 1")), leaf, "left")
-        .fillna({"blocks": 1})
+        balanced_join(placed, oversized, leaf, "count", "hash", "left")
+        .selectExpr("* EXCEPT (count)", f"coalesce(ceil(count / {block_size}), 1) AS blocks")
         .selectExpr("*", "pmod(hash, blocks) AS block", "explode(sequence(0, blocks - 1)) AS partner")
         .selectExpr("* EXCEPT (blocks, partner)", "least(block, partner) AS low", "greatest(block, partner) AS high")
     )
@@ -182,7 +183,11 @@ def mark_similar_vectors(
     row_id, vector = F.col(id_column).cast("long"), F.col(vector_column)
     label = F.col(label_column) if label_column else F.lit(0)
     is_usable = row_id.isNotNull() & label.isNotNull() & F.forall(vector, is_finite) & F.exists(vector, lambda x: x != 0)
-    key = {name: F.when(is_usable, F.xxhash64(F.lit(seed), label, vector)) for seed, name in enumerate(_COPY_KEY)}
+    # Unusable rows are keyed by their id, which matches nothing and keeps them from piling up under one key.
+    key = {
+        name: F.when(is_usable, F.xxhash64(F.lit(seed), label, vector)).otherwise(row_id)
+        for seed, name in enumerate(_COPY_KEY)
+    }
     usable = rows.where(is_usable).select(*named({**key, "id": row_id, "label": label, "vector": vector}))
 
     with Scratch(rows.sparkSession, "embedding-dedup") as scratch:
@@ -193,14 +198,20 @@ def mark_similar_vectors(
         )
         routed = scratch.table(_with_leaves(vectors, forest, threshold, scratch))
         found = scratch.table(_compare_in_leaves(routed, threshold, 2 * forest.leaf_size, scratch))
-        copied = vectors.where("copies > 1").selectExpr(*_COPY_KEY, "id AS root", "copies - 1 AS links")
-        counts = found.drop("id").unionByName(copied).groupBy(*_COPY_KEY).agg(F.sum("links").alias("links"))
-        ties = found.select("id", "root").union(usable.join(copied, list(_COPY_KEY)).select("id", "root"))
-        counts, labels = scratch.result(counts), scratch.result(components(ties, scratch))
+        copied = vectors.where("copies > 1").selectExpr(*_COPY_KEY, "id AS root", "copies - 1 AS links", "copies")
+        counts = (
+            found.unionByName(copied, allowMissingColumns=True)
+            .groupBy(*_COPY_KEY)
+            .agg(F.expr("sum(links) AS links"), F.expr("coalesce(max(copies), 1) AS copies"))
+        )
+        copies = balanced_join(usable, copied, _COPY_KEY, "copies", "id")
+        labels = components(found.select("id", "root").union(copies.select("id", "root")), scratch)
+        counts, labels = scratch.result(counts), scratch.result(labels)
 
     def verdict(found: Column) -> dict[str, Column]:
         component = F.coalesce(found["component"], row_id)
         return {"component_id": component, "kept": component.eqNullSafe(row_id)}
 
-    counted = with_facts(rows, key, counts, lambda found: {"n_links": F.coalesce(found["links"], F.lit(0))})
+    by_vector = salted(key, counts, "copies", row_id)
+    counted = with_facts(rows, *by_vector, lambda found: {"n_links": F.coalesce(found["links"], F.lit(0))})
     return with_facts(counted, {"id": row_id}, labels, verdict)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipeguard.llm.columns import single_spaced, with_facts
+from swipeguard.llm.hot_keys import salted
 from swipeguard.sources.folders import Scratch
 
 SALTS = 256
@@ -62,15 +63,13 @@ def mark_exact_duplicates(
     """
     texts, text = distinct_texts(docs, id_column, text_column, salts, digest), single_spaced(text_column)
     with Scratch(docs.sparkSession, "exact-dedup") as scratch:
-        groups = scratch.result(texts.drop("text"))
-    key = {"digest": digest(text)}
-    # Texts need not travel again once the digests are known to tell them apart.
-    if not groups.groupBy("digest").count().where("count > 1").isEmpty():
-        key, groups = {**key, "text": text}, texts
+        key, groups = {"digest": digest(text)}, scratch.result(texts.drop("text"))
+        # Texts need not travel again once the digests are known to tell them apart.
+        if not groups.groupBy("digest").count().where("count > 1").isEmpty():
+            key, groups = {**key, "text": text}, scratch.result(texts)
     return with_facts(
         docs,
-        key,
-        groups,
+        *salted(key, groups, "group_size", id_column),
         lambda group: {
             "keep_id": group["keep_id"],
             "group_size": group["group_size"],

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipeguard.llm.columns import WHITE_SPACE, named, text_key, with_facts
+from swipeguard.llm.hot_keys import balanced_join
 from swipeguard.sources.folders import Scratch
 
 MIN_SITES = 10
@@ -37,16 +38,16 @@ def _lines(docs: DataFrame, id_column: str, text_column: str, site_column: str)
 
 
 def _widespread(lines: DataFrame, min_sites: int, sketch_bits: int, scratch: Scratch) -> DataFrame:
-    sightings = lines.where("site IS NOT NULL").select("line", "site")
+    sightings = lines.where("site IS NOT NULL")
     margin = math.ceil(min_sites * TRUSTED_ERRORS * 1.04 / math.sqrt(2**sketch_bits))
     estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", sketch_bits))
-    likely = scratch.table(
-        sightings.groupBy("line").agg(estimate.alias("sites")).where(F.col("sites") >= min_sites - margin)
-    )
+    estimates = sightings.groupBy("line").agg(estimate.alias("sites"), F.count("*").alias("uses"))
+    likely = scratch.table(estimates.where(F.col("sites") >= min_sites - margin))
     is_certain = F.col("sites") > min_sites + margin
-    counted = sightings.join(likely.where(~is_certain), "line", "left_semi").distinct().groupBy("line").count()
-    confirmed = counted.where(F.col("count") >= min_sites)
-    return scratch.table(likely.where(is_certain).select("line").union(confirmed.select("line")))
+    doubtful = balanced_join(sightings, likely.where(~is_certain), ["line"], "uses", "id")
+    counted = doubtful.select("line", "uses", "site").distinct().groupBy("line", "uses").count()
+    confirmed = counted.where(F.col("count") >= min_sites).drop("count")
+    return scratch.table(likely.where(is_certain).drop("sites").unionByName(confirmed))
 
 
 def _without(text: Column, numbers: Column) -> Column:
@@ -77,7 +78,8 @@ def remove_boilerplate_lines(
         raise ValueError("min_sites must be positive")
     with Scratch(docs.sparkSession, "line-dedup") as scratch:
         lines = scratch.table(_lines(docs, id_column, text_column, site_column))
-        boilerplate = lines.join(_widespread(lines, min_sites, sketch_bits, scratch), "line", "left_semi")
+        widespread = _widespread(lines, min_sites, sketch_bits, scratch)
+        boilerplate = balanced_join(lines, widespread, ["line"], "uses", "id", "left_semi")
         removals = scratch.result(
             boilerplate.groupBy("id", "variant").agg(F.sort_array(F.collect_set("number")).alias("numbers"))
         )

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from swipeguard.llm.columns import free_name, with_facts
+from swipeguard.llm.hot_keys import salted
 from swipeguard.operators.sequences import Sequences, count
 from swipeguard.sources.folders import Scratch
 
@@ -97,7 +98,7 @@ class Mix:
     id, null included, are drawn together and count as one document in that bound. A source without
     tokens gives nothing. The result depends on ``seed``, never on the order or partitioning of rows.
 
-    ``sources`` has each ``source`` with its ``source_size``, ``weight``, ``target``, whole
+    ``sources`` has each ``source`` with its ``rows``, ``source_size``, ``weight``, ``target``, whole
     ``epochs`` and the ``threshold`` for one more.
     """
 
@@ -118,8 +119,8 @@ class Mix:
             draws = scratch.table(
                 docs.select(self._source.alias("source"), self._size.alias("size"), self._draw.alias("draw"))
             )
-            sizes = scratch.table(draws.groupBy("source").agg(F.sum("size").alias("source_size")))
-            sources = _with_targets(scratch.table(weights(sizes)), total, max_epochs)
+            sizes = draws.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("rows"))
+            sources = _with_targets(scratch.table(weights(scratch.table(sizes))), total, max_epochs)
             sources = sources.withColumn("epochs", F.expr("coalesce(floor(try_divide(target, source_size)), 0)"))
             budgets = sources.selectExpr("source", "target - epochs * source_size AS budget")
             self.sources = scratch.result(
@@ -130,6 +131,7 @@ class Mix:
                     lambda found: {"threshold": F.coalesce(found["threshold"], F.lit(0))},
                 )
             )
+        self._by_source = salted({"source": self._source}, self.sources, "rows", id_column)
 
     def _copies(self, source: Column) -> Column:
         return (source["epochs"] + (self._draw < source["threshold"]).cast("int")).cast("int")
@@ -138,8 +140,7 @@ class Mix:
         """Every row once, with its ``size``, ``source_size``, ``target``, ``copies`` and the tokens ``taken``."""
         rows = with_facts(
             self._docs,
-            {"source": self._source},
-            self.sources,
+            *self._by_source,
             lambda source: {
                 "size": self._size,
                 "source_size": source["source_size"],
@@ -152,5 +153,5 @@ class Mix:
     def documents(self) -> DataFrame:
         """The mix itself: every row, unchanged, as often as it is taken."""
         name = free_name(self._docs, "copies")
-        rows = with_facts(self._docs, {"source": self._source}, self.sources, lambda found: {name: self._copies(found)})
+        rows = with_facts(self._docs, *self._by_source, lambda found: {name: self._copies(found)})
         return rows.withColumn(name, F.explode(F.array_repeat(F.lit(True), F.col(name)))).drop(name)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipeguard.llm.columns import free_name, text_bytes, with_facts
+from swipeguard.llm.hot_keys import salted
 from swipeguard.operators.sequences import Sequences, count, count_up_to, total
 from swipeguard.sources.folders import Scratch
 
@@ -71,10 +72,18 @@ class _Boundaries:
             (F.col("rank") % step == 0) & F.expr(f"rank DIV {step * self._page_size}").isin(sorted(numbers))
             for step, numbers in pages.items()
         )
-        fetched = self._groups.where(reduce(or_, wanted)).select(*_Boundary._fields).collect()
+        self._fetch(reduce(or_, wanted))
+        return True
+
+    def fetch_last(self, groups: int) -> list[int]:
+        """The offsets of the last so many groups, followed by the end where there are too few."""
+        return (self._fetch(F.col("rank") >= self.end.rank - groups) + [self.end.offset] * groups)[:groups]
+
+    def _fetch(self, wanted: Column) -> list[int]:
+        fetched = self._groups.where(wanted).select(*_Boundary._fields).collect()
         self._known.update((row.offset, _Boundary(*row)) for row in fetched)
         self._offsets = sorted(self._known)
-        return True
+        return sorted(row.offset for row in fetched)
 
 
 def _smallest_capacity(boundaries: _Boundaries, shards: int) -> int:
@@ -89,7 +98,7 @@ def _smallest_capacity(boundaries: _Boundaries, shards: int) -> int:
 
 def _shard_starts(boundaries: _Boundaries, shards: int) -> list[_Boundary]:
     """Cuts within the smallest capacity. Where it leaves a choice, the remaining shards share evenly."""
-    end = boundaries.end.offset
+    end, latest = boundaries.end.offset, boundaries.fetch_last(shards)
     while True:
         capacity = _smallest_capacity(boundaries, shards)
         earliest = [end]
@@ -100,7 +109,8 @@ def _shard_starts(boundaries: _Boundaries, shards: int) -> list[_Boundary]:
             start = starts[-1]
             even = start - (start - end) // remaining
             nearest = min(boundaries.around(even), key=lambda cut: (cut == start, abs(cut - even)))
-            starts.append(min(max(nearest, earliest[remaining - 1]), boundaries.around(start + capacity)[0]))
+            furthest = min(boundaries.around(start + capacity)[0], latest[len(starts)])
+            starts.append(min(max(nearest, earliest[remaining - 1]), furthest))
         if not boundaries.fetch_around([*earliest, *starts]):
             return [boundaries[start] for start in starts]
 
@@ -113,7 +123,7 @@ def assign_shards(
     Rows with the same ``group``, null included, stay together. Groups follow each other by their
     smallest ``order``, and a group's rows by their own; nulls come first. Groups that tie follow
     ``group``, and rows that tie, such as repeated ones, get consecutive slots. A ``size`` that is
-    null or below 1 counts as 1. Shards stay empty only when no groups are left for them. The rows
+    null or below 1 counts as 1. The last shards stay empty if there are too few groups. The rows
     are stored once on the way, so pass only the columns that are needed.
     """
     if shards < 1 or page_size < 2:
@@ -141,8 +151,8 @@ def assign_shards(
         return {"shard": shard, "slot": found["rows_before"] + F.col(own["place"]) - F.get(first_rows, shard)}
 
     placed = Sequences.of(rows, [own["group"]], [own["order"], own["row"]]).before(**{own["place"]: count()}).rows
-    facts = groups.select("key", "rows_before")
-    return with_facts(placed, {"key": F.col(own["group"])}, facts, position).drop(*own.values())
+    by_group = salted({"key": F.col(own["group"])}, groups.select("key", "rows", "rows_before"), "rows", own["row"])
+    return with_facts(placed, *by_group, position).drop(*own.values())
 
 
 def stored_size(text: Column | str) -> Column:
