@@ -11,6 +11,7 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 # Every run of white space but a lone space, which is by far the most common and needs no change.
 _UNEVEN_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
+FILTER_CELLS = 2**22
 
 Outputs = Callable[[Column], Mapping[str, Column]]
 
@@ -72,6 +73,20 @@ def with_facts(rows: DataFrame, key: Mapping[str, Column], facts: DataFrame, out
     return joined.withColumns(dict(outputs(F.col(found)))).drop(found, *own.values())
 
 
+def with_edits(docs: DataFrame, id_column: str, text_column: str, edits: DataFrame, outputs: Outputs) -> DataFrame:
+    """``with_facts`` for a table under ``text_key``. The texts stream past it and are never sorted."""
+    return with_facts(docs, text_key(id_column, text_column), edits.hint("shuffle_hash"), outputs)
+
+
+def possibly_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop, without a shuffle, most rows whose ``id`` is not in ``wanted``, and none whose id is.
+
+    The filter is a broadcast of at most ``FILTER_CELLS`` numbers. The more ids, the less it drops.
+    """
+    cell = F.pmod(F.xxhash64("id"), F.lit(FILTER_CELLS))
+    return rows.join(F.broadcast(wanted.select(cell.alias("cell")).distinct()), cell == F.col("cell"), "left_semi")
+
+
 def keeping_columns(rows: DataFrame, step: Callable[[DataFrame], DataFrame], changed: Collection[str] = ()) -> DataFrame:
     """The rows that ``step`` returns, with the columns of ``rows``: the ``changed`` ones new, the rest as they were."""
     untouched, saved = [name for name in rows.columns if name not in changed], free_name(rows, "saved")

@@ -16,7 +16,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipeguard.llm.columns import WHITE_SPACE, named, text_key, with_facts
+from swipeguard.llm.columns import WHITE_SPACE, named, text_key, with_edits
 from swipeguard.llm.hot_keys import balanced_join
 from swipeguard.sources.folders import Scratch
 
@@ -83,9 +83,10 @@ def remove_boilerplate_lines(
         removals = scratch.result(
             boilerplate.groupBy("id", "variant").agg(F.sort_array(F.collect_set("number")).alias("numbers"))
         )
-    return with_facts(
+    return with_edits(
         docs,
-        text_key(id_column, text_column),
+        id_column,
+        text_column,
         removals,
         lambda found: {
             text_column: _without(F.col(text_column), found["numbers"]),
