@@ -46,6 +46,7 @@ def components(links: DataFrame, scratch: Scratch) -> DataFrame:
     Each pass unites the links that meet in a task into stars, then hangs every star on the lowest
     root that its own root has anywhere. These are the small-star and large-star steps of Kiveris et
     al., "Connected components in MapReduce and beyond" (2014), so even a chain takes few passes.
+    Where a node has two roots, the higher is hooked to the lower, so every pass makes progress.
     A hub is never gathered: it has one row for each task that saw it.
     """
     links = links.toDF("id", "other")
@@ -59,4 +60,6 @@ def components(links: DataFrame, scratch: Scratch) -> DataFrame:
         if labels.where("component != rival").isEmpty():
             return labels.drop("rival")
         lowered = stars.join(labels.selectExpr("id AS root", "component"), "root")
-        links = lowered.selectExpr("explode(members) AS id", "component AS other").repartition("id")
+        hooks = labels.where("component != rival").groupBy("rival").agg(F.min("component"))
+        links = lowered.selectExpr("explode(members) AS id", "component AS other").union(hooks)
+        links = links.repartition("id").sortWithinPartitions("id")
