@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
 # Large odd multipliers, those of the SplitMix64 generator.
 MULTIPLIERS = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
+# Texts are hashed side by side in chunks of this size, whose arrays still fit the processor's cache.
+BYTES_AT_ONCE = 2**16
+
+_LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
 def word_hashes(data: bytes) -> np.ndarray:
@@ -15,6 +21,23 @@ def word_hashes(data: bytes) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def hashed_words(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of each run of bytes between ASCII white space, and where each text's hashes begin and end."""
+    data = b" ".join([b"", *texts, b" " * 16])
+    values = np.frombuffer(data, np.uint8)
+    is_space = (values == ord(" ")) | ((values >= ord("\t")) & (values <= ord("\r")))
+    edges = np.flatnonzero(is_space[1:] != is_space[:-1]) + 1
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    # Nearly every word fits two 8-byte numbers, which are read for all words at once.
+    eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    hashes = lengths.astype(np.uint64) * np.uint64(MULTIPLIERS[0])
+    for skipped in (0, 8):
+        hashes = scrambled(hashes ^ (eight_bytes_at[starts + skipped] & _LOW_BYTES.take(lengths - skipped, mode="clip")))
+    longer = np.flatnonzero(lengths > 16)
+    hashes[longer] = np.fromiter((xxh3_64_intdigest(data[a:b]) for a, b in edges.reshape(-1, 2)[longer].tolist()), "u8")
+    return hashes, np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)]))
+
+
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A one-to-one map of unsigned 64-bit numbers after which every bit depends on all others."""
     values = (values ^ (values >> np.uint64(30))) * np.uint64(MULTIPLIERS[1])

@@ -8,7 +8,7 @@ a fingerprint once for each chunk that it reads, so a much-copied passage makes
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipeguard.llm.columns import named, text_bytes, text_key
-from swipeguard.llm.hashing import run_starts, scrambled
+from swipeguard.llm.hashing import BYTES_AT_ONCE, run_starts, scrambled
 from swipeguard.llm.tasks import chunks, map_rows
 
 SPANS = "ARRAY<STRUCT<start: INT, stop: INT>>"
@@ -35,10 +35,14 @@ _RECORD = np.dtype(
 
 
 class Fingerprints(NamedTuple):
-    """Spans of one text. Two count as equal if their hashes are, and their routes lead to one bucket."""
+    """Spans of a list of texts, each in the text that ``owners`` numbers.
+
+    Two count as equal if their hashes are, and the high bits of their routes lead to one bucket.
+    """
 
     hashes: np.ndarray
     routes: np.ndarray
+    owners: np.ndarray
     starts: np.ndarray
     lengths: np.ndarray | int
 
@@ -75,10 +79,14 @@ def _repeats(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.sort(order[np.repeat(counts > 1, counts)]), np.sort(order[starts])
 
 
+def _bucket_of(routes: np.ndarray, buckets: int) -> np.ndarray:
+    return ((routes >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int32)
+
+
 def _for_their_texts(records: np.ndarray, buckets: int) -> np.ndarray:
     """Address records that are known to repeat to the buckets of their texts, which are the negative ones."""
     records["hash"] = 0
-    records["bucket"] = -1 - (scrambled(records["id"].astype(np.uint64)) % np.uint64(buckets)).astype(np.int32)
+    records["bucket"] = -1 - _bucket_of(scrambled(records["id"].astype(np.uint64)), buckets)
     return records
 
 
@@ -86,7 +94,8 @@ def _packed(parts: Iterable[np.ndarray], lane_width: int) -> Iterator[tuple[int,
     compressor = zstandard.ZstdCompressor(level=1)
     for records in map(np.concatenate, chunks(parts, RECORDS_AT_ONCE // 2)):
         lanes = records["bucket"] // lane_width
-        order = np.argsort(lanes, kind="stable")
+        # A stable order, which a plain sort of lane and position finds much quicker than ``argsort``.
+        order = np.sort(lanes.astype(np.int64) << 32 | np.arange(len(lanes))) & (2**32 - 1)
         for places in np.split(order, run_starts(lanes[order]))[1:]:
             # Byte after byte of all records: most of these planes barely change, and so compress well.
             planes = records.take(places).view(np.uint8).reshape(len(places), -1).T
@@ -115,7 +124,9 @@ def _gathered(parcels: DataFrame, lane_width: int) -> DataFrame:
     return parcels.repartition("lane").sortWithinPartitions("lane")
 
 
-def repeated_spans(texts: DataFrame, fingerprint: Callable[[bytes], Fingerprints], bytes_per_span: float) -> DataFrame:
+def repeated_spans(
+    texts: DataFrame, fingerprint: Callable[[Sequence[bytes]], Fingerprints], bytes_per_span: float
+) -> DataFrame:
     """``(id, variant, spans)``: the maximal runs of repeated spans, for those ``keyed_texts`` that have any.
 
     ``bytes_per_span`` is a rough figure that sizes the buckets.
@@ -124,16 +135,17 @@ def repeated_spans(texts: DataFrame, fingerprint: Callable[[bytes], Fingerprints
     buckets = int(total_bytes / bytes_per_span) // RECORDS_PER_BUCKET + 1
     lane_width = -(-buckets // MAX_FAN_OUT)
 
-    def records_of(text_id: int, variant: int, data: bytes) -> np.ndarray:
+    def records_of(rows: list[tuple]) -> np.ndarray:
+        ids, variants, data = zip(*rows)
         found = fingerprint(data)
         records = np.empty(len(found.hashes), _RECORD)
-        fields = found.hashes, text_id, variant, found.starts, found.lengths, found.routes % np.uint64(buckets)
-        for name, values in zip(_RECORD.names, fields):
-            records[name] = values
+        records["hash"], records["bucket"] = found.hashes, _bucket_of(found.routes, buckets)
+        records["id"], records["variant"] = np.take(ids, found.owners), np.take(variants, found.owners)
+        records["start"], records["length"] = found.starts, found.lengths
         return records
 
     def count_locally(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for chunk in chunks((records_of(*row) for row in rows), RECORDS_AT_ONCE):
+        for chunk in chunks(map(records_of, chunks(rows, BYTES_AT_ONCE, lambda row: len(row[2]))), RECORDS_AT_ONCE):
             records = np.concatenate(chunk)
             chunk.clear()
             repeated, distinct = _repeats(records["hash"])

@@ -7,12 +7,14 @@ another stays near 2**-44 at any scale.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipeguard.llm.columns import WHITE_SPACE, text_bytes, text_key, with_facts, with_outputs
-from swipeguard.llm.hashing import MULTIPLIERS, RollingHash, scrambled, word_hashes
+from swipeguard.llm.columns import WHITE_SPACE, text_bytes, with_edits, with_outputs
+from swipeguard.llm.hashing import MULTIPLIERS, RollingHash, hashed_words
 from swipeguard.llm.spans import Fingerprints, keyed_texts, repeated_spans
 from swipeguard.llm.tasks import per_row
 from swipeguard.sources.folders import Scratch
@@ -20,12 +22,12 @@ from swipeguard.sources.folders import Scratch
 WINDOW_WORDS = 35
 TYPICAL_WORD_BYTES = 6
 
-_IS_SPACE = np.isin(np.arange(256), list(WHITE_SPACE.encode()))
+_IS_SPACE = bytes(chr(byte) in WHITE_SPACE for byte in range(256))
 
 
 def _cut_words(data: bytes, spans: list[dict]) -> tuple[int, int, bytes | None]:
     """The numbers of all and of removed words, and what remains of a text if anything is removed."""
-    is_space = _IS_SPACE[np.frombuffer(b" " + data, np.uint8)]
+    is_space = np.frombuffer((b" " + data).translate(_IS_SPACE), bool)
     offsets = np.append(np.flatnonzero(is_space[:-1] & ~is_space[1:]), len(data))
     edges = [0, *(offsets[span[edge]] for span in spans for edge in ("start", "stop")), len(data)]
     remaining = b"".join(data[start:stop] for start, stop in zip(edges[::2], edges[1::2])) if spans else None
@@ -48,15 +50,18 @@ def remove_repeated_passages(
         raise ValueError("window must be positive")
     counted, routed = RollingHash(MULTIPLIERS[0]), RollingHash(MULTIPLIERS[2])
 
-    def windows(data: bytes) -> Fingerprints:
-        words = word_hashes(data)
-        hashes = counted(words, window)
-        return Fingerprints(hashes, scrambled(routed(words, window)), np.arange(len(hashes)), window)
+    def windows(texts: Sequence[bytes]) -> Fingerprints:
+        words, bounds = hashed_words(texts)
+        hashes, routes = counted(words, window), routed(words, window)
+        owners = np.repeat(np.arange(len(texts)), np.diff(bounds))
+        inside = np.flatnonzero(owners[: len(hashes)] == owners[window - 1 :])
+        return Fingerprints(hashes[inside], routes[inside], owners[inside], inside - bounds[owners[inside]], window)
 
     with Scratch(docs.sparkSession, "substring-dedup") as scratch:
         repeats = scratch.result(repeated_spans(keyed_texts(docs, id_column, text_column), windows, TYPICAL_WORD_BYTES))
-    key = text_key(id_column, text_column)
-    marked = with_facts(docs, key, repeats, lambda found: {"removed_spans": F.coalesce(found["spans"], F.array())})
+    marked = with_edits(
+        docs, id_column, text_column, repeats, lambda found: {"removed_spans": F.coalesce(found["spans"], F.array())}
+    )
     schema = "n_words BIGINT, n_removed BIGINT, remaining BINARY"
     return with_outputs(
         marked,

@@ -17,7 +17,7 @@ Hashes only decide where bytes meet. Every match is established on the bytes the
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import chain, groupby
 from operator import itemgetter
@@ -27,7 +27,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipeguard.llm.columns import text_bytes, text_key, with_facts, with_outputs
+from swipeguard.llm.columns import possibly_among, text_bytes, with_edits, with_outputs
 from swipeguard.llm.hashing import RollingHash, scrambled
 from swipeguard.llm.spans import SPANS, Fingerprints, keyed_texts, merge_spans, repeated_spans
 from swipeguard.llm.tasks import chunks, map_rows, per_row
@@ -43,19 +43,23 @@ _MATCHES = "id BIGINT, variant INT, start INT, stop INT, is_later BOOLEAN"
 _COMPARED_AT_ONCE = 2**13
 
 
-def _anchored_pieces(data: bytes, min_length: int, rolling: RollingHash) -> Fingerprints:
+def _anchored_pieces(texts: Sequence[bytes], min_length: int, rolling: RollingHash) -> Fingerprints:
     """Cut the suffixes of at least ``min_length`` bytes into runs that share one occurrence of an anchor."""
-    gram = (min_length + 1) // 2
-    hashes = rolling(np.frombuffer(data if len(data) >= min_length else b"", np.uint8), gram)
+    gram, bounds = (min_length + 1) // 2, np.cumsum([0, *map(len, texts)])
+    hashes = rolling(np.frombuffer(b"".join(texts), np.uint8), gram)
     anchors, covered, choices = hashes, 1, min_length - gram + 1
     while covered < choices:
         step = min(covered, choices - covered)
         anchors, covered = np.minimum(anchors[:-step], anchors[step:]), covered + step
-    begins = np.ones(len(anchors), bool)
-    begins[1:] = (anchors[1:] != anchors[:-1]) | (hashes[: len(anchors)] == anchors)[:-1]
-    starts = np.flatnonzero(begins)
-    chosen = scrambled(anchors[starts])
-    return Fingerprints(chosen, chosen, starts, np.diff(starts, append=len(anchors)) + min_length - 1)
+    begins = np.ones(len(anchors) + 1, bool)
+    begins[1:-1] = (anchors[1:] != anchors[:-1]) | (hashes[: len(anchors)] == anchors)[:-1]
+    begins[bounds[bounds < len(anchors)]] = True
+    edges = np.flatnonzero(begins)
+    owners = np.searchsorted(bounds, edges[:-1], "right") - 1
+    lengths = np.minimum(edges[1:] + min_length - 1, bounds[owners + 1]) - edges[:-1]
+    whole = np.flatnonzero(lengths >= min_length)
+    chosen, owners = scrambled(anchors[edges[whole]]), owners[whole]
+    return Fingerprints(chosen, chosen, owners, edges[whole] - bounds[owners], lengths[whole])
 
 
 def suffix_array(pieces: list[bytes], min_length: int) -> tuple[np.ndarray, np.ndarray, int]:
@@ -107,19 +111,19 @@ def previous_factors(positions: np.ndarray, shared: np.ndarray, min_length: int)
 def _candidate_pieces(texts: DataFrame, min_length: int, scratch: Scratch) -> DataFrame:
     rolling = RollingHash()
 
-    def anchors(data: bytes) -> Fingerprints:
-        return _anchored_pieces(data, min_length, rolling)
+    def anchors(some_texts: Sequence[bytes]) -> Fingerprints:
+        return _anchored_pieces(some_texts, min_length, rolling)
 
     def cut_pieces(rows: Iterator[tuple]) -> Iterator[tuple]:
         for text_id, variant, data, spans in rows:
-            for span in spans:
-                found = anchors(data[span["start"] : span["stop"]])
-                starts = (found.starts + span["start"]).tolist()
-                for anchor, start, length in zip(found.hashes.view(np.int64).tolist(), starts, found.lengths.tolist()):
-                    yield anchor, text_id, variant, start, data[start : start + length]
+            found = anchors([data[span["start"] : span["stop"]] for span in spans])
+            starts = (found.starts + np.take([span["start"] for span in spans], found.owners)).tolist()
+            for anchor, start, length in zip(found.hashes.view(np.int64).tolist(), starts, found.lengths.tolist()):
+                yield anchor, text_id, variant, start, data[start : start + length]
 
     regions = scratch.table(repeated_spans(texts, anchors, max(min_length / 4, 1)))
-    return scratch.table(map_rows(texts.join(regions, ["id", "variant"]), cut_pieces, _PIECES))
+    affected = possibly_among(texts, regions).join(regions.hint("shuffle_hash"), ["id", "variant"])
+    return scratch.table(map_rows(affected, cut_pieces, _PIECES))
 
 
 def _combine_copies(pieces: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
@@ -201,7 +205,7 @@ def remove_repeated_bytes(
         matches = _matches(keyed_texts(docs, id_column, text_column), min_length, array_bytes, scratch)
         removed = matches.where("is_later") if keep_first else matches
         spans = scratch.result(removed.groupBy("id", "variant").agg(F.expr("collect_set((start, stop)) AS spans")))
-    marked = with_facts(docs, text_key(id_column, text_column), spans, lambda found: {"removed_spans": found["spans"]})
+    marked = with_edits(docs, id_column, text_column, spans, lambda found: {"removed_spans": found["spans"]})
     data, edges = text_bytes(text_column), (F.col("removed_spans.start"), F.col("removed_spans.stop"))
     return with_outputs(
         marked,
