@@ -41,12 +41,18 @@ def json_type(variant: str) -> str:
         END"""
 
 
-def json_value(field: Field, variant: str) -> str:
-    """A variant as text, number or list, if it has the field's JSON type. Nothing is coerced."""
+def json_value(field: Field, variant: str, payload: str) -> str:
+    """A payload's variant as text, number or list, if it has the field's JSON type. Nothing is coerced."""
     schema = f"schema_of_variant({variant})"
     if field.kind in (Kind.NUMBER, Kind.DECIMAL):
         is_number = f"substring_index({schema}, '(', 1) IN ('BIGINT', 'DECIMAL', 'DOUBLE')"
-        return f"IF({is_number}, try_cast({variant} AS {field.sql_type}), NULL)"
+        number = f"try_cast({variant} AS {field.sql_type})"
+        if field.kind is Kind.DECIMAL:
+            # VARIANT makes a double of a number with an exponent or over 38 digits, so those are read again.
+            inexact = f"{schema} = 'DOUBLE' AND abs(CAST({variant} AS DOUBLE)) BETWEEN 0.001 AND 1e38"
+            exact = f"from_json(CAST({payload} AS STRING), '{field.name} {field.sql_type}').{field.name}"
+            number = f"IF({inexact}, {exact}, {number})"
+        return f"IF({is_number}, {number}, NULL)"
     if field.kind is Kind.LIST:
         return f"IF({schema} IN ('ARRAY<STRING>', 'ARRAY<VOID>'), CAST({variant} AS ARRAY<STRING>), NULL)"
     return f"IF({schema} = 'STRING', CAST({variant} AS STRING), NULL)"

@@ -50,7 +50,7 @@ def decode(
     variants = f"STRUCT<{', '.join(dict.fromkeys(f'{field.name}: VARIANT' for field in asked))}>"
     raw, typed = {}, {}
     for field in asked:
-        value = raw.setdefault(payloads.json_value(field, f"_object.{field.name}"), f"_raw_{len(raw)}")
+        value = raw.setdefault(payloads.json_value(field, f"_object.{field.name}", payload), f"_raw_{len(raw)}")
         converted = payloads.instant(value) if field.kind is Kind.TIME else payloads.within_limits(field, value)
         typed[_typed_name(field)] = converted
 
