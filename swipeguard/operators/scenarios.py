@@ -69,11 +69,11 @@ def inject_new_device(
     draws = Draws(seed, "new_device")
     rows, chosen = _with_patterns(rows), draws.chance("pick", rate)
     pool = Sequences.of(devices.select("device_id"), [], ["device_id"]).before(number=count()).rows
-    homes = home_devices(history).select("card_id", "device_id")
-    homes = Salt.measure(history, ["device_id"], ["card_id"]).join(homes, pool)
+    by_device, by_card = Salt.measure_all(history, [(["device_id"], ["card_id"]), (["card_id"], ["event_id"])])
+    homes = by_device.join(home_devices(history).select("card_id", "device_id"), pool)
 
     home_numbers = homes.selectExpr("card_id", "number AS home_number")
-    picked = Salt.measure(history, ["card_id"], ["event_id"]).join(rows.where(chosen), home_numbers, "left")
+    picked = by_card.join(rows.where(chosen), home_numbers, "left")
     choices = devices.count() - F.isnotnull("home_number").cast("int")
     drawn = picked.withColumn("draw", draws.index("device", choices))
     moved = drawn.withColumn("number", F.expr("IF(draw >= home_number, draw + 1, draw)")).join(

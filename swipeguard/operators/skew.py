@@ -7,9 +7,11 @@ tasks; results are the same whatever it holds.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,9 +24,12 @@ MAX_SAMPLED_SHARE = 1 / 16
 HOT_SAMPLES = 8
 
 
-def sorted_sample(rows: DataFrame) -> DataFrame | None:
-    """A uniform sample of at most ``MAX_SAMPLES`` rows, or None if there are too few for any to be hot."""
-    spark, size = rows.sparkSession, rows.count()
+def sorted_sample(rows: DataFrame, size: int | None = None) -> DataFrame | None:
+    """A uniform sample of at most ``MAX_SAMPLES`` rows, or None if there are too few for any to be hot.
+
+    The rows are counted first, unless their rough ``size`` is known.
+    """
+    spark, size = rows.sparkSession, rows.count() if size is None else size
     if size * MAX_SAMPLED_SHARE < HOT_SAMPLES:
         return None
     partitions = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
@@ -61,7 +66,37 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
 
 def drop_copies(rows: DataFrame, identity: Sequence[str]) -> DataFrame:
     """One of each set of rows with the same identity, in a batch or a stream."""
-    return rows.dropDuplicates(list(identity)) if rows.isStreaming else first_per_key(rows, identity, identity)
+    if not rows.isStreaming:
+        return first_per_key(rows, identity, identity)
+
+    @F.arrow_udf("BOOLEAN")
+    def is_first_here(*columns: pa.Array) -> pa.Array:
+        is_first = np.zeros(len(columns[0]), bool)
+        numbered = pa.table([*columns, np.arange(len(is_first))], names=[*identity, "_row"])
+        is_first[numbered.group_by(list(identity), use_threads=False).aggregate([("_row", "min")])["_row_min"]] = True
+        return pa.array(is_first)
+
+    # A stream's ``dropDuplicates`` does not combine before its shuffle, so each task drops its own copies first.
+    return rows.where(is_first_here.asNondeterministic()(*identity)).dropDuplicates(list(identity))
+
+
+def combine_in_tasks(
+    rows: DataFrame, key: Sequence[str], folds: Mapping[str, str], order: Sequence[str] = ()
+) -> DataFrame:
+    """A partial aggregate without a shuffle, which a stream cannot otherwise have before a stateful function.
+
+    ``folds`` gives each other column the name of an Arrow aggregate that keeps its type.
+    """
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = pa.table(batch.sort_by([(name, "ascending") for name in order]) if order else batch)
+            folded = table.group_by(list(key), use_threads=False).aggregate(list(folds.items()))
+            folded = folded.select([*key, *(f"{name}_{fold}" for name, fold in folds.items())])
+            yield from folded.rename_columns([*key, *folds]).to_batches()
+
+    rows = rows.select(*key, *folds)
+    return rows.mapInArrow(combine, rows.schema.toNullable())
 
 
 def drop_hot_copies(rows: DataFrame, identity: Sequence[str], hashes: Sequence[int]) -> DataFrame:
@@ -88,13 +123,24 @@ class Salt:
     much_copied: tuple[int, ...] = ()
 
     @classmethod
-    def measure(cls, rows: DataFrame, key: Sequence[str], identity: Sequence[str]) -> Salt:
+    def measure(cls, rows: DataFrame, key: Sequence[str], identity: Sequence[str], size: int | None = None) -> Salt:
         """Find the hot keys of ``rows``: at most ``MAX_SAMPLES / HOT_SAMPLES`` hashes."""
-        sample = sorted_sample(rows.select(key_hash(key).alias("key"), key_hash(identity).alias("identity")))
-        pairs = [] if sample is None else sample.collect()
-        hot = hot_values(pair.key for pair in set(pairs))
-        ways = 4 * max(hot.values(), default=0) // HOT_SAMPLES + 1
-        return cls(tuple(key), tuple(identity), tuple(hot), ways, tuple(hot_values(pair.identity for pair in pairs)))
+        return cls.measure_all(rows, [(key, identity)], size)[0]
+
+    @classmethod
+    def measure_all(
+        cls, rows: DataFrame, keys: Sequence[tuple[Sequence[str], Sequence[str]]], size: int | None = None
+    ) -> list[Salt]:
+        """The salts for several pairs of key and identity, from one sample."""
+        hashes = [F.array(*map(key_hash, pair)).alias(f"pair_{number}") for number, pair in enumerate(keys)]
+        sample = sorted_sample(rows.select(*hashes), size) if keys else None
+        sampled, salts = [] if sample is None else sample.collect(), []
+        for number, (key, identity) in enumerate(keys):
+            pairs = [tuple(row[number]) for row in sampled]
+            hot = hot_values(value for value, _ in set(pairs))
+            ways = 4 * max(hot.values(), default=0) // HOT_SAMPLES + 1
+            salts.append(cls(tuple(key), tuple(identity), tuple(hot), ways, tuple(hot_values(own for _, own in pairs))))
+        return salts
 
     @property
     def columns(self) -> list[str]:

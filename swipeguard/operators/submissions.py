@@ -35,13 +35,11 @@ def validate(
         ),
         "country": F.col("country").isin(*choices.countries),
     }
+    passed |= {column: F.isnotnull(column) for column in ("card_id", "device_id")}
+    registries = {name: table for name, table in (("card_id", cards), ("device_id", devices)) if table is not None}
     checked = drop_copies(rows, [id_column])
-    for column, registry in (("card_id", cards), ("device_id", devices)):
-        if registry is None:
-            passed[column] = F.isnotnull(column)
-            continue
-        listed = registry.selectExpr(column, f"true AS _listed_{column}")
-        checked = Salt.measure(rows, [column], [id_column]).join(checked, listed, "left")
+    for column, salt in zip(registries, Salt.measure_all(rows, [([column], [id_column]) for column in registries])):
+        checked = salt.join(checked, registries[column].selectExpr(column, f"true AS _listed_{column}"), "left")
         passed[column] = F.col(f"_listed_{column}")
     failed = names_where({name: ~check.eqNullSafe(True) for name, check in passed.items()})
     return checked.select(*rows.columns, F.nullif(F.array_join(failed, ","), F.lit("")).alias("problems"))
