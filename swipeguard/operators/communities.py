@@ -8,29 +8,36 @@ from pyspark.sql import functions as F
 from swipeguard.functions.times import DAY, micros_between
 from swipeguard.operators.events import union_all
 from swipeguard.operators.graph import IS_LINK, LINK, walking
-from swipeguard.operators.skew import salted_join
+from swipeguard.operators.sequences import Sequences, nearest
+from swipeguard.operators.skew import Salt, salted_join
 from swipeguard.sources.folders import materialize
 
+# A device starts out as if this many more cards were tied to it, so a few guests do not make it public.
+BENEFIT_OF_DOUBT = 6
+MIN_GANG_DENSITY = 0.25
 
-def communities(transactions: DataFrame, household_cards: int = 5, burst: int = 3 * DAY) -> DataFrame:
+
+def communities(transactions: DataFrame, burst: int = 3 * DAY) -> DataFrame:
     """One row per shared device and per card on such a device, with its community.
 
-    Public terminals tie nobody together, so they and the cards that share nothing else have no
-    community. On the other links, labels spread between cards and devices until they settle.
+    A link is *gang-like* if the card never came back after one short ``burst``, as a stolen one does
+    not, and was either used several times or in company with other cards on a second device. A device's
+    *cohesion* is its share of such links, given the benefit of the doubt, so it falls with every
+    stranger. Below a half the device is a public terminal. Those tie nobody together, so they and the
+    cards that share nothing else have no community. On the other links, labels spread until they settle.
 
     - ``community_id``: the community's smallest card;
     - ``density``: the share of its possible card-device links that exist;
-    - ``suspected_gang``: its cards were mostly used up in a short ``burst``, as stolen ones are,
-      rather than coming back for weeks like those of a household.
+    - ``suspected_gang``: it is dense, and most of its links are gang-like.
     """
-    shared = materialize(_shared_links(transactions, household_cards, burst), "shared-links")
+    shared = materialize(_shared_links(transactions, burst), "shared-links")
     private = shared.where("NOT terminal")
-    # A link weighs more the more cards its device has, so a card that is in a household and in a
-    # gang goes with the gang. It weighs less the more devices its card has, so one card that is
-    # seen everywhere does not pull those devices together.
+    # A link weighs more the more gang-like links its device has, so a card that is in a household and in
+    # a gang goes with the gang. It weighs less the more strangers its device has, and the more devices its
+    # card has, so that nothing which is seen everywhere pulls others together.
     reach = private.groupBy("card_id").agg(F.expr("count(*) AS devices"))
     weighted = salted_join(private, reach, ["card_id"], LINK).selectExpr(
-        *LINK, "burstiness", "ceil(1000 * cards / devices) AS weight"
+        *LINK, "gang_like", "ceil(1000 * cohesion * (1 + gang_links) / devices) AS weight"
     )
     members = _propagate_labels(materialize(weighted, "weighted-links"))
 
@@ -39,7 +46,7 @@ def communities(transactions: DataFrame, household_cards: int = 5, burst: int =
         F.expr("count_if(node_type = 'card') AS community_cards"),
         F.expr("count_if(node_type = 'device') AS community_devices"),
         F.expr("sum(IF(node_type = 'device', links, 0)) AS inner_links"),
-        F.expr("sum(IF(node_type = 'device', burstiness, 0)) AS burstiness"),
+        F.expr("sum(IF(node_type = 'device', gang_like, 0)) AS gang_like"),
     )
     nodes = shared.selectExpr(
         "stack(2, 'card', card_id, false, 'device', device_id, terminal) AS (node_type, node_id, public_terminal)"
@@ -55,24 +62,40 @@ def communities(transactions: DataFrame, household_cards: int = 5, burst: int =
             "community_cards",
             "community_devices",
             "try_divide(inner_links, double(community_cards) * community_devices) AS density",
-            "(burstiness > 0) IS TRUE AS suspected_gang",
+            f"(2 * gang_like > inner_links AND density >= {MIN_GANG_DENSITY}) IS TRUE AS suspected_gang",
         )
     )
 
 
-def _shared_links(transactions: DataFrame, household_cards: int, burst: int) -> DataFrame:
-    """The links of devices with several ``cards``, with their ``burstiness`` and whether the device is a ``terminal``.
+def _shared_links(transactions: DataFrame, burst: int) -> DataFrame:
+    """The links of shared devices, 1 or 0 in ``gang_like``, with the device's ``cohesion``."""
+    span = micros_between(F.min("transaction_timestamp"), F.max("transaction_timestamp")).alias("span")
+    links = materialize(transactions.where(IS_LINK).groupBy(*LINK).agg(span), "links")
+    sizes = links.groupBy("device_id").agg(F.expr("count(*) AS cards")).where("cards > 1")
+    shared = materialize(salted_join(links, sizes, ["device_id"], LINK), "shared-links")
 
-    Burstiness is 1 if the card came several times within one burst, -1 if it came back later, and
-    0 if it came once. A terminal has more cards than a household, and no more bursts than returns.
-    """
-    span = micros_between(F.min("transaction_timestamp"), F.max("transaction_timestamp"))
-    burstiness = F.when(span > burst, -1).when(span > 0, 1).otherwise(0).alias("burstiness")
-    links = materialize(transactions.where(IS_LINK).groupBy(*LINK).agg(burstiness), "links")
-    devices = links.groupBy("device_id").agg(
-        F.expr("count(*) AS cards"), F.expr(f"count(*) > {household_cards} AND sum(burstiness) <= 0 AS terminal")
+    in_company = _in_company(shared.where(F.col("span") <= burst)).withColumn("in_company", F.lit(True))
+    judged = shared.join(in_company, list(LINK), "left").selectExpr(
+        *LINK, f"int((span BETWEEN 1 AND {burst} OR in_company) IS TRUE) AS gang_like"
     )
-    return salted_join(links, devices.where("cards > 1"), ["device_id"], LINK)
+    devices = judged.groupBy("device_id").agg(
+        F.expr("sum(gang_like) AS gang_links"),
+        F.expr(f"(sum(gang_like) + {BENEFIT_OF_DOUBT}) / (count(*) + {BENEFIT_OF_DOUBT}) AS cohesion"),
+    )
+    return Salt.measure(shared, ["device_id"], LINK).join(judged, devices.selectExpr("*", "cohesion < 0.5 AS terminal"))
+
+
+def _in_company(links: DataFrame) -> DataFrame:
+    """The links of cards that share two devices with others, and together are most of the cards of both.
+
+    A card's devices are lined up by size and each is paired with the next only, so a card that is seen
+    everywhere costs no more than its links.
+    """
+    lined_up = Sequences.of(links, ["card_id"], ["cards", "device_id"]).before(smaller=nearest("device_id")).rows
+    pairs, pair = materialize(lined_up.where("smaller IS NOT NULL"), "device-pairs"), ["device_id", "smaller", "cards"]
+    tight = pairs.groupBy(*pair).count().where("2 * count > cards")
+    members = salted_join(pairs, tight, pair, LINK)
+    return members.selectExpr("card_id", "explode(array(device_id, smaller)) AS device_id").distinct()
 
 
 def _propagate_labels(links: DataFrame) -> DataFrame:
@@ -83,9 +106,9 @@ def _propagate_labels(links: DataFrame) -> DataFrame:
 
     def strongest(votes: DataFrame, node: str) -> DataFrame:
         tally = votes.groupBy(node, "label").agg(
-            F.expr("sum(weight) AS support"), F.expr("count(*) AS links"), F.expr("sum(burstiness) AS burstiness")
+            F.expr("sum(weight) AS support"), F.expr("count(*) AS links"), F.expr("sum(gang_like) AS gang_like")
         )
-        best = tally.groupBy(node).agg(F.expr("max(struct(support, label, links, burstiness)) AS best"))
+        best = tally.groupBy(node).agg(F.expr("max(struct(support, label, links, gang_like)) AS best"))
         return materialize(best.select(node, "best.*"), "labels")
 
     with walking(links) as walk:
@@ -98,6 +121,6 @@ def _propagate_labels(links: DataFrame) -> DataFrame:
                 break
             votes = walk.from_devices(devices.select("device_id", "label"))
     return union_all(
-        nodes.selectExpr(f"'{kind}' AS node_type", f"{kind}_id AS node_id", "label", "links", "burstiness")
+        nodes.selectExpr(f"'{kind}' AS node_type", f"{kind}_id AS node_id", "label", "links", "gang_like")
         for kind, nodes in (("card", cards), ("device", devices))
     )

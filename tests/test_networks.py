@@ -5,6 +5,8 @@ from __future__ import annotations
 from itertools import product
 from pathlib import Path
 
+import pytest
+
 from swipeguard.operators import graph
 from swipeguard.operators.communities import communities
 from swipeguard.operators.evaluation import judged_events
@@ -66,3 +68,19 @@ def test_verdicts_bear_out_the_suspected_gangs_and_the_terminals(spark, sample_d
         "avg(int(is_fraud)) FILTER (WHERE NOT suspected_gang AND NOT public_terminal)",
     ).first()
     assert gangs > 0.75 and terminals < 0.1 and others < 0.2
+
+
+@pytest.mark.parametrize("repeat_buyers", [0, 1, 10])
+def test_repeat_buyers_do_not_make_a_kiosk_a_gang_and_single_uses_do_not_hide_one(spark, repeat_buyers):
+    gangs = {name: [(f"{name}{card}", f"gang-{name}-{n}") for card in range(6) for n in range(2)] for name in "ab"}
+    strangers = [(f"stranger{number}", "kiosk") for number in range(200)]
+    second_kiosk = [(f"stranger{number}", "other-kiosk") for number in range(180, 260)]
+    transactions = (
+        uses(spark, gangs["a"], hours=(0, 1))
+        .union(uses(spark, [*gangs["b"], *strangers, *second_kiosk, ("a0", "kiosk"), ("b0", "kiosk")]))
+        .union(uses(spark, strangers[:repeat_buyers], hours=(0.01,)))
+    )
+    nodes = records(communities(transactions))
+    suspects = {row["node_id"]: row["community_id"] for row in nodes if row["suspected_gang"] and row["node_type"] == "card"}
+    assert suspects == {card: f"{name}0" for name, links in gangs.items() for card, _ in links}
+    assert {row["node_id"] for row in nodes if row["public_terminal"]} == {"kiosk", "other-kiosk"}
