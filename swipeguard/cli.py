@@ -11,13 +11,16 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from swipeguard.operators.consumers import ServiceGroups
+from swipeguard.operators.reports import standard_reports
 from swipeguard.plans.catalog import jobs
 from swipeguard.policy import DEFAULT_RISK_POLICY, RiskPolicy, Signal
 from swipeguard.session import build_session
 from swipeguard.sources.data_folder import DataFolder
 from swipeguard.sources.database import Database
-from swipeguard.sources.datasets import read_stored
+from swipeguard.sources.datasets import StoredEvents, read_stored
 from swipeguard.sources.topics import open_topics
+from swipeguard.streaming.correlation import overdue_waits
 from swipeguard.streaming.deployment import Deployment
 from swipeguard.streaming.runtime import Progress
 
@@ -48,11 +51,17 @@ def _job_options(name: str) -> list[inspect.Parameter]:
     return list(inspect.signature(JOBS[name]).parameters.values())[2:]
 
 
-def _add_data_and_save(parser: argparse.ArgumentParser) -> None:
-    parser.add_argument("--data", required=True, help="folder with the input tables")
+def _add_save(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--save", help="write the result to this new Parquet folder instead of printing its start")
 
 
+def _add_tables_and_save(parser: argparse.ArgumentParser) -> None:
+    tables = parser.add_mutually_exclusive_group(required=True)
+    tables.add_argument("--data", help="folder with the stored tables")
+    tables.add_argument("--database", type=json_file, help="JSON file with a JDBC url and its properties")
+    _add_save(parser)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="swipeguard", description=__doc__)
     parser.add_argument("--master", help="Spark master, if spark-submit does not set it")
@@ -62,14 +71,20 @@ def build_parser() -> argparse.ArgumentParser:
     by_job = commands.add_parser("run", help="run a job").add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
         run = by_job.add_parser(name, description=inspect.getdoc(job))
-        _add_data_and_save(run)
+        run.add_argument("--data", required=True, help="folder with the input tables")
+        _add_save(run)
         for option in _job_options(name):
             kind = _OPTION_TYPES[option.annotation.removesuffix(" | None")]
             run.add_argument(f"--{option.name.replace('_', '-')}", type=kind, default=option.default)
 
     sql = commands.add_parser("sql", help="query the stored tables as transactions, risk_scores and alerts")
     sql.add_argument("statement")
-    _add_data_and_save(sql)
+    _add_tables_and_save(sql)
+    _add_tables_and_save(commands.add_parser("reports", help="count the stored rows, list critical alerts and audit rows"))
+
+    overdue = commands.add_parser("overdue", help="list the transactions that `serve outcomes` has not answered in time")
+    overdue.add_argument("--progress", required=True, help="that service's folder for offsets and state")
+    _add_save(overdue)
 
     serve = commands.add_parser("serve", help="run a streaming service")
     serve.add_argument("service", choices=SERVICES)
@@ -83,12 +98,17 @@ def build_parser() -> argparse.ArgumentParser:
     serve.add_argument("--since", type=instant, help="skip messages appended before this time")
     serve.add_argument("--known-devices", help="scoring: Parquet table of home devices for the first start")
     serve.add_argument("--database", type=json_file, help="persistence: JSON file with a JDBC url and its properties")
+    serve.add_argument("--from-end", action="store_true", help="on the first start, skip all messages so far")
+    serve.add_argument("--alert-partitions", type=int, default=1, help="outcomes, outages: partitions of the alerts topic")
+    serve.add_argument("--commits", help="takeover: Parquet table of the consumer groups' commits")
+    serve.add_argument("--groups", type=json_file, default={}, help="takeover: JSON file with fields of ServiceGroups")
     return parser
 
 
 def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
+    source = open_topics(spark, args.source, **args.kafka)
     deployment = Deployment(
-        source=open_topics(spark, args.source, **args.kafka),
+        source=source.from_end(args.progress) if args.from_end else source,
         destination=open_topics(spark, args.destination or args.source, **args.kafka),
         store=DataFolder(spark, args.store),
         progress=Progress(args.progress, args.interval),
@@ -96,6 +116,9 @@ def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
         since=args.since,
         known_devices=spark.read.parquet(args.known_devices) if args.known_devices else None,
         database=Database(spark, **args.database) if args.database else None,
+        commits=spark.read.parquet(args.commits) if args.commits else None,
+        groups=ServiceGroups(**args.groups),
+        alert_partitions=args.alert_partitions,
     )
     started = SERVICES[args.service](deployment)
     queries = started if isinstance(started, list) else [started]
@@ -108,11 +131,15 @@ def _serve(spark: SparkSession, args: argparse.Namespace) -> None:
             query.stop()
 
 
+def _stored(spark: SparkSession, args: argparse.Namespace) -> StoredEvents:
+    return Database(spark, **args.database).read_stored() if args.database else read_stored(spark, args.data)
+
+
 def _deliver(result: DataFrame, save: str | None) -> None:
     if save:
         result.write.parquet(save)
     else:
-        result.show(truncate=60)
+        result.show(25, truncate=60)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -128,7 +155,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         options = {option.name: getattr(args, option.name) for option in _job_options(args.job)}
         _deliver(JOBS[args.job](spark, args.data, **options), args.save)
     elif args.command == "sql":
-        read_stored(spark, args.data).register_views()
+        _stored(spark, args).register_views()
         _deliver(spark.sql(args.statement), args.save)
+    elif args.command == "reports":
+        _deliver(standard_reports(_stored(spark, args)), args.save)
+    elif args.command == "overdue":
+        _deliver(overdue_waits(spark, Progress(args.progress)), args.save)
     else:
         _serve(spark, args)

@@ -73,7 +73,7 @@ def frequent_fraud_patterns(transactions: DataFrame, verdicts: DataFrame, percen
 
 
 def learn_rules(
-    judged: DataFrame, policy: RiskPolicy = DEFAULT_RISK_POLICY, max_rules: int = 6, max_tests: int = 3
+    judged: DataFrame, policy: RiskPolicy = DEFAULT_RISK_POLICY, max_rules: int = 6, max_tests: int = 3, seed: int = 0
 ) -> DataFrame:
     """A short list of rules for the fraud that ``policy`` labels LOW, by sequential covering.
 
@@ -81,13 +81,13 @@ def learn_rules(
 
     A rule is worth having where it is more precise than the MEDIUM label, which already sends
     transactions to review. Each is the combination of up to ``max_tests`` tests that catches the
-    most remaining frauds beyond that rate, less a margin for chance. A quarter of the cards is held
-    out to show how the rule does on unseen ones. A rule's counts leave out rows that an earlier
-    rule took. Its points reach MEDIUM and rise towards HIGH with its precision.
+    most remaining frauds beyond that rate, less a margin for chance. A quarter of the cards, drawn by
+    ``seed``, is held out to show how the rule does on unseen ones. A rule's counts leave out rows that
+    an earlier rule took. Its points reach MEDIUM and rise towards HIGH with its precision.
     """
     groups = [f"tests_{number}" for number in range(len(_TESTS))]
     passed = [", ".join(f"IF({sql}, '{text}', '')" for text, sql in tests.items()) for tests in _TESTS]
-    split = judged.withColumn("holdout", Draws(0, "rules", "card_id").chance("holdout", 0.25))
+    split = judged.withColumn("holdout", Draws(seed, "rules", "card_id").chance("holdout", 0.25))
     described = split.where("risk_label != 'HIGH'").selectExpr(
         "is_fraud",
         "risk_label = 'LOW' AS missed",
@@ -95,8 +95,9 @@ def learn_rules(
         *(f"array_remove(array({texts}), '') AS {group}" for texts, group in zip(passed, groups)),
     )
     cells = materialize(verdicts_by(described, "missed", "holdout", *groups), "rule-cells")
-    all_missed, review_rate = cells.selectExpr(
+    all_missed, holdout_missed, review_rate = cells.selectExpr(
         "coalesce(sum(IF(missed, frauds, 0)), 0)",
+        "coalesce(sum(IF(missed AND holdout, frauds, 0)), 0)",
         "coalesce((sum(IF(missed OR holdout, 0, frauds)) + 1) / (sum(IF(missed OR holdout, 0, judged)) + 2), 0.5D)",
     ).first()
 
@@ -114,6 +115,7 @@ def learn_rules(
         "frauds / judged AS fraud_precision",
         "try_divide(holdout_frauds, holdout_judged) AS holdout_precision",
         f"try_divide(frauds + holdout_frauds, {all_missed}) AS missed_fraud_share",
+        f"try_divide(holdout_frauds, {holdout_missed}) AS holdout_missed_fraud_share",
     )
 
 

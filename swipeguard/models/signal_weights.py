@@ -13,6 +13,7 @@ from swipeguard.operators.evaluation import verdicts_by
 from swipeguard.sources.folders import materialize
 
 INTERCEPT = "INTERCEPT"
+MAX_STEPS = 200
 WEIGHTS_SCHEMA = "term STRING, coefficient DOUBLE, fired BIGINT"
 
 
@@ -38,15 +39,15 @@ def _newton(design: np.ndarray, totals: np.ndarray, frauds: np.ndarray) -> np.nd
     """Damped Newton steps. Moving no cell's log-odds by more than 1 guarantees that the loss falls."""
     penalty = np.diag([1.0] * len(SIGNAL_NAMES) + [0.0])
     weights = np.zeros(design.shape[1])
-    for _ in range(200):
+    for _ in range(MAX_STEPS):
         chance = 1 / (1 + np.exp(-design @ weights))
         gradient = design.T @ (totals * chance - frauds) + penalty @ weights
         curvature = (design.T * (totals * chance * (1 - chance))) @ design + penalty
         step = np.linalg.solve(curvature, gradient)
         weights -= step / max(1.0, np.abs(design @ step).max())
         if np.abs(step).max() < 1e-12:
-            break
-    return weights
+            return weights
+    raise ArithmeticError(f"the signal weights did not converge in {MAX_STEPS} steps")
 
 
 def fraud_probability(weights: DataFrame) -> Column | None:

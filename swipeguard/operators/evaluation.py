@@ -11,19 +11,22 @@ from swipeguard.functions import signals
 from swipeguard.functions.values import comma_joined
 from swipeguard.operators.events import union_all
 from swipeguard.operators.scoring import each_event_once, history_with_home_device, scorable, score_part, with_points
+from swipeguard.operators.sequences import Sequences, total
 from swipeguard.operators.skew import Salt, drop_hot_copies
 from swipeguard.policy import DEFAULT_RISK_POLICY, MAX_POINTS, RiskPolicy
 
+# Policies are compiled into the plan, in groups of this many that share one pass over the history.
+POLICIES_PER_PASS = 32
+
 
 def decided(verdicts: DataFrame) -> DataFrame:
     """``event_id`` and ``is_fraud`` of the closed cases."""
     return verdicts.where("is_fraud IS NOT NULL").select("event_id", "is_fraud")
 
 
-def _with_any_verdict(transactions: DataFrame, verdicts: DataFrame, *facts: Column) -> DataFrame:
-    """Some facts about each scorable event, and ``is_fraud`` where it is known. Only the facts are joined."""
-    rows = history_with_home_device(transactions).select("event_id", *facts)
-    return rows.join(decided(verdicts), "event_id", "left")
+def _with_any_verdict(events: DataFrame, verdicts: DataFrame, *facts: Column) -> DataFrame:
+    """Some facts about each event, and ``is_fraud`` where it is known. Only the facts are joined."""
+    return events.select("event_id", *facts).join(decided(verdicts), "event_id", "left")
 
 
 def judged_events(transactions: DataFrame, verdicts: DataFrame) -> DataFrame:
@@ -38,7 +41,7 @@ def judged_scores(transactions: DataFrame, verdicts: DataFrame, policy: RiskPoli
 
 
 def compare_policies(transactions: DataFrame, verdicts: DataFrame, policies: Mapping[int, RiskPolicy]) -> DataFrame:
-    """Labels, points, fraud flagged and honest customers blocked under each policy, in one pass."""
+    """Labels, points, fraud flagged and honest customers blocked under each of any number of policies."""
     measures = {
         "low": "label = 'LOW'",
         "medium": "label = 'MEDIUM'",
@@ -53,16 +56,21 @@ def compare_policies(transactions: DataFrame, verdicts: DataFrame, policies: Map
     if not policies:
         return every_policy.selectExpr("*", *(f"0L AS {name}" for name in measures))
 
+    events, entries = history_with_home_device(transactions), list(policies.items())
+    groups = (dict(entries[start : start + POLICIES_PER_PASS]) for start in range(0, len(entries), POLICIES_PER_PASS))
+    by_policy = (_counts_by_policy(events, verdicts, group) for group in groups)
+    return union_all([*by_policy, every_policy]).groupBy("policy_id").agg(*sums)
+
+
+def _counts_by_policy(events: DataFrame, verdicts: DataFrame, policies: Mapping[int, RiskPolicy]) -> DataFrame:
     points = F.array(*(signals.risk_points(signals.fired_signals(policy), policy) for policy in policies.values()))
-    rows = _with_any_verdict(transactions, verdicts, points.alias("all_points"))
-    alike = rows.groupBy("all_points", "is_fraud").count()
+    alike = _with_any_verdict(events, verdicts, points.alias("all_points")).groupBy("all_points", "is_fraud").count()
     results = []
     for index, (policy_id, policy) in enumerate(policies.items()):
         own = F.get("all_points", index)
         label = signals.risk_label(own, policy)
         results.append(F.struct(F.expr(f"{policy_id}L AS policy_id"), own.alias("points"), label.alias("label")))
-    by_policy = alike.select(F.inline(F.array(*results)), "is_fraud", "count")
-    return union_all([by_policy, every_policy]).groupBy("policy_id").agg(*sums)
+    return alike.select(F.inline(F.array(*results)), "is_fraud", "count")
 
 
 def label_changes(transactions: DataFrame, new: RiskPolicy, old: RiskPolicy = DEFAULT_RISK_POLICY) -> DataFrame:
@@ -103,7 +111,8 @@ def signal_combinations(transactions: DataFrame, verdicts: DataFrame) -> DataFra
     """How often each combination of the four signals fires and proves to be fraud, even if never."""
     flags = signals.SIGNAL_COLUMNS
     conditions = signals.fired_signals(DEFAULT_RISK_POLICY).values()
-    fired = _with_any_verdict(transactions, verdicts, *(fires.alias(flag) for fires, flag in zip(conditions, flags)))
+    facts = (fires.alias(flag) for fires, flag in zip(conditions, flags))
+    fired = _with_any_verdict(history_with_home_device(transactions), verdicts, *facts)
     every_combination = transactions.sparkSession.range(2 ** len(flags), numPartitions=1).selectExpr(
         *(f"bit_get(id, {bit}) = 1 AS {flag}" for bit, flag in enumerate(flags))
     )
@@ -123,15 +132,12 @@ def signal_combinations(transactions: DataFrame, verdicts: DataFrame) -> DataFra
 
 
 def ranking_quality(judged: DataFrame, *scores: str) -> DataFrame:
-    """The area under the ROC curve of each score column, whose values lie from 0 to 1.
-
-    Scores count as tied when equal to four decimals, which bounds the rows that are sorted.
-    """
-    pairs = ", ".join(f"'{name}', round(double({name}), 4)" for name in scores)
+    """The exact area under the ROC curve of each score column. ``judged`` is read several times."""
+    pairs = ", ".join(f"'{name}', double({name})" for name in scores)
     stacked = judged.selectExpr("is_fraud", f"stack({len(scores)}, {pairs}) AS (score_name, score)")
-    levels = verdicts_by(stacked, "score_name", "score").selectExpr(
-        "*", "sum(judged - frauds) OVER (PARTITION BY score_name ORDER BY score) - (judged - frauds) / 2 AS outranked"
-    )
+    in_order = Sequences.of(verdicts_by(stacked, "score_name", "score"), ["score_name"], ["score"])
+    levels = in_order.before(honest_below=total(F.expr("judged - frauds"))).rows
+    levels = levels.selectExpr("*", "honest_below + (judged - frauds) / 2 AS outranked")
     return levels.groupBy("score_name").agg(
         F.expr("sum(judged) AS judged"),
         F.expr("sum(frauds) AS frauds"),

@@ -27,8 +27,12 @@ def scorable(transactions: DataFrame) -> DataFrame:
 
 def unscorable(transactions: DataFrame) -> DataFrame:
     """The other rows, with the columns to blame in ``problems``."""
-    blamed = names_where({"amount": ~is_finite("amount"), "card_id": F.isnull("card_id")})
-    return transactions.where(f"({_SCORABLE}) IS NOT TRUE").withColumn("problems", F.array_join(blamed, ","))
+    return transactions.where(f"({_SCORABLE}) IS NOT TRUE").withColumn("problems", scoring_problems())
+
+
+def scoring_problems() -> Column:
+    """The columns that keep a row from being scored, comma-joined; empty if there are none."""
+    return F.array_join(names_where({"amount": ~is_finite("amount"), "card_id": F.isnull("card_id")}), ",")
 
 
 def home_devices(history: DataFrame, tie_break: str = "event_id") -> DataFrame:
@@ -136,7 +140,7 @@ def score_part(rows: DataFrame, history: DataFrame, policy: RiskPolicy, tie_brea
 
 
 def _scored_in(rows: DataFrame, history: DataFrame, policy: RiskPolicy) -> DataFrame:
-    if any("device_age" in signal.condition for signal in policy.extra_signals):
+    if policy.needs_device_age:
         rows = with_device_age(rows, history)
     return with_scores(rows, policy)
 

@@ -8,8 +8,8 @@ from swipeguard.operators import evaluation, scenarios
 from swipeguard.operators.scoring import each_event_once, score_transactions, with_home_device
 from swipeguard.policy import DEFAULT_RISK_POLICY, RiskPolicy
 from swipeguard.schemas import FORM_COLUMNS
-from swipeguard.sources.datasets import read_input, read_policies, read_transactions, read_verdicts
-from swipeguard.sources.folders import materialize
+from swipeguard.sources.datasets import as_policies, read_input, read_transactions, read_verdicts
+from swipeguard.sources.folders import Scratch
 
 _SHOWN = ("event_id", "transaction_timestamp", *FORM_COLUMNS)
 _WAS_PICKED = "size(patterns) > 0 AS injected"
@@ -54,21 +54,25 @@ def scenario_detection_rates(
     spark: SparkSession, data_dir: str, seed: int = 1, policy: RiskPolicy = DEFAULT_RISK_POLICY
 ) -> DataFrame:
     """Score the history with the fraud patterns overlaid, and count how each pattern is labelled."""
-    overlaid = materialize(_all_patterns(spark, data_dir, seed), "scenarios")
-    return scenarios.detection_rates(score_transactions(overlaid, policy))
+    with Scratch(spark, "scenarios") as scratch:
+        overlaid = scratch.table(_all_patterns(spark, data_dir, seed))
+        return scratch.result(scenarios.detection_rates(score_transactions(overlaid, policy)))
 
 
 def policy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the candidate policies by the work they cause and the fraud they catch."""
-    policies = read_policies(spark, data_dir)
+    policies = dict(as_policies(read_input(spark, data_dir, "risk_policies")))
     return evaluation.compare_policies(read_transactions(spark, data_dir), read_verdicts(spark, data_dir), policies)
 
 
 def rescore_changes(spark: SparkSession, data_dir: str, policy_id: int | None = None) -> DataFrame:
     """List the transactions that a candidate policy, by default the first, would label differently."""
-    policies = read_policies(spark, data_dir) or {None: DEFAULT_RISK_POLICY}
-    candidate = policies[min(policies) if policy_id is None else policy_id]
-    return evaluation.label_changes(read_transactions(spark, data_dir), candidate)
+    policies = read_input(spark, data_dir, "risk_policies")
+    wanted = policies.orderBy("policy_id") if policy_id is None else policies.where(policies.policy_id == policy_id)
+    found = [policy for _, policy in as_policies(wanted.limit(1))]
+    if policy_id is not None and not found:
+        raise ValueError(f"there is no policy {policy_id}")
+    return evaluation.label_changes(read_transactions(spark, data_dir), found[0] if found else DEFAULT_RISK_POLICY)
 
 
 def score_precision_recall(spark: SparkSession, data_dir: str, policy: RiskPolicy = DEFAULT_RISK_POLICY) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +13,10 @@ from swipeguard.models.features import card_context
 from swipeguard.operators.evaluation import decided, judged_scores, ranking_quality
 from swipeguard.operators.scoring import score_part, with_device_age
 from swipeguard.policy import DEFAULT_RISK_POLICY, RiskPolicy
-from swipeguard.session import in_parallel
+from swipeguard.sources import folders
 from swipeguard.sources.data_folder import DataFolder
-from swipeguard.sources.datasets import read_transactions, read_verdicts, table_path
-from swipeguard.sources.folders import materialize
+from swipeguard.sources.datasets import load_name, read_transactions, read_verdicts
+from swipeguard.sources.folders import Scratch
 
 _FITTED = "fitted"
 
@@ -46,34 +47,40 @@ def fraud_classifier(
     """Train on what was known at the cut-off and give every later transaction a fraud probability.
 
     Saves the model as ``fraud_model``, and in ``fraud_model_quality`` how well it and the rule
-    score rank the later verdicts.
+    score rank the later verdicts. A model already in ``output`` is used instead of training one.
     """
     folder = DataFolder.for_job(spark, output, "fraud-model")
     history, verdicts = read_transactions(spark, data_dir), read_verdicts(spark, data_dir)
-    context = materialize(card_context(history), "card-context")
-    model = classifier.fit_classifier(classifier.training_rows(context, verdicts, cutoff))
-    later = classifier.with_fraud_probability(context.where(F.col("transaction_timestamp") >= cutoff), model)
-
-    judged = score_part(later.join(decided(verdicts), "event_id"), history, DEFAULT_RISK_POLICY)
-    quality = ranking_quality(judged, "fraud_probability", "risk_score")
-    in_parallel(
-        spark,
-        lambda: model.write().session(spark).save(f"{folder.path}/fraud_model"),
-        lambda: quality.write.parquet(table_path(folder.path, "fraud_model_quality")),
-    )
-    return later.select("event_id", "card_id", "fraud_probability")
+    model_path = f"{folder.path}/fraud_model"
+    with Scratch(spark, "fraud-probabilities") as scratch:
+        context = scratch.table(card_context(history))
+        if folders.exists(spark, model_path):
+            model = PipelineModel.read().session(spark).load(model_path)
+        else:
+            model = classifier.fit_classifier(classifier.training_rows(context, verdicts, cutoff))
+            folders.write_once(spark, model.write().session(spark).save, model_path)
+        later = classifier.with_fraud_probability(context.where(F.col("transaction_timestamp") >= cutoff), model)
+
+        scores = ("fraud_probability", "risk_score")
+        judged = score_part(later.join(decided(verdicts), "event_id"), history, DEFAULT_RISK_POLICY)
+        quality = ranking_quality(scratch.table(judged.select("is_fraud", *scores)), *scores)
+        load = load_name(spark, data_dir, "card_transactions", "fraud_verdicts")
+        folder.table("fraud_model_quality", quality.schema.toDDL()).append(quality, load)
+        return scratch.result(later.select("event_id", "card_id", "fraud_probability"))
 
 
 def transaction_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rate each transaction by how rare its amount, place, hour and device are. Reads no verdicts."""
-    context = materialize(card_context(read_transactions(spark, data_dir)), "card-context")
-    return anomalies.with_anomaly_score(context).select("event_id", "card_id", "anomaly_score")
+    with Scratch(spark, "anomalies") as scratch:
+        context = scratch.table(card_context(read_transactions(spark, data_dir)))
+        return scratch.result(anomalies.with_anomaly_score(context).select("event_id", "card_id", "anomaly_score"))
 
 
 def card_segments(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Sort cards into four kinds of holder by their transaction types, and save the mean profiles."""
     cards, means = segments.segment_cards(read_transactions(spark, data_dir))
-    means.write.parquet(table_path(DataFolder.for_job(spark, output, "segments").path, "segment_profiles"))
+    profiles = DataFolder.for_job(spark, output, "segments").table("segment_profiles", means.schema.toDDL())
+    profiles.append(means, load_name(spark, data_dir, "card_transactions"))
     return cards
 
 
@@ -83,10 +90,14 @@ def fraud_pattern_mining(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_new_rules(
-    spark: SparkSession, data_dir: str, output: str | None = None, policy: RiskPolicy = DEFAULT_RISK_POLICY
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    policy: RiskPolicy = DEFAULT_RISK_POLICY,
+    seed: int = 0,
 ) -> DataFrame:
     """Propose and save a few extra signals, with SQL conditions and points, for fraud that is labelled LOW."""
     judged = with_device_age(_judged(spark, data_dir, policy), read_transactions(spark, data_dir))
-    rules = patterns.learn_rules(judged, policy)
+    rules = patterns.learn_rules(judged, policy, seed=seed)
     table = DataFolder.for_job(spark, output, "rules").table("learned_rules", rules.schema.toDDL())
     return table.read(table.append(rules)).drop("load")

@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from swipeguard.functions.values import comma_joined
 from swipeguard.operators import message_log
+from swipeguard.operators.consumers import ServiceGroups, consumer_lag
 from swipeguard.operators.events import decode, rejected
 from swipeguard.operators.scoring import each_event_once
 from swipeguard.schemas import ALERT, MESSAGE_POSITION, MESSAGE_SCHEMA, RISK_SCORE, TRANSACTION, EventType, Kind
 from swipeguard.sources.data_folder import DataFolder
-from swipeguard.sources.datasets import read_archive, read_transactions
+from swipeguard.sources.datasets import load_name, read_archive, read_input, read_transactions
+from swipeguard.sources.folders import write_once
 
 
 def shown_fields(event: EventType) -> list[Column | str]:
@@ -53,12 +55,16 @@ def rejected_messages(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 def replay_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Dump all topics as text under ``topic_dump``. A partition's files, by name, are in offset order."""
+    """Dump all topics as text under ``topic_dump``, once for each state of the archive.
+
+    A partition's files, by name, are in offset order.
+    """
     messages = read_archive(spark, data_dir)
     lines = message_log.text_lines(message_log.each_message_once(messages))
     in_order = lines.orderBy(*MESSAGE_POSITION).drop("msg_offset")
     folder = DataFolder.for_job(spark, output, "topic-dump")
-    in_order.write.partitionBy("topic", "msg_partition").text(f"{folder.path}/topic_dump")
+    dump = f"{folder.path}/topic_dump/load={load_name(spark, data_dir, 'topic_messages')}"
+    write_once(spark, in_order.write.partitionBy("topic", "msg_partition").text, dump)
     return message_log.numbered_lines(messages)
 
 
@@ -67,7 +73,8 @@ def export_transaction_messages(
 ) -> DataFrame:
     """Publish a history as messages keyed by card, in time order, and show what was written.
 
-    The messages go to the output folder's topics and, if given, on to ``destination``.
+    The messages go to the output folder's topics and, if given, on to ``destination``. A second run
+    publishes nothing unless the history has changed.
     """
     folder = DataFolder.for_job(spark, output, "export")
     history = read_transactions(spark, data_dir)
@@ -75,7 +82,8 @@ def export_transaction_messages(
     folder.rejected_transactions.insert_absent(rejected(without_card, "export"))
     events = each_event_once(history.where("card_id IS NOT NULL"))
     events = events.selectExpr("*", "transaction_timestamp IS NULL AS undated")
-    written = folder.publish(events, TRANSACTION, ["undated", "transaction_timestamp", "event_id"], destination)
+    load = load_name(spark, data_dir, "card_transactions")
+    written = folder.publish(events, TRANSACTION, ["undated", "transaction_timestamp", "event_id"], load, destination)
 
     as_written = [replace(f, kind=Kind.TEXT) if f.kind is Kind.TIME else f for f in TRANSACTION.fields_with_any_ids]
     return decode(written, as_written).selectExpr(
@@ -102,3 +110,9 @@ def partition_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the JSON keys and types that each topic carries in practice."""
     return message_log.payload_profile(read_archive(spark, data_dir))
+
+
+def consumer_group_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell from its committed position how far each consumer group is behind on each partition."""
+    commits = read_input(spark, data_dir, "consumer_commits")
+    return consumer_lag(commits, read_archive(spark, data_dir), ServiceGroups().topics)

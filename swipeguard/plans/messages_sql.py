@@ -103,3 +103,15 @@ PAYLOAD_SCHEMA_PROFILE = f"""
            count(*) AS messages, count(*) / min(in_topic) AS topic_share,
            min(appended_at) AS first_seen, max(appended_at) AS last_seen
     FROM events, json_each(event) entry GROUP BY ALL"""
+
+CONSUMER_GROUP_LAG = f"""
+    WITH logged AS (SELECT DISTINCT topic, msg_partition, msg_offset, appended_at FROM topic_messages)
+    SELECT group_id, topic, msg_partition, handled_offset, committed_at, max(msg_offset) AS last_offset,
+           max(msg_offset) - handled_offset AS offset_lag,
+           if(handled_offset IS NULL, NULL, count(*) FILTER (msg_offset > handled_offset)) AS pending_messages,
+           min(appended_at) FILTER (msg_offset > handled_offset) AS oldest_pending_at
+    FROM (SELECT group_id, topic FROM consumer_commits UNION {sql.SERVICE_TOPICS})
+    JOIN (SELECT topic, msg_partition FROM consumer_commits UNION SELECT topic, msg_partition FROM logged) USING (topic)
+    LEFT JOIN {sql.latest_commits()} USING (group_id, topic, msg_partition)
+    LEFT JOIN logged USING (topic, msg_partition)
+    GROUP BY group_id, topic, msg_partition, handled_offset, committed_at"""

@@ -13,16 +13,16 @@ from swipeguard.plans.learning import learn_signal_weights
 from swipeguard.plans.services import archive_feed, stored_feed
 from swipeguard.schemas import ALERT, EVENT_TYPES, RISK_SCORE, TRANSACTION, TRANSACTION_SCHEMA
 from swipeguard.sources.data_folder import DataFolder
-from swipeguard.sources.datasets import StoredEvents, read_stored, read_transactions
+from swipeguard.sources.datasets import StoredEvents, read_transactions
 from swipeguard.streaming import card_activity, cooldown, correlation, deduplication
 from swipeguard.streaming.replay import Feed, replay
 from swipeguard.streaming.scoring import start_scorer
 
 
 def _history_feed(folder: DataFolder, data_dir: str) -> Feed:
-    """The transactions in the order of their files' rows, so that late ones come late."""
+    """The transactions in the order of their files' rows, so that late ones come late and copies come too."""
     inbox = folder.table("arriving_transactions", TRANSACTION_SCHEMA)
-    return Feed(read_transactions(folder.spark, data_dir), inbox, F.col("_metadata.row_index"), ("event_id",))
+    return Feed(read_transactions(folder.spark, data_dir), inbox, F.col("_metadata.row_index"))
 
 
 def stream_deduplicate_transactions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -32,7 +32,11 @@ def stream_deduplicate_transactions(spark: SparkSession, data_dir: str, output:
     service = partial(deduplication.start_deduplication, folder.topics, passed, folder.rejected_messages)
     replay([archive_feed(folder, data_dir, TRANSACTION)], folder.path, service)
     return decode(passed.read(), TRANSACTION.pick("event_id")).selectExpr(
-        "lower(event_id) AS event_id", "msg_partition", "msg_offset", "appended_at", "string(msg_value) AS raw_event"
+        "lower(event_id) AS event_id",
+        "cause.msg_partition",
+        "cause.msg_offset",
+        "cause.appended_at",
+        "string(msg_value) AS raw_event",
     )
 
 
@@ -75,8 +79,7 @@ def stream_audit_trail(spark: SparkSession, data_dir: str, output: str | None =
     records = correlation.audit_records(folder)
     feeds = [stored_feed(folder, data_dir, event) for event in EVENT_TYPES]
     streams = StoredEvents(*(feed.inbox.read_stream() for feed in feeds))
-    service = partial(correlation.start_audit_records, streams, records, history=read_stored(spark, data_dir))
-    replay(feeds, folder.path, service)
+    replay(feeds, folder.path, partial(correlation.start_audit_records, streams, records))
     return records.read().drop("load")
 
 

@@ -5,12 +5,13 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swipeguard.functions.signals import SIGNAL_COLUMNS
 from swipeguard.functions.values import comma_joined
 from swipeguard.operators import scoring, storage
 from swipeguard.operators.alerting import build_alerts
-from swipeguard.operators.events import accepted, rejected, union_all
+from swipeguard.operators.events import accepted, rejected
 from swipeguard.operators.reports import AUDIT_COLUMNS, audit_trail
 from swipeguard.policy import DEFAULT_RISK_POLICY, RiskPolicy
 from swipeguard.schemas import EVENT_TYPES, TRANSACTION, EventType
@@ -72,7 +73,8 @@ def history_to_audit_report(
     folder = DataFolder.for_job(spark, output, "history-audit")
     history = read_transactions(spark, data_dir)
     checked = storage.check_events(history, TRANSACTION)
-    rejects = union_all([rejected(scoring.unscorable(history), "scoring"), rejected(checked, "storage")])
+    by_stage = F.create_map(F.lit("scoring"), scoring.scoring_problems(), F.lit("storage"), F.col("problems"))
+    rejects = checked.select(*history.columns, F.explode(by_stage).alias("stage", "problems")).where("problems != ''")
     storable = storage.first_spellings(accepted(checked), TRANSACTION)
 
     with cached(folder.stored(TRANSACTION).arrange(scoring.score_part(storable, history, policy))) as scored:
@@ -86,4 +88,4 @@ def history_to_audit_report(
             lambda: folder.rejected_transactions.insert_absent(rejects.dropDuplicates(["stage", "event_id"])),
             *(partial(store, event) for event in EVENT_TYPES),
         )
-    return audit_trail(folder.read_stored()).select(*AUDIT_COLUMNS)
+    return audit_trail(folder.read_stored(), one_to_one=True).select(*AUDIT_COLUMNS)

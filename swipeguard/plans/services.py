@@ -7,26 +7,29 @@ through ``python -m swipeguard serve``.
 
 from __future__ import annotations
 
-from contextlib import nullcontext
+from dataclasses import asdict
 from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from swipeguard.functions.values import comma_joined
+from swipeguard.functions.values import comma_joined, translate
+from swipeguard.operators.consumers import ServiceGroups
 from swipeguard.operators.events import decode, union_all
 from swipeguard.operators.reports import AUDIT_COLUMNS, audit_trail
 from swipeguard.plans.messages import shown_fields
-from swipeguard.schemas import ALERT, EVENT_TYPES, RISK_SCORE, TRANSACTION, EventType
+from swipeguard.schemas import ALERT, EVENT_TYPES, MESSAGE_POSITION, RISK_SCORE, TRANSACTION, EventType
 from swipeguard.session import in_parallel
 from swipeguard.sources.data_folder import DataFolder
-from swipeguard.sources.database import Database, in_process_database
+from swipeguard.sources.database import open_database
 from swipeguard.sources.datasets import read_archive, read_input, read_stored_table
 from swipeguard.sources.folders import materialize
-from swipeguard.streaming import alerting, correlation, persistence, scoring
+from swipeguard.streaming import alerting, correlation, outages, persistence, scoring
 from swipeguard.streaming.deployment import Deployment
 from swipeguard.streaming.replay import Feed, replay
+from swipeguard.streaming.runtime import Progress
 
 
 def archive_feed(folder: DataFolder, data_dir: str, *events: EventType) -> Feed:
@@ -42,9 +45,9 @@ def stored_feed(folder: DataFolder, data_dir: str, event: EventType) -> Feed:
 
 
 def _published(folder: DataFolder, event: EventType) -> DataFrame:
-    """The events on a topic, read back from their JSON, without the time at which they were stamped."""
+    """The events on a topic, read back from their JSON, by the position of their cause and without their time."""
     decoded = decode(folder.topics.read(event), event.fields_with_any_ids)
-    return decoded.select("msg_partition", "msg_offset", *shown_fields(event)).drop(event.time.column)
+    return decoded.select("cause.msg_partition", "cause.msg_offset", *shown_fields(event)).drop(event.time.column)
 
 
 def risk_scoring_service(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -97,8 +100,7 @@ def tail_alerts(
 ) -> DataFrame:
     """Follow the alerts topic from a point in time, and list the alerts as typed rows."""
     folder = DataFolder.for_job(spark, output, "tail")
-    typed = ", ".join(f"{field.column} {field.sql_type}" for field in ALERT.fields)
-    followed = folder.table("followed_alerts", f"msg_partition INT, msg_offset BIGINT, {typed}")
+    followed = alerting.followed_alerts(folder)
     service = partial(alerting.start_alert_tail, folder.topics, followed.append, folder.rejected_messages, since=since)
     replay([archive_feed(folder, data_dir, ALERT).since(since)], folder.path, service)
     return followed.read().select("msg_partition", "msg_offset", *shown_fields(ALERT))
@@ -120,7 +122,7 @@ def persist_to_database(
     ``url`` is a JDBC URL. A local session can do without one and uses a database in its own memory.
     """
     folder = DataFolder.for_job(spark, output, "database")
-    with nullcontext(Database(spark, url)) if url else in_process_database(spark) as database:
+    with open_database(spark, url) as database:
         service = partial(persistence.start_database_persistence, folder.topics, database, folder.rejected_messages)
         replay([archive_feed(folder, data_dir, *EVENT_TYPES)], folder.path, service)
         rows = union_all(
@@ -141,7 +143,7 @@ def detect_and_store_end_to_end(spark: SparkSession, data_dir: str, output: str
     folder = DataFolder.for_job(spark, output, "detection")
     feed, topics = archive_feed(folder, data_dir, TRANSACTION), folder.topics
     replay([feed], folder.path, lambda progress: Deployment(topics, topics, folder, progress).detection()[-1])
-    return audit_trail(folder.read_stored()).select(*AUDIT_COLUMNS)
+    return audit_trail(folder.read_stored(), one_to_one=True).select(*AUDIT_COLUMNS)
 
 
 def await_alerts_stream(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -153,3 +155,45 @@ def await_alerts_stream(spark: SparkSession, data_dir: str, output: str | None =
     progress = replay([transactions, archive_feed(folder, data_dir, ALERT)], folder.path, service)
     correlation.close_alert_waits(outcomes, progress)
     return outcomes.read().drop("load")
+
+
+def alert_outage_watch(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Stream transactions and alert messages side by side, and list the silences that stranded transactions."""
+    folder = DataFolder.for_job(spark, output, "outages")
+    transactions = stored_feed(folder, data_dir, TRANSACTION)
+    service = partial(outages.start_outage_watch, transactions.inbox.read_stream(), folder.topics, folder)
+    replay([transactions, archive_feed(folder, data_dir, ALERT)], folder.path, service)
+    return outages.outage_report(folder)
+
+
+def take_over_consumer_groups(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    hand_over: datetime = datetime(2026, 6, 28, tzinfo=timezone.utc),
+) -> DataFrame:
+    """Go on from where the three services' consumer groups stopped, and list what became of each message taken."""
+    folder, groups = DataFolder.for_job(spark, output, "takeover"), ServiceGroups()
+    published, commits = DataFolder(spark, f"{folder.path}/published").topics, read_input(spark, data_dir, "consumer_commits")
+    in_parallel(spark, *(partial(folder.copy_stored, data_dir, event) for event in EVENT_TYPES))
+
+    def work_off(progress: Progress) -> StreamingQuery:
+        queries = Deployment(folder.topics, published, folder, progress, since=hand_over, commits=commits).takeover()
+        in_parallel(spark, *(query.awaitTermination for query in queries))
+        return queries[-1]
+
+    replay([archive_feed(folder, data_dir, *EVENT_TYPES)], folder.path, work_off)
+
+    def answered(stage: str, cause: EventType, result: EventType, outcome: str) -> DataFrame:
+        return decode(published.read(result), result.pick(outcome)).selectExpr(
+            f"'{stage}' AS stage", f"'{cause.topic}' AS topic", "cause.*", f"{outcome} AS outcome"
+        )
+
+    outcomes = [
+        answered("scoring", TRANSACTION, RISK_SCORE, "risk_label"),
+        answered("alerting", RISK_SCORE, ALERT, "severity"),
+        alerting.skipped_risk_messages(folder).read().selectExpr("*", "'alerting' AS stage", "'skipped' AS outcome"),
+        folder.rejected_messages.read().where("stage != 'storage'").selectExpr("*", "'rejected' AS outcome"),
+        persistence.message_outcomes(folder).read().selectExpr("*", "'storage' AS stage"),
+    ]
+    return union_all(outcomes).select(translate("stage", asdict(groups)).alias("group_id"), *MESSAGE_POSITION, "outcome")

@@ -24,23 +24,25 @@ TAIL_ALERTS = f"""
     SELECT * EXCLUDE (malformed, missing_fields, bad_fields)
     FROM ({DECODE_ALERT_EVENTS} WHERE appended_at >= '2026-06-14 00:00:00+00') WHERE NOT malformed"""
 
-PERSISTENCE_SERVICE = " UNION ALL ".join(
-    [
-        *(
-            f"""
-            SELECT topic, msg_partition, msg_offset,
-                   CASE WHEN row_id IS NULL THEN 'rejected'
-                        WHEN row_id IN (SELECT {key} FROM stored_{name}) THEN 'duplicate'
-                        WHEN row_number() OVER (PARTITION BY row_id ORDER BY {sql.LOG_ORDER}) > 1 THEN 'duplicate'
-                        ELSE 'inserted' END AS outcome, row_id
-            FROM (SELECT *, if(problems = '', {key}, NULL) AS row_id FROM {sql.FOR_STORAGE[name]})"""
-            for name, key in sql.KEYS.items()
-        ),
+
+def _storage_outcomes(messages: dict[str, str]) -> str:
+    return " UNION ALL ".join(
         f"""
-        SELECT DISTINCT topic, msg_partition, msg_offset, 'skipped', NULL FROM topic_messages
-        WHERE topic NOT IN {tuple(sql.KEYS)}""",
-    ]
-)
+        SELECT topic, msg_partition, msg_offset,
+               CASE WHEN row_id IS NULL THEN 'rejected'
+                    WHEN row_id IN (SELECT {key} FROM stored_{name}) THEN 'duplicate'
+                    WHEN row_number() OVER (PARTITION BY row_id ORDER BY {sql.LOG_ORDER}) > 1 THEN 'duplicate'
+                    ELSE 'inserted' END AS outcome, row_id
+        FROM (SELECT *, if(problems = '', {key}, NULL) AS row_id FROM {messages[name]})"""
+        for name, key in sql.KEYS.items()
+    )
+
+
+PERSISTENCE_SERVICE = f"""
+    {_storage_outcomes(sql.FOR_STORAGE)}
+    UNION ALL
+    SELECT DISTINCT topic, msg_partition, msg_offset, 'skipped', NULL FROM topic_messages
+    WHERE topic NOT IN {tuple(sql.KEYS)}"""
 
 PERSIST_TO_DATABASE = f"""
     SELECT topic AS table_name, event_id AS row_id, event_id AS transaction_event_id, card_id, timestamp AS event_time
@@ -69,3 +71,41 @@ AWAIT_ALERTS_STREAM = f"""
       ON id = lower(event_id) AND appended_at >= transaction_timestamp
      AND appended_at < transaction_timestamp + INTERVAL 30 SECONDS
     QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY {sql.LOG_ORDER}) = 1"""
+
+ALERT_OUTAGE_WATCH = """
+    WITH times AS (SELECT appended_at FROM topic_messages WHERE topic = 'alerts' UNION SELECT '-infinity'::TIMESTAMPTZ),
+    silences AS (SELECT appended_at AS since, lead(appended_at) OVER (ORDER BY appended_at) AS resumed_at FROM times),
+    waits AS (SELECT *, transaction_timestamp + INTERVAL 30 SECONDS AS deadline FROM stored_transactions)
+    SELECT min(deadline) AS detected_at, if(isfinite(since), since, NULL) AS silent_from, resumed_at,
+           count(*) AS stranded_transactions, count(DISTINCT card_id) AS stranded_cards
+    FROM waits ASOF JOIN silences ON transaction_timestamp > since
+    WHERE deadline <= coalesce(resumed_at, (SELECT max(transaction_timestamp) FROM stored_transactions))
+    GROUP BY since, resumed_at"""
+
+_HAND_OVER = "'2026-06-28 00:00:00+00'"
+
+
+def _taken(messages: str, group: str, without_position: str = f"appended_at >= {_HAND_OVER}") -> str:
+    commits = sql.latest_commits(f"group_id = '{group}' AND committed_at < {_HAND_OVER}")
+    return f"""(
+        SELECT m.* FROM {messages} m LEFT JOIN {commits} USING (topic, msg_partition)
+        WHERE coalesce(msg_offset > handled_offset, {without_position}))"""
+
+
+_TO_SCORE = _taken(sql.FOR_SCORING, "risk-score-processor-group")
+_TO_STORE = {name: _taken(rows, "persistence-service-group", "true") for name, rows in sql.FOR_STORAGE.items()}
+_SCORED = sql.scored(sql.with_first_device(f"(SELECT * FROM {_TO_SCORE} WHERE problems = '')", sql.LOG_ORDER))
+
+TAKE_OVER_CONSUMER_GROUPS = f"""
+    SELECT 'risk-score-processor-group' AS group_id, topic, msg_partition, msg_offset, risk_label AS outcome
+    FROM {_SCORED}
+    UNION ALL
+    SELECT 'risk-score-processor-group', topic, msg_partition, msg_offset, 'rejected'
+    FROM {_TO_SCORE} WHERE problems != ''
+    UNION ALL
+    SELECT 'alert-service-group', topic, msg_partition, msg_offset,
+           CASE WHEN {sql.present("risk_label")} AND ({sql.KNOWN_LABEL}) IS NOT TRUE THEN 'skipped'
+                WHEN problems = '' THEN {sql.SEVERITY} ELSE 'rejected' END
+    FROM {_taken(sql.FOR_ALERTING, "alert-service-group")}
+    UNION ALL
+    SELECT 'persistence-service-group', * EXCLUDE (row_id) FROM ({_storage_outcomes(_TO_STORE)})"""

@@ -191,3 +191,16 @@ def storable_history(rows: str) -> str:
                 AND length(card_id) <= 50 AND coalesce(length(country), 0) <= 10
                 AND coalesce(length(device_id), 0) <= 50 AND try_cast(amount::VARCHAR AS DECIMAL(12,2)) IS NOT NULL
               QUALIFY row_number() OVER (PARTITION BY lower(event_id) ORDER BY event_id) = 1))"""
+
+
+SERVICE_TOPICS = """(
+    FROM (VALUES ('risk-score-processor-group', 'transactions'), ('alert-service-group', 'risk_scores'),
+                 ('persistence-service-group', 'transactions'), ('persistence-service-group', 'risk_scores'),
+                 ('persistence-service-group', 'alerts')) services(group_id, topic))"""
+
+
+def latest_commits(condition: str = "true") -> str:
+    return f"""(
+        SELECT * FROM consumer_commits WHERE {condition}
+        QUALIFY row_number() OVER (PARTITION BY group_id, topic, msg_partition
+                                   ORDER BY committed_at DESC, commit_id DESC) = 1)"""

@@ -1,6 +1,7 @@
 """Plain-SQL definitions of the results of the jobs in ``storage``."""
 
 from swipeguard.plans import shared_sql as sql
+from swipeguard.plans.reports_sql import AUDIT_TRAIL, RECENT_CRITICAL_ALERTS, TABLE_COUNTS
 
 
 def _loaded(topic: str, columns: str, new_rows: str) -> str:
@@ -33,3 +34,23 @@ LOAD_HISTORY_IF_ABSENT = _loaded(
     "event_id, card_id, transaction_timestamp, amount, country, device_id",
     sql.storable_history("card_transactions"),
 )
+
+_STANDARD_REPORTS = f"""
+    SELECT report, row_rank::INT AS row_rank, table_name, row_count, alert_id, event_id, card_id, amount, country,
+           risk_score, risk_label, severity, action, created_at
+    FROM (
+        SELECT 'table_counts' AS report, list_position({list(sql.KEYS)}, table_name) AS row_rank, *
+        FROM ({TABLE_COUNTS})
+        UNION ALL BY NAME
+        SELECT 'recent_critical_alerts' AS report, row_number() OVER (ORDER BY created_at DESC, alert_id) AS row_rank, *
+        FROM ({RECENT_CRITICAL_ALERTS})
+        UNION ALL BY NAME
+        SELECT 'recent_audit_trail' AS report, * EXCLUDE (alert_id),
+               row_number() OVER (ORDER BY transaction_timestamp DESC, event_id, risk_event_id, alert_id) AS row_rank
+        FROM ({AUDIT_TRAIL}))
+    WHERE row_rank <= 10"""
+
+REPORTS_FROM_DATABASE = f"""
+    WITH filled_transactions AS ({PERSIST_TRANSACTIONS}), filled_risk_scores AS ({PERSIST_RISK_SCORES}),
+         filled_alerts AS ({PERSIST_ALERTS})
+    {_STANDARD_REPORTS.replace("stored_", "filled_")}"""

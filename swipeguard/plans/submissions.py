@@ -10,7 +10,7 @@ from swipeguard.policy import DEFAULT_RISK_POLICY, RiskPolicy
 from swipeguard.schemas import FORM_COLUMNS, TRANSACTION
 from swipeguard.session import cached
 from swipeguard.sources.data_folder import DataFolder
-from swipeguard.sources.datasets import read_input
+from swipeguard.sources.datasets import load_name, read_input
 from swipeguard.sources.folders import materialize
 
 
@@ -36,7 +36,8 @@ def submit_transactions(
     with cached(_validated(spark, data_dir, "form_submissions", "submission_id")) as checked:
         folder.rejected_submissions.insert_absent(rejected(checked, "form"))
         events = submissions.stamp(accepted(checked))
-        written = folder.publish(events, TRANSACTION, ["submitted_at", "submission_id"], destination)
+        load = load_name(spark, data_dir, "form_submissions", "card_registry", "device_registry")
+        written = folder.publish(events, TRANSACTION, ["submitted_at", "submission_id"], load, destination)
 
     entries = read_input(spark, data_dir, "form_submissions").select("submission_id").distinct()
     published = decode(written, TRANSACTION.fields)

@@ -31,8 +31,8 @@ OUTCOME_BY_SEVERITY = {"INFO": "accepted", "WARNING": "review", "CRITICAL": "blo
 class Signal:
     """An additional scoring rule: a SQL condition and the points that it adds.
 
-    The condition sees a transaction's columns and ``home_device``. Where a history of
-    transactions is scored, but not in a stream, it may also use ``device_age``.
+    The condition sees a transaction's columns, ``home_device`` and ``device_age``, the seconds since
+    the card first used the device.
     """
 
     name: str
@@ -59,6 +59,10 @@ class RiskPolicy:
     high_from: int = 70
     extra_signals: tuple[Signal, ...] = ()
 
+    @property
+    def needs_device_age(self) -> bool:
+        return any("device_age" in signal.condition.lower() for signal in self.extra_signals)
+
 
 @dataclass(frozen=True)
 class Response:

@@ -60,6 +60,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partitions. One machine that has not set them needs no more than it has cores."""
+    is_unset = spark.conf.get("spark.sql.shuffle.partitions", None) is None
+    context = spark.sparkContext
+    return context.defaultParallelism if is_unset and is_local(context.master) else shuffle_partitions(spark)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings for the length of a block, then put the earlier ones back."""

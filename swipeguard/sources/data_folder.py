@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,8 +20,8 @@ from swipeguard.schemas import (
     TRANSACTION_SCHEMA,
     EventType,
 )
+from swipeguard.sources import folders
 from swipeguard.sources.datasets import StoredEvents, read_stored_table, table_path
-from swipeguard.sources.folders import work_folder
 from swipeguard.sources.tables import Table, UpsertTable
 from swipeguard.sources.topics import FileTopics, open_topics
 
@@ -36,7 +37,7 @@ class DataFolder:
     @classmethod
     def for_job(cls, spark: SparkSession, output: str | None, job: str) -> DataFolder:
         """The folder ``output``, or else a new one in the shared checkpoint folder."""
-        return cls(spark, str(output) if output else work_folder(spark, job))
+        return cls(spark, str(output) if output else folders.work_folder(spark, job))
 
     def table(self, name: str, schema: str, *key: str) -> Table:
         return Table(self.spark, table_path(self.path, name), schema, key)
@@ -63,13 +64,18 @@ class DataFolder:
         return StoredEvents(*(self.stored(event).read() for event in EVENT_TYPES))
 
     def publish(
-        self, events: DataFrame, event: EventType, order: Sequence[str], destination: str | None = None
+        self, events: DataFrame, event: EventType, order: Sequence[str], load: str, destination: str | None = None
     ) -> DataFrame:
-        """Write typed events to this folder's topics, send them on to ``destination``, and return the messages."""
-        load = self.topics.produce(events, event, order)
+        """Write typed events to this folder's topics, send them on to ``destination``, and return the messages.
+
+        A load of the same name is neither written nor sent a second time.
+        """
+        self.topics.produce(events, event, order, load)
         messages = self.topics.table.read(load)
-        if destination:
-            open_topics(self.spark, destination).forward(messages, load)
+        sent = f"{self.path}/_sent/{load}/{quote(destination or '', safe='')}"
+        if destination and not folders.exists(self.spark, sent):
+            open_topics(self.spark, destination).forward(messages, event, load)
+            folders.make_folder(self.spark, sent)
         return messages
 
     @property

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +10,7 @@ from pyspark.sql import functions as F
 
 from swipeguard.policy import RiskPolicy
 from swipeguard.schemas import EVENT_TYPES, MESSAGE_SCHEMA, SUBMISSION_SCHEMA, TRANSACTION_SCHEMA, EventType
-
-MAX_POLICIES = 256
+from swipeguard.sources.folders import fingerprint
 
 INPUT_SCHEMAS = {
     "card_transactions": TRANSACTION_SCHEMA,
@@ -22,6 +22,10 @@ INPUT_SCHEMAS = {
     "known_devices": "card_id STRING, device_id STRING",
     "card_inquiries": "inquiry_id BIGINT, card_id STRING, from_time TIMESTAMP, to_time TIMESTAMP",
     "fraud_verdicts": "event_id STRING, is_fraud BOOLEAN, decided_at TIMESTAMP",
+    "consumer_commits": (
+        "commit_id BIGINT, group_id STRING, topic STRING, msg_partition INT, committed_at TIMESTAMP, "
+        "handled_offset BIGINT"
+    ),
     "risk_policies": (
         "policy_id BIGINT, home_country STRING, high_amount_from DOUBLE, atm_amount_from DOUBLE, "
         "high_amount_points INT, foreign_points INT, new_device_points INT, atm_points INT, "
@@ -55,6 +59,11 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def load_name(spark: SparkSession, data_dir: str, *names: str) -> str:
+    """A name for what is made from some input tables. It stays the same until one of them changes."""
+    return f"job-{fingerprint(spark, *(table_path(data_dir, name) for name in names))}"
+
+
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "card_transactions")
 
@@ -77,9 +86,7 @@ def read_stored(spark: SparkSession, data_dir: str) -> StoredEvents:
     return StoredEvents(*(read_stored_table(spark, data_dir, event) for event in EVENT_TYPES))
 
 
-def read_policies(spark: SparkSession, data_dir: str) -> dict[int, RiskPolicy]:
-    """The candidate policies by id. They are settings and become constants of the query plan."""
-    rows = read_input(spark, data_dir, "risk_policies").take(MAX_POLICIES + 1)
-    if len(rows) > MAX_POLICIES:
-        raise ValueError(f"risk_policies has more than {MAX_POLICIES} rows; compare them in several runs")
-    return {values.pop("policy_id"): RiskPolicy(**values) for values in (row.asDict() for row in rows)}
+def as_policies(rows: DataFrame) -> Iterator[tuple[int, RiskPolicy]]:
+    """Rows of ``risk_policies`` with their ids. They are settings and become constants of a query plan."""
+    for values in (row.asDict() for row in rows.toLocalIterator()):
+        yield values.pop("policy_id"), RiskPolicy(**values)

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextlib import closing
+from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from swipeguard.session import is_local, settings
 
@@ -36,6 +41,20 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def file_times(spark: SparkSession, path: str) -> dict[str, int]:
+    """When each data file in a folder was written, in milliseconds, by path and in order of name."""
+    file_system, location = _locate(spark, path)
+    files = [status for status in file_system.listStatus(location) if status.getPath().getName()[0] not in "._"]
+    return dict(sorted((status.getPath().toString(), status.getModificationTime()) for status in files))
+
+
+def date_files_in_order(spark: SparkSession, path: str, first: int) -> None:
+    """Give a new folder's files the times ``first``, ``first + 1`` and so on, which a file stream follows."""
+    for time, file in enumerate(file_times(spark, path), first):
+        file_system, location = _locate(spark, file)
+        file_system.setTimes(location, time, -1)
+
+
 def publish_folder(spark: SparkSession, finished: str, path: str) -> None:
     """Give a finished folder its final name, so that readers see all of it or none."""
     file_system, target = _locate(spark, path)
@@ -43,8 +62,8 @@ def publish_folder(spark: SparkSession, finished: str, path: str) -> None:
         raise OSError(f"cannot publish {finished} as {path}")
 
 
-def write_once(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
-    """Write ``path`` unless it is there already.
+def write_once(spark: SparkSession, save: Callable[[str], object], path: str) -> None:
+    """Have ``save`` write ``path``, unless it is there already.
 
     The files go to a hidden sibling that is renamed when complete, so a run that was cut off
     leaves nothing that a reader or a rerun would mistake for a result.
@@ -52,10 +71,43 @@ def write_once(spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
     if exists(spark, path):
         return
     pending = f"{_locate(spark, path)[1].getParent().toString() or '.'}/_pending-{uuid.uuid4().hex}"
-    writer.save(pending)
+    save(pending)
     publish_folder(spark, pending, path)
 
 
+def write_note(spark: SparkSession, path: str, value: object) -> None:
+    """Save a few values as a JSON file, unless there is one. This needs no Spark job."""
+
+    def save(pending: str) -> None:
+        file_system, location = _locate(spark, pending)
+        with closing(file_system.create(location, False)) as file:
+            file.write(bytearray(json.dumps(value).encode()))
+
+    write_once(spark, save, path)
+
+
+def read_note(spark: SparkSession, path: str) -> Any:
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as file:
+        return json.loads(bytes(file.readAllBytes()))
+
+
+def lasting_note(spark: SparkSession, path: str, make: Callable[[], object]) -> Any:
+    """What ``make`` returned the first time that this note was asked for."""
+    if not exists(spark, path):
+        write_note(spark, path, make())
+    return read_note(spark, path)
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A name for the present state of some files or folders, from their paths, sizes and times."""
+    states = []
+    for file_system, location in (_locate(spark, path) for path in paths):
+        status, content = file_system.getFileStatus(location), file_system.getContentSummary(location)
+        states.append((status.getPath().toString(), status.getModificationTime(), content.getLength()))
+    return hashlib.sha256(repr(states).encode()).hexdigest()[:32]
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
     context = spark.sparkContext

@@ -52,11 +52,11 @@ class Table:
         reader = self.spark.read.schema(f"{self.schema}, {partitions}").option("basePath", self.path)
         return reader.parquet(self.load_path(load) if load else self.path)
 
-    def read_stream(self) -> DataFrame:
-        """All present and future rows. A micro-batch takes whole loads, so their order is kept."""
+    def read_stream(self, bytes_per_batch: int | None = None) -> DataFrame:
+        """All present and future rows. A micro-batch takes all new loads, or their oldest files up to a size."""
         self.create()
         reader = self.spark.readStream.schema(self.schema).options(recursiveFileLookup="true", maxFileAge="36500d")
-        return reader.parquet(self.path)
+        return (reader.option("maxBytesPerTrigger", bytes_per_batch) if bytes_per_batch else reader).parquet(self.path)
 
     def append(self, rows: DataFrame, load: str | None = None, arranged: bool = False) -> str:
         """Add the rows as a load, unless the table has a load of that name. Returns the name."""
@@ -66,7 +66,7 @@ class Table:
         if self.dated_by:
             dated = (rows if arranged else self.arrange(rows)).withColumn("event_date", utc_date(self.dated_by))
             writer = dated.sortWithinPartitions("event_date", *self.sorted_by).write.partitionBy("event_date")
-        folders.write_once(self.spark, writer.format("parquet"), self.load_path(load))
+        folders.write_once(self.spark, writer.parquet, self.load_path(load))
         return load
 
     def arrange(self, rows: DataFrame) -> DataFrame:

@@ -2,73 +2,126 @@
 
 from __future__ import annotations
 
+import json
+import time
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import datetime
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from swipeguard.functions.values import translate
 from swipeguard.operators.events import encode
 from swipeguard.operators.skew import drop_copies
 from swipeguard.schemas import EVENT_TYPES, LOG_ORDER, MESSAGE_POSITION, MESSAGE_SCHEMA, EventType
+from swipeguard.session import shuffle_partitions
+from swipeguard.sources import folders
 from swipeguard.sources.tables import Table
 
+# What is published into a folder counts from here, far above the offsets of archived messages.
+FIRST_OWN_OFFSET = 2**48
+BYTES_PER_CORE_AND_BATCH = 2**27
+
+# ``monotonically_increasing_id`` leaves this much room for the rows of each task.
+_OFFSETS_PER_TASK = 2**33
+_CAUSE = "cause STRUCT<appended_at: TIMESTAMP, msg_partition: INT, msg_offset: BIGINT>"
+
+# By topic and partition, the offset of the last message that is handled already.
+Positions = Mapping[tuple[str, int], int]
+
 
 class Topics(Protocol):
     def read(self, *events: EventType) -> DataFrame:
         """Every message so far on the events' topics, or on all topics."""
 
     def read_stream(self, *events: EventType, since: datetime | None = None) -> DataFrame:
-        """The messages as a stream, leaving out those appended before ``since``."""
+        """The messages as a stream. Partitions without a handled position skip those appended before ``since``."""
+
+    def after(self, handled: Positions) -> Topics:
+        """The same topics, for a stream that goes on above the given positions."""
 
-    def forward(self, messages: DataFrame, load: str) -> None:
-        """Send one load of messages. Each row has the position of the message that it was made from."""
+    def from_end(self, location: str) -> Topics:
+        """The same topics, for a stream with progress in ``location`` that skips what precedes its first start."""
+
+    def forward(self, messages: DataFrame, event: EventType, load: str) -> None:
+        """Send one load of messages to the event's topic. Each row has the position of the message that caused it."""
 
 
 @dataclass(frozen=True)
 class FileTopics:
     """Topics as one Parquet table, for replays and for running without a broker.
 
-    A forwarded message keeps the partition, offset and time of the message that caused it, so the
-    log order carries over from stage to stage. Like a broker, the table holds each position once.
-    Where other programs fill it and rows may repeat, ``repeats`` drops the copies on reading, for
-    which a stream remembers every position.
+    Like a broker, it gives each published message an offset and an append time of its own. Only one
+    program at a time may publish to a topic. Where other programs fill the folder and rows may
+    repeat, ``repeats`` drops the copies on reading, for which a stream remembers every position.
+
+    With ``bytes_per_batch``, a stream works off a backlog in several batches, oldest files first.
+    Published files are dated in log order, so that this keeps the order of their messages.
     """
 
     spark: SparkSession
     path: str
     partitions: int = 3
     repeats: bool = False
+    bytes_per_batch: int | None = None
+    handled: Positions = field(default_factory=dict, compare=False)
+    files_after: int | None = field(default=None, compare=False)
 
     @property
     def table(self) -> Table:
-        return Table(self.spark, self.path, MESSAGE_SCHEMA, MESSAGE_POSITION)
+        return Table(self.spark, self.path, f"{MESSAGE_SCHEMA}, {_CAUSE}", MESSAGE_POSITION)
 
     def read(self, *events: EventType) -> DataFrame:
+        """The messages so far. A forwarded one has the position of the message that caused it as ``cause``."""
         return self._of_topics(self.table.read().drop("load"), events)
 
     def read_stream(self, *events: EventType, since: datetime | None = None) -> DataFrame:
-        messages = self._of_topics(self.table.read_stream(), events)
-        return messages if since is None else messages.where(F.col("appended_at") >= since)
-
-    def produce(self, events: DataFrame, event: EventType, order: Sequence[str]) -> str:
-        """Append typed events as JSON keyed by card, and return the load's name.
-
-        A card's events share a partition. Offsets rise in the given order and may leave gaps.
-        """
-        first = self.read().selectExpr("coalesce(max(msg_offset) + 1, 0)").first()[0] if self.table.loads() else 0
-        positions = {
-            "msg_partition": F.pmod(F.hash("card_id"), self.partitions),
-            "msg_offset": F.monotonically_increasing_id() + first,
-            "appended_at": F.current_timestamp(),
-        }
-        return self.table.append(encode(events.orderBy(*order).withColumns(positions), event))
-
-    def forward(self, messages: DataFrame, load: str) -> None:
-        self.table.append(messages, load)
+        messages = self.table.read_stream(self.bytes_per_batch)
+        if self.files_after is not None:
+            messages = messages.where(F.unix_millis("_metadata.file_modification_time") > self.files_after)
+        return self._of_topics(_unhandled(messages.drop("cause"), self.handled, since), events)
+
+    def after(self, handled: Positions) -> FileTopics:
+        return replace(self, handled=handled)
+
+    def from_end(self, location: str) -> FileTopics:
+        def newest_file() -> int | None:
+            return self.table.read().selectExpr("max(unix_millis(_metadata.file_modification_time))").first()[0]
+
+        return replace(self, files_after=folders.lasting_note(self.spark, f"{location}/start", newest_file))
+
+    def produce(self, events: DataFrame, event: EventType, order: Sequence[str], load: str) -> None:
+        """Publish typed events, in the given order, as JSON keyed by card. A card's events share a partition."""
+        placed = events.orderBy(*order).withColumn("msg_partition", F.pmod(F.hash("card_id"), self.partitions))
+        self._publish(encode(placed, event), event, load)
+
+    def forward(self, messages: DataFrame, event: EventType, load: str) -> None:
+        """Publish on one partition, in the log order of the causes, which so carries over from stage to stage."""
+        caused = messages.select("topic", "msg_key", "msg_value", *LOG_ORDER).orderBy(*LOG_ORDER)
+        self._publish(caused.withColumns({"cause": F.struct(*LOG_ORDER), "msg_partition": F.lit(0)}), event, load)
+
+    def _publish(self, in_order: DataFrame, event: EventType, load: str) -> None:
+        def save(path: str) -> None:
+            first_offset, millis = self._reserve(event, shuffle_partitions(in_order.sparkSession))
+            own = {
+                "msg_offset": F.monotonically_increasing_id() + first_offset,
+                "appended_at": F.timestamp_millis(F.lit(millis)),
+            }
+            in_order.withColumns(own).to(StructType.fromDDL(self.table.schema)).write.parquet(path)
+            folders.date_files_in_order(self.spark, path, millis)
+
+        folders.write_once(self.spark, save, self.table.load_path(load))
+
+    def _reserve(self, event: EventType, tasks: int) -> tuple[int, int]:
+        """The first offset and the append time of a load. Both rise with each load, even if the clock goes back."""
+        marks = f"{self.path}/_reserved/{event.topic}"
+        offset, millis = map(int, max(folders.list_names(self.spark, marks), default=f"{FIRST_OWN_OFFSET}-0").split("-"))
+        millis = max(millis, time.time_ns() // 10**6)
+        folders.make_folder(self.spark, f"{marks}/{offset + tasks * _OFFSETS_PER_TASK:019d}-{millis + tasks}")
+        return offset, millis
 
     def _of_topics(self, messages: DataFrame, events: Sequence[EventType]) -> DataFrame:
         if events:
@@ -82,7 +135,9 @@ class KafkaTopics:
 
     ``names`` maps ``transactions``, ``risk_scores`` and ``alerts`` to the cluster's own names
     where those differ. ``start`` says where a stream without saved progress begins. ``options``
-    go to the connector as they are, for security settings and the like.
+    go to the connector as they are, for security settings and the like. To go on from ``handled``
+    positions, the connector must be told of every partition, so give a topic's number of
+    ``partitions`` if its last ones have no position.
 
     Kafka orders only what one producer sends, so with ``keep_order`` a card's messages leave from
     one task. The card's partition takes them one after another in any case. Without it they are
@@ -92,29 +147,46 @@ class KafkaTopics:
     spark: SparkSession
     servers: str
     names: Mapping[str, str] = field(default_factory=dict)
-    start: str = "earliest"
+    start: str = field(default="earliest", compare=False)
     messages_per_batch: int = 10_000_000
     keep_order: bool = True
     options: Mapping[str, str] = field(default_factory=dict)
+    partitions: Mapping[str, int] = field(default_factory=dict)
+    handled: Positions = field(default_factory=dict, compare=False)
 
     def read(self, *events: EventType) -> DataFrame:
         return self._messages(self.spark.read.format("kafka").options(**self._subscription(events)).load())
 
     def read_stream(self, *events: EventType, since: datetime | None = None) -> DataFrame:
         options = self._subscription(events) | {"maxOffsetsPerTrigger": str(self.messages_per_batch)}
-        if since is None:
+        if self.handled:
+            options["startingOffsets"] = json.dumps(dict(map(self._next_offsets, events or EVENT_TYPES)))
+        elif since is None:
             options["startingOffsets"] = self.start
         else:
             options["startingTimestamp"] = str(int(since.timestamp() * 1000))
             options["startingOffsetsByTimestampStrategy"] = "latest"
-        return self._messages(self.spark.readStream.format("kafka").options(**options).load())
+        messages = self._messages(self.spark.readStream.format("kafka").options(**options).load())
+        return _unhandled(messages, self.handled, since)
+
+    def after(self, handled: Positions) -> KafkaTopics:
+        return replace(self, handled=handled)
+
+    def from_end(self, location: str) -> KafkaTopics:
+        return replace(self, start="latest")
 
-    def forward(self, messages: DataFrame, load: str) -> None:
+    def forward(self, messages: DataFrame, event: EventType, load: str) -> None:
         if self.keep_order:
             messages = messages.repartition("msg_key").sortWithinPartitions(*LOG_ORDER)
         records = messages.select(_renamed(self.names), "msg_key", "msg_value").toDF("topic", "key", "value")
         records.write.format("kafka").options(**self._connection()).mode("append").save()
 
+    def _next_offsets(self, event: EventType) -> tuple[str, dict[int, int]]:
+        """A topic's name on the cluster and where each partition starts; the connector reads -2 as its beginning."""
+        known = {partition: offset + 1 for (topic, partition), offset in self.handled.items() if topic == event.topic}
+        count = self.partitions.get(event.topic, max(known, default=0) + 1)
+        return self.names.get(event.topic, event.topic), {number: known.get(number, -2) for number in range(count)}
+
     def _connection(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, **self.options}
 
@@ -138,7 +210,16 @@ def open_topics(spark: SparkSession, address: str, **kafka_settings) -> Topics:
     """The topics at ``kafka://host:port[,host:port]``, or else in the folder that ``address`` names."""
     if address.startswith("kafka://"):
         return KafkaTopics(spark, address.removeprefix("kafka://"), **kafka_settings)
-    return FileTopics(spark, address, repeats=True)
+    bytes_per_batch = BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
+    return FileTopics(spark, address, repeats=True, bytes_per_batch=bytes_per_batch)
+
+
+def _unhandled(messages: DataFrame, handled: Positions, since: datetime | None) -> DataFrame:
+    above = [
+        F.when((F.col("topic") == topic) & (F.col("msg_partition") == partition), F.col("msg_offset") > offset)
+        for (topic, partition), offset in handled.items()
+    ]
+    return messages.where(F.coalesce(*above, F.lit(True) if since is None else F.col("appended_at") >= since))
 
 
 def _renamed(names: Mapping[str, str]) -> Column:

@@ -7,11 +7,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from swipeguard.operators.alerting import build_alerts, check_for_alerting
+from swipeguard.operators.alerting import build_alerts, concerns_alerting
 from swipeguard.operators.events import accepted, decode, encode, rejected
 from swipeguard.policy import DEFAULT_ALERT_POLICY, AlertPolicy
-from swipeguard.schemas import ALERT, RISK_SCORE
+from swipeguard.schemas import ALERT, ALERTING_FIELDS, RISK_SCORE
 from swipeguard.session import in_parallel
+from swipeguard.sources.data_folder import DataFolder
 from swipeguard.sources.tables import Table
 from swipeguard.sources.topics import Topics
 from swipeguard.streaming.runtime import BatchHandler, Progress, start
@@ -23,17 +24,34 @@ def start_alerting(
     quarantine: Table,
     progress: Progress,
     policy: AlertPolicy = DEFAULT_ALERT_POLICY,
+    since: datetime | None = None,
+    skipped: Table | None = None,
 ) -> StreamingQuery:
-    """Publish an alert, keyed by card, for every risk message with a known label. Keeps no state."""
+    """Publish an alert, keyed by card, for every risk message with a known label. Keeps no state.
 
-    def alert_batch(checked: DataFrame, load: str) -> None:
+    Messages with other labels are passed over, and listed in ``skipped`` if that is given.
+    """
+
+    def alert_batch(decoded: DataFrame, load: str) -> None:
+        concerns = concerns_alerting(policy).eqNullSafe(True)
+        checked = decoded.where(concerns)
         in_parallel(
-            checked.sparkSession,
-            lambda: destination.forward(encode(build_alerts(accepted(checked), policy), ALERT), load),
+            decoded.sparkSession,
+            lambda: destination.forward(encode(build_alerts(accepted(checked), policy), ALERT), ALERT, load),
             lambda: quarantine.append(rejected(checked, "alerting"), load),
+            lambda: skipped and skipped.append(decoded.where(~concerns), load),
         )
 
-    return start(check_for_alerting(source.read_stream(RISK_SCORE), policy), progress, alert_batch)
+    return start(decode(source.read_stream(RISK_SCORE, since=since), ALERTING_FIELDS), progress, alert_batch)
+
+
+def skipped_risk_messages(folder: DataFolder) -> Table:
+    return folder.table("skipped_risk_messages", "topic STRING, msg_partition INT, msg_offset BIGINT, risk_label STRING")
+
+
+def followed_alerts(folder: DataFolder) -> Table:
+    typed = ", ".join(f"{field.column} {field.sql_type}" for field in ALERT.fields)
+    return folder.table("followed_alerts", f"msg_partition INT, msg_offset BIGINT, {typed}")
 
 
 def start_alert_tail(

@@ -6,24 +6,28 @@ up the same for any order of arrival.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from swipeguard.functions.signals import foreign_country
-from swipeguard.functions.times import MINUTE, shifted
-from swipeguard.operators.events import union_all
+from swipeguard.functions.times import MINUTE
 from swipeguard.operators.scoring import each_event_once, scorable
-from swipeguard.operators.sequences import Sequences, with_session_start
+from swipeguard.operators.skew import combine_in_tasks
 from swipeguard.policy import DEFAULT_RISK_POLICY
-from swipeguard.session import cached, in_parallel
 from swipeguard.sources.data_folder import DataFolder
 from swipeguard.sources.tables import UpsertTable
 from swipeguard.streaming.runtime import Progress, start
 
-_SESSION_SCHEMA = (
-    "card_id STRING, started_at TIMESTAMP, ended_at TIMESTAMP, transaction_count BIGINT, total_amount DOUBLE"
-)
+_TOTALS = "transaction_count BIGINT, total_amount DOUBLE, device_count BIGINT"
+_CHANGE_SCHEMA = f"card_id STRING, started BIGINT, ended BIGINT, {_TOTALS}"
+_SHARE = np.dtype([("started", "<i8"), ("ended", "<i8"), ("device", "<i8"), ("count", "<i8"), ("amount", "<f8")])
+_NO_DEVICE = 0
 
 
 def _timed_events(transactions: DataFrame, max_delay: str | None = None) -> DataFrame:
@@ -67,7 +71,8 @@ def start_busy_windows(
 
 
 def card_sessions(folder: DataFolder) -> UpsertTable:
-    return folder.upsert_table("card_sessions", f"{_SESSION_SCHEMA}, device_count BIGINT", "card_id", "started_at")
+    schema = f"card_id STRING, started_at TIMESTAMP, ended_at TIMESTAMP, {_TOTALS}"
+    return folder.upsert_table("card_sessions", schema, "card_id", "started_at")
 
 
 def start_card_sessions(
@@ -75,52 +80,57 @@ def start_card_sessions(
 ) -> StreamingQuery:
     """Keep each card's sessions: runs of transactions at most ``gap`` microseconds apart.
 
-    Spark's session windows cannot report updates, so sessions are kept in a table, one share per
-    device to count devices exactly. A batch merges its rows with the sessions that they can reach,
-    and replaces those.
+    Spark's session windows cannot report updates, so the state store holds each card's sessions, one
+    share per device to count devices exactly. Tasks first combine a card's transactions within each
+    stretch of one gap, so a busy card sends few rows. Only sessions that change are written.
     """
-    share_schema, share_key = f"{_SESSION_SCHEMA}, device_id STRING", (*sessions.key, "device_id")
-    shares = UpsertTable(sessions.spark, f"{progress.location}/shares", share_schema, share_key)
-    totals = [
-        F.max("ended_at").alias("ended_at"),
-        F.sum("transaction_count").alias("transaction_count"),
-        F.sum("total_amount").alias("total_amount"),
-    ]
-
-    def merge_batch(arrived: DataFrame, load: str) -> None:
-        reach = arrived.groupBy(F.col("card_id").alias("card")).agg(
-            shifted(F.min("started_at"), -gap).alias("reach_from"), shifted(F.max("ended_at"), gap).alias("reach_to")
-        )
-        earliest = arrived.agg(F.unix_micros(F.min("started_at"))).first()[0] - gap
-
-        def in_reach(versions: DataFrame) -> DataFrame:
-            overlaps = F.expr("card_id = card AND ended_at >= reach_from AND started_at <= reach_to")
-            return versions.where(f"ended_at >= timestamp_micros({earliest})").join(reach, overlaps, "left_semi")
-
-        with cached(union_all([arrived, shares.read(before=load, among=in_reach)])) as spans:
-            in_order = Sequences.of(spans, ["card_id"], ["started_at", "device_id", "event_id"])
-            placed = with_session_start(in_order, "started_at", "ended_at", gap)
-            by_device = placed.groupBy("card_id", F.col("session_start").alias("started_at"), "device_id")
-            replaced = spans.where("event_id IS NULL")
-            with cached(by_device.agg(*totals)) as merged:
-                whole = merged.groupBy(*sessions.key).agg(*totals, F.count("device_id").alias("device_count"))
-                ends = whole.select(*sessions.key, "ended_at")
-                in_parallel(
-                    arrived.sparkSession,
-                    lambda: sessions.upsert(whole, load, replaced.select(*sessions.key)),
-                    lambda: shares.upsert(merged.drop("ended_at").join(ends, list(sessions.key)), load, replaced),
-                )
+
+    def merge(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        known = np.frombuffer(state.get[0] if state.exists else b"", _SHARE)
+        arrived = (np.rec.fromarrays([part[name] for name in _SHARE.names], _SHARE) for part in parts)
+        shares = np.concatenate([known, *arrived])
+        in_time = np.argsort(shares["started"])
+        shares, is_new = shares[in_time], in_time >= len(known)
+        opens = np.concatenate(([True], shares["started"][1:] > np.maximum.accumulate(shares["ended"])[:-1] + gap))
+        firsts, session = np.flatnonzero(opens), opens.cumsum() - 1
+        started, ended = shares["started"][firsts], np.maximum.reduceat(shares["ended"], firsts)
+
+        pairs, share = np.unique(np.column_stack((session, shares["device"])), axis=0, return_inverse=True)
+        (of_session, devices), share = pairs.T, share.ravel()
+        sums = (np.bincount(share, shares[name]) for name in ("count", "amount"))
+        state.update((np.rec.fromarrays([started[of_session], ended[of_session], devices, *sums], _SHARE).tobytes(),))
+
+        changed, gone = np.logical_or.reduceat(is_new, firsts), np.setdiff1d(known["started"], started)
+        totals = {
+            "ended": ended,
+            "transaction_count": np.add.reduceat(shares["count"], firsts),
+            "total_amount": np.add.reduceat(shares["amount"], firsts),
+            "device_count": np.bincount(of_session[devices != _NO_DEVICE], minlength=len(firsts)),
+        }
+        # A session that was merged into another is reported with no transactions.
+        columns = {name: np.append(values[changed], np.zeros_like(gone)) for name, values in totals.items()}
+        yield pd.DataFrame({"card_id": key[0], "started": np.append(started[changed], gone), **columns})
+
+    def write_batch(changes: DataFrame, load: str) -> None:
+        changes = changes.withColumns({f"{end}_at": F.timestamp_micros(end) for end in ("started", "ended")})
+        sessions.upsert(changes.where("transaction_count > 0"), load, changes.where("transaction_count = 0"))
 
     spans = _timed_events(transactions).selectExpr(
         "card_id",
-        "event_id",
-        "device_id",
-        "transaction_timestamp AS started_at",
-        "transaction_timestamp AS ended_at",
-        "1L AS transaction_count",
-        "amount AS total_amount",
+        f"IF(device_id IS NULL, {_NO_DEVICE}, xxhash64(device_id)) AS device",
+        "unix_micros(transaction_timestamp) AS started",
+        "started AS ended",
+        f"started - pmod(started, {gap + 1}) AS stretch",
+        "1L AS count",
+        "amount",
+    )
+    folds = {"started": "min", "ended": "max", "count": "sum", "amount": "sum"}
+    changes = (
+        combine_in_tasks(spans, ["card_id", "device", "stretch"], folds)
+        .groupBy("card_id")
+        .applyInPandasWithState(merge, _CHANGE_SCHEMA, "shares BINARY", "append", GroupStateTimeout.NoTimeout)
     )
-    return start(spans, progress, merge_batch)
+    return start(changes, progress, write_batch)
 
 
 def card_status(folder: DataFolder) -> UpsertTable:

@@ -2,27 +2,27 @@
 
 from __future__ import annotations
 
-import math
-from itertools import groupby, islice
+from collections.abc import Iterator
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from swipeguard.functions.times import HOUR, SECOND
-from swipeguard.operators.events import accepted, decode, union_all
-from swipeguard.schemas import ALERT, LOG_ORDER
-from swipeguard.session import cached, in_parallel
+from swipeguard.functions.times import HOUR
+from swipeguard.operators.events import accepted, decode
+from swipeguard.operators.skew import combine_in_tasks
+from swipeguard.schemas import ALERT
 from swipeguard.sources.data_folder import DataFolder
-from swipeguard.sources.tables import Table, UpsertTable
+from swipeguard.sources.tables import Table
 from swipeguard.sources.topics import Topics
 from swipeguard.streaming.runtime import Progress, start
 
 _KEY = ("card_id", "severity")
-_WAIT_SCHEMA = "card_id STRING, severity STRING, notified_at BIGINT, held_back BIGINT"
+_POSITION = ("msg_partition", "msg_offset")
+_WAIT_SCHEMA = "ends_at BIGINT, held_back BIGINT"
+_SENT_SCHEMA = "card_id STRING, severity STRING, time BIGINT, msg_partition INT, msg_offset BIGINT, held_back BIGINT"
 
 
 def notifications(folder: DataFolder) -> Table:
@@ -36,75 +36,34 @@ def start_alert_cooldown(source: Topics, outbox: Table, progress: Progress, cool
     """Write at most one notification per card and severity every ``cooldown`` microseconds.
 
     A message inside the wait is held back without prolonging it, and the next notification says
-    how many were.
+    how many were. The running waits are kept in the state store. Each notification decides when the
+    next may come, so a key's instants meet in one task, but tasks first count the messages of an
+    instant as one row, and a binary search jumps from one notification to the next.
     """
-    waits = UpsertTable(outbox.spark, f"{progress.location}/waits", _WAIT_SCHEMA, _KEY)
-    alerts = accepted(decode(source.read_stream(ALERT), ALERT.pick(*_KEY)))
-    serious = alerts.where("severity IN ('WARNING', 'CRITICAL')").select(*_KEY, *LOG_ORDER)
 
-    def notify_batch(messages: DataFrame, load: str) -> None:
-        keys = messages.select(*_KEY).distinct()
-        running = waits.read(before=load, among=lambda versions: versions.join(keys, list(_KEY), "left_semi"))
-        with cached(_walk(union_all([_by_second(messages), running]), cooldown)) as steps:
-            sent = steps.where("msg_offset IS NOT NULL").withColumn("appended_at", F.timestamp_micros("notified_at"))
-            in_parallel(
-                messages.sparkSession,
-                lambda: outbox.append(sent, load),
-                lambda: waits.upsert(steps.where("msg_offset IS NULL"), load),
-            )
-
-    return start(serious, progress, notify_batch)
-
-
-def _by_second(messages: DataFrame) -> DataFrame:
-    """One row per key and second, listing its distinct instants with their count and first message.
-
-    The size and number of a key's rows are bounded by the clock, not by its traffic: with a
-    broker's millisecond times, a row lists at most a thousand instants.
-    """
-    instants = messages.groupBy(*_KEY, F.unix_micros("appended_at").alias("time")).agg(
-        F.expr("count(*) AS size"), F.expr("min(struct(msg_partition, msg_offset)) AS position")
-    )
-    seconds = instants.groupBy(*_KEY, F.expr(f"time DIV {SECOND} AS second")).agg(
-        F.expr("max(time) AS until"),
-        F.expr("sum(size) AS size"),
-        F.expr("sort_array(collect_list(struct(time, size, position))) AS instants"),
+    def notify(key: tuple, parts: Iterator[pd.DataFrame], wait: GroupState) -> Iterator[pd.DataFrame]:
+        instants = np.concatenate([part[["time", *_POSITION, "size"]].to_numpy(np.int64) for part in parts])
+        times, partitions, offsets, sizes = instants[np.lexsort(instants.T[::-1])].T
+        ends_at, held_back = wait.get if wait.exists else (times[0], 0)
+        sent = []
+        while (at := np.searchsorted(times, ends_at)) < len(times):
+            sent.append(at)
+            ends_at = times[at] + cooldown
+        ranks = np.concatenate(([-1 - held_back], (sizes.cumsum() - sizes)[sent], [sizes.sum()]))
+        *between, since_last = np.diff(ranks) - 1
+        wait.update((int(ends_at), int(since_last)))
+        if sent:
+            columns = (*key, times[sent], partitions[sent], offsets[sent], between)
+            yield pd.DataFrame(dict(zip((*_KEY, "time", *_POSITION, "held_back"), columns)))
+
+    if cooldown <= 0:
+        raise ValueError("cooldown must be positive")
+    alerts = accepted(decode(source.read_stream(ALERT), ALERT.pick(*_KEY))).where("severity IN ('WARNING', 'CRITICAL')")
+    messages = alerts.selectExpr(*_KEY, "unix_micros(appended_at) AS time", *_POSITION, "1L AS size")
+    folds = dict.fromkeys(_POSITION, "first") | {"size": "sum"}
+    notified = (
+        combine_in_tasks(messages, [*_KEY, "time"], folds, order=_POSITION)
+        .groupBy(*_KEY)
+        .applyInPandasWithState(notify, _SENT_SCHEMA, _WAIT_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     )
-    return seconds.drop("second")
-
-
-def _walk(seconds_and_waits: DataFrame, cooldown: int) -> DataFrame:
-    """Follow each key's seconds in order, from its running wait if it has one.
-
-    Each notification decides when the next may come, so this step is sequential. It looks inside
-    a second only if a notification falls into it. It gives a row per notification, and a last one
-    without a position for the wait that is left running.
-    """
-    schema = StructType.fromDDL(f"{_WAIT_SCHEMA}, msg_partition INT, msg_offset BIGINT")
-    arrow_schema = to_arrow_schema(schema)
-
-    def steps_of_key(key, rows):
-        notified_at, held_back = -math.inf, 0
-        for row, instants in rows:
-            if row["until"] is None:
-                notified_at, held_back = row["notified_at"], row["held_back"]
-            elif row["until"] < notified_at + cooldown:
-                held_back += row["size"]
-            else:
-                for instant in instants.as_py():
-                    if instant["time"] < notified_at + cooldown:
-                        held_back += instant["size"]
-                    else:
-                        yield {**key, **instant["position"], "notified_at": instant["time"], "held_back": held_back}
-                        notified_at, held_back = instant["time"], instant["size"] - 1
-        yield {**key, "notified_at": notified_at, "held_back": held_back}
-
-    def walk_partition(batches):
-        rows = (row for batch in batches for row in zip(batch.drop_columns("instants").to_pylist(), batch["instants"]))
-        by_key = groupby(rows, key=lambda row: {name: row[0][name] for name in _KEY})
-        steps = (step for key, own_rows in by_key for step in steps_of_key(key, own_rows))
-        while chunk := list(islice(steps, 10_000)):
-            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
-
-    in_order = seconds_and_waits.repartition(*_KEY).sortWithinPartitions(*_KEY, "until")
-    return in_order.mapInArrow(walk_partition, schema)
+    return start(notified.withColumn("appended_at", F.timestamp_micros("time")), progress, outbox.append)

@@ -2,31 +2,29 @@
 
 from __future__ import annotations
 
-import json
-from dataclasses import asdict
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swipeguard.functions.times import SECOND
-from swipeguard.operators.alerting import correlate_alerts
+from swipeguard.operators.alerting import outcome_for
 from swipeguard.operators.events import decode, union_all
-from swipeguard.operators.skew import Salt
+from swipeguard.operators.skew import first_per_key
 from swipeguard.policy import ALERT_WAIT_SECONDS
-from swipeguard.schemas import ALERT, LOG_ORDER, RISK_SCORE, Field, Kind
-from swipeguard.session import cached, in_parallel
+from swipeguard.schemas import ALERT, Field, Kind
+from swipeguard.session import cached, in_parallel, state_partitions
 from swipeguard.sources.data_folder import DataFolder
 from swipeguard.sources.datasets import StoredEvents
-from swipeguard.sources.tables import Table, UpsertTable
+from swipeguard.sources.tables import Table
 from swipeguard.sources.topics import Topics
+from swipeguard.streaming.pending import Pending, Standing
 from swipeguard.streaming.runtime import Progress, start
 
+SALTS_PER_PARTITION = 4
+
 _ANSWER_FIELDS = tuple(Field(name, Kind.TEXT) for name in ("transaction_event_id", "alert_id", "severity", "action"))
-_ANSWER_SCHEMA = (
-    "transaction_event_id STRING, alert_id STRING, severity STRING, action STRING, "
-    "appended_at TIMESTAMP, msg_partition INT, msg_offset BIGINT"
-)
 
 
 def transaction_outcomes(folder: DataFolder) -> Table:
@@ -45,87 +43,104 @@ def audit_records(folder: DataFolder) -> Table:
     return folder.table("audit_records", schema, "alert_id")
 
 
-def _waiting_table(spark: SparkSession, progress: Progress) -> UpsertTable:
-    schema = "event_id STRING, card_id STRING, transaction_timestamp TIMESTAMP"
-    return UpsertTable(spark, f"{progress.location}/waiting", schema, ("event_id",))
+def _open_waits(spark: SparkSession, progress: Progress) -> Pending:
+    return Pending(spark, f"{progress.location}/waiting", "event_id STRING, card_id STRING, deadline BIGINT")
+
+
+def _answers(transactions: DataFrame, messages: DataFrame, wait: int) -> DataFrame:
+    """A stream of every alert that falls into its transaction's wait, whichever of the two comes first.
+
+    The join's key holds a cell of time beside the id, so an id with very many alerts is spread out.
+    """
+    waits = transactions.selectExpr(
+        "event_id", "time AS made", "lower(event_id) AS id", f"explode(array(time, time + {wait})) AS touched"
+    ).selectExpr("* EXCEPT (touched)", f"touched - pmod(touched, {wait}) AS cell")
+    alerts = decode(messages, _ANSWER_FIELDS).selectExpr(
+        "lower(transaction_event_id) AS id",
+        f"time - pmod(time, {wait}) AS cell",
+        "struct(time, msg_partition, msg_offset, alert_id, severity, action) AS alert",
+    )
+    in_time = waits.join(alerts.where("id IS NOT NULL"), ["id", "cell"]).where(f"alert.time - made BETWEEN 0 AND {wait - 1}")
+    return in_time.selectExpr("event_id AS answered", "alert.time - made AS wait_micros", "alert")
 
 
 def start_alert_waits(
-    transactions: DataFrame, source: Topics, outcomes: Table, progress: Progress, wait_seconds: int = ALERT_WAIT_SECONDS
+    transactions: DataFrame,
+    source: Topics,
+    outcomes: Table,
+    progress: Progress,
+    wait_seconds: int = ALERT_WAIT_SECONDS,
+    partitions: int = 1,
 ) -> StreamingQuery:
     """Write one final outcome for each row of a stream of distinct transactions.
 
-    A transaction is settled by the first alert message appended within its wait, or times out
-    once the alerts topic has moved past the end of that wait. A watermark would drop late
-    transactions, so past alerts are kept in a table, of which a batch reads only the time range
-    that its open transactions need.
+    A transaction is settled by the first alert message read that was appended within its wait. It times
+    out once every partition of the alerts topic, of at least ``partitions``, has been read past the end
+    of that wait; until then ``overdue_waits`` lists it. Past alerts stay in the state store, so a late
+    transaction finds its own by key.
     """
-    spark, wait = transactions.sparkSession, wait_seconds * SECOND
-    waiting = _waiting_table(spark, progress)
-    past_alerts = Table(spark, f"{progress.location}/alerts", _ANSWER_SCHEMA)
-    alerts = decode(source.read_stream(ALERT), _ANSWER_FIELDS).selectExpr(
-        "lower(transaction_event_id) AS transaction_event_id", "alert_id", "severity", "action", *LOG_ORDER
-    )
-    transactions = transactions.select("event_id", "card_id", "transaction_timestamp")
+    wait, pending = wait_seconds * SECOND, _open_waits(transactions.sparkSession, progress)
 
     def settle_batch(batch: DataFrame, load: str) -> None:
-        past_alerts.append(batch.where("appended_at IS NOT NULL"), load)
-        arrived = batch.where("event_id IS NOT NULL").select(*transactions.columns, F.lit(True).alias("arrived"))
-        unsettled = union_all([arrived, waiting.read(before=load)])
-        made_at = F.unix_micros("transaction_timestamp")
-        earliest, latest = unsettled.agg(F.min(made_at), F.max(made_at)).first()
-        if earliest is None:
-            return
-        recent = past_alerts.read().where(f"appended_at >= timestamp_micros({earliest})")
-        reached = recent.selectExpr(f"coalesce(unix_micros(max(appended_at)), {earliest})").first()[0]
-        candidates = recent.where(f"appended_at < timestamp_micros({latest + wait})")
-        by_lower_id = unsettled.withColumns({"given_id": F.col("event_id"), "event_id": F.lower("event_id")})
-        matched = correlate_alerts(by_lower_id, candidates, "appended_at", LOG_ORDER[1:], wait_seconds)
-        settled = F.expr(f"wait_micros IS NOT NULL OR unix_micros(transaction_timestamp) + {wait} <= {reached}")
-        with cached(matched.withColumns({"event_id": F.col("given_id"), "settled": settled})) as results:
+        earlier = pending.standing(before=load)
+        now, has_messages = earlier.after(batch, load)
+        unsettled = batch.where("event_id IS NOT NULL").selectExpr("event_id", "card_id", f"time + {wait} AS deadline")
+        if has_messages:
+            unsettled = unsettled.union(pending.rows(earlier))
+        answers = batch.where("answered IS NOT NULL").selectExpr("answered AS event_id", "wait_micros", "alert.*")
+        firsts = first_per_key(answers, ["event_id"], ["time", "msg_partition", "msg_offset"])
+        timeout = F.when(F.col("deadline") <= now.reached(partitions), "timed_out")
+        outcome = F.when(F.isnotnull("wait_micros"), outcome_for("severity")).otherwise(timeout)
+        with cached(unsettled.join(firsts, "event_id", "left").withColumn("outcome", outcome)) as results:
             in_parallel(
                 batch.sparkSession,
-                lambda: outcomes.append(results.where("settled"), load),
-                lambda: waiting.upsert(
-                    results.where("arrived AND NOT settled"), load, results.where("arrived IS NULL AND settled")
-                ),
+                lambda: outcomes.append(results.where("outcome IS NOT NULL"), load),
+                lambda: pending.save(now, results.where("outcome IS NULL"), replacing=has_messages),
             )
 
-    return start(union_all([transactions, alerts]), progress, settle_batch)
+    made = transactions.selectExpr("event_id", "card_id", "unix_micros(transaction_timestamp) AS time")
+    messages = source.read_stream(ALERT).withColumn("time", F.unix_micros("appended_at"))
+    stream = union_all([made, messages.select("msg_partition", "time"), _answers(made, messages, wait)])
+    return start(stream, progress, settle_batch)
+
+
+def overdue_waits(spark: SparkSession, progress: Progress, now: datetime | None = None) -> DataFrame:
+    """The transactions whose wait is over by the clock, although the alerts topic has not got that far."""
+    pending = _open_waits(spark, progress)
+    waits = pending.rows(pending.standing()).withColumn("deadline", F.timestamp_micros("deadline"))
+    return waits.where(F.col("deadline") <= (F.current_timestamp() if now is None else now))
 
 
 def close_alert_waits(outcomes: Table, progress: Progress) -> None:
     """Time out the transactions that still wait. Call it, with the service stopped, when no more alerts will come."""
-    waiting = _waiting_table(outcomes.spark, progress)
-    unanswered = waiting.read()
-    outcomes.insert_absent(unanswered.withColumn("outcome", F.lit("timed_out")))
-    waiting.upsert(unanswered.where("false"), replacing=unanswered)
-
-
-def _lasting_salts(spark: SparkSession, progress: Progress, history: StoredEvents | None) -> list[Salt]:
-    """The salts of the two joins. They shape the state, so those of the first start are kept."""
-    saved = Table(spark, f"{progress.location}/salts", "salts STRING")
-    if not saved.loads():
-        links = [(RISK_SCORE, "transaction_event_id"), (ALERT, "risk_event_id")]
-        salts = [
-            Salt.measure(history.of(event), [link], [event.key]) if history else Salt((link,), (event.key,))
-            for event, link in links
-        ]
-        saved.append(spark.sql("SELECT ? AS salts", [json.dumps([asdict(salt) for salt in salts])]))
-    return [Salt(**values) for values in json.loads(saved.read().first().salts)]
-
-
-def start_audit_records(
-    streams: StoredEvents, records: Table, progress: Progress, history: StoredEvents | None = None
-) -> StreamingQuery:
+    pending = _open_waits(outcomes.spark, progress)
+    last = pending.standing()
+    if last.loads and not last.batch.endswith("-closed"):
+        closed, unanswered = Standing(f"{last.batch}-closed", [], last.by_partition, last.clock), pending.rows(last)
+        outcomes.append(unanswered.withColumn("outcome", F.lit("timed_out")), closed.batch)
+        pending.save(closed, unanswered.where("false"), replacing=True)
+
+
+def _join_spread(children: DataFrame, parents: DataFrame, key: str, own_id: str, salts: int) -> DataFrame:
+    """Join two streams so that a parent's children, however many, are spread over ``salts`` tasks.
+
+    Nothing needs to know beforehand which parents are hot: a parent is copied to a salt when the
+    first child with that salt turns up.
+    """
+    children = children.withColumn("salt", F.pmod(F.xxhash64(own_id), F.lit(salts)))
+    copies = children.select(key, "salt").dropDuplicates().join(parents, key)
+    return children.join(copies, [key, "salt"]).drop("salt")
+
+
+def start_audit_records(streams: StoredEvents, records: Table, progress: Progress) -> StreamingQuery:
     """Append a record as soon as an alert, its own score and that score's transaction have arrived.
 
-    Any of the three may come first and none is ever too late, so the joins have no watermark. Ids
-    that very many scores or alerts point to in ``history`` are split over several tasks.
+    Any of the three may come first and none is ever too late, so the joins have no watermark.
     """
-    score_salt, alert_salt = _lasting_salts(records.spark, progress, history)
+    salts = SALTS_PER_PARTITION * (progress.state_partitions or state_partitions(records.spark))
     transactions = streams.transactions.selectExpr("event_id AS transaction_event_id", "card_id", "amount")
     scores = streams.risk_scores.select("risk_event_id", "transaction_event_id", "risk_score", "risk_label")
     alerts = streams.alerts.select("alert_id", "risk_event_id", "severity", "action")
-    complete = alert_salt.join(alerts, score_salt.join(scores, transactions))
+    scored = _join_spread(scores, transactions, "transaction_event_id", "risk_event_id", salts)
+    complete = _join_spread(alerts, scored, "risk_event_id", "alert_id", salts)
     return start(complete.withColumnRenamed("transaction_event_id", "event_id"), progress, records.append)

@@ -32,7 +32,7 @@ def start_deduplication(source: Topics, destination: Topics, quarantine: Table,
     def pass_batch(batch: DataFrame, load: str) -> None:
         in_parallel(
             batch.sparkSession,
-            lambda: destination.forward(with_is_first(batch, ["event_id"]).where("is_first"), load),
+            lambda: destination.forward(with_is_first(batch, ["event_id"]).where("is_first"), TRANSACTION, load),
             lambda: quarantine.append(rejected(messages_of(batch), "deduplication"), load),
         )
 

@@ -9,15 +9,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from swipeguard.operators.consumers import ServiceGroups, latest_commits
 from swipeguard.operators.events import accepted, decode
 from swipeguard.operators.skew import drop_copies
 from swipeguard.policy import DEFAULT_RISK_POLICY, RiskPolicy
-from swipeguard.schemas import ALERT, EVENT_TYPES, SCORING_FIELDS, TRANSACTION
+from swipeguard.schemas import ALERT, EVENT_TYPES, SCORING_FIELDS, TRANSACTION, EventType
 from swipeguard.sources.data_folder import DataFolder
 from swipeguard.sources.database import Database
 from swipeguard.sources.datasets import StoredEvents
+from swipeguard.sources.folders import lasting_note
+from swipeguard.sources.tables import Table
 from swipeguard.sources.topics import Topics
-from swipeguard.streaming import alerting, card_activity, cooldown, correlation, deduplication, persistence, scoring
+from swipeguard.streaming import (
+    alerting,
+    card_activity,
+    cooldown,
+    correlation,
+    deduplication,
+    outages,
+    persistence,
+    scoring,
+)
 from swipeguard.streaming.runtime import Progress
 
 
@@ -33,6 +45,9 @@ class Deployment:
     since: datetime | None = None
     known_devices: DataFrame | None = None
     database: Database | None = None
+    commits: DataFrame | None = None
+    groups: ServiceGroups = ServiceGroups()
+    alert_partitions: int = 1
 
     def scoring(self) -> StreamingQuery:
         """Score transactions and publish risk events."""
@@ -40,14 +55,16 @@ class Deployment:
         quarantine = self.store.rejected_messages
         return scoring.start_scoring(self.source, self.destination, quarantine, self.progress, *options)
 
-    def alerting(self) -> StreamingQuery:
+    def alerting(self, skipped: Table | None = None) -> StreamingQuery:
         """Turn risk events into alerts."""
-        return alerting.start_alerting(self.source, self.destination, self.store.rejected_messages, self.progress)
+        return alerting.start_alerting(
+            self.source, self.destination, self.store.rejected_messages, self.progress, since=self.since, skipped=skipped
+        )
 
-    def persistence(self) -> StreamingQuery:
+    def persistence(self, *events: EventType) -> StreamingQuery:
         """Store the three topics in the database, if there is one, or else in Parquet tables."""
         if self.database is None:
-            return persistence.start_persistence(self.source, self.store, self.progress)
+            return persistence.start_persistence(self.source, self.store, self.progress, *events)
         quarantine = self.store.rejected_messages
         return persistence.start_database_persistence(self.source, self.database, quarantine, self.progress)
 
@@ -66,19 +83,55 @@ class Deployment:
                 queries[-1].awaitTermination()
         return queries
 
+    def takeover(self) -> list[StreamingQuery]:
+        """Run scoring, alerting and persistence from where their consumer groups stood at ``since``.
+
+        On a partition without a committed position, persistence starts at the beginning and the other
+        two at ``since``. The commits are read on the first start only.
+        """
+        if self.commits is None or self.since is None:
+            raise ValueError("a takeover needs the groups' commits and the time of the hand-over")
+
+        def handled() -> list:
+            own = F.col("group_id").isin(list(self.groups.topics)) & (F.col("committed_at") < self.since)
+            return latest_commits(self.commits.where(own)).dropna().drop("committed_at").collect()
+
+        positions = lasting_note(self.store.spark, f"{self.progress.location}/handed_over", handled)
+
+        def resumed(group: str, stage: str) -> Deployment:
+            own = {(topic, partition): offset for name, topic, partition, offset in positions if name == group}
+            return replace(self, source=self.source.after(own), progress=self.progress.of(stage))
+
+        return [
+            resumed(self.groups.scoring, "scoring").scoring(),
+            resumed(self.groups.alerting, "alerting").alerting(alerting.skipped_risk_messages(self.store)),
+            resumed(self.groups.storage, "persistence").persistence(*EVENT_TYPES),
+        ]
+
     def tail(self) -> StreamingQuery:
-        """Print the first alerts of each batch as they arrive."""
+        """Write every new alert, or all from ``since`` on, to ``followed_alerts``, and print a preview."""
+        followed = alerting.followed_alerts(self.store)
 
-        def show(alerts: DataFrame, load: str) -> None:
-            alerts.select(*(field.column for field in ALERT.fields)).show(100, truncate=False)
+        def write_and_show(alerts: DataFrame, load: str) -> None:
+            written = followed.read(followed.append(alerts, load)).drop("load")
+            print(f"{written.count()} alerts in {followed.load_path(load)}")
+            written.show(truncate=False)
 
-        return alerting.start_alert_tail(self.source, show, self.store.rejected_messages, self.progress, self.since)
+        source = self.source if self.since else self.source.from_end(self.progress.location)
+        return alerting.start_alert_tail(source, write_and_show, self.store.rejected_messages, self.progress, self.since)
 
     def outcomes(self) -> StreamingQuery:
         """Answer each transaction on the topic with its alert or a timeout."""
-        timed = self._transactions().where("transaction_timestamp IS NOT NULL")
         table = correlation.transaction_outcomes(self.store)
-        return correlation.start_alert_waits(drop_copies(timed, ["event_id"]), self.source, table, self.progress)
+        return correlation.start_alert_waits(
+            self._waiting_transactions(), self.source, table, self.progress, partitions=self.alert_partitions
+        )
+
+    def outages(self) -> StreamingQuery:
+        """Log the silences of the alerts topic, and time out the transactions made during them."""
+        return outages.start_outage_watch(
+            self._waiting_transactions(), self.source, self.store, self.progress, partitions=self.alert_partitions
+        )
 
     def deduplication(self) -> StreamingQuery:
         """Copy the transactions topic to the destination without its resends."""
@@ -114,6 +167,10 @@ class Deployment:
         streams = StoredEvents(*(self.store.stored(event).read_stream() for event in EVENT_TYPES))
         return correlation.start_audit_records(streams, correlation.audit_records(self.store), self.progress)
 
+    def _waiting_transactions(self) -> DataFrame:
+        timed = self._transactions().where("transaction_timestamp IS NOT NULL")
+        return drop_copies(timed.select("event_id", "card_id", "transaction_timestamp"), ["event_id"])
+
     def _transactions(self) -> DataFrame:
         events = accepted(decode(self.source.read_stream(TRANSACTION, since=self.since), SCORING_FIELDS))
         return events.withColumn("event_id", F.lower("event_id"))

@@ -9,47 +9,64 @@ on the batch, not on the number of keys remembered.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipeguard.operators.events import union_all
 from swipeguard.schemas import LOG_ORDER
 
-# The batch's time leads, so a later batch never displaces an entry. Entries from ``known`` have
-# none and sort before all others.
-_ARRIVAL = ("batch_time", *LOG_ORDER)
-# As a decimal, the time is not compiled into the generated code, which batches can then share.
-# The condition keeps it nullable, so the state's schema is the same with or without known keys.
-_BATCH_TIME = "IF(msg_offset IS NULL, NULL, CAST(current_timestamp() AS DECIMAL(18, 3)))"
+# The batch's number leads, so a later batch never displaces an entry, whatever any clock says.
+# Entries from ``known`` have none and sort before all others.
+_ARRIVAL = ("batch", *LOG_ORDER)
+
+
+def _batch_number(spark: SparkSession) -> Column:
+    """The number of the running micro-batch, which Spark tells only to tasks. One task per batch asks for it."""
+
+    # As a decimal, the number is not compiled into the generated code, which batches can then share.
+    @F.udf("DECIMAL(18, 0)", useArrow=False)
+    def ask_task() -> Decimal:
+        return Decimal(TaskContext.get().getLocalProperty("streaming.sql.batchId"))
+
+    return spark.range(1, numPartitions=1).select(ask_task()).scalar()
 
 
 def beside_firsts(
-    checked: DataFrame, key: Sequence[str], remember: Sequence[str] = (), known: DataFrame | None = None
+    checked: DataFrame,
+    key: Sequence[str],
+    remember: Sequence[str] = (),
+    known: DataFrame | None = None,
+    with_keys: Callable[[DataFrame], DataFrame] | None = None,
+    totals: Sequence[Column] = (),
 ) -> DataFrame:
     """A stream of the checked messages and of the entries for their keys. Run it in update mode.
 
-    Messages with ``problems`` make no entry. ``known`` is a stream of keys, with the columns to
-    ``remember``, that count as seen before any message.
+    Messages with ``problems`` or a null key make no entry, unless ``with_keys`` derives the keys
+    of each. ``known`` is a stream of keys, with the columns to ``remember``, that count as seen
+    before any message. ``totals`` are further aggregates to keep for each key.
     """
     # Both branches read one shuffle, so payloads are parsed once. The generator keeps a branch's
     # filters and column pruning from moving below that shuffle and splitting it in two.
     shared = checked.repartition(*LOG_ORDER).selectExpr("inline(array(struct(*)))")
-    messages = shared.withColumn("batch_time", F.expr(_BATCH_TIME))
-    seen = messages.where("problems IS NULL").dropna(subset=list(key)).select(*key, *_ARRIVAL, *remember)
+    messages = shared.withColumn("batch", _batch_number(checked.sparkSession))
+    seen = messages.where("problems IS NULL")
+    seen = with_keys(seen) if with_keys else seen.dropna(subset=list(key))
     if known is not None:
-        seen = union_all([seen, known.select(*key, *remember)])
-    firsts = seen.groupBy(*key).agg(F.min(F.struct(*_ARRIVAL, *remember)).alias("first"))
-    return union_all([messages, firsts])
+        seen = union_all([seen, known])
+    first, latest = F.min(F.struct(*_ARRIVAL, *remember)).alias("first"), F.max("batch").alias("batch")
+    return union_all([messages, seen.groupBy(*key).agg(first, latest, *totals).where("batch IS NOT NULL")])
 
 
 def messages_of(batch: DataFrame) -> DataFrame:
     return batch.where("first IS NULL").drop("first")
 
 
-def firsts_of(batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    return batch.where("first IS NOT NULL").select(*key, "first.*")
+def entries_of(batch: DataFrame) -> DataFrame:
+    return batch.where("first IS NOT NULL")
 
 
 def with_is_first(batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -57,5 +74,5 @@ def with_is_first(batch: DataFrame, key: Sequence[str]) -> DataFrame:
 
     The join includes the message's position, so a key that is resent very often is spread out.
     """
-    firsts = firsts_of(batch, key).select(*key, *_ARRIVAL, F.lit(True).alias("is_first"))
+    firsts = entries_of(batch).select(*key, *(f"first.{name}" for name in _ARRIVAL), F.lit(True).alias("is_first"))
     return messages_of(batch).join(firsts, [*key, *_ARRIVAL], "left").fillna({"is_first": False})

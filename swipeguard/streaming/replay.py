@@ -13,18 +13,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from swipeguard.operators.sequences import count_up_to
 from swipeguard.operators.skew import drop_copies
 from swipeguard.schemas import MESSAGE_POSITION
-from swipeguard.session import in_parallel, shuffle_partitions
+from swipeguard.session import in_parallel
 from swipeguard.sources import folders
 from swipeguard.sources.tables import Table
 from swipeguard.sources.topics import FileTopics
 from swipeguard.streaming.runtime import Progress
 
 MIN_BATCHES = 3
-MAX_BATCHES = 1200
 ROWS_PER_CORE_AND_BATCH = 2_000_000
-MIN_ROWS_PER_STATE_PARTITION = 20_000
 
 
 @dataclass(frozen=True)
@@ -58,9 +57,8 @@ def replay(feeds: Sequence[Feed], location: str, start_service: Callable[[Progre
     """
     spark = feeds[0].rows.sparkSession
     waiting = [f"{location}/slices/{number}" for number in range(len(feeds))]
-    sizes = in_parallel(spark, *(partial(_write_slices, feed, path) for feed, path in zip(feeds, waiting)))
-    partitions = min(sum(sizes) // MIN_ROWS_PER_STATE_PARTITION + 2, shuffle_partitions(spark))
-    progress = Progress(f"{location}/progress", state_partitions=partitions)
+    in_parallel(spark, *(partial(_write_slices, feed, path) for feed, path in zip(feeds, waiting)))
+    progress = Progress(f"{location}/progress")
 
     slices = [[name for name in folders.list_names(spark, path) if name.startswith("load=")] for path in waiting]
     for delivery in list(zip_longest(*slices)) or [()]:
@@ -72,19 +70,19 @@ def replay(feeds: Sequence[Feed], location: str, start_service: Callable[[Progre
     return progress
 
 
-def _write_slices(feed: Feed, path: str) -> int:
-    """Split a feed at quantiles of its arrival, in one write. Returns its number of rows."""
+def _write_slices(feed: Feed, path: str) -> None:
+    """Split a feed at quantiles of its arrival, in one write."""
     spark = feed.rows.sparkSession
+    if folders.exists(spark, path):
+        return
     rows = feed.rows.withColumn("_arrival", feed.arrival)
-    shares = ", ".join(str(step / MAX_BATCHES) for step in range(MAX_BATCHES))
-    size, quantiles = rows.selectExpr("count(*)", f"percentile_approx(_arrival, array({shares}))").first()
-    wanted = math.ceil(size / (ROWS_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism))
-    batches = min(max(wanted, MIN_BATCHES), MAX_BATCHES)
-    cuts = [quantiles[number * MAX_BATCHES // batches] for number in range(1, batches)] if quantiles else [0]
-
-    number = F.size(F.filter(F.lit(cuts), lambda cut: cut < F.col("_arrival")))
-    sliced = rows.withColumn("load", F.format_string("slice-%05d", number)).drop("_arrival")
+    wanted = math.ceil(rows.count() / (ROWS_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism))
+    batches = max(wanted, MIN_BATCHES)
+    shares = [number / batches for number in range(1, batches)]
+    cuts = rows.agg(F.percentile_approx("_arrival", shares, 100 * batches)).first()[0] or [0]
+
+    number = count_up_to(F.col("_arrival") - 1, F.lit(cuts), len(cuts))
+    sliced = rows.withColumn("load", F.format_string("slice-%09d", number)).drop("_arrival")
     if feed.copies_by:
         sliced = drop_copies(sliced, [*feed.copies_by, "load"])
-    folders.write_once(spark, sliced.write.format("parquet").partitionBy("load"), path)
-    return size
+    folders.write_once(spark, sliced.write.partitionBy("load").parquet, path)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from swipeguard.session import THROUGHPUT_SETTINGS, cached, settings, under_settings
+from swipeguard.session import THROUGHPUT_SETTINGS, cached, settings, state_partitions, under_settings
 from swipeguard.sources import folders
 
 # State grows with the number of cards or events, so it is kept off the heap.
@@ -24,6 +24,8 @@ STATE_SETTINGS = {
 }
 # Inferring filters finds nothing in these plans, and would be paid for again in every batch.
 _QUICK_PLANNING = {"spark.sql.constraintPropagation.enabled": "false"}
+# With its own class loader, every start would compile its code and launch its Python workers anew.
+_SHARED_WORKERS = {"spark.sql.artifact.isolation.enabled": "false"}
 _ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
 
 BatchHandler = Callable[[DataFrame, str], object]
@@ -35,7 +37,7 @@ class Progress:
 
     With an ``interval``, such as ``"5 seconds"``, the service runs until it is stopped. Without
     one it works off what has arrived and ends. Either way the next start resumes from
-    ``location``. ``state_partitions`` counts on the first start only.
+    ``location``. ``state_partitions``, by default the session's, counts on the first start only.
     """
 
     location: str
@@ -60,19 +62,27 @@ def start(stream: DataFrame, progress: Progress, handle: BatchHandler, mode: str
     a failure, so a table that has this load already skips it. Progress is recorded only after
     ``handle`` returns.
     """
-    writer_id = progress.writer_id(stream.sparkSession)
+    return start_counted(stream, progress, lambda rows, load, _: handle(rows, load), mode)
+
+
+def start_counted(
+    stream: DataFrame, progress: Progress, handle: Callable[[DataFrame, str, int], object], mode: str
+) -> StreamingQuery:
+    """``start`` for a handler that also takes the number of rows."""
+    spark = stream.sparkSession
+    writer_id = progress.writer_id(spark)
 
     def run_batch(batch: DataFrame, number: int) -> None:
         load = f"{writer_id}-{number:012d}"
         # The projection drops a sort order that Spark 4.1 fails on when it caches a bare batch.
         # Stateful streams turn adaptive execution off, but what follows here is plain batch work.
         with cached(batch.withColumn("load", F.lit(load))) as rows, settings(batch.sparkSession, _ADAPTIVE):
-            if rows.count():
-                handle(rows, load)
+            if size := rows.count():
+                handle(rows, load, size)
 
     trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
-    partitions = {"spark.sql.shuffle.partitions": str(progress.state_partitions)} if progress.state_partitions else {}
+    partitions = {"spark.sql.shuffle.partitions": str(progress.state_partitions or state_partitions(spark))}
     writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(run_batch)
     writer = writer.option("checkpointLocation", f"{progress.location}/checkpoint")
-    query_settings = STATE_SETTINGS | THROUGHPUT_SETTINGS | _QUICK_PLANNING | partitions
-    return under_settings(stream.sparkSession, query_settings, writer.start)
+    query_settings = STATE_SETTINGS | THROUGHPUT_SETTINGS | _QUICK_PLANNING | _SHARED_WORKERS | partitions
+    return under_settings(spark, query_settings, writer.start)

@@ -10,16 +10,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from swipeguard.functions.times import SECOND, micros_between
 from swipeguard.operators.events import accepted, decode, encode, rejected
 from swipeguard.operators.scoring import risk_events, with_scores
-from swipeguard.operators.skew import salted_join
+from swipeguard.operators.skew import Salt
 from swipeguard.policy import DEFAULT_RISK_POLICY, RiskPolicy
 from swipeguard.schemas import RISK_SCORE, SCORING_FIELDS, TRANSACTION
 from swipeguard.session import in_parallel
 from swipeguard.sources.tables import Table
 from swipeguard.sources.topics import Topics
-from swipeguard.streaming.first_seen import beside_firsts, firsts_of, messages_of
-from swipeguard.streaming.runtime import BatchHandler, Progress, start
+from swipeguard.streaming.first_seen import beside_firsts, entries_of, messages_of
+from swipeguard.streaming.runtime import BatchHandler, Progress, start_counted
+
+# The scorer keeps an entry for each card, where ``device`` is null, and one for each of its devices.
+_KEY = ("card_id", "device")
 
 
 def start_scorer(
@@ -35,7 +39,8 @@ def start_scorer(
 
     A card's home device is its entry in ``known_devices`` or else the device of its first scorable
     message. ``known_devices`` is read on the first start only; from then on the memory is part of
-    the saved progress. Unscorable messages go to ``quarantine``.
+    the saved progress. ``device_age`` counts from the earliest transaction so far of the card on the
+    device. Unscorable messages go to ``quarantine``.
     """
     checked = decode(source.read_stream(TRANSACTION, since=since), SCORING_FIELDS)
     checked = checked.withColumn("msg_value", F.expr("IF(problems IS NULL, NULL, msg_value)"))
@@ -43,24 +48,33 @@ def start_scorer(
     if known_devices is not None:
         memory.append(known_devices, "first-start")
 
-    def score_batch(batch: DataFrame, load: str) -> None:
-        messages = messages_of(batch)
-        homes = firsts_of(batch, ["card_id"]).selectExpr("card_id", "device_id AS home_device")
-        with_homes = salted_join(accepted(messages), homes, ["card_id"], ["msg_partition", "msg_offset"], "left")
-        scored = with_scores(with_homes, policy)
+    def score_batch(batch: DataFrame, load: str, size: int) -> None:
+        messages, entries = messages_of(batch).withColumn("device", F.struct("device_id")).drop("first_use"), entries_of(batch)
+        position = ["msg_partition", "msg_offset"]
+        by_card, by_device = Salt.measure_all(accepted(messages), [(["card_id"], position), (_KEY, position)], size)
+        homes = entries.where("device IS NULL").selectExpr("card_id", "first.device_id AS home_device")
+        rows = by_card.join(accepted(messages), homes, "left")
+        if policy.needs_device_age:
+            rows = by_device.join(rows, entries.select(*_KEY, "first_use"), "left")
+            rows = rows.withColumn("device_age", micros_between("first_use", "transaction_timestamp") / SECOND)
+        scored = with_scores(rows, policy)
         in_parallel(
             batch.sparkSession,
             lambda: quarantine.append(rejected(messages, "scoring"), load),
             *(partial(output, scored, load) for output in outputs),
         )
 
-    stream = beside_firsts(checked, ["card_id"], ["device_id"], memory.read_stream())
-    return start(stream, progress, score_batch, "update")
+    def for_card_and_device(messages: DataFrame) -> DataFrame:
+        return messages.withColumn("device", F.expr("explode(array(NULL, struct(device_id)))"))
+
+    first_use = F.min("transaction_timestamp").alias("first_use")
+    stream = beside_firsts(checked, _KEY, ["device_id"], memory.read_stream(), for_card_and_device, [first_use])
+    return start_counted(stream, progress, score_batch, "update")
 
 
 def publish_risk_events(destination: Topics) -> BatchHandler:
     """An output of the scorer that sends one risk event per message, keyed by card."""
-    return lambda scored, load: destination.forward(encode(risk_events(scored), RISK_SCORE), load)
+    return lambda scored, load: destination.forward(encode(risk_events(scored), RISK_SCORE), RISK_SCORE, load)
 
 
 def start_scoring(

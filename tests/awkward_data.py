@@ -7,9 +7,11 @@ from __future__ import annotations
 
 import json
 import random
+from dataclasses import astuple
 from datetime import datetime, timedelta
 from decimal import Decimal
 
+from swipeguard.operators.consumers import ServiceGroups
 from swipeguard.policy import CATEGORIES_BY_TYPE
 from tests.builders import alert_event, at, message, risk_event, transaction, transaction_event, uid
 
@@ -130,7 +132,20 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     listed_devices = [*DEVICES[:4], *(f"chain-0-{number}" for number in range(9))]
     limits = {"high_amount_from": 500.0, "atm_amount_from": 1.005, "medium_from": 30, "high_from": 100}
     points = {"high_amount_points": 70, "foreign_points": 0, "new_device_points": 30, "atm_points": 45}
+    groups = [*astuple(ServiceGroups()), "Alert-Service-Group", *(f"listener-{number}" for number in range(5))]
+    commits = [
+        {
+            "commit_id": number,
+            "group_id": chance.choice(groups),
+            "topic": chance.choice(["transactions", "risk_scores", "alerts", "unused"]),
+            "msg_partition": chance.randrange(4),
+            "committed_at": at(chance.choice([0, 0, 60, 50 * 3600])),
+            "handled_offset": chance.choice([None, -5, 10**9, *(chance.randrange(2400) * 500 for _ in range(7))]),
+        }
+        for number in range(300)
+    ]
     return {
+        "consumer_commits": commits + chance.sample(commits, 20),
         "card_transactions": history,
         "topic_messages": messages,
         "stored_transactions": stored_transactions,

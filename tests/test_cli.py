@@ -10,6 +10,7 @@ from swipeguard.cli import SERVICES, main
 from swipeguard.operators.storage import check_messages, first_storable_messages, rows_from_messages
 from swipeguard.plans.catalog import jobs
 from swipeguard.schemas import EVENT_TYPES
+from swipeguard.sources.database import in_process_database
 from swipeguard.streaming import card_activity, cooldown, correlation, deduplication
 from tests.builders import alert_event, column, frame, message, risk_event, transaction, transaction_event, write_tables
 
@@ -46,6 +47,28 @@ def test_an_exported_history_flows_through_the_services_into_the_reports(spark,
     assert "900.00" in capsys.readouterr().out
 
 
+def test_reports_and_sql_read_a_database_that_was_filled_earlier(spark, tmp_path, capsys):
+    alerts = [alert_event(0, severity="CRITICAL"), alert_event(1, severity="CRITICAL ")]
+    log = [message("transactions", 0, transaction_event(0)), message("risk_scores", 0, risk_event(0))]
+    log = frame(spark, "topic_messages", log + [message("alerts", *entry) for entry in enumerate(alerts)])
+    with in_process_database(spark) as database:
+        database.create_tables()
+        for event in EVENT_TYPES:
+            database.insert_absent(event, rows_from_messages(check_messages(log, event), event))
+        (tmp_path / "db.json").write_text(json.dumps({"url": database.url, "max_connections": 2}))
+        main(["reports", "--database", f"{tmp_path}/db.json", "--save", f"{tmp_path}/out"])
+        main(["sql", "SELECT amount FROM transactions", "--database", f"{tmp_path}/db.json"])
+    assert "50.00" in capsys.readouterr().out
+    answers = spark.read.parquet(f"{tmp_path}/out").select("report", "row_rank", "row_count", "severity")
+    assert sorted(map(tuple, answers.collect())) == [
+        ("recent_audit_trail", 1, None, "CRITICAL"),
+        ("recent_critical_alerts", 1, None, "CRITICAL"),
+        ("table_counts", 1, 1, None),
+        ("table_counts", 2, 1, None),
+        ("table_counts", 3, 2, None),
+    ]
+
+
 @pytest.mark.parametrize(
     ("service", "table", "rows"),
     [

@@ -48,6 +48,8 @@ def test_absent_null_and_mistyped_fields_are_told_apart(spark):
 def test_amounts_are_stored_by_their_written_digits(spark):
     stored = {"1.005": "1.01", "-1.005": "-1.01", "1.0049999999999999999": "1.00", "1005e-3": "1.01", "7": "7"}
     stored |= {"9999999999.994": "9999999999.99", "9999999999.995": None, "1e999": None, "true": None, '"1"': None}
+    stored |= {"1.0049999999999999999e0": "1.00", "1.004" + "9" * 40: "1.00", "5e-3": "0.01", "1e-999999999": "0.00"}
+    stored |= {"99999999999949999999e-10": "9999999999.99", "1e10": None}
     results = decoded(spark, [f'{{"amount": {text}}}'.encode() for text in stored], TRANSACTION.stored)
     assert [row["amount"] for row in results] == [text and Decimal(text) for text in stored.values()]
 
@@ -110,7 +112,8 @@ def test_the_dump_holds_each_partitions_lines_in_offset_order(spark, awkward_dir
     expected = defaultdict(list)
     for row in records(jobs.replay_topics(spark, awkward_dir, folder.path), "line_number"):
         expected[f"topic={row['topic']}/msg_partition={row['msg_partition']}"].append(row["line"])
-    dump, written = Path(folder.path, "topic_dump"), defaultdict(list)
+    jobs.replay_topics(spark, awkward_dir, folder.path)
+    (dump,), written = Path(folder.path, "topic_dump").iterdir(), defaultdict(list)
     for file in sorted(dump.glob("*/*/part-*")):
         written[unquote(str(file.parent.relative_to(dump)))] += file.read_text(encoding="utf-8").split("\n")[:-1]
     assert written == expected

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql.streaming import DataStreamReader
@@ -39,7 +41,9 @@ def topics(spark):
 
 
 def test_an_address_without_the_kafka_scheme_is_a_folder(spark):
-    assert open_topics(spark, "hdfs:///messages") == FileTopics(spark, "hdfs:///messages", repeats=True)
+    topics = open_topics(spark, "hdfs:///messages")
+    assert topics == FileTopics(spark, "hdfs:///messages", repeats=True, bytes_per_batch=topics.bytes_per_batch)
+    assert topics.bytes_per_batch > 0
 
 
 def test_reading_subscribes_by_the_clusters_names_and_gives_the_common_ones(topics, connector):
@@ -62,7 +66,14 @@ def test_a_stream_can_start_at_a_time(topics, connector):
     assert int(connector["startingTimestamp"]) == at(0).timestamp() * 1000 and "startingOffsets" not in connector
 
 
+def test_a_stream_goes_on_above_handled_positions(topics, connector):
+    taken = topics.after({("transactions", 0): 3, ("transactions", 2): 6}).read_stream(TRANSACTION, since=at(0))
+    assert json.loads(connector["startingOffsets"]) == {"prod.tx": {"0": 4, "1": -2, "2": 7}}
+    assert taken.count() == 1
+    assert topics.after({("transactions", 0): 3}).read_stream(TRANSACTION, since=at(0)).isEmpty()
+
+
 def test_a_keys_messages_are_sent_in_log_order(spark, topics, connector):
     batch = [message("transactions", offset, b"%d" % offset, msg_key=b"card") for offset in (2, 0, 1)]
-    topics.forward(frame(spark, "topic_messages", batch), "batch")
+    topics.forward(frame(spark, "topic_messages", batch), TRANSACTION, "batch")
     assert connector["sent"] == [{"topic": "prod.tx", "key": b"card", "value": b"%d" % offset} for offset in range(3)]

@@ -14,7 +14,7 @@ from pyspark.ml import PipelineModel
 
 from swipeguard import RiskPolicy
 from swipeguard.functions.signals import SIGNAL_COLUMNS, SIGNAL_NAMES
-from swipeguard.models import classifier, patterns, segments
+from swipeguard.models import classifier, patterns, segments, signal_weights
 from swipeguard.models.features import card_context
 from swipeguard.operators.evaluation import judged_scores
 from swipeguard.plans import learning, monitoring, shared_sql
@@ -53,6 +53,12 @@ def test_one_class_of_verdicts_gives_no_model(spark, tmp_path):
     assert learning.learn_signal_weights(spark, data_dir).isEmpty()
 
 
+def test_a_fit_that_does_not_converge_is_refused(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(signal_weights, "MAX_STEPS", 2)
+    with pytest.raises(ArithmeticError, match="did not converge"):
+        learning.learn_signal_weights(spark, awkward_dir)
+
+
 def test_the_stream_applies_the_saved_weights(spark, awkward_dir, folder):
     found = records(monitoring.stream_model_scoring(spark, awkward_dir, folder.path), "msg_offset")
     saved = spark.read.parquet(table_path(folder.path, "signal_weights"))
@@ -72,7 +78,10 @@ def test_the_classifier_beats_the_rules_on_later_verdicts_and_can_be_loaded(spar
     areas = {score: area_under_roc(judged, score) for score in ("fraud_probability", "risk_score")}
     assert areas["fraud_probability"] >= max(0.85, areas["risk_score"])
     reported = records(spark.read.parquet(table_path(folder.path, "fraud_model_quality")))
-    assert {row["score_name"]: row["area_under_roc"] for row in reported} == pytest.approx(areas, abs=1e-3)
+    assert {row["score_name"]: row["area_under_roc"] for row in reported} == pytest.approx(areas, abs=1e-12)
+    again = records(learning.fraud_classifier(spark, sample_dir, folder.path), "event_id")
+    assert again == found.sort_values("event_id").to_dict("records")
+    assert spark.read.parquet(table_path(folder.path, "fraud_model_quality")).count() == len(reported)
 
     unseen = card_context(read_transactions(spark, awkward_dir))
     rated = classifier.with_fraud_probability(unseen, PipelineModel.load(f"{folder.path}/fraud_model"))
@@ -158,7 +167,8 @@ def test_learned_rules_hold_on_unseen_cards_and_plug_into_the_scorer(learned, sc
     assert before - after == sum(rule.frauds + rule.holdout_frauds for rule in rules)
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_learned_rules_catch_half_of_the_missed_fraud(learned, scale):
-    _, before, after = learned(scale)
-    assert before - after >= before / 2
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_learned_rules_catch_half_of_the_missed_fraud_of_held_out_cards(spark, sample_dir, seed):
+    rules = learning.learn_new_rules(spark, str(Path(sample_dir).with_name("sf0.1")), seed=seed).collect()
+    assert sum(rule.holdout_missed_fraud_share for rule in rules) >= 0.5
+    assert sum(rule.holdout_frauds for rule in rules) >= 0.5 * sum(rule.holdout_judged for rule in rules)

@@ -6,21 +6,34 @@ Each run below is a new start from saved progress. The broken messages and failu
 from __future__ import annotations
 
 import json
+import re
 from contextlib import contextmanager
 from dataclasses import replace
 from datetime import datetime
 from decimal import Decimal
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from swipeguard import RiskPolicy, Signal
+from swipeguard.operators.scoring import score_transactions
 from swipeguard.operators.storage import rows_from_events
-from swipeguard.plans import services
+from swipeguard.plans import monitoring, services
 from swipeguard.schemas import ALERT, RISK_SCORE, TRANSACTION, TRANSACTION_SCHEMA
 from swipeguard.sources.datasets import StoredEvents
 from swipeguard.sources.tables import Table
-from swipeguard.streaming import alerting, card_activity, cooldown, correlation, deduplication, persistence, scoring
+from swipeguard.streaming import (
+    alerting,
+    card_activity,
+    cooldown,
+    correlation,
+    deduplication,
+    outages,
+    persistence,
+    scoring,
+)
 from swipeguard.streaming.deployment import Deployment
 from tests.builders import (
     alert_event,
@@ -34,6 +47,7 @@ from tests.builders import (
     transaction_event,
     write_tables,
 )
+from tests.event_log import work_of
 
 
 def deliver(folder, *messages):
@@ -249,3 +263,137 @@ def test_a_cooldown_runs_on_over_restarts_and_is_not_prolonged(folder, progress,
     start().awaitTermination()
     sent = records(outbox.read(), "msg_offset")
     assert [(row["msg_offset"], row["held_back"]) for row in sent] == [(0, 0), (3600, 2), (7201, 1)]
+
+
+def test_published_messages_get_offsets_and_times_of_their_own(folder, progress, monkeypatch):
+    topics = replace(folder.topics, repeats=True)
+    deployment = Deployment(topics, topics, folder, progress)
+    deliver(folder, message("transactions", 0, transaction_event(0)), message("risk_scores", 0, risk_event(7)))
+    with failing_write(monkeypatch, "rejected_messages"):
+        deployment.detection()
+    deliver(folder, message("alerts", 0, alert_event(8)))
+    deployment.detection()
+    assert [table.count() for table in folder.read_stored()] == [1, 2, 3]
+
+    # The alert is raised now, long after the made-up transaction.
+    replace(deployment, progress=progress.of("outcomes")).outcomes().awaitTermination()
+    correlation.close_alert_waits(correlation.transaction_outcomes(folder), progress.of("outcomes"))
+    assert column(correlation.transaction_outcomes(folder).read(), "outcome") == ["timed_out"]
+
+
+def test_a_backlog_is_read_in_bounded_batches_and_in_order(spark, folder, progress):
+    history = frame(spark, "card_transactions", [transaction(n, device_id=f"device-{n}") for n in range(4)])
+    for number, part in enumerate(["device_id < 'device-2'", "device_id >= 'device-2'"]):
+        folder.topics.produce(history.where(part), TRANSACTION, ["transaction_timestamp"], f"{9 - number}")
+    query = scoring.start_scoring(replace(folder.topics, bytes_per_batch=1), folder.topics, folder.rejected_messages, progress)
+    query.awaitTermination()
+    assert len(query.recentProgress) >= 2
+    assert [event["reasons"] for event in published(folder, RISK_SCORE)] == [[], *[["NEW_DEVICE"]] * 3]
+
+
+def test_the_first_message_stays_first_when_the_clock_goes_back(folder, progress, monkeypatch):
+    deployment = Deployment(folder.topics, folder.topics, folder, progress)
+    deliver(folder, message("transactions", 5, transaction_event(0, amount=10)))
+    for stage in ("scoring", "persistence"):
+        with failing_write(monkeypatch, "rejected_messages"):
+            getattr(replace(deployment, progress=progress.of(stage)), stage)().awaitTermination()
+        # The unfinished first batch is made to have begun in the far future.
+        saved = Path(progress.location, stage, "checkpoint/offsets/0")
+        saved.write_text(re.sub(r'"batchTimestampMs":\d+', '"batchTimestampMs":9999999999999', saved.read_text()))
+        saved.with_name(".0.crc").unlink(missing_ok=True)
+    deliver(folder, message("transactions", 6, transaction_event(0, amount=20, device_id="tablet"), appended_at=at(-9)))
+    deployment.detection()
+    assert column(folder.stored(TRANSACTION).read(), "amount") == [10]
+    assert [event["reasons"] for event in published(folder, RISK_SCORE)] == [[], ["NEW_DEVICE"]]
+
+
+def test_rules_on_device_age_score_a_stream_like_its_history(spark, folder, progress):
+    rule = Signal("FRESH", 35, "device_id IS DISTINCT FROM home_device AND device_age BETWEEN 1 AND 3600")
+    policy = RiskPolicy(extra_signals=(rule,))
+    uses = [(0, "phone"), (10, "tablet"), (20, None), (30, "tablet"), (3610, "tablet"), (3611, "tablet"), (3612, None)]
+    for part in (uses[:4], uses[4:]):
+        deliver(folder, *(message("transactions", n, transaction_event(n, device_id=device)) for n, device in part))
+        scoring.start_scoring(folder.topics, folder.topics, folder.rejected_messages, progress, policy).awaitTermination()
+    history = frame(spark, "card_transactions", [transaction(n, device_id=device) for n, device in uses])
+    reasons = [event["reasons"] for event in published(folder, RISK_SCORE)]
+    assert reasons == column(score_transactions(history, policy), "reasons", "transaction_timestamp")
+    assert ["FRESH" in own for own in reasons] == [False, False, False, True, True, False, True]
+
+
+def test_a_new_tail_delivers_every_new_alert_and_no_old_one(folder, progress):
+    deployment = Deployment(folder.topics, folder.topics, folder, progress)
+    for offsets in (range(3), range(3, 253)):
+        deliver(folder, *(message("alerts", offset, alert_event(offset)) for offset in offsets))
+        deployment.tail().awaitTermination()
+    assert column(alerting.followed_alerts(folder).read(), "msg_offset") == list(range(3, 253))
+
+
+@pytest.mark.parametrize(
+    ("job", "topic", "expected"),
+    [
+        (services.tail_alerts, "alerts", [("tail", 0, b"{oops", "malformed")]),
+        (
+            monitoring.stream_deduplicate_transactions,
+            "transactions",
+            [("deduplication", 0, b"{oops", "malformed"), ("deduplication", 1, b'{"event_id": "12"}', "event_id")],
+        ),
+    ],
+)
+def test_unusable_messages_are_set_aside_unchanged(spark, tmp_path, folder, job, topic, expected):
+    archive = [message(topic, *entry) for entry in enumerate([b"{oops", {"event_id": "12"}, transaction_event(2)])]
+    result = job(spark, write_tables(tmp_path / "in", topic_messages=archive * 2), folder.path)
+    quarantine = folder.rejected_messages.read().select("stage", "msg_offset", "msg_value", "problems")
+    assert [tuple(row.values()) for row in records(quarantine, "msg_offset")] == expected
+    assert result.count() == 3 - len(expected)
+    stores = {path.name for path in Path(folder.path, "progress/checkpoint/state").glob("0/[0-9]*")}
+    assert len(stores) == (8 if topic == "transactions" else 0)
+
+
+def test_a_wait_is_only_overdue_while_a_partition_lags(spark, folder, progress):
+    inbox, outcomes = folder.table("inbox", TRANSACTION_SCHEMA), correlation.transaction_outcomes(folder)
+
+    def run(*messages):
+        deliver(folder, *messages)
+        correlation.start_alert_waits(inbox.read_stream(), folder.topics, outcomes, progress, partitions=2).awaitTermination()
+        overdue = correlation.overdue_waits(spark, progress, at(100))
+        return column(outcomes.read(), "outcome", "card_id"), column(overdue, "card_id")
+
+    inbox.append(frame(spark, "card_transactions", [transaction(n, card_id=f"{n}") for n in (0, 1, 99)]))
+    assert run(message("alerts", 100, alert_event(50))) == ([], ["0", "1"])
+    assert run(message("alerts", 5, alert_event(0), msg_partition=1)) == (["review"], ["1"])
+    assert run(message("alerts", 31, b"", msg_partition=1)) == (["review", "timed_out"], [])
+
+
+def test_an_outage_shows_while_it_lasts_and_is_corrected_by_messages_read_late(spark, folder, progress, monkeypatch):
+    inbox = folder.table("inbox", TRANSACTION_SCHEMA)
+
+    def run(transactions=(), messages=()):
+        inbox.append(frame(spark, "card_transactions", [transaction(n, card_id=f"{n % 2}") for n in transactions]))
+        deliver(folder, *(message("alerts", second, None) for second in messages))
+        outages.start_outage_watch(inbox.read_stream(), folder.topics, folder, progress).awaitTermination()
+        report = [tuple(row.values()) for row in records(outages.outage_report(folder), "detected_at")]
+        assert outages.outage_log(folder).read().count() == len(report)
+        return report
+
+    assert run([0, 10, 41], [0]) == [(at(40), at(0), None, 1, 1)]
+    assert run([200]) == [(at(40), at(0), None, 2, 2)]
+    with failing_write(monkeypatch, "alert_outages"):
+        run(messages=[20, 71])
+    assert run([22]) == [(at(52), at(20), at(71), 2, 2)]
+
+
+@pytest.mark.parametrize("service", ["outcomes", "sessions", "cooldown"])
+def test_a_late_row_costs_the_same_however_much_state_there_is(spark, tmp_path, folder, progress, service):
+    start, costs = getattr(Deployment(folder.topics, folder.topics, folder, progress), service), []
+
+    def pair(number, **changes):
+        made = message("transactions", number, transaction_event(number, card_id=f"{number}", **changes))
+        return made, message("alerts", number, alert_event(number, card_id=f"{number}"))
+
+    for numbers in (range(20), range(100, 280)):
+        deliver(folder, *(sent for number in numbers for sent in pair(number)))
+        start().awaitTermination()
+        deliver(folder, *pair(numbers.stop, timestamp=at(-60).isoformat()))
+        work = work_of(spark, tmp_path / f"events-{numbers.stop}", lambda: start().awaitTermination())
+        costs.append(work.rows_read + work.rows_shuffled)
+    assert 0 < costs[1] <= costs[0]

@@ -12,7 +12,7 @@ import pytest
 from swipeguard.operators import lookups, reports
 from swipeguard.operators.scoring import score_transactions
 from swipeguard.operators.storage import rows_from_events
-from swipeguard.plans import integrity, scoring, storage, summaries
+from swipeguard.plans import integrity, learning, messages, scoring, storage, submissions, summaries
 from swipeguard.schemas import ALERT, RISK_SCORE, TRANSACTION
 from swipeguard.sources import folders
 from swipeguard.sources.database import Database, in_process_database
@@ -64,6 +64,26 @@ def test_work_folders_lie_in_the_sessions_checkpoint_folder(spark):
     assert folders.work_folder(spark, "job") != folders.work_folder(spark, "job")
 
 
+def test_scratch_removes_its_steps_and_keeps_its_result(spark):
+    with folders.Scratch(spark, "test") as scratch:
+        step = scratch.table(spark.range(3))
+        result = scratch.result(step.where("id > 0"))
+    assert not any(folders.exists(spark, file) for file in step.inputFiles())
+    assert column(result, "id") == [1, 2]
+
+
+@pytest.mark.parametrize("job", [messages.export_transaction_messages, submissions.submit_transactions])
+def test_a_second_run_publishes_and_sends_nothing(spark, awkward_dir, tmp_path, folder, job):
+    first, second = (job(spark, awkward_dir, folder.path, f"{tmp_path}/sent").count() for _ in range(2))
+    assert folder.topics.read().count() == spark.read.parquet(f"{tmp_path}/sent").count() == first == second > 0
+
+
+def test_a_second_run_keeps_the_segment_profiles(spark, tmp_path, folder):
+    data_dir = write_tables(tmp_path / "in", card_transactions=[transaction(0)])
+    assert [learning.card_segments(spark, data_dir, folder.path).count() for _ in range(2)] == [1, 1]
+    assert spark.read.parquet(f"{folder.path}/segment_profiles.parquet").count() == 1
+
+
 def test_loading_a_topic_twice_changes_nothing_and_bad_rows_fail_alone(spark, tmp_path, folder):
     events = [
         transaction_event(0, amount=10),
