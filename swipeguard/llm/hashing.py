@@ -15,12 +15,6 @@ BYTES_AT_ONCE = 2**16
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
 
-def word_hashes(data: bytes) -> np.ndarray:
-    """A hash of each run of bytes between ASCII white space."""
-    words = data.split()
-    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-
-
 def hashed_words(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """A hash of each run of bytes between ASCII white space, and where each text's hashes begin and end."""
     data = b" ".join([b"", *texts, b" " * 16])

@@ -3,11 +3,12 @@
 Put all shingles in one order, rare ones first. Two sets can reach the threshold only if their
 *prefixes*, the first few shingles of each, overlap. Documents with the same prefix and size are one
 *group*; pairs of groups are filtered, and only those that pass are expanded into their members and
-verified (Bouros, Ge and Mamoulis, "Spatio-textual similarity joins", 2012). The filters bound the
-overlap from above, by position and by a parity bitmap of the whole set, so they lose no pair.
+verified (Bouros, Ge and Mamoulis, "Spatio-textual similarity joins", 2012). The filters lose no pair.
+They bound the overlap by position and by a parity bitmap of the whole set. Long sets, which fill the
+bitmap, get a slightly longer prefix and must overlap in as many more of its shingles.
 
 A cloud of near copies has quadratically many links, but few are needed to connect it. So components
-take two rounds. The first verifies each group against the head of each of its shingles only. The
+take two steps. The first verifies the groups of each crowded shingle against one of them only. The
 second verifies all candidates that are still in different components.
 
 A document's set holds its distinct runs of ``words`` words, between ASCII white space and with A-Z
@@ -18,32 +19,37 @@ of all its texts. Shingles are compared by 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from fractions import Fraction
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from swipeguard.llm.columns import free_name, text_bytes
+from swipeguard.llm.columns import free_name, possibly_among, text_bytes
 from swipeguard.llm.components import components
-from swipeguard.llm.hashing import RollingHash, run_starts, scrambled, word_hashes
-from swipeguard.llm.tasks import map_rows
+from swipeguard.llm.hashing import BYTES_AT_ONCE, RollingHash, hashed_words, run_starts, scrambled
+from swipeguard.llm.tasks import chunks, map_rows
 from swipeguard.operators.skew import Salt
 from swipeguard.sources.folders import Scratch
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
-# Shingles are ordered by a table of this many counters. It is broadcast, and affects only speed.
+# Shingles are ordered by a table of this many counters, a power of two. It is broadcast, and affects only speed.
 COUNTERS = 2**22
+# A shingle is crowded if more sets than this have it in their prefix.
+CROWD = 8
 POSTINGS_PER_TASK = 256
 
-_COUNTERS_PER_ROW = 2**12
+_COUNTERS_PER_ROW = 2**13
 _BITMAP = ("bits0", "bits1", "bits2", "bits3")
+_BITMAP_BITS = 64 * len(_BITMAP)
+_EXTRA_SHINGLES = f"least(a.size, b.size) DIV {_BITMAP_BITS}"
 _BITMAP_BOUNDS = tuple(f"bit_{fold}({word}) AS {fold}_{word}" for word in _BITMAP for fold in ("and", "or"))
 
 
@@ -58,11 +64,20 @@ class _Shingler:
     def __init__(self, words: int) -> None:
         self._words, self._rolling = words, RollingHash()
 
-    def __call__(self, data: bytes) -> np.ndarray:
-        """The hashes of a text's distinct shingles, in rising order."""
-        words = word_hashes(data.lower())
-        shingles = np.sort(scrambled(self._rolling(words, min(self._words, len(words)) or 1)).view(np.int64))
-        return shingles[run_starts(shingles)]
+    def __call__(self, texts: Iterable[tuple[int, bytes]]) -> Iterator[tuple[int, np.ndarray]]:
+        """For each id and text, the id and the hashes of the distinct shingles in rising order."""
+        for chunk in chunks(texts, BYTES_AT_ONCE, lambda row: len(row[1])):
+            words, bounds = hashed_words([data.lower() for _, data in chunk])
+            runs = self._runs(words, self._words)
+            for (text_id, _), (start, stop) in zip(chunk, pairwise(bounds.tolist())):
+                if stop - start >= self._words:
+                    shingles = np.sort(runs[start : stop - self._words + 1])
+                else:
+                    shingles = self._runs(words[start:stop], max(stop - start, 1))
+                yield text_id, shingles[run_starts(shingles)]
+
+    def _runs(self, words: np.ndarray, width: int) -> np.ndarray:
+        return scrambled(self._rolling(words, width)).view(np.int64)
 
 
 def _document_counts(texts: DataFrame, shingles_of: _Shingler, counters: int) -> np.ndarray:
@@ -70,19 +85,19 @@ def _document_counts(texts: DataFrame, shingles_of: _Shingler, counters: int) ->
 
     def count_shingles(rows: Iterator[tuple]) -> Iterator[tuple]:
         counts = np.zeros(counters, np.uint32)
-        for (data,) in rows:
-            counts[shingles_of(data) % counters] += 1
+        for _, shingles in shingles_of(rows):
+            counts[shingles & (counters - 1)] += 1
         for start in range(0, counters, _COUNTERS_PER_ROW):
             if (part := counts[start : start + _COUNTERS_PER_ROW]).any():
-                yield start, part.tobytes()
+                yield start, zstandard.compress(part.tobytes(), 1)
 
     def add_counts(rows: Iterator[tuple]) -> Iterator[tuple]:
         for start, parts in groupby(rows, itemgetter(0)):
-            totals = sum(np.frombuffer(part, np.uint32).astype(np.int64) for _, part in parts)
+            totals = sum(np.frombuffer(zstandard.decompress(part), np.uint32).astype(np.int64) for _, part in parts)
             yield start, np.minimum(totals, 2**32 - 1).astype(np.uint32).tobytes()
 
     schema, counts = "start INT, counts BINARY", np.zeros(counters, np.uint32)
-    partial = map_rows(texts.select("data"), count_shingles, schema)
+    partial = map_rows(texts, count_shingles, schema)
     for start, part in map_rows(partial.repartition("start").sortWithinPartitions("start"), add_counts, schema).collect():
         counts[start : start + _COUNTERS_PER_ROW] = np.frombuffer(part, np.uint32)
     return counts
@@ -100,8 +115,8 @@ class _PrefixJoin:
     """
 
     def __init__(self, texts: DataFrame, words: int, threshold: float, counters: int, scratch: Scratch) -> None:
-        if words < 1 or not 0 < threshold <= 1:
-            raise ValueError("words must be positive, and threshold above 0 and at most 1")
+        if words < 1 or not 0.01 <= threshold <= 1:
+            raise ValueError("words must be positive, and threshold from 0.01 to 1")
         self._texts, self._scratch, self._shingles_of = texts, scratch, _Shingler(words)
         self._threshold = Fraction(threshold).limit_denominator(10**6)
         self.signatures = self._signatures(counters)
@@ -110,18 +125,23 @@ class _PrefixJoin:
         self.sets = scratch.table(
             self._linkable.groupBy("digest", "group_id", "size", *_BITMAP).agg(F.min("id").alias("id"))
         )
+        self._groups = scratch.table(
+            self._linkable.groupBy("group_id", "prefix").agg(
+                F.expr("min(id) AS first"), F.expr("min(xxhash64(digest)) != max(xxhash64(digest)) AS several_sets")
+            )
+        )
         self.postings = self._postings()
 
     def _signatures(self, counters: int) -> DataFrame:
-        shingles_of, threshold = self._shingles_of, self._threshold
+        shingles_of, spare = self._shingles_of, 1 - self._threshold
         counts = self._texts.sparkSession.sparkContext.broadcast(_document_counts(self._texts, shingles_of, counters))
 
         def sign(rows: Iterator[tuple]) -> Iterator[tuple]:
-            for text_id, data in rows:
-                shingles = shingles_of(data)
-                rare_first = np.argsort(counts.value[shingles % counters], kind="stable")
-                prefix = shingles[rare_first[: int(len(shingles) * (1 - threshold)) + 1]]
-                parity = np.bincount((shingles >> 32) % (64 * len(_BITMAP)), minlength=64 * len(_BITMAP)) & 1
+            for text_id, shingles in shingles_of(rows):
+                rare_first = np.sort(counts.value[shingles & (counters - 1)] * np.int64(2**31) + np.arange(len(shingles)))
+                length = len(shingles) * spare.numerator // spare.denominator + 1 + len(shingles) // _BITMAP_BITS
+                prefix = shingles[rare_first[:length] & (2**31 - 1)]
+                parity = np.bincount(shingles >> 32 & (_BITMAP_BITS - 1), minlength=_BITMAP_BITS) & 1
                 bitmap = np.packbits(parity).view(np.int64).tolist()
                 yield text_id, len(shingles), xxh3_128_digest(shingles.tobytes()), prefix, *bitmap
 
@@ -131,12 +151,10 @@ class _PrefixJoin:
         return signatures
 
     def _postings(self) -> DataFrame:
-        several_sets = F.expr("min(xxhash64(digest)) != max(xxhash64(digest)) AS several_sets")
-        groups = self._scratch.table(self._linkable.groupBy("group_id", "prefix").agg(several_sets))
-        postings = groups.select("group_id", "several_sets", F.posexplode("prefix").alias("position", "shingle"))
+        postings = self._groups.select("group_id", "several_sets", F.posexplode("prefix").alias("position", "shingle"))
         uses = postings.groupBy("shingle").agg(F.expr("sum(1 + int(several_sets)) AS uses"))
-        shared = self._scratch.table(uses.where("uses > 1").select("shingle"))
-        return self._scratch.table(postings.drop("several_sets").join(shared, "shingle", "left_semi"))
+        shared = self._scratch.table(uses.where("uses > 1").selectExpr("shingle", f"uses > {CROWD} AS crowded"))
+        return self._scratch.table(postings.drop("several_sets").join(shared.hint("shuffle_hash"), "shingle"))
 
     def members(self) -> DataFrame:
         """``(id, set_id)`` for every document with a set."""
@@ -152,50 +170,55 @@ class _PrefixJoin:
         return self._is_enough(F.expr(f"(a.size + b.size - ({distance})) DIV 2"))
 
     def _groups_may_match(self) -> Column:
-        by_position = self._is_enough(F.expr("least(a.size - a.position, b.size - b.position)"))
+        by_position = self._is_enough(F.expr(f"least(a.size - a.position, b.size - b.position) + {_EXTRA_SHINGLES}"))
         return by_position & self._bitmaps_allow("(a.and_{0} & ~b.or_{0}) | (b.and_{0} & ~a.or_{0})")
 
-    def _entries(self, sets: DataFrame, *key: str) -> DataFrame:
+    def _entries(self, postings: DataFrame, sets: DataFrame, *key: str) -> DataFrame:
         """The postings of each group, or part of one, with its size, smallest id and bounds on its bitmaps."""
         parts = sets.groupBy("group_id", "size", *key).agg(F.min("id").alias("id"), *map(F.expr, _BITMAP_BOUNDS))
-        return self._scratch.table(self.postings.join(parts, "group_id"))
+        return self._scratch.table(postings.join(parts, "group_id"))
 
     def pairs_with_heads(self) -> DataFrame:
-        """Each set with the first of its group, and that with the group which has a shingle earliest."""
-        entries = self._entries(self.sets)
+        """Each set with the first of its group, and that with the group which has a crowded shingle earliest."""
+        entries = self._entries(self.postings.where("crowded"), self.sets)
         head = F.min_by(F.struct("*"), F.struct("position", "id")).alias("b")
         heads = self._scratch.table(entries.groupBy("shingle").agg(head))
         across = _as("a", entries, "shingle").join(heads, "shingle").where(self._groups_may_match())
-        firsts = self._scratch.table(self.sets.groupBy("group_id").agg(F.min("id").alias("other")))
-        within = self.sets.join(firsts, "group_id").select("id", "other")
+        within = self.sets.join(self._groups.where("several_sets"), "group_id").selectExpr("id", "first AS other")
         return within.union(across.select("a.id", "b.id")).where("id != other").distinct()
 
     def pairs_across(self, sets: DataFrame) -> DataFrame:
         """All pairs that pass the filters, of ``sets`` that differ in their ``component``.
 
-        Within a shingle, the largest component is only probed, so it is never paired with itself.
+        A crowded shingle is split over tasks, and its largest component is never paired with itself.
         """
-        entries = self._entries(sets, "component")
-        contested = self._scratch.table(
-            entries.groupBy("shingle", "component")
+        entries = self._entries(self.postings, sets, "component")
+        crowds = self._scratch.table(
+            entries.where("crowded")
+            .groupBy("shingle", "component")
             .count()
             .groupBy("shingle")
-            .agg(
-                F.expr("max_by(component, count) AS largest"),
-                F.expr(f"ceil(sum(count) / {POSTINGS_PER_TASK}) AS salts"),
-                F.expr("count(*) AS components"),
-            )
-            .where("components > 1")
+            .agg(F.expr("max_by(component, count) AS largest"), F.expr(f"ceil(sum(count) / {POSTINGS_PER_TASK}) AS salts"))
+        )
+        entries = (
+            entries.where("crowded")
+            .join(crowds, "shingle")
+            .selectExpr(*entries.columns, "component = largest AS in_largest", "salts")
+            .union(entries.where("NOT crowded").selectExpr("*", "false", "1L"))
         )
-        entries = entries.join(contested, "shingle")
-        probes = entries.where("component != largest").withColumn("salt", F.expr("explode(sequence(0, salts - 1))"))
+        probes = entries.where("NOT in_largest").withColumn("salt", F.expr("explode(sequence(0, salts - 1))"))
         probed = entries.withColumn("salt", F.expr("pmod(xxhash64(id), salts)"))
         parts = (
             _as("a", probes, "shingle", "salt")
             .join(_as("b", probed, "shingle", "salt"), ["shingle", "salt"])
-            .where(F.expr("b.component = b.largest OR a.component < b.component") & self._groups_may_match())
-            .selectExpr("(a.group_id, a.component) AS part", "(b.group_id, b.component) AS other_part")
-            .distinct()
+            .where(F.expr("b.in_largest OR a.component < b.component") & self._groups_may_match())
+            .groupBy(
+                F.expr("(a.group_id, a.component) AS part"),
+                F.expr("(b.group_id, b.component) AS other_part"),
+                F.expr(f"{_EXTRA_SHINGLES} AS extra"),
+            )
+            .count()
+            .where("count > extra")
         )
         return (
             parts.join(sets.selectExpr("(group_id, component) AS part", "struct(*) AS a"), "part")
@@ -209,7 +232,7 @@ class _PrefixJoin:
         shingles_of, threshold = self._shingles_of, self._threshold
 
         def shingle(rows: Iterator[tuple]) -> Iterator[tuple]:
-            return ((text_id, shingles_of(data).tobytes()) for text_id, data in rows)
+            return ((text_id, shingles.tobytes()) for text_id, shingles in shingles_of(rows))
 
         def verify(rows: Iterator[tuple]) -> Iterator[tuple]:
             for text_id, other, ours, theirs in rows:
@@ -222,7 +245,7 @@ class _PrefixJoin:
         if pairs.isEmpty():
             return pairs.withColumn("jaccard", F.lit(None).cast("double"))
         wanted = pairs.selectExpr("explode(array(id, other)) AS id").distinct()
-        texts = self._texts.join(wanted, "id", "left_semi").distinct()
+        texts = possibly_among(self._texts, wanted).join(wanted, "id", "left_semi").distinct()
         sets = self._scratch.table(map_rows(texts, shingle, "id BIGINT, ours BINARY"))
         ours, theirs = (Salt.measure(pairs, [end], ["id", "other"]) for end in ("id", "other"))
         filled = theirs.join(ours.join(pairs, sets), sets.toDF("other", "theirs"))
