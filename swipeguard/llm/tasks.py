@@ -7,12 +7,15 @@ from itertools import islice
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 ROWS_AT_ONCE = 512
+BYTES_PER_BATCH = 2**22
+
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Item = TypeVar("Item")
 
@@ -30,6 +33,15 @@ def chunks(items: Iterable[Item], size: int, weight: Callable[[Item], int] = len
         yield chunk
 
 
+def _prefer_small_batches(spark: SparkSession) -> None:
+    """Lower Spark's default size of an Arrow batch, unless the session has chosen one.
+
+    A batch and its results are held several times over, outside the heap, by the JVM and by Python.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, BYTES_PER_BATCH)
+
+
 def _tuples(columns: Iterable[pa.Array]) -> Iterator[tuple]:
     columns = list(columns)
     for start in range(0, len(columns[0]), ROWS_AT_ONCE):
@@ -44,6 +56,7 @@ def _structs(rows: Iterable[tuple], kind: pa.StructType) -> Iterator[pa.StructAr
 
 def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
     """Stream each partition's rows through a generator."""
+    _prefer_small_batches(rows.sparkSession)
     kind = to_arrow_type(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,6 +69,7 @@ def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tup
 
 def per_row(function: Callable[..., tuple], schema: str, *arguments: Column) -> Column:
     """A struct computed from each row's arguments. The row's other columns stay in the JVM."""
+    _prefer_small_batches(SparkSession.active())
     struct = StructType.fromDDL(schema)
     kind = to_arrow_type(struct)
 
