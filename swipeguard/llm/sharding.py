@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipeguard.llm.columns import free_name, text_bytes, with_facts
+from swipeguard.llm.columns import text_bytes, with_facts
 from swipeguard.llm.hot_keys import salted
 from swipeguard.operators.sequences import Sequences, count, count_up_to, total
 from swipeguard.sources.folders import Scratch
@@ -128,31 +128,29 @@ def assign_shards(
     """
     if shards < 1 or page_size < 2:
         raise ValueError("shards must be positive, and page_size at least 2")
-    own = {name: free_name(rows, name) for name in ("size", "group", "order", "row", "place")}
-    added = {
-        own["size"]: F.greatest(size.cast("long"), F.lit(1)),
-        own["group"]: group,
-        own["order"]: order,
-        own["row"]: F.monotonically_increasing_id(),
-    }
     with Scratch(rows.sparkSession, "sharding") as scratch:
-        rows = scratch.result(rows.withColumns(added))
-        groups = scratch.table(
-            rows.groupBy(F.col(own["group"]).alias("key")).agg(
-                F.min(own["order"]).alias("first"), F.sum(own["size"]).alias("size"), F.count("*").alias("rows")
+        members = scratch.result(
+            rows.select(
+                F.struct("*").alias("row"),
+                F.greatest(size.cast("long"), F.lit(1)).alias("size"),
+                group.alias("key"),
+                order.alias("place"),
+                F.monotonically_increasing_id().alias("number"),
             )
         )
-        in_order = Sequences.of(groups, [], ["first", "key"])
+        totals = F.min("place").alias("first"), F.sum("size").alias("size"), F.count("*").alias("rows")
+        in_order = Sequences.of(scratch.table(members.groupBy("key").agg(*totals)), [], ["first", "key"])
         groups = scratch.result(in_order.before(offset=total("size"), rank=count(), rows_before=total("rows")).rows)
     first_rows = F.lit([start.rows_before for start in _shard_starts(_Boundaries(groups, page_size), shards)])
 
-    def position(found: Column) -> dict[str, Column]:
+    def positioned(found: Column) -> dict[str, Column]:
         shard = count_up_to(found["rows_before"], first_rows, shards) - 1
-        return {"shard": shard, "slot": found["rows_before"] + F.col(own["place"]) - F.get(first_rows, shard)}
+        slot = found["rows_before"] + F.col("in_group") - F.get(first_rows, shard)
+        return {"row": F.col("row").withField("shard", shard).withField("slot", slot)}
 
-    placed = Sequences.of(rows, [own["group"]], [own["order"], own["row"]]).before(**{own["place"]: count()}).rows
-    by_group = salted({"key": F.col(own["group"])}, groups.select("key", "rows", "rows_before"), "rows", own["row"])
-    return with_facts(placed, *by_group, position).drop(*own.values())
+    numbered = Sequences.of(members, ["key"], ["place", "number"]).before(in_group=count()).rows
+    by_group = salted({"key": F.col("key")}, groups.select("key", "rows", "rows_before"), "rows", "number")
+    return with_facts(numbered, *by_group, positioned).select("row.*")
 
 
 def stored_size(text: Column | str) -> Column:

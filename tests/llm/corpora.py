@@ -22,7 +22,8 @@ SYLLABLES = {
 # Names that the operators use for their own working columns, and two that need quoting.
 CLASHING_NAMES = (
     "id", "variant", "data", "key", "count", "spans", "hash", "draw", "line", "rows", "first", "component",
-    "_id", "_FOUND", "__found", "_value", "_size", "_row", "_digest", "_copies", "_saved", "a.b", "c`d",
+    "_id", "_FOUND", "__found", "_value", "_size", "_row", "_digest", "_copies", "_saved", "_salt",
+    "_block", "_lane", "_at", "row", "salt", "a.b", "c`d",
 )
 
 

@@ -16,7 +16,8 @@ from tests.test_skew import largest_task_share
 
 def placed(spark, rows, shards, **options):
     """``(shard, slot, doc_id, text)`` in shard order, after checking that slots have no gaps."""
-    result = assign_shards(documents(spark, rows), shards, stored_size("text"), text_group("text"), F.col("doc_id"), **options)
+    docs = documents(spark, rows)
+    result = assign_shards(docs, shards, stored_size("text"), text_group("text"), F.col("doc_id"), **options)
     found = results(result, "shard", "slot", "doc_id", "text", order=["shard", "slot"])
     for _, own in groupby(found, lambda row: row[0]):
         slots = [row[1] for row in own]
