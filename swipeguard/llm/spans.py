@@ -119,7 +119,8 @@ def _gathered(parcels: DataFrame, lane_width: int) -> DataFrame:
         return _packed((_unpacked(payload) for _, payload in rows), 1)
 
     if lane_width > 1:
-        share = F.pmod(F.xxhash64("payload"), F.lit(lane_width))
+        # A lane is shared out by sending task, so a retried task sends the same records to the same place.
+        share = F.pmod(F.spark_partition_id(), F.lit(lane_width))
         parcels = map_rows(parcels.repartition("lane", share).sortWithinPartitions("lane"), split_lanes, _PARCELS)
     return parcels.repartition("lane").sortWithinPartitions("lane")
 
