@@ -1,9 +1,9 @@
 """Preparing a text corpus for training: language ID, deduplication, mixing, tokenizing and sharding.
 
-Operators take a DataFrame and the names of the columns to use. Other columns pass through
-untouched, whatever they are called, except that an output column replaces one of the same name.
-An empty table gives an empty result with the usual columns. Most operators read their input more
-than once, so it should be a stored table or a cheap, repeatable view of one.
+Operators take a DataFrame and the names of the columns to use; ids are integers. Other columns pass
+through untouched, whatever they are called, except that an output column replaces one of the same
+name. An empty table gives an empty result with the usual columns. Most operators read their input
+more than once, so it should be a stored table or a cheap, repeatable view of one.
 """
 
 import sys

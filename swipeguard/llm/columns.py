@@ -78,20 +78,22 @@ def with_edits(docs: DataFrame, id_column: str, text_column: str, edits: DataFra
     return with_facts(docs, text_key(id_column, text_column), edits.hint("shuffle_hash"), outputs)
 
 
-def possibly_among(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Drop, without a shuffle, most rows whose ``id`` is not in ``wanted``, and none whose id is.
+def possibly_among(rows: DataFrame, wanted: DataFrame, key: str = "id") -> DataFrame:
+    """Drop, without a shuffle, most rows whose ``key`` is not in ``wanted``, and none whose key is.
 
-    The filter is a broadcast of at most ``FILTER_CELLS`` numbers. The more ids, the less it drops.
+    The filter is a broadcast of at most ``FILTER_CELLS`` numbers. The more keys, the less it drops.
     """
-    cell = F.pmod(F.xxhash64("id"), F.lit(FILTER_CELLS))
+    cell = F.pmod(F.xxhash64(key), F.lit(FILTER_CELLS))
     return rows.join(F.broadcast(wanted.select(cell.alias("cell")).distinct()), cell == F.col("cell"), "left_semi")
 
 
-def keeping_columns(rows: DataFrame, step: Callable[[DataFrame], DataFrame], changed: Collection[str] = ()) -> DataFrame:
+def keeping_columns(
+    rows: DataFrame, step: Callable[[DataFrame], DataFrame], changed: Collection[str] = ()
+) -> DataFrame:
     """The rows that ``step`` returns, with the columns of ``rows``: the ``changed`` ones new, the rest as they were."""
     untouched, saved = [name for name in rows.columns if name not in changed], free_name(rows, "saved")
-    result = step(rows.withColumn(saved, F.struct(*map(_quoted, untouched))))
-    return result.select(*(F.col(saved)[name].alias(name) if name in untouched else _quoted(name) for name in rows.columns))
+    columns = (F.col(saved)[name].alias(name) if name in untouched else _quoted(name) for name in rows.columns)
+    return step(rows.withColumn(saved, F.struct(*map(_quoted, untouched)))).select(*columns)
 
 
 def _quoted(name: str) -> str:

@@ -182,7 +182,8 @@ def mark_similar_vectors(
         raise ValueError("threshold must be above 0 and at most 1")
     row_id, vector = F.col(id_column).cast("long"), F.col(vector_column)
     label = F.col(label_column) if label_column else F.lit(0)
-    is_usable = row_id.isNotNull() & label.isNotNull() & F.forall(vector, is_finite) & F.exists(vector, lambda x: x != 0)
+    has_direction = F.forall(vector, is_finite) & F.exists(vector, lambda component: component != 0)
+    is_usable = row_id.isNotNull() & label.isNotNull() & has_direction
     # Unusable rows are keyed by their id, which matches nothing and keeps them from piling up under one key.
     key = {
         name: F.when(is_usable, F.xxhash64(F.lit(seed), label, vector)).otherwise(row_id)

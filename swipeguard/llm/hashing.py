@@ -26,7 +26,8 @@ def hashed_words(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
     hashes = lengths.astype(np.uint64) * np.uint64(MULTIPLIERS[0])
     for skipped in (0, 8):
-        hashes = scrambled(hashes ^ (eight_bytes_at[starts + skipped] & _LOW_BYTES.take(lengths - skipped, mode="clip")))
+        in_word = _LOW_BYTES.take(lengths - skipped, mode="clip")
+        hashes = scrambled(hashes ^ (eight_bytes_at[starts + skipped] & in_word))
     longer = np.flatnonzero(lengths > 16)
     hashes[longer] = np.fromiter((xxh3_64_intdigest(data[a:b]) for a, b in edges.reshape(-1, 2)[longer].tolist()), "u8")
     return hashes, np.searchsorted(starts, np.cumsum([0, *(len(text) + 1 for text in texts)]))

@@ -98,7 +98,8 @@ def _document_counts(texts: DataFrame, shingles_of: _Shingler, counters: int) ->
 
     schema, counts = "start INT, counts BINARY", np.zeros(counters, np.uint32)
     partial = map_rows(texts, count_shingles, schema)
-    for start, part in map_rows(partial.repartition("start").sortWithinPartitions("start"), add_counts, schema).collect():
+    totals = map_rows(partial.repartition("start").sortWithinPartitions("start"), add_counts, schema)
+    for start, part in totals.collect():
         counts[start : start + _COUNTERS_PER_ROW] = np.frombuffer(part, np.uint32)
     return counts
 
@@ -108,7 +109,7 @@ def _as(side: str, rows: DataFrame, *key: str) -> DataFrame:
 
 
 class _PrefixJoin:
-    """The tables that both rounds share.
+    """The tables that both steps share.
 
     ``signatures`` has a row for each input row, ``sets`` one for each distinct set under its smallest
     id, and ``postings`` one for each group and prefix shingle that another set has in its prefix too.
@@ -138,14 +139,16 @@ class _PrefixJoin:
 
         def sign(rows: Iterator[tuple]) -> Iterator[tuple]:
             for text_id, shingles in shingles_of(rows):
-                rare_first = np.sort(counts.value[shingles & (counters - 1)] * np.int64(2**31) + np.arange(len(shingles)))
+                frequencies = counts.value[shingles & (counters - 1)].astype(np.int64)
+                rare_first = np.sort(frequencies << 31 | np.arange(len(shingles))) & (2**31 - 1)
                 length = len(shingles) * spare.numerator // spare.denominator + 1 + len(shingles) // _BITMAP_BITS
-                prefix = shingles[rare_first[:length] & (2**31 - 1)]
+                prefix = shingles[rare_first[:length]]
                 parity = np.bincount(shingles >> 32 & (_BITMAP_BITS - 1), minlength=_BITMAP_BITS) & 1
                 bitmap = np.packbits(parity).view(np.int64).tolist()
                 yield text_id, len(shingles), xxh3_128_digest(shingles.tobytes()), prefix, *bitmap
 
-        schema = "id BIGINT, size BIGINT, digest BINARY, prefix ARRAY<BIGINT>" + "".join(f", {w} BIGINT" for w in _BITMAP)
+        bitmap_columns = ", ".join(f"{word} BIGINT" for word in _BITMAP)
+        schema = f"id BIGINT, size BIGINT, digest BINARY, prefix ARRAY<BIGINT>, {bitmap_columns}"
         signatures = self._scratch.table(map_rows(self._texts, sign, schema))
         counts.unpersist()
         return signatures
@@ -198,7 +201,10 @@ class _PrefixJoin:
             .groupBy("shingle", "component")
             .count()
             .groupBy("shingle")
-            .agg(F.expr("max_by(component, count) AS largest"), F.expr(f"ceil(sum(count) / {POSTINGS_PER_TASK}) AS salts"))
+            .agg(
+                F.max_by("component", "count").alias("largest"),
+                F.ceil(F.sum("count") / POSTINGS_PER_TASK).alias("salts"),
+            )
         )
         entries = (
             entries.where("crowded")

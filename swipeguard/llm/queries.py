@@ -51,7 +51,9 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         text_group("text").alias("text_group"),
     )
     placed = assign_shards(sized, SHARDS, F.col("size"), F.col("text_group"), F.col("doc_id"))
-    return placed.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return placed.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,5 +105,23 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every string of 200 bytes that occurs twice or more, its first occurrence too."""
     return remove_repeated_bytes(read_documents(spark, data_dir), keep_first=False).selectExpr(
-        "doc_id", "n_bytes", "n_removed", "bigint(size(removed_spans)) AS n_spans", "sha2(kept_bytes, 256) AS kept_sha256"
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        "bigint(size(removed_spans)) AS n_spans",
+        "sha2(kept_bytes, 256) AS kept_sha256",
     )
+
+
+JOBS = (
+    predicted_languages,
+    exact_duplicates,
+    boilerplate_lines,
+    repeated_passages,
+    repeated_bytes,
+    jaccard_components,
+    embedding_near_duplicates,
+    source_mix,
+    bpe_round_trip,
+    balanced_shards,
+)

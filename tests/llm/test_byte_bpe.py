@@ -39,7 +39,8 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, ranks, plain, pack
     tokenizer = ByteBpe(spark, ranks, piece_size=50)
     encoded = tokenizer.encode(documents(spark, texts), packed=packed, round_trip=True)
     twice = tokenizer.decode(encoded.withColumnRenamed("decoded", "at_once"))
-    for text, (ids, count, *decoded) in zip(texts, results(twice, "token_ids", "n_tokens", "at_once", "decoded"), strict=True):
+    found = results(twice, "token_ids", "n_tokens", "at_once", "decoded")
+    for text, (ids, count, *decoded) in zip(texts, found, strict=True):
         expected = plain.encode_ordinary(text or "")
         assert (np.frombuffer(ids, "<u4").tolist() if packed else ids, count) == (expected, len(expected))
         assert decoded == [(text or "").encode()] * 2

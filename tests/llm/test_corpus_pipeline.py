@@ -14,6 +14,7 @@ from tests.builders import records
 from tests.llm.corpora import document_table, edited, prose
 
 CLEAN = 120
+FOOTER = "\nAll rights reserved."
 
 
 @pytest.fixture(scope="module")
@@ -21,7 +22,7 @@ def stages(spark, tmp_path_factory):
     """The rows that each stage was given, by its name, and the pipeline's result."""
     chance, folder = random.Random(12), tmp_path_factory.mktemp("corpus")
     rows = [
-        {"text": prose(chance, 150, lang) + "\nAll rights reserved." * (n < 50), "lang": lang, "source": f"site-{n % 12:02}"}
+        {"text": prose(chance, 150, lang) + FOOTER * (n < 50), "lang": lang, "source": f"site-{n % 12:02}"}
         for n, lang in enumerate(["ka", "gr"] * (CLEAN // 2))
     ]
     rows += [{"text": text, "source": "site-00"} for text in (None, "", "1234 5678", "ᚠᚢᚦ ᚨᚱᚲ")]
@@ -54,7 +55,8 @@ def test_every_stage_gets_the_columns_of_the_documents(stages):
 def test_the_filters_drop_what_was_planted_and_nothing_else(stages):
     seen, _ = stages
     assert {row["doc_id"] for row in seen["line_dedup"]} == {*range(CLEAN), CLEAN + 4, CLEAN + 5}
-    assert [row["text"] for row in seen["near_duplicates"]] == [row["text"].split("\n")[0] for row in seen["line_dedup"]]
+    stripped = [row["text"].removesuffix(FOOTER) for row in seen["line_dedup"]]
+    assert [row["text"] for row in seen["near_duplicates"]] == stripped
     assert all(row["n_chars"] == len(row["text"]) for row in seen["near_duplicates"])
     assert [row["doc_id"] for row in seen["source_mix"]] == list(range(CLEAN))
 

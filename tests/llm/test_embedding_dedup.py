@@ -62,4 +62,5 @@ def test_unusable_vectors_link_with_nothing(spark):
 
 
 def test_labels_can_be_ignored(spark):
-    assert marked(spark, [(5, [1.0, 0.1], 1), (9, [1.0, 0.0], None)], label_column=None) == [(1, 5, True), (1, 5, False)]
+    rows = [(5, [1.0, 0.1], 1), (9, [1.0, 0.0], None)]
+    assert marked(spark, rows, label_column=None) == [(1, 5, True), (1, 5, False)]

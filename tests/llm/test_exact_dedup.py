@@ -13,7 +13,8 @@ from tests.llm.corpora import documents, results
 @pytest.mark.parametrize("digest", [sha256, F.length], ids=["sha256", "colliding"])
 def test_only_ascii_white_space_is_evened_out_whatever_the_digest(spark, digest):
     long = "word " * 400_000
-    texts = ["a b", "a \t\r\n\x0b\x0cb", "a\nb", "A b", "a\xa0b", " a b", "\n\na b", None, "", " ", long, long, long + "."]
+    texts = ["a b", "a \t\r\n\x0b\x0cb", "a\nb", "A b", "a\xa0b", " a b", "\n\na b", None, "", " "]
+    texts += [long, long, long + "."]
     marked = mark_exact_duplicates(documents(spark, texts), salts=2, digest=digest)
     keep_ids = [0, 0, 0, 3, 4, 5, 5, 7, 7, 9, 10, 10, 12]
     expected = [(keep_id, keep_ids.count(keep_id), keep_id == number) for number, keep_id in enumerate(keep_ids)]
@@ -22,7 +23,8 @@ def test_only_ascii_white_space_is_evened_out_whatever_the_digest(spark, digest)
 
 def test_repeated_rows_share_a_verdict_and_null_ids_yield(spark):
     rows = [(None, "alone"), (None, "copy"), (4, "copy"), (4, "copy"), (4, "other")]
-    docs = documents(spark, [{"doc_id": doc_id, "text": text} for doc_id, text in rows]).withColumn("kept", F.lit("old"))
+    docs = documents(spark, [{"doc_id": doc_id, "text": text} for doc_id, text in rows])
+    docs = docs.withColumn("kept", F.lit("old"))
     found = results(mark_exact_duplicates(docs), "keep_id", "group_size", "kept", "digest", order=["doc_id", "text"])
     assert [row[:3] for row in found] == [(None, 1, True), (4, 3, False), (4, 3, True), (4, 3, True), (4, 1, True)]
     assert found[0][3] == hashlib.sha256(b"alone").digest()

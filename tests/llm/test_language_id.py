@@ -31,7 +31,8 @@ def test_profiles_and_distances_follow_their_definition_across_pieces(spark, mon
     training = [{"lang": lang, "text": prose(chance, 90, lang).title()} for lang in [*SYLLABLES] * 4]
     unusable = [{"lang": None, "text": "qqq " * 999}, {"lang": "ka", "text": None}, {"lang": "digits", "text": "123"}]
     profiles = learn_profiles(documents(spark, training + unusable), SIZE)
-    expected = {lang: profile(" ".join(row["text"] for row in training if row["lang"] == lang)) for lang in sorted(SYLLABLES)}
+    joined = {lang: " ".join(row["text"] for row in training if row["lang"] == lang) for lang in sorted(SYLLABLES)}
+    expected = {lang: profile(text) for lang, text in joined.items()}
     learned = [(row["lang"], row["gram"]) for row in records(profiles, "lang", "rank")]
     assert learned == [(lang, gram) for lang, grams in expected.items() for gram in grams]
 
@@ -45,7 +46,8 @@ def test_profiles_and_distances_follow_their_definition_across_pieces(spark, mon
 def test_texts_without_letters_ties_and_the_end_of_a_long_text(spark):
     chance = random.Random(5)
     same = prose(chance, 300)
-    training = [{"lang": "b", "text": same}, {"lang": "a", "text": same}, {"lang": "zh", "text": prose(chance, 300, "zh")}]
+    texts = {"b": same, "a": same, "zh": prose(chance, 300, "zh")}
+    training = [{"lang": lang, "text": text} for lang, text in texts.items()]
     long = prose(chance, 500) * 100 + prose(chance, 500, "zh") * 900
     rows = [None, "", " 12 ?! 💳", same, {"doc_id": 3, "text": same, "lang": "zh"}, "ᚠᚢᚦ", long]
     predicted = identify_languages(documents(spark, rows), learn_profiles(documents(spark, training), SIZE), SIZE)

@@ -56,7 +56,8 @@ def test_many_sources_get_their_weights_in_code_point_order(spark):
     names = [f"{first}{number}" for first in "Za￿😀" for number in range(150)]
     rows = [{"source": name, "text": "w"} for name in random.Random(2).sample(names, len(names))]
     sources = Mix(documents(spark, rows), word_count("text"), cyclic_weights([1, 2, 3])).sources
-    assert dict(sources.select("source", "weight").collect()) == {name: n % 3 + 1 for n, name in enumerate(sorted(names))}
+    expected = {name: number % 3 + 1 for number, name in enumerate(sorted(names))}
+    assert dict(sources.select("source", "weight").collect()) == expected
 
 
 def test_rows_with_one_id_are_drawn_together_and_a_long_text_counts_whole(spark):

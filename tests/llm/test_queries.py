@@ -6,6 +6,7 @@ import hashlib
 import re
 import zlib
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import duckdb
 import numpy as np
@@ -15,6 +16,7 @@ import pytest
 import tiktoken
 
 from swipeguard.llm import queries, queries_sql
+from swipeguard.llm.__main__ import main
 from swipeguard.llm.byte_bpe import SPLIT_PATTERN, read_ranks
 from swipeguard.sources import folders
 from swipeguard.sources.datasets import table_path
@@ -24,10 +26,14 @@ from tests.llm import brute_force
 COLUMNS = {
     "jaccard_components": "doc_id int64, n_shingles int64, component_id int64",
     "embedding_near_duplicates": "vec_id int64, n_links int64, component_id int64, kept bool",
-    "balanced_shards": "doc_id int64, size int64, text_crc32 int64, law string, shard int32, slot int64, grown_shard int32",
+    "balanced_shards": (
+        "doc_id int64, size int64, text_crc32 int64, law string, shard int32, slot int64, grown_shard int32"
+    ),
     "exact_duplicates": "doc_id int64, keep_id int64, group_size int64, kept bool, text_sha256 string",
     "boilerplate_lines": "doc_id int64, n_removed int64, text string",
-    "source_mix": "doc_id int64, size int64, source_size int64, target double, taken int64, source string, copies int32",
+    "source_mix": (
+        "doc_id int64, size int64, source_size int64, target double, taken int64, source string, copies int32"
+    ),
     "bpe_round_trip": "doc_id int64, n_tokens int64, ids_sha256 string, decoded_sha256 string",
     "predicted_languages": "doc_id int64, held_out bool, lang_pred string, score double",
     "repeated_passages": "doc_id int64, n_words int64, n_removed int64, kept_sha256 string",
@@ -51,7 +57,7 @@ def run(spark, sample_dir, tmp_path_factory):
         return rows.sort_by(rows.column_names[0])
 
     with ThreadPoolExecutor(5) as pool:
-        running = {(name, is_empty): pool.submit(result, name, is_empty) for name in COLUMNS for is_empty in (False, True)}
+        running = {case: pool.submit(result, *case) for case in product(COLUMNS, (False, True))}
     return lambda name, is_empty=False: running[name, is_empty].result()
 
 
@@ -120,6 +126,11 @@ def test_repeated_bytes_equal_brute_force(run, documents):
     assert list(found.kept_sha256) == [sha256(brute_force.without(*pair)) for pair in zip(texts, spans)]
 
 
+def test_the_command_line_saves_a_jobs_result(spark, run, sample_dir, tmp_path):
+    main(["exact_duplicates", "--data", sample_dir, "--save", f"{tmp_path}/out"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out").toArrow(), run("exact_duplicates"))
+
+
 @pytest.mark.parametrize("name", ["balanced_shards", "exact_duplicates", "source_mix"])
 def test_no_step_runs_python_or_a_cross_join(spark, sample_dir, monkeypatch, name):
     write, steps = folders._written, []
