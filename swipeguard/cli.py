@@ -80,9 +80,9 @@ def build_parser() -> argparse.ArgumentParser:
     sql = commands.add_parser("sql", help="query the stored tables as transactions, risk_scores and alerts")
     sql.add_argument("statement")
     _add_tables_and_save(sql)
-    _add_tables_and_save(commands.add_parser("reports", help="count the stored rows, list critical alerts and audit rows"))
+    _add_tables_and_save(commands.add_parser("reports", help="show row counts, critical alerts and audit rows"))
 
-    overdue = commands.add_parser("overdue", help="list the transactions that `serve outcomes` has not answered in time")
+    overdue = commands.add_parser("overdue", help="list the transactions that `serve outcomes` owes an answer")
     overdue.add_argument("--progress", required=True, help="that service's folder for offsets and state")
     _add_save(overdue)
 
@@ -99,7 +99,7 @@ def build_parser() -> argparse.ArgumentParser:
     serve.add_argument("--known-devices", help="scoring: Parquet table of home devices for the first start")
     serve.add_argument("--database", type=json_file, help="persistence: JSON file with a JDBC url and its properties")
     serve.add_argument("--from-end", action="store_true", help="on the first start, skip all messages so far")
-    serve.add_argument("--alert-partitions", type=int, default=1, help="outcomes, outages: partitions of the alerts topic")
+    serve.add_argument("--alert-partitions", type=int, default=1, help="outcomes, outages: partitions to wait for")
     serve.add_argument("--commits", help="takeover: Parquet table of the consumer groups' commits")
     serve.add_argument("--groups", type=json_file, default={}, help="takeover: JSON file with fields of ServiceGroups")
     return parser

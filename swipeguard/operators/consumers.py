@@ -58,8 +58,8 @@ def consumer_lag(commits: DataFrame, messages: DataFrame, subscribed: Mapping[st
     logged = messages.selectExpr(*_PARTITION, "msg_offset", "appended_at", "string(NULL) AS group_id")
     together = union_all([logged, positions.withColumn("msg_offset", F.col("handled_offset"))])
     above = {"pending": total(F.isnull("group_id").cast("long")), "oldest": least("appended_at")}
-    scanned = Sequences.of(together, _PARTITION, ["msg_offset", "group_id"], like=logged, repeats=True).scan(after=above)
-    return scanned.rows.where("group_id IS NOT NULL").selectExpr(
+    in_order = Sequences.of(together, _PARTITION, ["msg_offset", "group_id"], like=logged, repeats=True)
+    return in_order.scan(after=above).rows.where("group_id IS NOT NULL").selectExpr(
         "group_id",
         *_PARTITION,
         "handled_offset",

@@ -174,7 +174,8 @@ def take_over_consumer_groups(
 ) -> DataFrame:
     """Go on from where the three services' consumer groups stopped, and list what became of each message taken."""
     folder, groups = DataFolder.for_job(spark, output, "takeover"), ServiceGroups()
-    published, commits = DataFolder(spark, f"{folder.path}/published").topics, read_input(spark, data_dir, "consumer_commits")
+    published = DataFolder(spark, f"{folder.path}/published").topics
+    commits = read_input(spark, data_dir, "consumer_commits")
     in_parallel(spark, *(partial(folder.copy_stored, data_dir, event) for event in EVENT_TYPES))
 
     def work_off(progress: Progress) -> StreamingQuery:
@@ -196,4 +197,5 @@ def take_over_consumer_groups(
         folder.rejected_messages.read().where("stage != 'storage'").selectExpr("*", "'rejected' AS outcome"),
         persistence.message_outcomes(folder).read().selectExpr("*", "'storage' AS stage"),
     ]
-    return union_all(outcomes).select(translate("stage", asdict(groups)).alias("group_id"), *MESSAGE_POSITION, "outcome")
+    group_id = translate("stage", asdict(groups)).alias("group_id")
+    return union_all(outcomes).select(group_id, *MESSAGE_POSITION, "outcome")

@@ -118,7 +118,8 @@ class FileTopics:
     def _reserve(self, event: EventType, tasks: int) -> tuple[int, int]:
         """The first offset and the append time of a load. Both rise with each load, even if the clock goes back."""
         marks = f"{self.path}/_reserved/{event.topic}"
-        offset, millis = map(int, max(folders.list_names(self.spark, marks), default=f"{FIRST_OWN_OFFSET}-0").split("-"))
+        last = max(folders.list_names(self.spark, marks), default=f"{FIRST_OWN_OFFSET}-0")
+        offset, millis = map(int, last.split("-"))
         millis = max(millis, time.time_ns() // 10**6)
         folders.make_folder(self.spark, f"{marks}/{offset + tasks * _OFFSETS_PER_TASK:019d}-{millis + tasks}")
         return offset, millis

@@ -46,7 +46,8 @@ def start_alerting(
 
 
 def skipped_risk_messages(folder: DataFolder) -> Table:
-    return folder.table("skipped_risk_messages", "topic STRING, msg_partition INT, msg_offset BIGINT, risk_label STRING")
+    schema = "topic STRING, msg_partition INT, msg_offset BIGINT, risk_label STRING"
+    return folder.table("skipped_risk_messages", schema)
 
 
 def followed_alerts(folder: DataFolder) -> Table:

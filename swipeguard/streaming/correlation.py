@@ -60,7 +60,8 @@ def _answers(transactions: DataFrame, messages: DataFrame, wait: int) -> DataFra
         f"time - pmod(time, {wait}) AS cell",
         "struct(time, msg_partition, msg_offset, alert_id, severity, action) AS alert",
     )
-    in_time = waits.join(alerts.where("id IS NOT NULL"), ["id", "cell"]).where(f"alert.time - made BETWEEN 0 AND {wait - 1}")
+    nearby = waits.join(alerts.where("id IS NOT NULL"), ["id", "cell"])
+    in_time = nearby.where(f"alert.time - made BETWEEN 0 AND {wait - 1}")
     return in_time.selectExpr("event_id AS answered", "alert.time - made AS wait_micros", "alert")
 
 

@@ -57,9 +57,8 @@ class Deployment:
 
     def alerting(self, skipped: Table | None = None) -> StreamingQuery:
         """Turn risk events into alerts."""
-        return alerting.start_alerting(
-            self.source, self.destination, self.store.rejected_messages, self.progress, since=self.since, skipped=skipped
-        )
+        quarantine, options = self.store.rejected_messages, {"since": self.since, "skipped": skipped}
+        return alerting.start_alerting(self.source, self.destination, quarantine, self.progress, **options)
 
     def persistence(self, *events: EventType) -> StreamingQuery:
         """Store the three topics in the database, if there is one, or else in Parquet tables."""
@@ -118,7 +117,8 @@ class Deployment:
             written.show(truncate=False)
 
         source = self.source if self.since else self.source.from_end(self.progress.location)
-        return alerting.start_alert_tail(source, write_and_show, self.store.rejected_messages, self.progress, self.since)
+        quarantine = self.store.rejected_messages
+        return alerting.start_alert_tail(source, write_and_show, quarantine, self.progress, self.since)
 
     def outcomes(self) -> StreamingQuery:
         """Answer each transaction on the topic with its alert or a timeout."""

@@ -49,7 +49,8 @@ def start_scorer(
         memory.append(known_devices, "first-start")
 
     def score_batch(batch: DataFrame, load: str, size: int) -> None:
-        messages, entries = messages_of(batch).withColumn("device", F.struct("device_id")).drop("first_use"), entries_of(batch)
+        messages = messages_of(batch).withColumn("device", F.struct("device_id")).drop("first_use")
+        entries = entries_of(batch)
         position = ["msg_partition", "msg_offset"]
         by_card, by_device = Salt.measure_all(accepted(messages), [(["card_id"], position), (_KEY, position)], size)
         homes = entries.where("device IS NULL").selectExpr("card_id", "first.device_id AS home_device")

@@ -35,7 +35,7 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data folders sf0.01 and sf0.1", pytrace=False)
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

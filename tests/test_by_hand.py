@@ -100,7 +100,8 @@ def test_the_audit_trail_has_every_score_with_every_alert_of_a_transaction(spark
 @pytest.mark.parametrize("rows", [0, 2, 4, 7, 5000])
 def test_the_recent_audit_trail_breaks_ties_by_ids_and_may_end_inside_a_transaction(spark, data_dir, rows):
     actions = ("REVIEW_TRANSACTION", "BLOCK_CARD", "CALL")
-    expected = [*(("t1", label, action) for label in ("MEDIUM", "HIGH") for action in actions), ("t2", "MEDIUM", actions[0])]
+    expected = [("t1", label, action) for label in ("MEDIUM", "HIGH") for action in actions]
+    expected.append(("t2", "MEDIUM", "REVIEW_TRANSACTION"))
     found = reports.recent_audit_trail(spark, data_dir, rows).collect()
     assert [(row.event_id, row.risk_label, row.action) for row in found] == expected[:rows]
 
@@ -120,7 +121,8 @@ def test_a_cards_history_is_in_time_and_then_stage_order(spark, data_dir):
 
 
 def test_the_review_queue_follows_the_score_behind_each_first_warning(spark, data_dir):
-    assert shown(reports.review_queue(spark, data_dir), "queue_position", "alert_id", "warnings", "risk_score", "amount") == [
+    queue = reports.review_queue(spark, data_dir)
+    assert shown(queue, "queue_position", "alert_id", "warnings", "risk_score", "amount") == [
         (1, "a3", 2, Decimal("0.7"), 900),
         (2, "a4", 1, Decimal("0.3"), 5),
         (3, "a5", 1, None, None),
@@ -128,7 +130,8 @@ def test_the_review_queue_follows_the_score_behind_each_first_warning(spark, dat
 
 
 def test_scores_are_found_by_their_transactions_time(spark, data_dir):
-    assert column(reports.scores_for_transactions(spark, data_dir, at(10), at(20)), "risk_event_id") == ["s1", "s2", "s3"]
+    scores = reports.scores_for_transactions(spark, data_dir, at(10), at(20))
+    assert column(scores, "risk_event_id") == ["s1", "s2", "s3"]
 
 
 def test_broken_chains(spark, data_dir):
@@ -183,7 +186,8 @@ def test_valid_submissions_are_published_and_the_others_set_aside(spark, data_di
 
 
 def test_only_valid_submissions_set_the_home_device(spark, data_dir):
-    assert shown(submissions.submission_outcomes(spark, data_dir), "submission_id", "outcome", "risk_score", "reasons") == [
+    outcomes = submissions.submission_outcomes(spark, data_dir)
+    assert shown(outcomes, "submission_id", "outcome", "risk_score", "reasons") == [
         (1, "invalid", None, None),
         (2, "blocked", 0.9, "HIGH_AMOUNT,FOREIGN_COUNTRY,NEW_DEVICE"),
         (3, "accepted", 0, ""),

@@ -81,6 +81,7 @@ def test_repeat_buyers_do_not_make_a_kiosk_a_gang_and_single_uses_do_not_hide_on
         .union(uses(spark, strangers[:repeat_buyers], hours=(0.01,)))
     )
     nodes = records(communities(transactions))
-    suspects = {row["node_id"]: row["community_id"] for row in nodes if row["suspected_gang"] and row["node_type"] == "card"}
+    cards = [row for row in nodes if row["node_type"] == "card"]
+    suspects = {row["node_id"]: row["community_id"] for row in cards if row["suspected_gang"]}
     assert suspects == {card: f"{name}0" for name, links in gangs.items() for card, _ in links}
     assert {row["node_id"] for row in nodes if row["public_terminal"]} == {"kiosk", "other-kiosk"}

@@ -285,7 +285,8 @@ def test_a_backlog_is_read_in_bounded_batches_and_in_order(spark, folder, progre
     history = frame(spark, "card_transactions", [transaction(n, device_id=f"device-{n}") for n in range(4)])
     for number, part in enumerate(["device_id < 'device-2'", "device_id >= 'device-2'"]):
         folder.topics.produce(history.where(part), TRANSACTION, ["transaction_timestamp"], f"{9 - number}")
-    query = scoring.start_scoring(replace(folder.topics, bytes_per_batch=1), folder.topics, folder.rejected_messages, progress)
+    file_by_file = replace(folder.topics, bytes_per_batch=1)
+    query = scoring.start_scoring(file_by_file, folder.topics, folder.rejected_messages, progress)
     query.awaitTermination()
     assert len(query.recentProgress) >= 2
     assert [event["reasons"] for event in published(folder, RISK_SCORE)] == [[], *[["NEW_DEVICE"]] * 3]
@@ -313,7 +314,7 @@ def test_rules_on_device_age_score_a_stream_like_its_history(spark, folder, prog
     uses = [(0, "phone"), (10, "tablet"), (20, None), (30, "tablet"), (3610, "tablet"), (3611, "tablet"), (3612, None)]
     for part in (uses[:4], uses[4:]):
         deliver(folder, *(message("transactions", n, transaction_event(n, device_id=device)) for n, device in part))
-        scoring.start_scoring(folder.topics, folder.topics, folder.rejected_messages, progress, policy).awaitTermination()
+        Deployment(folder.topics, folder.topics, folder, progress, policy).scoring().awaitTermination()
     history = frame(spark, "card_transactions", [transaction(n, device_id=device) for n, device in uses])
     reasons = [event["reasons"] for event in published(folder, RISK_SCORE)]
     assert reasons == column(score_transactions(history, policy), "reasons", "transaction_timestamp")
@@ -354,7 +355,8 @@ def test_a_wait_is_only_overdue_while_a_partition_lags(spark, folder, progress):
 
     def run(*messages):
         deliver(folder, *messages)
-        correlation.start_alert_waits(inbox.read_stream(), folder.topics, outcomes, progress, partitions=2).awaitTermination()
+        query = correlation.start_alert_waits(inbox.read_stream(), folder.topics, outcomes, progress, partitions=2)
+        query.awaitTermination()
         overdue = correlation.overdue_waits(spark, progress, at(100))
         return column(outcomes.read(), "outcome", "card_id"), column(overdue, "card_id")
 
