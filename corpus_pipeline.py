@@ -23,14 +23,17 @@ MIN_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter or resemble none of the labelled languages.
+    """Set ``lang`` to the language found, and drop the texts that are null, have no letter or resemble none.
 
-    Without any labelled text no language is known, so nothing stays.
+    Languages are learned from the input's own labels. Without any labelled text, nothing stays.
     """
     profiles = learn_profiles(docs.where(~is_held_out()))
-    return keeping_columns(
-        docs, lambda rows: identify_languages(rows, profiles).where(F.col("score") >= MIN_LANGUAGE_SCORE)
-    )
+
+    def identify(rows: DataFrame) -> DataFrame:
+        recognised = identify_languages(rows, profiles).where(F.col("score") >= MIN_LANGUAGE_SCORE)
+        return recognised.withColumn("lang", F.col("lang_pred"))
+
+    return keeping_columns(docs, identify, changed=("text", "lang"))
 
 
 def strip_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
