@@ -26,7 +26,8 @@ def stages(spark, tmp_path_factory):
         for n, lang in enumerate(["ka", "gr"] * (CLEAN // 2))
     ]
     rows += [{"text": text, "source": "site-00"} for text in (None, "", "1234 5678", "ᚠᚢᚦ ᚨᚱᚲ")]
-    rows += [rows[60], rows[61] | {"text": edited(chance, rows[61]["text"], 1)}, rows[62] | {"doc_id": 62}]
+    rows += [rows[60] | {"lang": None}, rows[61] | {"text": edited(chance, rows[61]["text"], 1)}]
+    rows.append(rows[62] | {"doc_id": 62})
     table = document_table(rows)
     table = table.append_column("score", pa.array(["own"] * len(rows)))
     pq.write_table(table.append_column("removed_lines", table["score"]), table_path(folder, "documents"))
@@ -55,6 +56,7 @@ def test_every_stage_gets_the_columns_of_the_documents(stages):
 def test_the_filters_drop_what_was_planted_and_nothing_else(stages):
     seen, _ = stages
     assert {row["doc_id"] for row in seen["line_dedup"]} == {*range(CLEAN), CLEAN + 4, CLEAN + 5}
+    assert [row["lang"] for row in seen["line_dedup"][-2:]] == ["ka", "gr"]
     stripped = [row["text"].removesuffix(FOOTER) for row in seen["line_dedup"]]
     assert [row["text"] for row in seen["near_duplicates"]] == stripped
     assert all(row["n_chars"] == len(row["text"]) for row in seen["near_duplicates"])
