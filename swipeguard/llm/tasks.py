@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
 from typing import TypeVar
 
 import pyarrow as pa
@@ -49,9 +48,12 @@ def _tuples(columns: Iterable[pa.Array]) -> Iterator[tuple]:
 
 
 def _structs(rows: Iterable[tuple], kind: pa.StructType) -> Iterator[pa.StructArray]:
-    rows = iter(rows)
-    while some := list(islice(rows, ROWS_AT_ONCE)):
-        yield pa.array(some, kind)
+    sized = [number for number, field in enumerate(kind) if not pa.types.is_primitive(field.type)]
+
+    def weight(row: tuple) -> int:
+        return sum([len(row[number]) for number in sized if row[number] is not None], BYTES_PER_BATCH // ROWS_AT_ONCE)
+
+    return (pa.array(some, kind) for some in chunks(rows, BYTES_PER_BATCH, weight))
 
 
 def map_rows(rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str) -> DataFrame:
