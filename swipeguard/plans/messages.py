@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,8 @@ from swipeguard.operators.scoring import each_event_once
 from swipeguard.schemas import ALERT, MESSAGE_POSITION, MESSAGE_SCHEMA, RISK_SCORE, TRANSACTION, EventType, Kind
 from swipeguard.sources.data_folder import DataFolder
 from swipeguard.sources.datasets import load_name, read_archive, read_input, read_transactions
-from swipeguard.sources.folders import write_once
+from swipeguard.sources.folders import materialize, write_once
+from swipeguard.sources.topics import open_topics
 
 
 def shown_fields(event: EventType) -> list[Column | str]:
@@ -54,16 +56,22 @@ def rejected_messages(spark: SparkSession, data_dir: str, output: str | None = N
     return table.read().selectExpr("stage", *MESSAGE_POSITION, "problems", "length(msg_value) AS value_bytes")
 
 
-def replay_topics(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def replay_topics(
+    spark: SparkSession, data_dir: str, output: str | None = None, source: str | None = None
+) -> DataFrame:
     """Dump all topics as text under ``topic_dump``, once for each state of the archive.
 
-    A partition's files, by name, are in offset order.
+    A partition's files, by name, are in offset order. With ``source``, a Kafka address or a folder of
+    messages, each run dumps what those live topics hold instead.
     """
-    messages = read_archive(spark, data_dir)
+    if source:
+        messages, load = materialize(open_topics(spark, source).read(), "topics"), f"job-{uuid.uuid4().hex}"
+    else:
+        messages, load = read_archive(spark, data_dir), load_name(spark, data_dir, "topic_messages")
     lines = message_log.text_lines(message_log.each_message_once(messages))
     in_order = lines.orderBy(*MESSAGE_POSITION).drop("msg_offset")
     folder = DataFolder.for_job(spark, output, "topic-dump")
-    dump = f"{folder.path}/topic_dump/load={load_name(spark, data_dir, 'topic_messages')}"
+    dump = f"{folder.path}/topic_dump/load={load}"
     write_once(spark, in_order.write.partitionBy("topic", "msg_partition").text, dump)
     return message_log.numbered_lines(messages)
 

@@ -119,6 +119,12 @@ def test_the_dump_holds_each_partitions_lines_in_offset_order(spark, awkward_dir
     assert written == expected
 
 
+def test_live_topics_can_be_dumped_in_place_of_the_archive(spark, empty_dir, folder):
+    folder.topics.table.append(frame(spark, "topic_messages", [message("alerts", 3, b"a\nb", msg_key=b"card")] * 2))
+    (dumped,) = records(jobs.replay_topics(spark, empty_dir, folder.path, source=folder.topics.path))
+    assert dumped["line"] == spark.read.text(f"{folder.path}/topic_dump").first().value == "card | a b"
+
+
 def test_rejected_messages_are_kept_unchanged_and_once(spark, awkward_dir, folder):
     first, second = (jobs.rejected_messages(spark, awkward_dir, folder.path).count() for _ in range(2))
     archive = read_archive(spark, awkward_dir)
