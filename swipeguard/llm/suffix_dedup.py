@@ -93,7 +93,8 @@ def _previous_smaller(positions: np.ndarray, shared: np.ndarray, min_length: int
     nearest, shared = np.arange(len(positions)) - 1, shared.copy()
     searching = np.arange(len(positions))
     while len(searching):
-        searching = searching[(shared[searching] >= min_length) & (positions[nearest[searching]] > positions[searching])]
+        starts_later = positions[nearest[searching]] > positions[searching]
+        searching = searching[starts_later & (shared[searching] >= min_length)]
         passed = nearest[searching]
         shared[searching], nearest[searching] = np.minimum(shared[searching], shared[passed]), nearest[passed]
     return positions[nearest], shared
@@ -128,7 +129,8 @@ def _candidate_pieces(texts: DataFrame, min_length: int, scratch: Scratch) -> Da
 
 def _combine_copies(pieces: DataFrame, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
     """The earliest of each set of identical pieces, and the matches within those sets."""
-    combined = pieces.groupBy("anchor", "data").agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("copies"))
+    first = F.min(F.struct(*_PLACE)).alias("first")
+    combined = pieces.groupBy("anchor", "data").agg(first, F.count("*").alias("copies"))
     earliest = scratch.table(combined.select("anchor", "first.*", "data", "copies"))
     span = *_PLACE, (F.col("start") + F.octet_length("data")).alias("stop")
     later = pieces.select(*span).join(earliest, list(_PLACE), "left_anti").withColumn("is_later", F.lit(True))
@@ -139,7 +141,7 @@ def _combine_copies(pieces: DataFrame, scratch: Scratch) -> tuple[DataFrame, Dat
 def _factor_matches(pieces: DataFrame, min_length: int, pieces_at_once: int) -> DataFrame:
     def match_suffixes(rows: Iterator[tuple]) -> Iterator[tuple]:
         by_anchor = (list(group) for _, group in groupby(rows, itemgetter(0)))
-        for groups in chunks(by_anchor, pieces_at_once):
+        for groups in chunks((group for group in by_anchor if len(group) > 1), pieces_at_once):
             in_order = sorted(row[1:] for row in chain.from_iterable(groups))
             positions, shared, stride = suffix_array([data for *_, data in in_order], min_length)
             for is_later, found in zip((True, False), previous_factors(positions, shared, min_length)):
@@ -158,8 +160,9 @@ def _matches(texts: DataFrame, min_length: int, array_bytes: int, scratch: Scrat
     pieces_at_once = max(array_bytes // ((min_length // 2 + 1) * (min_length + min_length // 2)), 1)
     pieces, copies = _combine_copies(_candidate_pieces(texts, min_length, scratch), scratch)
     shared = scratch.table(pieces.groupBy("anchor").count().where("count > 1"))
-    fitting, crowded = shared.where(F.col("count") <= pieces_at_once), shared.where(F.col("count") > pieces_at_once)
-    matches = [copies, _factor_matches(pieces.join(fitting, "anchor", "left_semi"), min_length, pieces_at_once)]
+    crowded = scratch.table(shared.where(F.col("count") > pieces_at_once))
+    fitting = possibly_among(pieces, shared, "anchor").join(crowded, "anchor", "left_anti")
+    matches = [copies, _factor_matches(fitting, min_length, pieces_at_once)]
     if not crowded.isEmpty():
         suffixes = (
             pieces.join(crowded, "anchor", "left_semi")
@@ -171,13 +174,22 @@ def _matches(texts: DataFrame, min_length: int, array_bytes: int, scratch: Scrat
     return reduce(DataFrame.unionByName, matches)
 
 
-def _cut_bytes(data: bytes, starts: list[int] | None, stops: list[int] | None) -> tuple[list, int, bytes | None]:
-    """The maximal runs of some spans, their total length, and what remains of a text if there are any."""
-    if not starts:
-        return [], 0, None
-    starts, stops = map(np.ndarray.tolist, merge_spans(np.array(starts), np.array(stops)))
-    remaining = b"".join(data[stop:start] for stop, start in zip([0, *stops], [*starts, len(data)]))
-    return list(zip(starts, stops)), len(data) - len(remaining), remaining
+def _maximal_runs(matches: DataFrame) -> DataFrame:
+    """``(id, variant, spans)`` for each text that has matches. Their number is bounded by the text's length."""
+
+    def merge_matches(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for text_id, variant, edges in rows:
+            starts, stops = merge_spans(*np.divmod(np.array(edges), 2**32))
+            yield text_id, variant, list(zip(starts.tolist(), stops.tolist()))
+
+    by_text = matches.groupBy("id", "variant").agg(F.expr(f"collect_set(start * {2**32} + stop) AS edges"))
+    return map_rows(by_text, merge_matches, f"id BIGINT, variant INT, spans {SPANS}")
+
+
+def _cut_bytes(data: bytes, spans: list[dict]) -> tuple[bytes | None]:
+    """What remains of a text, if anything is removed."""
+    edges = [0, *(span[edge] for span in spans for edge in ("start", "stop")), len(data)]
+    return (b"".join(data[start:stop] for start, stop in zip(edges[::2], edges[1::2])) if spans else None,)
 
 
 def remove_repeated_bytes(
@@ -203,18 +215,18 @@ def remove_repeated_bytes(
         raise ValueError("min_length must be positive")
     with Scratch(docs.sparkSession, "suffix-dedup") as scratch:
         matches = _matches(keyed_texts(docs, id_column, text_column), min_length, array_bytes, scratch)
-        removed = matches.where("is_later") if keep_first else matches
-        spans = scratch.result(removed.groupBy("id", "variant").agg(F.expr("collect_set((start, stop)) AS spans")))
-    marked = with_edits(docs, id_column, text_column, spans, lambda found: {"removed_spans": found["spans"]})
-    data, edges = text_bytes(text_column), (F.col("removed_spans.start"), F.col("removed_spans.stop"))
+        runs = scratch.result(_maximal_runs(matches.where("is_later") if keep_first else matches))
+    marked = with_edits(
+        docs, id_column, text_column, runs, lambda found: {"removed_spans": F.coalesce(found["spans"], F.array())}
+    )
+    data = text_bytes(text_column)
     return with_outputs(
         marked,
-        per_row(_cut_bytes, f"spans {SPANS}, n_removed BIGINT, remaining BINARY", data, *edges),
+        per_row(_cut_bytes, "remaining BINARY", data, F.col("removed_spans")),
         lambda cut: {
             text_column: F.coalesce(F.make_valid_utf8(cut["remaining"].cast("string")), text_column),
-            "removed_spans": cut["spans"],
             "n_bytes": F.octet_length(data).cast("long"),
-            "n_removed": cut["n_removed"],
+            "n_removed": F.coalesce(F.octet_length(data) - F.octet_length(cut["remaining"]), F.lit(0)).cast("long"),
             "kept_bytes": F.coalesce(cut["remaining"], data),
         },
     )
