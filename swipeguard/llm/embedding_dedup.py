@@ -5,9 +5,10 @@ into both children. A label's trees are as deep as its size demands, and there a
 for a pair right at the threshold to share a leaf with probability ``recall``. Closer pairs do so more
 often. Within leaves, cosines are computed in double precision, so no link is ever false.
 
-Pairs never become rows. Exact copies are one vector with a count. A leaf that splits cannot shrink,
-such as a cloud of near copies, is compared in tiles over many tasks. A pair counts only in the first
-leaf that it shares, so a tile returns just a count and a union-find root for each vector.
+Pairs never become rows: a pair counts only in the first leaf that it shares, so a leaf returns just a
+count and a union-find root for each vector. Exact copies are one vector with a count. A leaf that splits
+cannot shrink is compared in tiles over many tasks. Its vectors within half the threshold's angle of a
+pivot form a *clique*: they are certain to link with each other, and are only compared with the rest.
 """
 
 from __future__ import annotations
@@ -33,8 +34,10 @@ THRESHOLD = 0.93
 # Each node picks its hyperplane, by a hash of its place, from this many random ones.
 HYPERPLANES = 1024
 VALUES_AT_ONCE = 2**18
+ROUNDING = 1e-9
 
 _SPACE = ("label", "dimensions")
+_LEAF = (*_SPACE, "leaf")
 _COPY_KEY = ("hash", "second_hash")
 
 
@@ -113,6 +116,62 @@ def _with_leaves(vectors: DataFrame, forest: Forest, threshold: float, scratch:
     return sized.withColumn("leaves", find_leaves("vector", forest.depth(F.col("count")))).drop("count")
 
 
+def _cosine(one: str, other: str) -> Column:
+    """Null or NaN where the sums leave the range of doubles."""
+
+    def dot(left: str, right: str) -> str:
+        return f"aggregate(zip_with({left}, {right}, (x, y) -> double(x) * y), 0D, (total, term) -> total + term)"
+
+    return F.expr(f"try_divide({dot(one, other)}, sqrt({dot(one, one)}) * sqrt({dot(other, other)}))")
+
+
+def _with_cliques(vectors: DataFrame, threshold: float, block_size: int, scratch: Scratch) -> DataFrame:
+    """Add ``clique``: the largest oversized leaf to whose pivot, a random member, the vector is that close."""
+    placed = vectors.withColumn("leaf", F.explode("leaves"))
+    drawn = F.min_by("hash", F.xxhash64("hash", "leaf")).alias("hash")
+    oversized = placed.groupBy(*_LEAF).agg(F.count("*").alias("count"), drawn).where(F.col("count") > block_size)
+    oversized = scratch.table(oversized)
+    if oversized.isEmpty():
+        return vectors.withColumn("clique", F.lit(None).cast("long"))
+    pivots = oversized.join(vectors, [*_SPACE, "hash"]).groupBy(*_LEAF, "count").agg(F.min("vector").alias("pivot"))
+    is_close = _cosine("vector", "pivot").between(math.sqrt((1 + threshold) / 2) + ROUNDING, 1 + ROUNDING)
+    close = balanced_join(placed, scratch.table(pivots), _LEAF, "count", "hash").where(is_close)
+    cliques = close.groupBy(*_COPY_KEY).agg(F.max_by("leaf", F.struct("count", "leaf")).alias("clique"))
+    return scratch.table(vectors.join(cliques, list(_COPY_KEY), "left"))
+
+
+def _in_tiles(vectors: DataFrame, block_size: int, scratch: Scratch) -> DataFrame:
+    """Each vector in each of its leaves' tiles, a pair of blocks ``low`` and ``high`` of which one is its ``block``.
+
+    A leaf's largest clique fills the last blocks, and those are not paired with each other.
+    """
+    placed = vectors.withColumn("leaf", F.explode("leaves"))
+    by_clique = placed.groupBy(*_LEAF, "clique").agg(F.expr("count(*) AS count"), F.expr("count(clique) AS members"))
+    sizes = by_clique.groupBy(*_LEAF).agg(
+        F.expr("sum(count) AS count"), F.expr("max(members) AS members"), F.expr("max_by(clique, members) AS largest")
+    )
+    return (
+        balanced_join(placed, scratch.table(sizes.where(F.col("count") > block_size)), _LEAF, "count", "hash", "left")
+        .selectExpr(
+            *placed.columns,
+            f"greatest(ceil((count - members) / {block_size}), 1) AS loose",
+            f"coalesce(ceil(members / {block_size}), 0) AS tight",
+            "IF(clique = largest, loose + pmod(hash, tight), pmod(hash, loose)) AS block",
+            "IF(clique = largest, loose, loose + tight) AS partners",
+        )
+        .withColumn("partner", F.expr("explode(sequence(0, partners - 1))"))
+        .selectExpr(*placed.columns, "block", "least(block, partner) AS low", "greatest(block, partner) AS high")
+    )
+
+
+def _within_cliques(vectors: DataFrame, scratch: Scratch) -> DataFrame:
+    """The links that need no comparing, in the form of ``_compare_in_tiles``."""
+    members, clique = vectors.where("clique IS NOT NULL"), [*_SPACE, "clique"]
+    sizes = scratch.table(members.groupBy(*clique).agg(F.min("id").alias("root"), F.sum("copies").alias("rows")))
+    placed = balanced_join(members, sizes, clique, "rows", "hash")
+    return placed.selectExpr(*_COPY_KEY, "id", "root", "rows - copies AS links")
+
+
 def _met_before(leaves: pa.ChunkedArray, leaf: int) -> np.ndarray:
     """Which pairs of vectors share a leaf with a smaller number than ``leaf``."""
     numbers = np.asarray(pc.list_flatten(leaves))
@@ -127,14 +186,16 @@ def _met_before(leaves: pa.ChunkedArray, leaf: int) -> np.ndarray:
     return met
 
 
-def _compare_in_leaves(vectors: DataFrame, threshold: float, block_size: int, scratch: Scratch) -> DataFrame:
+def _compare_in_tiles(tiles: DataFrame, threshold: float) -> DataFrame:
     """For each vector and tile in which it has links: their number, and a ``root`` that it is connected with."""
 
     def compare(key: tuple, tile: pa.Table) -> pa.Table:
         leaf, low, high = (value.as_py() for value in key[-3:])
         units, blocks = _unit_vectors(tile["vector"]), np.asarray(tile["block"])
         ours, theirs = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-        similar = units[ours] @ units[theirs].T >= threshold
+        cliques = np.asarray(tile["clique"].fill_null(-1))
+        is_open = (cliques[ours, None] != cliques[theirs]) | (cliques[theirs] < 0)
+        similar = is_open & (units[ours] @ units[theirs].T >= threshold)
         left, right = np.nonzero(np.triu(similar, 1) if low == high else similar)
         linked, ends = np.unique(np.concatenate((ours[left], theirs[right])), return_inverse=True)
         tile, (left, right) = tile.take(linked), np.split(ends, 2)
@@ -147,17 +208,8 @@ def _compare_in_leaves(vectors: DataFrame, threshold: float, block_size: int, sc
         found = tile.select([*_COPY_KEY, "id"]).append_column("root", roots)
         return found.append_column("links", pa.array(links.astype(np.int64))).filter(pa.array(links > 0))
 
-    leaf = [*_SPACE, "leaf"]
-    placed = vectors.withColumn("leaf", F.explode("leaves"))
-    oversized = scratch.table(placed.groupBy(*leaf).count().where(F.col("count") > block_size))
-    tiles = (
-        balanced_join(placed, oversized, leaf, "count", "hash", "left")
-        .selectExpr("* EXCEPT (count)", f"coalesce(ceil(count / {block_size}), 1) AS blocks")
-        .selectExpr("*", "pmod(hash, blocks) AS block", "explode(sequence(0, blocks - 1)) AS partner")
-        .selectExpr("* EXCEPT (blocks, partner)", "least(block, partner) AS low", "greatest(block, partner) AS high")
-    )
     schema = "hash BIGINT, second_hash BIGINT, id BIGINT, root BIGINT, links BIGINT"
-    return tiles.groupBy(*leaf, "low", "high").applyInArrow(compare, schema)
+    return tiles.groupBy(*_LEAF, "low", "high").applyInArrow(compare, schema)
 
 
 def mark_similar_vectors(
@@ -198,7 +250,9 @@ def mark_similar_vectors(
             )
         )
         routed = scratch.table(_with_leaves(vectors, forest, threshold, scratch))
-        found = scratch.table(_compare_in_leaves(routed, threshold, 2 * forest.leaf_size, scratch))
+        routed = _with_cliques(routed, threshold, 2 * forest.leaf_size, scratch)
+        compared = _compare_in_tiles(_in_tiles(routed, 2 * forest.leaf_size, scratch), threshold)
+        found = scratch.table(compared.unionByName(_within_cliques(routed, scratch)))
         copied = vectors.where("copies > 1").selectExpr(*_COPY_KEY, "id AS root", "copies - 1 AS links", "copies")
         counts = (
             found.unionByName(copied, allowMissingColumns=True)

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from swipeguard.llm import embedding_dedup
 from swipeguard.llm.embedding_dedup import Forest, mark_similar_vectors
 from tests.llm import brute_force
 from tests.llm.corpora import results, with_clashing_columns
@@ -31,10 +32,10 @@ def random_units(chance: np.random.Generator, count: int) -> np.ndarray:
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
-def test_each_link_counts_once_across_trees_spills_tiles_and_copies(spark):
+def test_each_link_counts_once_across_trees_spills_tiles_cliques_and_copies(spark):
     chance = np.random.default_rng(11)
     units = random_units(chance, 300)
-    cloud = turned(chance, units[[0] * 250], 0.97)
+    cloud = turned(chance, units[[0] * 500], np.repeat([0.97, 0.99, 0.999], [250, 100, 150])[:, None])
     vectors = np.vstack((units, 7 * turned(chance, units, chance.uniform(0.9, 0.96, (300, 1))), cloud, cloud[[0] * 90]))
     rows = [(number, vector, int(number % 50 == 1)) for number, vector in enumerate(vectors.tolist())]
     links = brute_force.cosine_links(rows, 0.93)
@@ -43,6 +44,21 @@ def test_each_link_counts_once_across_trees_spills_tiles_and_copies(spark):
     assert found == [(degrees[number], labels[number], labels[number] == number) for number in range(len(rows))]
 
 
+def test_a_tight_cloud_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    compare, placements = embedding_dedup._compare_in_tiles, []
+
+    def counting(tiles, threshold):
+        placements.extend(tiles.selectExpr("count(*)", "count(DISTINCT id, leaf)").first())
+        return compare(tiles, threshold)
+
+    monkeypatch.setattr(embedding_dedup, "_compare_in_tiles", counting)
+    chance = np.random.default_rng(12)
+    cloud = turned(chance, random_units(chance, 1)[[0] * 3000], 0.999)
+    found = marked(spark, [(n, vector, 0) for n, vector in enumerate(cloud.tolist())], forest=Forest(leaf_size=50))
+    assert found == [(2999, 0, number == 0) for number in range(3000)]
+    assert placements[0] == placements[1]
+
+
 @pytest.mark.parametrize("depth", [3, 10, 20])
 def test_pairs_at_the_threshold_meet_as_often_as_promised_at_any_depth(depth):
     chance, forest = np.random.default_rng(depth), Forest(recall=0.95)
