@@ -11,7 +11,7 @@ WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 # Every run of white space but a lone space, which is by far the most common and needs no change.
 _UNEVEN_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
-FILTER_CELLS = 2**22
+FILTER_WORDS = 2**17
 
 Outputs = Callable[[Column], Mapping[str, Column]]
 
@@ -81,10 +81,14 @@ def with_edits(docs: DataFrame, id_column: str, text_column: str, edits: DataFra
 def possibly_among(rows: DataFrame, wanted: DataFrame, key: str = "id") -> DataFrame:
     """Drop, without a shuffle, most rows whose ``key`` is not in ``wanted``, and none whose key is.
 
-    The filter is a broadcast of at most ``FILTER_CELLS`` numbers. The more keys, the less it drops.
+    This is a Bloom filter that sets two bits of one 64-bit word for each key. It is broadcast as at
+    most ``FILTER_WORDS`` rows, so the more keys there are, the less it drops.
     """
-    cell = F.pmod(F.xxhash64(key), F.lit(FILTER_CELLS))
-    return rows.join(F.broadcast(wanted.select(cell.alias("cell")).distinct()), cell == F.col("cell"), "left_semi")
+    word = F.pmod(F.shiftright(F.xxhash64(key), 12), F.lit(FILTER_WORDS))
+    bits = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63)) | shiftleft(1L, int(shiftright(xxhash64({key}), 6) & 63))")
+    bloom = wanted.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("mask"))
+    is_set = (word == F.col("word")) & (F.col("mask").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), is_set, "left_semi")
 
 
 def keeping_columns(
