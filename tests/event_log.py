@@ -3,17 +3,30 @@
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Callable
 from pathlib import Path
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+LARGE_STAGE_ROWS = 2000
+
 
 class Work(NamedTuple):
+    """``largest_share`` is the most that one task got of a stage with ``LARGE_STAGE_ROWS`` shuffled rows or more."""
+
     jobs: int
     rows_read: int
     rows_shuffled: int
+    largest_share: float
+
+
+def _largest_share(task_ends: list[dict]) -> float:
+    by_stage = defaultdict(list)
+    for event in task_ends:
+        by_stage[event["Stage ID"]].append(event["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
+    return max((max(rows) / sum(rows) for rows in by_stage.values() if sum(rows) >= LARGE_STAGE_ROWS), default=0.0)
 
 
 def work_of(spark: SparkSession, new_folder: Path, call: Callable[[], object]) -> Work:
@@ -33,9 +46,11 @@ def work_of(spark: SparkSession, new_folder: Path, call: Callable[[], object]) -
         context.removeSparkListener(listener)
         listener.stop()
     events = [json.loads(line) for line in (new_folder / "events").read_bytes().splitlines()]
-    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    task_ends = [event for event in events if "Task Metrics" in event]
+    tasks = [event["Task Metrics"] for event in task_ends]
     return Work(
         sum(event["Event"] == "SparkListenerJobStart" for event in events),
         sum(task["Input Metrics"]["Records Read"] for task in tasks),
         sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
+        _largest_share(task_ends),
     )
