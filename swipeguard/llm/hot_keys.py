@@ -7,6 +7,7 @@ another pass over the rows.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,30 +19,56 @@ PARTS_PER_PARTITION = 2
 MIN_PART_ROWS = 64
 
 
-def salted(
-    key: Mapping[str, Column], facts: DataFrame, count: str, spread_by: Column | str
-) -> tuple[Mapping[str, Column], DataFrame]:
-    """A key and its stored facts with a ``salt`` added, if the column ``count`` shows some key to be hot.
+class HotKeys:
+    """The values of ``key`` to which the column ``count`` of ``facts`` gives over half a shuffle partition's rows.
 
-    A key is hot above half a shuffle partition's share of the rows, so there are at most two per
-    partition. Its rows are dealt over the salts by ``spread_by``, and its facts are repeated for each.
+    So there are at most two per partition. Each gets the salts that its own count needs, rounded up to
+    a power of two, which makes fewer than eight salts per partition for all of them together.
     """
-    total, largest = (value or 0 for value in facts.agg(F.sum(count), F.max(count)).first())
-    part = max(total / (PARTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)), MIN_PART_ROWS)
-    if largest <= part:
-        return key, facts
-    hot = sorted(row[0] for row in facts.where(F.col(count) > part).select(F.xxhash64(*key)).collect())
 
-    def salts(columns: Iterable[Column | str]) -> Column:
-        return F.when(F.xxhash64(*columns).isin(hot), math.ceil(largest / part)).otherwise(1).cast("long")
+    def __init__(self, facts: DataFrame, key: Iterable[str], count: str) -> None:
+        self._key, self._by_salts = list(key), defaultdict(list)
+        total, largest = (value or 0 for value in facts.agg(F.sum(count), F.max(count)).first())
+        part = max(total / (PARTS_PER_PARTITION * shuffle_partitions(facts.sparkSession)), MIN_PART_ROWS)
+        if largest > part:
+            for value, rows in sorted(facts.where(F.col(count) > part).select(F.xxhash64(*self._key), count).collect()):
+                self._by_salts[2 ** math.ceil(math.log2(rows / part))].append(value)
+
+    def __bool__(self) -> bool:
+        return bool(self._by_salts)
+
+    def _salts(self, key: Sequence[Column | str]) -> Column:
+        tiers = (F.when(F.xxhash64(*key).isin(values), salts) for salts, values in self._by_salts.items())
+        return F.coalesce(*tiers, F.lit(1)).cast("long")
+
+    def one_salt(self, spread_by: Column | str, key: Iterable[Column] = ()) -> Column:
+        """A row's salt. ``key`` gives its key where that is not in the columns of the same names."""
+        return F.pmod(F.xxhash64(spread_by), self._salts(list(key) or self._key))
 
-    salt = F.pmod(F.xxhash64(spread_by), salts(key.values()))
-    return {**key, "salt": salt}, facts.withColumn("salt", F.explode(F.sequence(F.lit(0), salts(key) - 1)))
+    def every_salt(self) -> Column:
+        """A generator that repeats a row for each salt of its key."""
+        return F.explode(F.sequence(F.lit(0), self._salts(self._key) - 1))
+
+    def join(self, rows: DataFrame, other: DataFrame, spread_by: Column | str, how: str = "inner") -> DataFrame:
+        """An inner, left, semi or anti join on the key, with the hot ``rows`` dealt out by ``spread_by``."""
+        if not self:
+            return rows.join(other, self._key, how)
+        rows, other = rows.withColumn("salt", self.one_salt(spread_by)), other.withColumn("salt", self.every_salt())
+        return rows.join(other, [*self._key, "salt"], how).drop("salt")
+
+
+def salted(
+    key: Mapping[str, Column], facts: DataFrame, count: str, spread_by: Column | str
+) -> tuple[Mapping[str, Column], DataFrame]:
+    """A key of expressions and its stored facts with a ``salt`` added, if the facts show ``HotKeys``."""
+    hot = HotKeys(facts, key, count)
+    if not hot:
+        return key, facts
+    return {**key, "salt": hot.one_salt(spread_by, key.values())}, facts.withColumn("salt", hot.every_salt())
 
 
 def balanced_join(
     rows: DataFrame, facts: DataFrame, on: Sequence[str], count: str, spread_by: Column | str, how: str = "inner"
 ) -> DataFrame:
-    """An inner, left or semi join on equal column names, ``salted``."""
-    key, facts = salted({name: F.col(name) for name in on}, facts, count, spread_by)
-    return rows.withColumns(dict(key)).join(facts, list(key), how).drop("salt")
+    """``HotKeys.join`` with the facts that tell which keys are hot."""
+    return HotKeys(facts, on, count).join(rows, facts, spread_by, how)

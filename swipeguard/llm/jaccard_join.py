@@ -34,6 +34,7 @@ from xxhash import xxh3_128_digest
 from swipeguard.llm.columns import free_name, possibly_among, text_bytes
 from swipeguard.llm.components import components
 from swipeguard.llm.hashing import BYTES_AT_ONCE, RollingHash, hashed_words, run_starts, scrambled
+from swipeguard.llm.hot_keys import HotKeys, balanced_join
 from swipeguard.llm.tasks import chunks, map_rows
 from swipeguard.operators.skew import Salt
 from swipeguard.sources.folders import Scratch
@@ -113,6 +114,7 @@ class _PrefixJoin:
 
     ``signatures`` has a row for each input row, ``sets`` one for each distinct set under its smallest
     id, and ``postings`` one for each group and prefix shingle that another set has in its prefix too.
+    Joins on a set, a group or a shingle are salted, since any one of these may hold most of the rows.
     """
 
     def __init__(self, texts: DataFrame, words: int, threshold: float, counters: int, scratch: Scratch) -> None:
@@ -123,15 +125,17 @@ class _PrefixJoin:
         self.signatures = self._signatures(counters)
         linkable = self.signatures.where("id IS NOT NULL AND size > 0")
         self._linkable = linkable.withColumn("group_id", F.xxhash64("size", "prefix"))
-        self.sets = scratch.table(
-            self._linkable.groupBy("digest", "group_id", "size", *_BITMAP).agg(F.min("id").alias("id"))
-        )
+        by_set = self._linkable.groupBy("digest", "group_id", "size", *_BITMAP)
+        self.sets = scratch.table(by_set.agg(F.min("id").alias("id"), F.count("*").alias("copies")))
         self._groups = scratch.table(
             self._linkable.groupBy("group_id", "prefix").agg(
-                F.expr("min(id) AS first"), F.expr("min(xxhash64(digest)) != max(xxhash64(digest)) AS several_sets")
+                F.expr("min(id) AS first"),
+                F.expr("count(*) AS rows"),
+                F.expr("min(xxhash64(digest)) != max(xxhash64(digest)) AS several_sets"),
             )
         )
-        self.postings = self._postings()
+        self._hot_groups = HotKeys(self._groups.where("several_sets"), ["group_id"], "rows")
+        self.postings, self._hot_shingles = self._postings()
 
     def _signatures(self, counters: int) -> DataFrame:
         shingles_of, spare = self._shingles_of, 1 - self._threshold
@@ -153,15 +157,18 @@ class _PrefixJoin:
         counts.unpersist()
         return signatures
 
-    def _postings(self) -> DataFrame:
+    def _postings(self) -> tuple[DataFrame, HotKeys]:
         postings = self._groups.select("group_id", "several_sets", F.posexplode("prefix").alias("position", "shingle"))
         uses = postings.groupBy("shingle").agg(F.expr("sum(1 + int(several_sets)) AS uses"))
-        shared = self._scratch.table(uses.where("uses > 1").selectExpr("shingle", f"uses > {CROWD} AS crowded"))
-        return self._scratch.table(postings.drop("several_sets").join(shared.hint("shuffle_hash"), "shingle"))
+        shared = self._scratch.table(uses.where("uses > 1"))
+        hot = HotKeys(shared, ["shingle"], "uses")
+        crowded = shared.selectExpr("shingle", f"uses > {CROWD} AS crowded").hint("shuffle_hash")
+        return self._scratch.table(hot.join(postings.drop("several_sets"), crowded, "group_id")), hot
 
     def members(self) -> DataFrame:
         """``(id, set_id)`` for every document with a set."""
-        return self._linkable.join(self.sets.selectExpr("digest", "id AS set_id"), "digest").select("id", "set_id")
+        sets = self.sets.selectExpr("digest", "copies", "id AS set_id")
+        return balanced_join(self._linkable, sets, ["digest"], "copies", "id").select("id", "set_id")
 
     def _is_enough(self, overlap: Column) -> Column:
         numerator, denominator = self._threshold.as_integer_ratio()
@@ -178,17 +185,19 @@ class _PrefixJoin:
 
     def _entries(self, postings: DataFrame, sets: DataFrame, *key: str) -> DataFrame:
         """The postings of each group, or part of one, with its size, smallest id and bounds on its bitmaps."""
-        parts = sets.groupBy("group_id", "size", *key).agg(F.min("id").alias("id"), *map(F.expr, _BITMAP_BOUNDS))
-        return self._scratch.table(postings.join(parts, "group_id"))
+        summary = "min(id) AS id", "count(*) AS members", *_BITMAP_BOUNDS
+        parts = sets.groupBy("group_id", "size", *key).agg(*map(F.expr, summary))
+        return self._scratch.table(self._hot_groups.join(parts, postings, "id"))
 
     def pairs_with_heads(self) -> DataFrame:
         """Each set with the first of its group, and that with the group which has a crowded shingle earliest."""
         entries = self._entries(self.postings.where("crowded"), self.sets)
         head = F.min_by(F.struct("*"), F.struct("position", "id")).alias("b")
         heads = self._scratch.table(entries.groupBy("shingle").agg(head))
-        across = _as("a", entries, "shingle").join(heads, "shingle").where(self._groups_may_match())
-        within = self.sets.join(self._groups.where("several_sets"), "group_id").selectExpr("id", "first AS other")
-        return within.union(across.select("a.id", "b.id")).where("id != other").distinct()
+        across = self._hot_shingles.join(_as("a", entries, "shingle"), heads, "a.id").where(self._groups_may_match())
+        within = self._hot_groups.join(self.sets, self._groups.where("several_sets"), "id")
+        pairs = within.selectExpr("id", "first AS other").union(across.select("a.id", "b.id"))
+        return pairs.where("id != other").distinct()
 
     def pairs_across(self, sets: DataFrame) -> DataFrame:
         """All pairs that pass the filters, of ``sets`` that differ in their ``component``.
@@ -201,37 +210,50 @@ class _PrefixJoin:
             .groupBy("shingle", "component")
             .count()
             .groupBy("shingle")
-            .agg(
-                F.max_by("component", "count").alias("largest"),
-                F.ceil(F.sum("count") / POSTINGS_PER_TASK).alias("salts"),
-            )
+            .agg(F.max_by("component", "count").alias("largest"), F.sum("count").alias("uses"))
         )
+        salts = f"ceil(uses / {POSTINGS_PER_TASK}) AS salts"
         entries = (
-            entries.where("crowded")
-            .join(crowds, "shingle")
-            .selectExpr(*entries.columns, "component = largest AS in_largest", "salts")
+            balanced_join(entries.where("crowded"), crowds, ["shingle"], "uses", "id")
+            .selectExpr(*entries.columns, "component = largest AS in_largest", salts)
             .union(entries.where("NOT crowded").selectExpr("*", "false", "1L"))
         )
         probes = entries.where("NOT in_largest").withColumn("salt", F.expr("explode(sequence(0, salts - 1))"))
         probed = entries.withColumn("salt", F.expr("pmod(xxhash64(id), salts)"))
-        parts = (
+        pairs = self._scratch.table(
             _as("a", probes, "shingle", "salt")
             .join(_as("b", probed, "shingle", "salt"), ["shingle", "salt"])
             .where(F.expr("b.in_largest OR a.component < b.component") & self._groups_may_match())
             .groupBy(
-                F.expr("(a.group_id, a.component) AS part"),
-                F.expr("(b.group_id, b.component) AS other_part"),
+                F.expr("(a.group_id, a.component, a.members) AS part"),
+                F.expr("(b.group_id, b.component, b.members) AS other_part"),
                 F.expr(f"{_EXTRA_SHINGLES} AS extra"),
             )
             .count()
             .where("count > extra")
+            .selectExpr("part AS a", "other_part AS b")
         )
-        return (
-            parts.join(sets.selectExpr("(group_id, component) AS part", "struct(*) AS a"), "part")
-            .join(sets.selectExpr("(group_id, component) AS other_part", "struct(*) AS b"), "other_part")
-            .where(self._bitmaps_allow("a.{0} ^ b.{0}"))
-            .selectExpr("a.id AS id", "b.id AS other")
-        )
+        members = self._expanded(pairs, sets).where(self._bitmaps_allow("a.{0} ^ b.{0}"))
+        return members.selectExpr("a.id AS id", "b.id AS other")
+
+    def _expanded(self, pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """Replace the parts ``a`` and ``b`` of each pair by their members.
+
+        A group may have very many members, very many partners or both, so each side has a salt of its own.
+        """
+        ends = pairs.selectExpr("a.group_id", "b.members").union(pairs.selectExpr("b.group_id", "a.members"))
+        large = self._hot_groups
+        sought = HotKeys(ends.groupBy("group_id").agg(F.sum("members").alias("partners")), ["group_id"], "partners")
+        key = ["group_id", "component", "member_salt", "partner_salt"]
+        members = sets.withColumn("member_salt", large.one_salt("id")).withColumn("partner_salt", sought.every_salt())
+        for side, partner in (("a", "b"), ("b", "a")):
+            pairs = (
+                pairs.select(f"{side}.group_id", f"{side}.component", partner)
+                .withColumn("partner_salt", sought.one_salt(partner))
+                .withColumn("member_salt", large.every_salt())
+                .join(_as(side, members, *key), key)
+            )
+        return pairs.select("a", "b")
 
     def verified(self, pairs: DataFrame) -> DataFrame:
         """``(id, other, jaccard)`` for the pairs that reach the threshold, by their whole sets."""

@@ -18,7 +18,6 @@ Hashes only decide where bytes meet. Every match is established on the bytes the
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from functools import reduce
 from itertools import chain, groupby
 from operator import itemgetter
 
@@ -29,6 +28,7 @@ from pyspark.sql import functions as F
 
 from swipeguard.llm.columns import possibly_among, text_bytes, with_edits, with_outputs
 from swipeguard.llm.hashing import RollingHash, scrambled
+from swipeguard.llm.hot_keys import HotKeys
 from swipeguard.llm.spans import SPANS, Fingerprints, keyed_texts, merge_spans, repeated_spans
 from swipeguard.llm.tasks import chunks, map_rows, per_row
 from swipeguard.sources.folders import Scratch
@@ -161,17 +161,18 @@ def _matches(texts: DataFrame, min_length: int, array_bytes: int, scratch: Scrat
     pieces, copies = _combine_copies(_candidate_pieces(texts, min_length, scratch), scratch)
     shared = scratch.table(pieces.groupBy("anchor").count().where("count > 1"))
     crowded = scratch.table(shared.where(F.col("count") > pieces_at_once))
-    fitting = possibly_among(pieces, shared, "anchor").join(crowded, "anchor", "left_anti")
-    matches = [copies, _factor_matches(fitting, min_length, pieces_at_once)]
+    pieces = possibly_among(pieces, shared, "anchor")
     if not crowded.isEmpty():
+        hot, place = HotKeys(crowded, ["anchor"], "count"), F.struct(*_PLACE)
         suffixes = (
-            pieces.join(crowded, "anchor", "left_semi")
+            hot.join(pieces, crowded, place, "left_semi")
             .repartition(*_PLACE)
             .selectExpr("*", f"explode(sequence(0, octet_length(data) - {min_length})) AS skipped")
             .selectExpr("id", "variant", "start + skipped AS start", f"substr(data, skipped + 1, {min_length}) AS data")
         )
-        matches.append(_combine_copies(suffixes.withColumn("anchor", F.xxhash64("data")), scratch)[1])
-    return reduce(DataFrame.unionByName, matches)
+        copies = copies.unionByName(_combine_copies(suffixes.withColumn("anchor", F.xxhash64("data")), scratch)[1])
+        pieces = hot.join(pieces, crowded, place, "left_anti")
+    return copies.unionByName(_factor_matches(pieces, min_length, pieces_at_once))
 
 
 def _maximal_runs(matches: DataFrame) -> DataFrame:

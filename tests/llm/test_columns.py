@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 
 from swipeguard.llm import columns
-from swipeguard.llm.hot_keys import balanced_join
+from swipeguard.llm.hot_keys import HotKeys, balanced_join
 from tests.comparison import assert_same_rows
 from tests.test_skew import largest_task_share
 
@@ -21,3 +21,9 @@ def test_a_join_salted_from_counts_is_balanced_and_unchanged(spark):
     joined = balanced_join(rows, counts, ["key"], "count", "id")
     assert_same_rows(joined.toArrow(), rows.join(counts, "key").toArrow())
     assert largest_task_share(joined) < 0.35
+
+
+def test_each_hot_key_gets_the_salts_that_its_own_count_needs(spark):
+    facts = spark.sql("SELECT * FROM VALUES (0, 12000), (1, 2500), (2, 1100), (3, 400) AS facts(key, rows)")
+    repeated = facts.withColumn("salt", HotKeys(facts, ["key"], "rows").every_salt())
+    assert dict(repeated.groupBy("key").count().collect()) == {0: 16, 1: 4, 2: 2, 3: 1}
