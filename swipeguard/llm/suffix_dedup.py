@@ -161,7 +161,6 @@ def _matches(texts: DataFrame, min_length: int, array_bytes: int, scratch: Scrat
     pieces, copies = _combine_copies(_candidate_pieces(texts, min_length, scratch), scratch)
     shared = scratch.table(pieces.groupBy("anchor").count().where("count > 1"))
     crowded = scratch.table(shared.where(F.col("count") > pieces_at_once))
-    pieces = possibly_among(pieces, shared, "anchor")
     if not crowded.isEmpty():
         hot, place = HotKeys(crowded, ["anchor"], "count"), F.struct(*_PLACE)
         suffixes = (
@@ -172,7 +171,7 @@ def _matches(texts: DataFrame, min_length: int, array_bytes: int, scratch: Scrat
         )
         copies = copies.unionByName(_combine_copies(suffixes.withColumn("anchor", F.xxhash64("data")), scratch)[1])
         pieces = hot.join(pieces, crowded, place, "left_anti")
-    return copies.unionByName(_factor_matches(pieces, min_length, pieces_at_once))
+    return copies.unionByName(_factor_matches(possibly_among(pieces, shared, "anchor"), min_length, pieces_at_once))
 
 
 def _maximal_runs(matches: DataFrame) -> DataFrame:
