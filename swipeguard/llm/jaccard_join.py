@@ -202,7 +202,8 @@ class _PrefixJoin:
     def pairs_across(self, sets: DataFrame) -> DataFrame:
         """All pairs that pass the filters, of ``sets`` that differ in their ``component``.
 
-        A crowded shingle is split over tasks, and its largest component is never paired with itself.
+        A crowded shingle is split over tasks, and its largest component is never paired with itself. So two
+        parts may meet in either order, depending on the shingle, and are put in one order to be counted.
         """
         entries = self._entries(self.postings, sets, "component")
         crowds = self._scratch.table(
@@ -220,13 +221,14 @@ class _PrefixJoin:
         )
         probes = entries.where("NOT in_largest").withColumn("salt", F.expr("explode(sequence(0, salts - 1))"))
         probed = entries.withColumn("salt", F.expr("pmod(xxhash64(id), salts)"))
+        parts = [F.struct(f"{side}.group_id", f"{side}.component", f"{side}.members") for side in ("a", "b")]
         pairs = self._scratch.table(
             _as("a", probes, "shingle", "salt")
             .join(_as("b", probed, "shingle", "salt"), ["shingle", "salt"])
             .where(F.expr("b.in_largest OR a.component < b.component") & self._groups_may_match())
             .groupBy(
-                F.expr("(a.group_id, a.component, a.members) AS part"),
-                F.expr("(b.group_id, b.component, b.members) AS other_part"),
+                F.least(*parts).alias("part"),
+                F.greatest(*parts).alias("other_part"),
                 F.expr(f"{_EXTRA_SHINGLES} AS extra"),
             )
             .count()

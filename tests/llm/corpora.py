@@ -38,6 +38,17 @@ def edited(chance: random.Random, text: str, edits: int) -> str:
     return " ".join(words)
 
 
+def cloud_with_a_copy_of_a_copy(length: int, changed: Iterable[int]) -> list[str]:
+    """A text of distinct words, 20 copies with one word replaced, and the last of those with ``changed`` ones too."""
+
+    def replaced(words: list[str], places: set[int]) -> list[str]:
+        return [f"new{place}" if place in places else word for place, word in enumerate(words)]
+
+    original = [f"w{place}" for place in range(length)]
+    copies = [replaced(original, {10 * number}) for number in range(1, 21)]
+    return [" ".join(words) for words in (original, *copies, replaced(copies[-1], set(changed)))]
+
+
 def document_table(rows: Iterable[dict | str | None]) -> pa.Table:
     """Documents from texts or from dictionaries, numbered in order unless they have an id."""
     rows = (row if isinstance(row, dict) else {"text": row} for row in rows)

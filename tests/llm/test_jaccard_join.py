@@ -8,7 +8,7 @@ import pytest
 from swipeguard.llm import jaccard_join
 from swipeguard.llm.jaccard_join import drop_near_duplicates, near_duplicate_components, similar_pairs
 from tests.llm import brute_force
-from tests.llm.corpora import documents, edited, prose, results
+from tests.llm.corpora import cloud_with_a_copy_of_a_copy, documents, edited, prose, results
 
 
 def varied_texts() -> list[str | None]:
@@ -37,6 +37,18 @@ def test_components_equal_brute_force_under_any_order_of_shingles(spark, monkeyp
     assert sorted(map(tuple, found.collect())) == [(number, len(sets[number]), labels[number]) for number in sets]
 
 
+@pytest.mark.parametrize("ids", [range(22), [*range(1, 22), 0]], ids=["highest id", "lowest id"])
+def test_a_long_copy_of_a_copy_joins_the_cloud_by_its_only_link(spark, ids):
+    """Of the four prefix shingles that the link needs, three are ordinary and one is crowded."""
+    texts = dict(zip(ids, cloud_with_a_copy_of_a_copy(1002, range(950, 1002))))
+    sets = {number: brute_force.shingles(text, 3) for number, text in sorted(texts.items())}
+    links = brute_force.jaccard_links(sets, Fraction("0.9"))
+    assert [value for pair, value in links.items() if ids[-1] in pair] == [948 / 1052]
+    labels = brute_force.components(sets, links)
+    found = near_duplicate_components(documents(spark, [texts[number] for number in sets]), 3, 0.9)
+    assert sorted(map(tuple, found.collect())) == [(number, 1000, labels[number]) for number in sets]
+
+
 def test_pairs_are_all_links_between_different_sets_the_threshold_included(spark):
     words = [f"w{number}" for number in range(13)]
     texts = [" ".join(words[:length]) for length in (11, 12)] + varied_texts()
