@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from fractions import Fraction
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -11,7 +12,8 @@ import corpus_pipeline
 from swipeguard.llm.byte_bpe import ByteBpe, read_ranks
 from swipeguard.sources.datasets import table_path
 from tests.builders import records
-from tests.llm.corpora import document_table, edited, prose
+from tests.llm import brute_force
+from tests.llm.corpora import cloud_with_a_copy_of_a_copy, document_table, documents, edited, prose, results
 
 CLEAN = 120
 FOOTER = "\nAll rights reserved."
@@ -70,6 +72,16 @@ def test_the_result_is_the_weighted_mix_in_tokens(stages):
     assert all(row["round_trips"] for row in result)
 
 
+def test_a_long_copy_of_a_copy_is_dropped_with_its_cloud(spark, tmp_path):
+    texts = cloud_with_a_copy_of_a_copy(2004, range(300, 300 + 44 * 30, 30))
+    sets = {number: brute_force.shingles(text, 5) for number, text in enumerate(texts)}
+    links = brute_force.jaccard_links(sets, Fraction("0.8"))
+    assert {pair: value for pair, value in links.items() if 21 in pair} == {(20, 21): 1780 / 2220}
+    assert set(brute_force.components(sets, links).values()) == {0}
+    kept = dict(corpus_pipeline.STAGES)["near_duplicates"](spark, documents(spark, texts), str(tmp_path))
+    assert results(kept, "doc_id") == [(0,)]
+
+
 def test_no_documents_give_no_tokens(spark, tmp_path):
     pq.write_table(document_table([]), table_path(tmp_path, "documents"))
     result = corpus_pipeline.run(spark, str(tmp_path))
