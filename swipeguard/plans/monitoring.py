@@ -61,7 +61,8 @@ def stream_card_sessions(spark: SparkSession, data_dir: str, output: str | None
     """Group arriving transactions into sessions per card, merging those that a late one connects."""
     folder = DataFolder.for_job(spark, output, "sessions")
     feed, sessions = _history_feed(folder, data_dir), card_activity.card_sessions(folder)
-    replay([feed], folder.path, partial(card_activity.start_card_sessions, feed.inbox.read_stream(), sessions))
+    stream, size = feed.inbox.read_stream(), feed.rows.count()
+    replay([feed], folder.path, partial(card_activity.start_card_sessions, stream, sessions, expected_rows=size))
     return sessions.read()
 
 

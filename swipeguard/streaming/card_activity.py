@@ -20,14 +20,20 @@ from swipeguard.functions.times import MINUTE
 from swipeguard.operators.scoring import each_event_once, scorable
 from swipeguard.operators.skew import combine_in_tasks
 from swipeguard.policy import DEFAULT_RISK_POLICY
+from swipeguard.sources import folders
 from swipeguard.sources.data_folder import DataFolder
 from swipeguard.sources.tables import UpsertTable
 from swipeguard.streaming.runtime import Progress, start
 
 _TOTALS = "transaction_count BIGINT, total_amount DOUBLE, device_count BIGINT"
 _CHANGE_SCHEMA = f"card_id STRING, started BIGINT, ended BIGINT, {_TOTALS}"
-_SHARE = np.dtype([("started", "<i8"), ("ended", "<i8"), ("device", "<i8"), ("count", "<i8"), ("amount", "<f8")])
+_BUCKET_SCHEMA = "card_ids ARRAY<STRING>, shares BINARY"
+# ``card`` is a position in the bucket's ``card_ids``.
+_SHARE = np.dtype(
+    [("card", "<i4"), ("started", "<i8"), ("ended", "<i8"), ("device", "<i8"), ("count", "<i8"), ("amount", "<f8")]
+)
 _NO_DEVICE = 0
+_ROWS_PER_BUCKET = 4096
 
 
 def _timed_events(transactions: DataFrame, max_delay: str | None = None) -> DataFrame:
@@ -75,41 +81,67 @@ def card_sessions(folder: DataFolder) -> UpsertTable:
     return folder.upsert_table("card_sessions", schema, "card_id", "started_at")
 
 
+def _merge_shares(known: np.ndarray, arrived: list[np.ndarray], gap: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """Some cards' shares after more have arrived, one per session and device, and the sessions that changed."""
+    shares = np.concatenate([known, *arrived])
+    in_time = np.lexsort((shares["started"], shares["card"]))
+    shares, is_new = shares[in_time], in_time >= len(known)
+    # A card's sessions do not overlap, so sorting its ends on their own leaves each within its session.
+    ends = shares["ended"][np.lexsort((shares["ended"], shares["card"]))]
+    opens = np.append(True, (np.diff(shares["card"]) != 0) | (shares["started"][1:] > ends[:-1] + gap))
+    firsts, session = np.flatnonzero(opens), opens.cumsum() - 1
+    card, started, ended = shares["card"][firsts], shares["started"][firsts], np.maximum.reduceat(ends, firsts)
+
+    by_device = np.lexsort((shares["device"], session))
+    devices = shares["device"][by_device]
+    pairs = np.flatnonzero(opens | np.append(True, devices[1:] != devices[:-1]))
+    of_session, devices = session[pairs], devices[pairs]
+    sums = (np.add.reduceat(shares[name][by_device], pairs) for name in ("count", "amount"))
+    merged = np.rec.fromarrays([card[of_session], started[of_session], ended[of_session], devices, *sums], _SHARE)
+
+    changed = np.logical_or.reduceat(is_new, firsts)
+    gone = np.unique(shares[~is_new & (shares["started"] != started[session])][["card", "started"]])
+    keys = {"card": np.append(card[changed], gone["card"]), "started": np.append(started[changed], gone["started"])}
+    totals = {
+        "ended": ended,
+        "transaction_count": np.add.reduceat(shares["count"], firsts),
+        "total_amount": np.add.reduceat(shares["amount"], firsts),
+        "device_count": np.bincount(of_session[devices != _NO_DEVICE], minlength=len(firsts)),
+    }
+    # A session that was merged into another is reported with no transactions.
+    nothing = np.zeros(len(gone), np.int64)
+    return merged, keys | {name: np.append(values[changed], nothing) for name, values in totals.items()}
+
+
 def start_card_sessions(
-    transactions: DataFrame, sessions: UpsertTable, progress: Progress, gap: int = 30 * MINUTE
+    transactions: DataFrame,
+    sessions: UpsertTable,
+    progress: Progress,
+    gap: int = 30 * MINUTE,
+    expected_rows: int | None = None,
 ) -> StreamingQuery:
     """Keep each card's sessions: runs of transactions at most ``gap`` microseconds apart.
 
     Spark's session windows cannot report updates, so the state store holds each card's sessions, one
     share per device to count devices exactly. Tasks first combine a card's transactions within each
     stretch of one gap, so a busy card sends few rows. Only sessions that change are written.
+
+    Handing a state row to Python costs as much as merging thousands of transactions. Given
+    ``expected_rows``, the rough length of the whole stream, cards therefore share state rows, in
+    buckets of a few thousand transactions. Without it each card has its own, which suits the small
+    batches of an endless stream. It counts on the first start only and never changes the sessions.
     """
 
-    def merge(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        known = np.frombuffer(state.get[0] if state.exists else b"", _SHARE)
-        arrived = (np.rec.fromarrays([part[name] for name in _SHARE.names], _SHARE) for part in parts)
-        shares = np.concatenate([known, *arrived])
-        in_time = np.argsort(shares["started"])
-        shares, is_new = shares[in_time], in_time >= len(known)
-        opens = np.concatenate(([True], shares["started"][1:] > np.maximum.accumulate(shares["ended"])[:-1] + gap))
-        firsts, session = np.flatnonzero(opens), opens.cumsum() - 1
-        started, ended = shares["started"][firsts], np.maximum.reduceat(shares["ended"], firsts)
-
-        pairs, share = np.unique(np.column_stack((session, shares["device"])), axis=0, return_inverse=True)
-        (of_session, devices), share = pairs.T, share.ravel()
-        sums = (np.bincount(share, shares[name]) for name in ("count", "amount"))
-        state.update((np.rec.fromarrays([started[of_session], ended[of_session], devices, *sums], _SHARE).tobytes(),))
-
-        changed, gone = np.logical_or.reduceat(is_new, firsts), np.setdiff1d(known["started"], started)
-        totals = {
-            "ended": ended,
-            "transaction_count": np.add.reduceat(shares["count"], firsts),
-            "total_amount": np.add.reduceat(shares["amount"], firsts),
-            "device_count": np.bincount(of_session[devices != _NO_DEVICE], minlength=len(firsts)),
-        }
-        # A session that was merged into another is reported with no transactions.
-        columns = {name: np.append(values[changed], np.zeros_like(gone)) for name, values in totals.items()}
-        yield pd.DataFrame({"card_id": key[0], "started": np.append(started[changed], gone), **columns})
+    def merge(_: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        card_ids, known = state.get if state.exists else ([], b"")
+        cards, arrived = {card_id: card for card, card_id in enumerate(card_ids)}, []
+        for part in parts:
+            numbers = [cards.setdefault(card_id, len(cards)) for card_id in part["card_id"].tolist()]
+            arrived.append(np.rec.fromarrays([numbers, *(part[name] for name in _SHARE.names[1:])], _SHARE))
+        shares, changes = _merge_shares(np.frombuffer(known, _SHARE), arrived, gap)
+        state.update((list(cards), shares.tobytes()))
+        changed_ids = np.array(list(cards), object)[changes.pop("card")]
+        yield pd.DataFrame({"card_id": changed_ids, **changes})
 
     def write_batch(changes: DataFrame, load: str) -> None:
         changes = changes.withColumns({f"{end}_at": F.timestamp_micros(end) for end in ("started", "ended")})
@@ -125,10 +157,13 @@ def start_card_sessions(
         "amount",
     )
     folds = {"started": "min", "ended": "max", "count": "sum", "amount": "sum"}
+    wanted = None if expected_rows is None else expected_rows // _ROWS_PER_BUCKET + 1
+    buckets = folders.lasting_note(spans.sparkSession, f"{progress.location}/checkpoint/buckets.json", lambda: wanted)
     changes = (
         combine_in_tasks(spans, ["card_id", "device", "stretch"], folds)
-        .groupBy("card_id")
-        .applyInPandasWithState(merge, _CHANGE_SCHEMA, "shares BINARY", "append", GroupStateTimeout.NoTimeout)
+        .withColumn("bucket", F.pmod(F.xxhash64("card_id"), F.lit(buckets)) if buckets else F.xxhash64("card_id"))
+        .groupBy("bucket")
+        .applyInPandasWithState(merge, _CHANGE_SCHEMA, _BUCKET_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     )
     return start(changes, progress, write_batch)
 

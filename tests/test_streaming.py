@@ -6,6 +6,7 @@ Each run below is a new start from saved progress. The broken messages and failu
 from __future__ import annotations
 
 import json
+import random
 import re
 from contextlib import contextmanager
 from dataclasses import replace
@@ -20,7 +21,7 @@ from pyspark.errors import StreamingQueryException
 from swipeguard import RiskPolicy, Signal
 from swipeguard.operators.scoring import score_transactions
 from swipeguard.operators.storage import rows_from_events
-from swipeguard.plans import monitoring, services
+from swipeguard.plans import monitoring, monitoring_sql, services
 from swipeguard.schemas import ALERT, RISK_SCORE, TRANSACTION, TRANSACTION_SCHEMA
 from swipeguard.sources.datasets import StoredEvents
 from swipeguard.sources.tables import Table
@@ -47,6 +48,7 @@ from tests.builders import (
     transaction_event,
     write_tables,
 )
+from tests.comparison import assert_same_rows, run_sql
 from tests.event_log import work_of
 
 
@@ -231,6 +233,44 @@ def test_a_late_transaction_merges_two_sessions_and_a_copy_counts_once(spark, fo
     assert run() == [(at(0), at(3600), 3, 2), (at(5401), at(5401), 1, 1)]
 
 
+def test_replayed_sessions_are_merged_for_many_cards_at_a_time(spark, tmp_path, monkeypatch):
+    start, runs = card_activity.start_card_sessions, []
+
+    def start_and_keep(*arguments, **options):
+        runs.append(start(*arguments, **options))
+        return runs[-1]
+
+    monkeypatch.setattr(card_activity, "start_card_sessions", start_and_keep)
+    rows = [transaction(number, card_id=f"card-{number}") for number in range(10_000)]
+    sessions = monitoring.stream_card_sessions(spark, write_tables(tmp_path / "tables", card_transactions=rows))
+    assert sessions.count() == len(rows)
+    operators = [operator for run in runs for batch in run.recentProgress for operator in batch.stateOperators]
+    calls = [operator.numRowsUpdated for operator in operators if operator.operatorName == "applyInPandasWithState"]
+    assert calls == [3, 3, 3]
+
+
+def test_cards_that_share_a_state_row_keep_their_own_sessions_over_restarts(spark, tmp_path, folder, progress):
+    inbox, sessions = folder.table("inbox", TRANSACTION_SCHEMA), card_activity.card_sessions(folder)
+    # Made-up cards that differ only where a careless comparison would not look.
+    draw, cards = random.Random(0), ["a", "A", "a ", "", "a\0b", "a\0c", "\u00e9", "e\u0301", "\U0001f4b3"]
+    rows = [
+        transaction(
+            number,
+            card_id=draw.choice(cards),
+            transaction_timestamp=at(900 * draw.randrange(120) + draw.choice([0, 1e-6])),
+            device_id=draw.choice(["phone", "tablet", "", None]),
+            amount=draw.uniform(-10, 100),
+        )
+        for number in range(600)
+    ]
+    for turn, expected_rows in enumerate([len(rows), 10**9, None]):
+        inbox.append(frame(spark, "card_transactions", rows[turn::3] + rows[:10]))
+        stream = inbox.read_stream()
+        card_activity.start_card_sessions(stream, sessions, progress, expected_rows=expected_rows).awaitTermination()
+    tables = write_tables(tmp_path / "tables", card_transactions=rows)
+    assert_same_rows(sessions.read().toArrow(), run_sql(monitoring_sql.STREAM_CARD_SESSIONS, tables))
+
+
 @pytest.mark.parametrize(("max_delay", "windows_flagged"), [(None, 2), ("1 hour", 0)])
 def test_a_very_late_transaction_completes_a_window_unless_delays_are_bounded(
     spark, folder, progress, max_delay, windows_flagged
