Mark stored messages once in detect_and_store_end_to_end

Symptom: The storage service cached each batch twice, shuffled all payloads again to join them with their ids' first positions, and its five writers raced to compute that join.
Evidence: On 307,373 messages: 142 stages in 130 jobs, 72 of them scans, 4,169 MB read from files and caches, 527 MB shuffled, 236 s of task CPU.
Fix: New ids' entries are sent to their message's partition, and one window without a shuffle marks the first messages before the batch's only cache. Outcomes are rebalanced so that their files stay few.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2567 -> 2610 s, shuffle 5.68 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 44.00 -> 20.79 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 319 -> 252 MB; at 6 GB of input CPU 8331 -> 9314 s, shuffle 36.01 -> 32.80 GB, spill 0.00 -> 0.00 GB, read 264.78 -> 136.89 GB, longest task 38 -> 39 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 2385 -> 2559 s, shuffle 5.68 -> 4.77 GB, spill 0.00 -> 0.00 GB, read 44.18 -> 21.18 GB, longest task 9 -> 14 s, peak JVM execution memory of a task 319 -> 252 MB.

@@ -3,7 +3,7 @@
 Sending every message through a stateful function would put a busy card's messages into one task.
 Instead a streaming aggregate, which combines before the shuffle, keeps each key's first message
 in the state store. In update mode it emits that entry for every key in the micro-batch. The
-entries travel beside the messages, and the batch handler joins the two. Work per batch depends
+entries travel beside the messages, and the batch handler matches the two. Work per batch depends
 on the batch, not on the number of keys remembered.
 """
 
@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from decimal import Decimal
 
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from swipeguard.operators.events import union_all
@@ -48,17 +48,27 @@ def beside_firsts(
     Messages with ``problems`` or a null key make no entry, unless ``with_keys`` derives the keys
     of each. ``known`` is a stream of keys, with the columns to ``remember``, that count as seen
     before any message. ``totals`` are further aggregates to keep for each key.
+
+    An entry with nothing to ``remember`` and no ``totals`` only tells which message made it. It comes
+    once, in that message's batch and partition, for ``with_is_first``.
     """
     # Both branches read one shuffle, so payloads are parsed once. The generator keeps a branch's
     # filters and column pruning from moving below that shuffle and splitting it in two.
-    shared = checked.repartition(*LOG_ORDER).selectExpr("inline(array(struct(*)))")
+    # The position is only aliased, so that Spark still knows how the rows are partitioned. Without
+    # the alias, the union would put its own below the shuffle in one branch, and split it too.
+    position, contents = (F.col(name).alias(name) for name in LOG_ORDER), checked.drop(*LOG_ORDER).columns
+    shared = checked.repartition(*LOG_ORDER).select(*position, F.inline(F.array(F.struct(*contents))))
     messages = shared.withColumn("batch", _batch_number(checked.sparkSession))
     seen = messages.where("problems IS NULL")
     seen = with_keys(seen) if with_keys else seen.dropna(subset=list(key))
     if known is not None:
         seen = union_all([seen, known])
     first, latest = F.min(F.struct(*_ARRIVAL, *remember)).alias("first"), F.max("batch").alias("batch")
-    return union_all([messages, seen.groupBy(*key).agg(first, latest, *totals).where("batch IS NOT NULL")])
+    entries = seen.groupBy(*key).agg(first, latest, *totals).where("batch IS NOT NULL")
+    if not remember and not totals:
+        new = entries.where("first.batch = batch").withColumns({name: F.col(f"first.{name}") for name in LOG_ORDER})
+        entries = new.dropna(subset=list(LOG_ORDER)).repartition(*LOG_ORDER)
+    return union_all([messages, entries])
 
 
 def messages_of(batch: DataFrame) -> DataFrame:
@@ -72,7 +82,8 @@ def entries_of(batch: DataFrame) -> DataFrame:
 def with_is_first(batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """The batch's messages, with ``is_first`` true for those that made their key's entry.
 
-    The join includes the message's position, so a key that is resent very often is spread out.
+    Messages and entries are partitioned by position already, so this needs no shuffle, and a key
+    that is resent very often is spread out.
     """
-    firsts = entries_of(batch).select(*key, *(f"first.{name}" for name in _ARRIVAL), F.lit(True).alias("is_first"))
-    return messages_of(batch).join(firsts, [*key, *_ARRIVAL], "left").fillna({"is_first": False})
+    has_entry = F.bool_or(F.isnotnull("first")).over(Window.partitionBy(*LOG_ORDER, *key))
+    return messages_of(batch.withColumn("is_first", has_entry))

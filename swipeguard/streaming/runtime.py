@@ -31,6 +31,7 @@ _SHARED_WORKERS = {"spark.sql.artifact.isolation.enabled": "false"}
 _ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
 
 BatchHandler = Callable[[DataFrame, str], object]
+BatchStep = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -57,18 +58,24 @@ class Progress:
         return f"stream-{folders.list_names(spark, path)[0]}"
 
 
-def start(stream: DataFrame, progress: Progress, handle: BatchHandler, mode: str = "append") -> StreamingQuery:
+def start(
+    stream: DataFrame, progress: Progress, handle: BatchHandler, mode: str = "append", prepare: BatchStep | None = None
+) -> StreamingQuery:
     """Call ``handle(rows, load)`` for every micro-batch that has rows.
 
-    The rows are cached. ``load`` names the batch and is the same when the batch is repeated after
-    a failure, so a table that has this load already skips it. Progress is recorded only after
-    ``handle`` returns.
+    The rows are cached, after going through ``prepare`` if that is given. ``load`` names the batch
+    and is the same when the batch is repeated after a failure, so a table that has this load already
+    skips it. Progress is recorded only after ``handle`` returns.
     """
-    return start_counted(stream, progress, lambda rows, load, _: handle(rows, load), mode)
+    return start_counted(stream, progress, lambda rows, load, _: handle(rows, load), mode, prepare)
 
 
 def start_counted(
-    stream: DataFrame, progress: Progress, handle: Callable[[DataFrame, str, int], object], mode: str
+    stream: DataFrame,
+    progress: Progress,
+    handle: Callable[[DataFrame, str, int], object],
+    mode: str,
+    prepare: BatchStep | None = None,
 ) -> StreamingQuery:
     """``start`` for a handler that also takes the number of rows."""
     spark = stream.sparkSession
@@ -76,6 +83,8 @@ def start_counted(
 
     def run_batch(batch: DataFrame, number: int) -> None:
         load = f"{writer_id}-{number:012d}"
+        if prepare:
+            batch = prepare(batch)
         # The projection drops a sort order that Spark 4.1 fails on when it caches a bare batch.
         # Stateful streams turn adaptive execution off, but what follows here is plain batch work.
         with cached(batch.withColumn("load", F.lit(load))) as rows, settings(batch.sparkSession, _ADAPTIVE):

@@ -20,6 +20,7 @@ class Work(NamedTuple):
     rows_read: int
     rows_shuffled: int
     largest_share: float
+    bytes_shuffled: int
 
 
 def _largest_share(task_ends: list[dict]) -> float:
@@ -53,4 +54,5 @@ def work_of(spark: SparkSession, new_folder: Path, call: Callable[[], object]) -
         sum(task["Input Metrics"]["Records Read"] for task in tasks),
         sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks),
         _largest_share(task_ends),
+        sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks),
     )

@@ -23,6 +23,7 @@ from swipeguard.operators.scoring import score_transactions
 from swipeguard.operators.storage import rows_from_events
 from swipeguard.plans import monitoring, monitoring_sql, services
 from swipeguard.schemas import ALERT, RISK_SCORE, TRANSACTION, TRANSACTION_SCHEMA
+from swipeguard.session import settings
 from swipeguard.sources.datasets import StoredEvents
 from swipeguard.sources.tables import Table
 from swipeguard.streaming import (
@@ -46,6 +47,7 @@ from tests.builders import (
     risk_event,
     transaction,
     transaction_event,
+    uid,
     write_tables,
 )
 from tests.comparison import assert_same_rows, run_sql
@@ -144,6 +146,47 @@ def test_persistence_survives_a_stop_between_two_tables_and_sees_bulk_loads(spar
     assert folder.stored(ALERT).read().count() == 1
 
 
+def test_persistence_reads_a_payload_once_and_shuffles_it_twice(spark, tmp_path, folder, progress):
+    # Made-up filler that does not compress, so that payloads outweigh everything else in a shuffle.
+    draw = random.Random(0)
+    events = [transaction_event(number, note=draw.randbytes(5000).hex()) for number in range(200)]
+    messages = [message("transactions", *entry) for entry in enumerate(events)]
+    deliver(folder, *messages)
+    start = partial(persistence.start_persistence, folder.topics, folder, progress)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        work = work_of(spark, tmp_path / "events", lambda: start().awaitTermination())
+    assert folder.stored(TRANSACTION).read().count() == len(messages)
+    assert work.rows_read < 1.5 * len(messages)
+    assert work.bytes_shuffled < 2.5 * sum(len(sent["msg_value"]) for sent in messages)
+
+
+def test_a_much_resent_event_is_stored_once_and_spread_over_tasks(spark, tmp_path, folder, progress):
+    deliver(folder, *(message("transactions", number, transaction_event(0, amount=number)) for number in range(4000)))
+    start = partial(persistence.start_persistence, folder.topics, folder, replace(progress, state_partitions=8))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        work = work_of(spark, tmp_path / "events", lambda: start().awaitTermination())
+    assert column(folder.stored(TRANSACTION).read(), "amount") == [0]
+    assert 0 < work.largest_share < 0.25
+
+
+def test_persistence_accounts_for_messages_with_null_or_shared_ids_and_positions(folder, progress):
+    deliver(
+        folder,
+        message("transactions", 0, transaction_event(0)),
+        message("transactions", 0, transaction_event(1)),
+        message("alerts", 0, alert_event(0, alert_id=uid(0))),
+        message("transactions", 1, transaction_event(1, event_id=uid(1).upper())),
+        message("transactions", 1, transaction_event(2)),
+        message("transactions", 2, transaction_event(3, event_id=None)),
+        message("transactions", 3, transaction_event(4), appended_at=None),
+        message(None, 4, transaction_event(5)),
+    )
+    persistence.start_persistence(folder.topics, folder, progress).awaitTermination()
+    outcomes = column(persistence.message_outcomes(folder).read(), "outcome", "msg_offset", "outcome")
+    assert outcomes == [*["inserted"] * 3, "duplicate", "inserted", "rejected", "duplicate", "skipped"]
+    assert [table.count() for table in folder.read_stored()] == [3, 0, 1]
+
+
 def test_repeated_rows_of_a_foreign_folder_count_once_within_and_across_batches(folder, progress):
     source, sent = replace(folder.topics, repeats=True), message("transactions", 0, transaction_event(0))
     for copies in (2, 1):
