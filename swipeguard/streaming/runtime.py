Cache and count each batch in one pass in take_over_consumer_groups

Symptom: Each of the three services scanned every micro-batch a second time, in two more jobs, only to count its rows.
Evidence: Adaptive execution filled the cache in a stage of its own. On 307,373 messages and 452,284 stored rows: 128 stages in 113 jobs, 68 of them scans, 1,054 tasks, 855 MB read from files and caches.
Fix: The count runs without adaptive execution and so fills the cache as it goes. The batch's handler still runs with it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2122 -> 2150 s, shuffle 3.38 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 17.05 -> 8.82 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 12116 -> 6044 s, shuffle 31.91 -> 21.54 GB, spill 0.00 -> 0.00 GB, read 113.09 -> 61.81 GB, longest task 183 -> 27 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 2385 -> 1515 s, shuffle 3.38 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 16.84 -> 9.14 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -29,6 +29,8 @@ _QUICK_PLANNING = {"spark.sql.constraintPropagation.enabled": "false"}
 # With its own class loader, every start would compile its code and launch its Python workers anew.
 _SHARED_WORKERS = {"spark.sql.artifact.isolation.enabled": "false"}
 _ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
+# Adaptive execution would fill a cache in one pass and count its rows in a second.
+_ONE_PASS = {"spark.sql.adaptive.enabled": "false"}
 
 BatchHandler = Callable[[DataFrame, str], object]
 BatchStep = Callable[[DataFrame], DataFrame]
@@ -86,10 +88,11 @@ def start_counted(
         if prepare:
             batch = prepare(batch)
         # The projection drops a sort order that Spark 4.1 fails on when it caches a bare batch.
-        # Stateful streams turn adaptive execution off, but what follows here is plain batch work.
-        with cached(batch.withColumn("load", F.lit(load))) as rows, settings(batch.sparkSession, _ADAPTIVE):
+        with cached(batch.withColumn("load", F.lit(load))) as rows, settings(batch.sparkSession, _ONE_PASS):
             if size := rows.count():
-                handle(rows, load, size)
+                # Stateful streams turn adaptive execution off, but what follows here is plain batch work.
+                with settings(batch.sparkSession, _ADAPTIVE):
+                    handle(rows, load, size)
 
     trigger = {"processingTime": progress.interval} if progress.interval else {"availableNow": True}
     partitions = {"spark.sql.shuffle.partitions": str(progress.state_partitions or state_partitions(spark))}

@@ -37,6 +37,7 @@ from swipeguard.streaming import (
     scoring,
 )
 from swipeguard.streaming.deployment import Deployment
+from swipeguard.streaming.runtime import start_counted
 from tests.builders import (
     alert_event,
     at,
@@ -80,6 +81,23 @@ def failing_write(monkeypatch, table_name: str):
         yield
 
 
+def test_a_batch_is_cached_and_counted_in_one_pass_and_an_empty_one_is_not_handled(spark, tmp_path, folder, progress):
+    handled = []
+
+    def note(rows, load, size):
+        handled.append((size, rows.is_cached, rows.sparkSession.conf.get("spark.sql.adaptive.enabled")))
+
+    def run():
+        start_counted(folder.topics.read_stream(ALERT), progress, note, "append").awaitTermination()
+
+    deliver(folder, *[message("alerts", 0, None)] * 2, message("alerts", 1, alert_event(1)))
+    work = work_of(spark, tmp_path / "events", run)
+    assert (work.jobs, work.rows_read) == (1, 3)
+    deliver(folder, message("transactions", 2, transaction_event(2)))
+    run()
+    assert handled == [(3, True, "true")]
+
+
 def test_the_scorer_keeps_home_devices_over_restarts_and_failures(spark, folder, progress, monkeypatch):
     def run(**saved):
         known = frame(spark, "known_devices", [{"card_id": card, "device_id": saved[card]} for card in saved])
