@@ -37,7 +37,7 @@ from swipeguard.streaming import (
     scoring,
 )
 from swipeguard.streaming.deployment import Deployment
-from swipeguard.streaming.runtime import start_counted
+from swipeguard.streaming.runtime import COUNT_STATE_ROWS, start_counted
 from tests.builders import (
     alert_event,
     at,
@@ -278,6 +278,33 @@ def test_an_audit_record_waits_for_its_last_part(spark, folder, progress):
     assert sizes == [0, 0, 1]
 
 
+def test_audit_state_is_counted_only_on_request_and_odd_rows_join_either_way(spark, folder, progress):
+    audit, events = correlation.audit_records(folder), (TRANSACTION, RISK_SCORE, ALERT)
+    streams = StoredEvents(*(folder.stored(event).read_stream() for event in events))
+    made = partial(transaction, amount=None)
+    score = partial(risk_event, risk_score=None, evaluated_at=at(0))
+    alert = partial(alert_event, created_at=at(0))
+
+    def counted_after(*arrivals):
+        for event, rows in zip(events, arrivals):
+            folder.stored(event).append(frame(spark, f"stored_{event.topic}", rows))
+        query = correlation.start_audit_records(streams, audit, progress)
+        query.awaitTermination()
+        return any(operator.numRowsTotal > 0 for operator in query.lastProgress.stateOperators)
+
+    assert not counted_after(
+        [made(0), made(1, event_id=None), made(2)],
+        [score(0), score(1, transaction_event_id=None), score(2, risk_event_id=None), score(3)],
+        [alert(0), alert(0), alert(1), alert(2, risk_event_id=None), alert(3, alert_id=None)],
+    )
+    # The stored tables allow no null ids. Should some arrive, the streams' joins take them for equal.
+    first = [uid(f"alert {number}") for number in (0, 0, 1, 2)]
+    assert column(audit.read(), "alert_id") == sorted(first)
+    with settings(spark, {COUNT_STATE_ROWS: "true"}):
+        assert counted_after([made(0), made(3)])
+    assert column(audit.read(), "alert_id") == [None, *sorted(first + [uid("alert 0")] * 2)]
+
+
 def test_a_late_transaction_merges_two_sessions_and_a_copy_counts_once(spark, folder, progress, monkeypatch):
     inbox, sessions = folder.table("inbox", TRANSACTION_SCHEMA), card_activity.card_sessions(folder)
 
